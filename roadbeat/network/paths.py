@@ -1,0 +1,152 @@
+"""Fastest paths and reachability over the one-way links of the network."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadbeat.functions.clock import utc_date
+from roadbeat.network import graph
+from roadbeat.network.components import connected_components
+from roadbeat.network.propagation import least_labels
+from roadbeat.operators.iteration import until_settled
+from roadbeat.operators.joins import join_summary
+from roadbeat.sources.storage import stage
+
+_TRIP = ["origin_junction", "destination_junction"]
+
+
+def nearest_hubs(junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
+    """The hub that reaches each junction soonest, ties to the smallest id, and its time; null where none does."""
+    links = stage(timed_links.select("src", "dst", "seconds"), "timed-links")
+
+    def label(seconds: Column, hub: Column) -> Column:
+        return F.struct(seconds.cast("bigint").alias("travel_seconds"), hub.alias("hub_id"))
+
+    hubs = graph.nodes_of(junctions.where("is_hub")).withColumn("label", label(F.lit(0), F.col("node")))
+    reached = least_labels(hubs, links, label(F.col("label.travel_seconds") + F.col("seconds"), F.col("label.hub_id")))
+    return (
+        graph.nodes_of(junctions)
+        .join(reached, "node", "left")
+        .select(F.col("node").alias("junction_id"), "label.hub_id", "label.travel_seconds")
+    )
+
+
+def fastest_routes(routes: DataFrame, junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
+    """The least time between each route's ends, and the fewest links that achieve it; null without a path.
+
+    Every distinct pair of ends is searched from both sides at once. A node is expanded only while it could still
+    lead to a better path, so a search covers the area between its ends and not the network, and a search with no
+    path ends as soon as either side runs dry. Finished searches shrink to one row.
+    """
+    quickest = timed_links.groupBy("src", "dst").agg(F.min("seconds").alias("seconds"))
+    ways = stage(graph.in_both_directions(quickest).withColumnRenamed("src", "node"), "ways")
+    trips = routes.select(*_TRIP).distinct()
+    for end in _TRIP:
+        trips = trips.join(junctions.select(F.col("junction_id").alias(end)), end, "left_semi")
+
+    nothing = _cost(F.lit(0), F.lit(0))
+    at_origin, at_destination = (F.col("node") == F.col(end) for end in _TRIP)
+    starts = trips.withColumn("node", F.explode(F.array_distinct(F.array(*_TRIP)))).withColumns(
+        {
+            "from_origin": F.when(at_origin, nothing),
+            "to_destination": F.when(at_destination, nothing),
+            "goes_on": at_origin,
+            "goes_back": at_destination,
+        }
+    )
+    finished = until_settled(starts, lambda state: _prune(_expand(state, ways)))
+    best = finished.select(
+        *_TRIP, F.col("best.seconds").alias("fastest_seconds"), F.col("best.segments").alias("fewest_segments")
+    )
+    return routes.join(best, _TRIP, "left").select("route_id", "fastest_seconds", "fewest_segments")
+
+
+def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per UTC day, the junctions that a hub reaches in the full network but not without that day's closed links.
+
+    One raw reading that says so closes a point's links for the day. Two-way roads that never close are merged into
+    blocks first, so that each day has only the links between blocks to walk.
+    """
+    closures = (
+        readings.where(F.col("road_closure") & F.col("event_time").isNotNull())
+        .groupBy(F.trim("point").alias("point"))
+        .agg(F.collect_set(utc_date("event_time")).alias("closed_on"))
+    )
+    links = graph.links_of(junctions, segments).join(closures, "point", "left").select("src", "dst", "closed_on")
+    links = stage(links, "links-with-closures")
+    never_closed = links.where(F.col("closed_on").isNull())
+    blocks = stage(connected_components(graph.nodes_of(junctions), graph.two_way(never_closed)), "open-blocks")
+
+    days = links.select(F.explode("closed_on").alias("day")).agg(F.collect_set("day")).first()[0]
+    # The null day stands for the full network.
+    scenarios = F.array(*(F.lit(day).cast("date") for day in [None, *days]))
+    seeds = (
+        blocks.join(graph.nodes_of(junctions.where("is_hub")), "node")
+        .select(F.col("component").alias("node"))
+        .distinct()
+        .select(F.explode(scenarios).alias("day"), "node", F.lit(0).alias("label"))
+    )
+    is_closed = F.array_contains("closed_on", F.col("day")).eqNullSafe(True)
+    block_links = stage(graph.between_components(links, blocks).distinct(), "block-links")
+    cut_blocks = (
+        least_labels(seeds, block_links, F.when(~is_closed, F.col("label")), ["day"])
+        .groupBy(F.col("node").alias("component"))
+        .agg(F.array_except(F.array_compact(scenarios), F.collect_set("day")).alias("cut_on"))
+    )
+    return join_summary(blocks, cut_blocks, "component").select(
+        F.explode("cut_on").alias("closure_date"), F.col("node").alias("junction_id")
+    )
+
+
+def _cost(seconds: Column, segments: Column) -> Column:
+    """Costs compare by seconds, then by segments."""
+    return F.when(seconds.isNotNull(), F.struct(seconds.cast("bigint").alias("seconds"), segments.alias("segments")))
+
+
+def _added(first: str, second: str) -> Column:
+    return _cost(*(F.col(first)[part] + F.col(second)[part] for part in ("seconds", "segments")))
+
+
+def _expand(state: DataFrame, ways: DataFrame) -> DataFrame:
+    """Take one step from both frontiers. The nodes that improve are the new frontiers."""
+    forward = F.col("forward")
+    offers = (
+        state.where(F.col("goes_on") | F.col("goes_back"))
+        .join(ways, "node")
+        .where(F.when(forward, F.col("goes_on")).otherwise(F.col("goes_back")))
+        .withColumn("step", _cost(F.col("seconds"), F.lit(1)))
+        .select(
+            *_TRIP,
+            F.col("dst").alias("node"),
+            F.when(forward, _added("from_origin", "step")).alias("offered_from_origin"),
+            F.when(~forward, _added("to_destination", "step")).alias("offered_to_destination"),
+        )
+    )
+    updates = []
+    for side, frontier in (("from_origin", "goes_on"), ("to_destination", "goes_back")):
+        least = F.least(F.min(side), F.min(f"offered_{side}"))
+        updates += [least.alias(side), (~least.eqNullSafe(F.min(side))).alias(frontier)]
+    held = state.select(*_TRIP, "node", "from_origin", "to_destination")
+    return held.unionByName(offers, allowMissingColumns=True).groupBy(*_TRIP, "node").agg(*updates)
+
+
+def _prune(state: DataFrame) -> DataFrame:
+    """A better path would have to cross both frontiers, so drop from them what is too far out to lie on one."""
+    bounds = state.groupBy(*_TRIP).agg(
+        F.min(_added("from_origin", "to_destination")).alias("best"),
+        F.min(F.when(F.col("goes_on"), F.col("from_origin"))).alias("least_on"),
+        F.min(F.when(F.col("goes_back"), F.col("to_destination"))).alias("least_back"),
+    )
+
+    def could_win(at_least: Column) -> Column:
+        return F.coalesce(at_least < F.col("best"), at_least.isNotNull())
+
+    return (
+        join_summary(state, bounds, _TRIP)
+        .where(could_win(_added("least_on", "least_back")) | (F.col("node") == F.col("origin_junction")))
+        .withColumn("goes_on", F.col("goes_on") & could_win(_added("from_origin", "least_back")))
+        .withColumn("goes_back", F.col("goes_back") & could_win(_added("least_on", "to_destination")))
+        .withColumn("changed", F.col("goes_on") | F.col("goes_back"))
+        .drop("least_on", "least_back")
+    )
