@@ -22,11 +22,6 @@ def with_condition(valid: DataFrame) -> DataFrame:
     return valid.withColumn("traffic_condition", threshold_condition(F.col("congestion_ratio")))
 
 
-def mostly_congested() -> Column:
-    """Aggregate: whether more than half of a group's readings are congested."""
-    return 2 * F.count_if(F.col("congestion_ratio") < CONGESTED_BELOW) > F.count("*")
-
-
 def condition_shares(valid: DataFrame) -> DataFrame:
     """How the readings of each road class and UTC hour divide among the conditions."""
     counts = (
@@ -69,7 +64,7 @@ def congested_windows(valid: DataFrame) -> DataFrame:
     return (
         valid.groupBy("point", clock.period_no("event_time").alias("window_no"))
         .agg(
-            mostly_congested().alias("is_congested"),
+            (2 * F.count_if(F.col("congestion_ratio") < CONGESTED_BELOW) > F.count("*")).alias("is_congested"),
             F.count("*").alias("readings"),
             F.min("congestion_ratio").alias("min_ratio"),
             F.max("delay_seconds").alias("max_delay"),

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from roadbeat.analytics.register import by_point
 from roadbeat.functions import clock
 from roadbeat.functions.clock import HOUR, WINDOW
+from roadbeat.functions.numbers import weighted_mean
 from roadbeat.operators.quantiles import nearest_rank, value_counts, values_at_ranks
+from roadbeat.sources.storage import stage
 
 
 def reliability(valid: DataFrame) -> DataFrame:
     """Travel-time percentiles of each point while open, with the travel-time, planning-time and buffer indices."""
-    open_road = valid.where(~F.col("road_closure"))
-    means = open_road.groupBy("point").agg(
-        F.avg("current_travel_time").alias("avg_seconds"), F.avg("free_flow_travel_time").alias("free_flow_seconds")
-    )
-    percentiles = values_at_ranks(
-        value_counts(open_road, ["point"], "current_travel_time"),
-        ["point"],
-        {"p50_seconds": nearest_rank(50), "p95_seconds": nearest_rank(95)},
+    free_flow_sum = F.sum(F.col("free_flow_travel_time").cast("double")).alias("free_flow_sum")
+    times = value_counts(valid.where(~F.col("road_closure")), ["point"], "current_travel_time", free_flow_sum)
+    times = stage(times, "travel-times")
+    means = times.groupBy("point").agg(
+        weighted_mean("value", F.col("weight").cast("double")).alias("avg_seconds"),
+        (F.sum("free_flow_sum") / F.sum("weight")).alias("free_flow_seconds"),
     )
+    percentiles = values_at_ranks(times, ["point"], {"p50_seconds": nearest_rank(50), "p95_seconds": nearest_rank(95)})
     mean, p95, free_flow = F.col("avg_seconds"), F.col("p95_seconds"), F.col("free_flow_seconds")
     return percentiles.join(means, "point").select(
         "point",

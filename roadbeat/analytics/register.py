@@ -45,10 +45,7 @@ def nearest_segments(readings: DataFrame, segments: DataFrame, max_distance_m: f
 
 
 def _with_coordinates(rows: DataFrame) -> DataFrame:
-    texts = {"latitude": geo.latitude_text("point"), "longitude": geo.longitude_text("point")}
-    return rows.withColumns(
-        {name: F.when(geo.is_location("point"), text.try_cast("double")) for name, text in texts.items()}
-    )
+    return rows.withColumns(dict(zip(("latitude", "longitude"), geo.coordinates("point"))))
 
 
 def _search(points: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.analytics.conditions import mostly_congested
 from roadbeat.functions import clock
+from roadbeat.functions.traffic import CONGESTED_BELOW
 from roadbeat.operators.cleaning import road_class
 from roadbeat.operators.quantiles import medians, value_counts
 from roadbeat.operators.sequences import readings_by_point, runs, with_position
@@ -37,14 +37,18 @@ def class_percentiles(valid: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 def typical_profile(valid: DataFrame) -> DataFrame:
     """Each point's usual speed per slot while open, and on how many days it was mostly congested then."""
-    open_road = with_slot(valid.where(~F.col("road_closure")))
+    ratio, day = F.col("congestion_ratio"), [*SLOT, "event_date"]
+    open_road = with_slot(valid.where(~F.col("road_closure"))).withColumn("event_date", clock.utc_date("event_time"))
+    totals = F.sum(ratio).alias("ratio_sum"), F.count_if(ratio < CONGESTED_BELOW).alias("congested")
+    daily_speeds = stage(value_counts(open_road, day, "current_speed", *totals), "daily-speeds")
+    speeds = daily_speeds.groupBy(*SLOT, "value").agg(F.sum("weight").alias("weight"))
     means = (
-        open_road.groupBy(*SLOT, clock.utc_date("event_time"))
+        daily_speeds.groupBy(*day)
         .agg(
-            F.count("*").alias("readings"),
-            F.sum("current_speed").alias("speed_sum"),
-            F.sum("congestion_ratio").alias("ratio_sum"),
-            mostly_congested().alias("is_congested"),
+            F.sum("weight").alias("readings"),
+            F.sum(F.col("value") * F.col("weight")).alias("speed_sum"),
+            F.sum("ratio_sum").alias("ratio_sum"),
+            (2 * F.sum("congested") > F.sum("weight")).alias("is_congested"),
         )
         .groupBy(*SLOT)
         .agg(
@@ -54,7 +58,7 @@ def typical_profile(valid: DataFrame) -> DataFrame:
             F.count_if("is_congested").alias("congested_days"),
         )
     )
-    return means.join(medians(value_counts(open_road, SLOT, "current_speed"), SLOT, "median_speed"), SLOT).select(
+    return means.join(medians(speeds, SLOT, "median_speed"), SLOT).select(
         *SLOT, "readings", "avg_speed", "median_speed", "avg_ratio", "observed_days", "congested_days"
     )
 

@@ -35,6 +35,22 @@ def hundredths_floor(decimal_text: Column) -> Column:
     return F.when(decimal_text.startswith("-"), -hundredths - has_remainder).otherwise(hundredths)
 
 
+def coordinates(point: str) -> tuple[Column, Column]:
+    """Latitude and longitude in degrees, both null if the text is no location."""
+    latitude, longitude = (text(point).try_cast("double") for text in (latitude_text, longitude_text))
+    return F.when(is_location(point), latitude), F.when(is_location(point), longitude)
+
+
+def z_order(point: str) -> Column:
+    """A number that is mostly close for locations that are close, to about ten metres; null for other texts."""
+    latitude, longitude = coordinates(point)
+    # Reading binary digits as digits of base 4 puts a zero between each two, which the other axis then fills.
+    north, east = (
+        F.conv(F.bin(F.floor(degrees * 10_000)), 4, 10).cast("bigint") for degrees in (latitude + 90, longitude + 180)
+    )
+    return 2 * north + east
+
+
 def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Haversine distance in metres between positions in degrees; exactly 0 for equal coordinates."""
     north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import operator
 import posixpath
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import local_hour
 from roadbeat.functions.numbers import is_finite
-from roadbeat.models.fitting import SEED, laid_out
+from roadbeat.models.fitting import SEED, NoTrainingDataError, laid_out
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.trailing import with_trailing_features
@@ -32,6 +33,9 @@ INPUTS = (
     "avg_delay_last10min",
 )
 LABEL = "delay_seconds"
+WEIGHT = "weight"
+
+_BINNED = {name: f"{name}_bin" for name in INPUTS if name not in ("hour", "frc_index")}
 
 # The road class is stored as text, since every model numbers it by its own index.
 TRAINING_SCHEMA = (
@@ -48,11 +52,11 @@ class Boosting:
     trees: int = 100
     max_depth: int = 5
     step_size: float = 0.1
+    bins: int = 32
 
     def regressor(self) -> GBTRegressor:
-        return GBTRegressor(
-            labelCol=LABEL, maxIter=self.trees, maxDepth=self.max_depth, stepSize=self.step_size, seed=SEED
-        )
+        sizes = {"maxIter": self.trees, "maxDepth": self.max_depth, "stepSize": self.step_size, "maxBins": self.bins}
+        return GBTRegressor(labelCol=LABEL, weightCol=WEIGHT, lossType="squared", seed=SEED, **sizes)
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,29 @@ class DelayModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> DelayModel:
-        """Learn from all complete rows of a training table."""
+        """Learn from all complete rows of a training table.
+
+        Trees split only between quantile bins, and under squared loss the rows that share all their bins act as one
+        row with their mean label and their number as its weight. The table is therefore summed into such cells once,
+        and the hundreds of passes that boosting makes read the cells, whose number levels off as the table grows.
+        """
         complete = labelled(rows)
         road_classes = RoadClassIndex.fit(complete)
-        examples = laid_out(road_classes.apply(complete).select(*INPUTS, LABEL))
-        stages = [VectorAssembler(inputCols=list(INPUTS), outputCol="features"), boosting.regressor()]
-        return cls(road_classes, Pipeline(stages=stages).fit(examples))
+        if not road_classes.size:
+            raise NoTrainingDataError("There are no complete rows to learn from.")
+        binning = QuantileDiscretizer(
+            numBuckets=boosting.bins, inputCols=list(_BINNED), outputCols=list(_BINNED.values())
+        ).fit(complete)
+        assembler = VectorAssembler(inputCols=[_BINNED.get(name, name) for name in INPUTS], outputCol="features")
+        # Without their metadata the bins count as ordered numbers and not as categories.
+        cell = [F.col(name).alias(name, metadata={"ml_attr": {}}) for name in assembler.getInputCols()]
+        cells = (
+            binning.transform(road_classes.apply(complete))
+            .groupBy(*cell)
+            .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
+        )
+        ensemble = boosting.regressor().fit(assembler.transform(laid_out(cells)))
+        return cls(road_classes, PipelineModel([binning, assembler, ensemble]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
@@ -83,8 +104,14 @@ class DelayModel:
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the estimated delay, skipping rows that lack an input. Needs no label, and works on streams too."""
-        scored = self.pipeline.transform(self.road_classes.apply(scorable(rows)))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        named = {self.pipeline.stages[-1].predictionCol: name}
+        return self.pipeline.transform(self.road_classes.apply(scorable(rows)), named).select(*rows.columns, name)
+
+    def errors_by_size(self, rows: DataFrame) -> list[float]:
+        """The root mean squared error on ``rows`` of the first tree, the first two trees and so on, in one pass."""
+        *preparation, ensemble = self.pipeline.stages
+        examples = PipelineModel(preparation).transform(self.road_classes.apply(labelled(rows)))
+        return [math.sqrt(mean) for mean in ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")]
 
 
 def with_hour(rows: DataFrame, zone: str = "UTC") -> DataFrame:

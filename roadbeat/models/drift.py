@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SPEED_SPLITS = tuple(float(speed) for speed in range(10, 100, 10))
+BINS = 10
+_SPEED_SPLITS = tuple(10.0 * step for step in range(1, BINS))
 SPLITS = {
     "current_speed": _SPEED_SPLITS,
     "free_flow_speed": _SPEED_SPLITS,
-    "congestion_ratio": tuple(tenths / 10 for tenths in range(1, 10)),
+    "congestion_ratio": tuple(step / 10 for step in range(1, BINS)),
 }
 
 
@@ -23,26 +24,22 @@ def stability_indices(archive: DataFrame, live: DataFrame) -> DataFrame:
     def bin_no(name: str) -> Column:
         return sum((F.col(name) >= split).cast("int") for split in SPLITS[name]).alias(name)
 
-    def bin_counts(rows: DataFrame, is_live: bool) -> DataFrame:
-        return rows.groupBy(*map(bin_no, SPLITS)).agg(F.count("*").alias("rows")).withColumn("is_live", F.lit(is_live))
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
-
-    sides = ~F.col("is_live"), F.col("is_live")
-
-    def report(name: str) -> Column:
-        bins = len(SPLITS[name]) + 1
-        index = F.lit(0.0)
-        for number in range(bins):
-            was, now = ((rows_where(side & (F.col(name) == number)) + 1) / (rows_where(side) + bins) for side in sides)
-            index += (now - was) * F.log(now / was)
-        return F.struct(
-            F.lit(name).alias("feature_name"),
-            rows_where(sides[0]).alias("archive_rows"),
-            rows_where(sides[1]).alias("live_rows"),
-            index.alias("stability_index"),
-        )
-
-    counts = bin_counts(archive, False).unionByName(bin_counts(live, True))
-    return counts.agg(F.array(*map(report, SPLITS)).alias("reports")).select(F.inline("reports"))
+    def bin_counts(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*map(bin_no, SPLITS)).agg(F.count("*").alias(side))
+
+    def share(side: str) -> Column:
+        return (F.col(side) + 1) / (F.sum(side).over(Window.partitionBy("feature_name")) + BINS)
+
+    sides = ("archive_rows", "live_rows")
+    every_bin = archive.sparkSession.range(0, BINS, numPartitions=1).select(*(F.col("id").alias(name) for name in SPLITS))
+    was, now = map(share, sides)
+    return (
+        every_bin.unionByName(bin_counts(archive, "archive_rows"), allowMissingColumns=True)
+        .unionByName(bin_counts(live, "live_rows"), allowMissingColumns=True)
+        .unpivot(list(sides), list(SPLITS), "feature_name", "bin")
+        .groupBy("feature_name", "bin")
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in sides))
+        .withColumn("term", (now - was) * F.log(now / was))
+        .groupBy("feature_name")
+        .agg(*(F.sum(side).alias(side) for side in sides), F.sum("term").alias("stability_index"))
+    )

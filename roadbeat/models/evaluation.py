@@ -73,13 +73,8 @@ def tune(
         test_rows, baseline = test.agg(F.count("*"), rmse(F.lit(mean), LABEL)).first()
         if not test_rows:
             raise ValueError(f"Fold {fold} has no rows to test on.")
-        model = DelayModel.fit(past, Boosting(max(tree_counts), depth))
-        assembler, ensemble = model.pipeline.stages
-        squared = ensemble.evaluateEachIteration(assembler.transform(model.road_classes.apply(test)), "squared")
-        return [
-            Trial(depth, trees, fold, train_rows, test_rows, baseline, math.sqrt(squared[trees - 1]))
-            for trees in tree_counts
-        ]
+        errors = DelayModel.fit(past, Boosting(max(tree_counts), depth)).errors_by_size(test)
+        return [Trial(depth, trees, fold, train_rows, test_rows, baseline, errors[trees - 1]) for trees in tree_counts]
 
     spark = rows.sparkSession
     fits = [(depth, fold, *span) for depth, (fold, span) in product(depths, folds)]

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.numbers import as_double, is_finite
-from roadbeat.sources.storage import scratch_path, write_and_measure
+from roadbeat.sources.storage import stage_and_count
 
 SEED = 20
 
 # The trees of a forest grow together, so a fit takes about as many passes over the rows as a tree is deep.
 FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.5", "seed": SEED}
 
-_ROWS_PER_TASK = 40_000
+_ROWS_PER_TASK = 20_000
 
 
 class NoTrainingDataError(ValueError):
@@ -37,11 +37,10 @@ def laid_out(examples: DataFrame) -> DataFrame:
     A learner makes hundreds of short passes, so near-empty tasks would cost more than the work. If an executor is
     lost, its rows come back from the saved table instead of being derived again.
     """
-    path = scratch_path(examples.sparkSession, "examples")
-    saved, measured = write_and_measure(examples, path, {"rows": F.count("*")})
-    if not measured["rows"]:
+    saved, count = stage_and_count(examples, "examples")
+    if not count:
         raise NoTrainingDataError("There are no complete rows to learn from.")
-    return saved.coalesce(math.ceil(measured["rows"] / _ROWS_PER_TASK))
+    return saved.coalesce(math.ceil(count / _ROWS_PER_TASK))
 
 
 def rmse(estimate: Column | str, actual: str) -> Column:

@@ -22,8 +22,9 @@ def cluster_day_shapes(shapes: DataFrame, centres_path: str, groups: int = 4) ->
         clustered = shapes.withColumn("cluster_no", F.lit(0))
     else:
         distinct = shapes.groupBy(*DAY_PARTS).agg(F.count("*").alias("points")).select(features, "points")
-        model = KMeans(k=groups, seed=SEED, weightCol="points", predictionCol="cluster_no", initSteps=5).fit(distinct)
-        clustered = model.transform(shapes.select("*", features)).drop("features")
+        # The default solver fails when there are fewer distinct rows than groups.
+        k_means = KMeans(k=groups, seed=SEED, weightCol="points", predictionCol="cluster_no", solver="row")
+        clustered = k_means.fit(distinct).transform(shapes.select("*", features)).drop("features")
     centres = clustered.groupBy("cluster_no").agg(
         F.count("*").alias("points"), *(F.avg(part).alias(part) for part in DAY_PARTS)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.operators.sequences import Ordering, with_position
-from roadbeat.sources.storage import scratch_path, stage, write_and_measure, write_table
+from roadbeat.sources.storage import stage, stage_and_count, write_table
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,14 @@ class RoadClassIndex:
     def fit(cls, rows: DataFrame) -> RoadClassIndex:
         classes = rows.select("frc").distinct().repartitionByRange("frc").withColumn("part", F.spark_partition_id())
         numbered = with_position(stage(classes, "road-classes"), Ordering([], ["frc"], F.col("part")), "position")
-        return cls._held(numbered.select("frc", (F.col("position") - 1.0).alias("frc_index")))
+        table = numbered.select("frc", (F.col("position") - 1.0).alias("frc_index"))
+        return cls(*stage_and_count(table, "road-class-index"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RoadClassIndex:
         """Takes a copy, so that a running job is not disturbed when the saved index is replaced."""
-        return cls._held(spark.read.schema("frc string, frc_index double").parquet(path))
+        table = spark.read.schema("frc string, frc_index double").parquet(path)
+        return cls(*stage_and_count(table, "road-class-index"))
 
     def save(self, path: str) -> None:
         write_table(self.table, path)
@@ -40,9 +42,3 @@ class RoadClassIndex:
         """Add ``frc_index``. Works on streams too."""
         index = F.coalesce("frc_index", F.lit(float(self.size))).alias("frc_index")
         return rows.join(self.table, "frc", "left").select(*rows.columns, index)
-
-    @classmethod
-    def _held(cls, numbered: DataFrame) -> RoadClassIndex:
-        path = scratch_path(numbered.sparkSession, "road-class-index")
-        table, measured = write_and_measure(numbered, path, {"size": F.count("*")})
-        return cls(table, measured["size"])

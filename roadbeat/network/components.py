@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.network import graph
-from roadbeat.network.propagation import least_labels
+from roadbeat.network import graph, kernels
+from roadbeat.network.propagation import as_seeds, least_values, with_regions
 from roadbeat.operators.iteration import until_settled
 from roadbeat.operators.joins import join_summary
 from roadbeat.sources.storage import stage
@@ -24,8 +22,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, links_per_merge: in
     Each task first merges what it can see of the graph. The rest is the large-star and small-star method of Kiveris
     et al. (2014), whose number of passes grows with the logarithm of a component's size and not with its diameter.
     """
-    arcs = _merge_within_tasks(links.select("src", "dst"), links_per_merge)
-    stars = until_settled(arcs, _star_pass).select(F.col("child").alias("node"), "parent")
+    merge = partial(kernels.merge_chunks, chunk_size=links_per_merge)
+    arcs = links.select("src", "dst").mapInArrow(merge, "child bigint, parent bigint")
+    stars = until_settled(stage(arcs, "arcs"), _star_pass).select(F.col("child").alias("node"), "parent")
     return nodes.join(stars, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
@@ -37,30 +36,16 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ends disagree are cut, and a component is found once both priorities belong to the same block.
     """
     blocks = stage(connected_components(nodes, graph.two_way(links)), "two-way-blocks")
-
-    def cut_or_confirm(arcs: DataFrame) -> DataFrame:
-        undecided = arcs.where(F.col("pivot").isNull()).select("src", "dst")
-        ways = graph.in_both_directions(undecided)
-        seeds = ways.select("forward", F.explode(F.array("src", "dst")).alias("node")).distinct()
-        # On a single long this hash is one-to-one, so no two blocks share a priority.
-        reached = least_labels(seeds.withColumn("label", F.xxhash64("node")), ways, F.col("label"), ["forward"])
-        forward = F.col("forward")
-        sides = reached.groupBy("node").agg(
-            F.array(F.min(F.when(forward, F.col("label"))), F.min(F.when(~forward, F.col("label")))).alias("sides")
-        )
-        agreed = undecided.join(sides.withColumnRenamed("node", "src"), "src").join(
-            sides.withColumnRenamed("node", "dst"), ["dst", "sides"]
-        )
-        above, below = F.col("sides")[0], F.col("sides")[1]
-        judged = agreed.select("src", "dst", F.when(above == below, above).alias("pivot"))
-        confirmed = arcs.where(F.col("pivot").isNotNull()).select(*judged.columns)
-        return confirmed.unionByName(judged).withColumn("changed", F.col("pivot").isNull())
-
-    arcs = graph.between_components(links.select("src", "dst"), blocks).distinct()
-    cycles = until_settled(stage(arcs.withColumn("pivot", F.lit(None).cast("bigint")), "block-links"), cut_or_confirm)
+    arcs = (
+        graph.between_components(links, blocks)
+        .groupBy("src", "dst")
+        .agg(F.min("map_order").alias("map_order"), F.lit(None).cast("bigint").alias("pivot"))
+    )
+    cycles = until_settled(arcs, _cut_or_confirm)
     on_cycle = cycles.select(F.col("src").alias("component"), "pivot").distinct()
     merged = join_summary(on_cycle, on_cycle.groupBy("pivot").agg(F.min("component").alias("smallest")), "pivot")
-    return blocks.join(merged, "component", "left").select("node", F.coalesce("smallest", "component").alias("component"))
+    component = F.coalesce("smallest", "component").alias("component")
+    return blocks.join(merged, "component", "left").select("node", component)
 
 
 def network_pieces(junctions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -74,46 +59,39 @@ def network_pieces(junctions: DataFrame, segments: DataFrame) -> DataFrame:
 
 def traps(junctions: DataFrame, segments: DataFrame) -> DataFrame:
     """Each junction with its group of mutually reachable junctions, and whether that can be entered but not left."""
-    links = stage(graph.links_of(junctions, segments).select("src", "dst"), "links")
+    links = stage(graph.links_of(junctions, segments).select("src", "dst", "map_order"), "links")
     members = stage(strong_components(graph.nodes_of(junctions), links), "strong-groups")
     crossings = graph.in_both_directions(graph.between_components(links, members))
     groups = (
         members.select("component", F.lit(None).cast("boolean").alias("leaves"))
         .unionByName(crossings.select(F.col("src").alias("component"), F.col("forward").alias("leaves")))
         .groupBy("component")
-        .agg(F.count_if(F.col("leaves").isNull()).alias("group_size"), F.max("leaves").eqNullSafe(False).alias("is_trap"))
+        .agg(
+            F.count_if(F.col("leaves").isNull()).alias("group_size"),
+            F.max("leaves").eqNullSafe(False).alias("is_trap"),
+        )
     )
     return join_summary(members, groups, "component").select(
         F.col("node").alias("junction_id"), F.col("component").alias("group_id"), "group_size", "is_trap"
     )
 
 
-def _merge_within_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
-    """Replace each bounded chunk of links with arcs from its nodes to the smallest node that they are joined to."""
-
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ids, places = np.unique([column.to_numpy() for column in pa.Table.from_batches(batches)], return_inverse=True)
-        ends = places.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        moved = ids[root] != ids
-        return pa.record_batch({"child": ids[moved], "parent": ids[root][moved]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
-            if size >= links_per_merge:
-                yield stars(chunk)
-                chunk, size = [], 0
-        if size:
-            yield stars(chunk)
-
-    return links.mapInArrow(merge, "child bigint, parent bigint")
+def _cut_or_confirm(arcs: DataFrame) -> DataFrame:
+    """Drop arcs that lie on no cycle, and give those of a found component its ``pivot``. Others stay undecided."""
+    undecided = with_regions(arcs.where(F.col("pivot").isNull()).select("src", "dst", "map_order"))
+    ways = graph.in_both_directions(undecided).withColumns({"layer": F.col("forward").cast("int"), "cost": F.lit(0)})
+    ends = ways.select("layer", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # On a single long this hash is one-to-one, so no two blocks share a priority.
+    reached = least_values(as_seeds(ends, F.xxhash64("node"), layer=F.col("layer")), ways)
+    sides = reached.groupBy("node").agg(
+        F.array(*(F.min(F.when(F.col("layer") == layer, F.col("value"))) for layer in (0, 1))).alias("sides")
+    )
+    at_start = join_summary(undecided, sides.withColumnRenamed("node", "src"), "src")
+    agreed = at_start.join(sides.withColumnRenamed("node", "dst"), ["dst", "sides"])
+    below, above = F.col("sides")[0], F.col("sides")[1]
+    judged = agreed.select("src", "dst", "map_order", F.when(above == below, above).alias("pivot"))
+    confirmed = arcs.where(F.col("pivot").isNotNull()).select(*judged.columns)
+    return confirmed.unionByName(judged).withColumn("changed", F.col("pivot").isNull())
 
 
 def _star_pass(arcs: DataFrame) -> DataFrame:

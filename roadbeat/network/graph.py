@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import floor_div, utc_hour
+from roadbeat.functions.geo import z_order
 
 MORNING_PEAK_HOURS = (7, 8)
 
@@ -18,11 +19,11 @@ def nodes_of(junctions: DataFrame) -> DataFrame:
 
 
 def links_of(junctions: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments whose two ends are listed junctions."""
+    """The segments whose two ends are listed junctions, with a ``map_order`` that keeps nearby ones together."""
     links = segments.withColumnsRenamed({"from_junction": "src", "to_junction": "dst"})
     for end in ("src", "dst"):
         links = links.join(junctions.select(F.col("junction_id").alias(end)), end, "left_semi")
-    return links
+    return links.withColumn("map_order", z_order("point"))
 
 
 def with_peak_seconds(links: DataFrame, valid: DataFrame, hours: Sequence[int] = MORNING_PEAK_HOURS) -> DataFrame:

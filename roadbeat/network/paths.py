@@ -5,30 +5,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import utc_date
+from roadbeat.functions.clock import DAY, period_no
 from roadbeat.network import graph
 from roadbeat.network.components import connected_components
-from roadbeat.network.propagation import least_labels
+from roadbeat.network.propagation import as_seeds, least_values, with_regions
 from roadbeat.operators.iteration import until_settled
 from roadbeat.operators.joins import join_summary
 from roadbeat.sources.storage import stage
 
 _TRIP = ["origin_junction", "destination_junction"]
 
+# Days are numbered from the epoch, and this number lies beyond every date.
+_FULL_NETWORK = 2**31 - 1
 
-def nearest_hubs(junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
-    """The hub that reaches each junction soonest, ties to the smallest id, and its time; null where none does."""
-    links = stage(timed_links.select("src", "dst", "seconds"), "timed-links")
 
-    def label(seconds: Column, hub: Column) -> Column:
-        return F.struct(seconds.cast("bigint").alias("travel_seconds"), hub.alias("hub_id"))
+def nearest_hubs(junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
+    """The hub that reaches each junction soonest, and its time; both null where none does.
 
-    hubs = graph.nodes_of(junctions.where("is_hub")).withColumn("label", label(F.lit(0), F.col("node")))
-    reached = least_labels(hubs, links, label(F.col("label.travel_seconds") + F.col("seconds"), F.col("label.hub_id")))
+    One search from all hubs gives the times. The hubs' ids then follow the fastest paths, and the smallest wins.
+    """
+    links = with_regions(timed_links.select("src", "dst", "map_order", F.col("seconds").alias("cost")))
+    links = links.withColumn("layer", F.lit(0))
+    hubs = graph.nodes_of(junctions.where("is_hub"))
+    times = least_values(as_seeds(hubs, F.lit(0)), links)
+    owners = least_values(as_seeds(hubs, F.col("node")), on_fastest_paths(links, times).withColumn("cost", F.lit(0)))
     return (
         graph.nodes_of(junctions)
-        .join(reached, "node", "left")
-        .select(F.col("node").alias("junction_id"), "label.hub_id", "label.travel_seconds")
+        .join(owners.select("node", F.col("value").alias("hub_id")), "node", "left")
+        .join(times.select("node", F.col("value").alias("travel_seconds")), "node", "left")
+        .withColumnRenamed("node", "junction_id")
+    )
+
+
+def on_fastest_paths(links: DataFrame, times: DataFrame) -> DataFrame:
+    """Each link once for every ``search`` that has a least-cost path along it, given the searches' ``times``."""
+    at_start = times.withColumnsRenamed({"node": "src", "value": "departure"})
+    at_end = times.withColumnsRenamed({"node": "dst", "value": "arrival"})
+    return (
+        links.join(at_start, ["layer", "src"])
+        .join(at_end, ["layer", "search", "dst"])
+        .where(F.col("departure") + F.col("cost") == F.col("arrival"))
+        .drop("departure", "arrival")
     )
 
 
@@ -37,7 +54,7 @@ def fastest_routes(routes: DataFrame, junctions: DataFrame, timed_links: DataFra
 
     Every distinct pair of ends is searched from both sides at once. A node is expanded only while it could still
     lead to a better path, so a search covers the area between its ends and not the network, and a search with no
-    path ends as soon as either side runs dry. Finished searches shrink to one row.
+    path ends as soon as either side runs dry. A finished search shrinks to the row of its origin.
     """
     quickest = timed_links.groupBy("src", "dst").agg(F.min("seconds").alias("seconds"))
     ways = stage(graph.in_both_directions(quickest).withColumnRenamed("src", "node"), "ways")
@@ -71,31 +88,29 @@ def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataF
     closures = (
         readings.where(F.col("road_closure") & F.col("event_time").isNotNull())
         .groupBy(F.trim("point").alias("point"))
-        .agg(F.collect_set(utc_date("event_time")).alias("closed_on"))
+        .agg(F.collect_set(period_no("event_time", DAY).cast("int")).alias("closed_on"))
     )
-    links = graph.links_of(junctions, segments).join(closures, "point", "left").select("src", "dst", "closed_on")
-    links = stage(links, "links-with-closures")
+    links = graph.links_of(junctions, segments).join(closures, "point", "left")
+    links = stage(links.select("src", "dst", "map_order", "closed_on"), "links-with-closures")
     never_closed = links.where(F.col("closed_on").isNull())
     blocks = stage(connected_components(graph.nodes_of(junctions), graph.two_way(never_closed)), "open-blocks")
 
     days = links.select(F.explode("closed_on").alias("day")).agg(F.collect_set("day")).first()[0]
-    # The null day stands for the full network.
-    scenarios = F.array(*(F.lit(day).cast("date") for day in [None, *days]))
-    seeds = (
-        blocks.join(graph.nodes_of(junctions.where("is_hub")), "node")
-        .select(F.col("component").alias("node"))
-        .distinct()
-        .select(F.explode(scenarios).alias("day"), "node", F.lit(0).alias("label"))
+    layers = F.lit([_FULL_NETWORK, *days])
+    open_links = with_regions(graph.between_components(links, blocks)).select(
+        "*", F.explode(F.coalesce(F.array_except(layers, "closed_on"), layers)).alias("layer"), F.lit(0).alias("cost")
     )
-    is_closed = F.array_contains("closed_on", F.col("day")).eqNullSafe(True)
-    block_links = stage(graph.between_components(links, blocks).distinct(), "block-links")
+    hub_blocks = blocks.join(graph.nodes_of(junctions.where("is_hub")), "node").select("component").distinct()
+    starts = hub_blocks.select(F.col("component").alias("node"), F.explode(layers).alias("layer"))
     cut_blocks = (
-        least_labels(seeds, block_links, F.when(~is_closed, F.col("label")), ["day"])
+        least_values(as_seeds(starts, F.lit(0), layer=F.col("layer")), open_links)
         .groupBy(F.col("node").alias("component"))
-        .agg(F.array_except(F.array_compact(scenarios), F.collect_set("day")).alias("cut_on"))
+        .agg(F.array_except(layers, F.collect_set("layer")).alias("cut_on"))
     )
-    return join_summary(blocks, cut_blocks, "component").select(
-        F.explode("cut_on").alias("closure_date"), F.col("node").alias("junction_id")
+    return (
+        join_summary(blocks, cut_blocks, "component")
+        .withColumn("day", F.explode("cut_on"))
+        .select(F.date_from_unix_date("day").alias("closure_date"), F.col("node").alias("junction_id"))
     )
 
 
@@ -142,9 +157,11 @@ def _prune(state: DataFrame) -> DataFrame:
     def could_win(at_least: Column) -> Column:
         return F.coalesce(at_least < F.col("best"), at_least.isNotNull())
 
+    is_open = could_win(_added("least_on", "least_back"))
     return (
         join_summary(state, bounds, _TRIP)
-        .where(could_win(_added("least_on", "least_back")) | (F.col("node") == F.col("origin_junction")))
+        .where(is_open | (F.col("node") == F.col("origin_junction")))
+        .withColumn("to_destination", F.when(is_open, F.col("to_destination")).otherwise(F.col("best")))
         .withColumn("goes_on", F.col("goes_on") & could_win(_added("from_origin", "least_back")))
         .withColumn("goes_back", F.col("goes_back") & could_win(_added("least_on", "to_destination")))
         .withColumn("changed", F.col("goes_on") | F.col("goes_back"))

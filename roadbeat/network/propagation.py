@@ -1,36 +1,112 @@
-"""Spreading labels along links until every node has the least one that can reach it."""
+"""Spreading values along links, a whole region at a time.
+
+Road networks are long and thin, so one Spark pass per hop would take thousands of passes. The links are therefore
+cut into regions of bounded size that are compact on the map. A task carries values right across its region, and a
+new pass is needed only where they enter another one.
+
+Seeds have the columns ``layer``, ``search``, ``node`` and ``value``. Each search is independent of the others. Links
+have a ``layer`` too, and the searches of one layer use its links and share its tasks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.operators.iteration import until_settled
+from roadbeat.network import kernels
+from roadbeat.operators.iteration import Passes
+from roadbeat.sources.storage import stage, stage_and_count
+
+REGION_SIZE_SETTING = "spark.roadbeat.linksPerRegion"
+DEFAULT_REGION_SIZE = 20_000
+
+_CELL = ["layer", "search", "node"]
+_TASK = ["layer", "region"]
+
+
+def with_regions(links: DataFrame) -> DataFrame:
+    """Store the links with a ``region``, cut along their ``map_order``. A busy junction may span several regions."""
+    size = int(links.sparkSession.conf.get(REGION_SIZE_SETTING, str(DEFAULT_REGION_SIZE)))
+    stored, count = stage_and_count(links, "links")
+    if count <= size:
+        return stored.withColumn("region", F.lit(0))
+    cut = stored.repartitionByRange(math.ceil(count / size), "map_order", F.xxhash64(*stored.columns))
+    return stage(cut.withColumn("region", F.spark_partition_id()), "regions")
 
 
-def least_labels(seeds: DataFrame, links: DataFrame, offer: Column, scope: Sequence[str] = ()) -> DataFrame:
-    """The least ``label`` of every ``node`` that ``seeds`` reach, separately for each value of ``scope``.
+def as_seeds(nodes: DataFrame, value: Column, layer: Column | int = 0, search: Column | int = 0) -> DataFrame:
+    """One seed per row of ``nodes``; by default all are in one search."""
+    return nodes.select(
+        F.lit(layer).cast("int").alias("layer"), F.lit(search).cast("bigint").alias("search"), "node", value.alias("value")
+    )
 
-    ``offer`` is what a link passes on, given its columns and the label at its start; null passes nothing. Only nodes
-    whose label has just improved make offers. A link that has a scope column serves that scope alone.
+
+def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """For each search and node that it reaches, the least sum of a seed's value and the ``cost`` of a path from it.
+
+    Values and costs are whole numbers, and no cost is negative.
     """
-    key = [*scope, "node"]
-    outgoing = links.withColumnRenamed("src", "node")
-
-    def relax(state: DataFrame) -> DataFrame:
-        offers = (
-            state.where("changed")
-            .join(outgoing, [name for name in key if name in outgoing.columns])
-            .select(*scope, F.col("dst").alias("node"), offer.alias("label"))
-            .where(F.col("label").isNotNull())
-        )
+
+    def keep_least(state: DataFrame, offers: DataFrame) -> DataFrame:
         return (
-            state.select(*key, "label", F.col("label").alias("held"))
+            state.withColumn("held", F.col("value"))
             .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("held"))).alias("changed"))
+            .groupBy(*_CELL)
+            .agg(
+                F.min("value").alias("value"),
+                F.min_by("region", "value").alias("region"),
+                (~F.min("value").eqNullSafe(F.min("held"))).alias("is_news"),
+            )
         )
 
-    return until_settled(seeds.withColumn("changed", F.lit(True)), lambda state: relax(relax(state)))
+    links = links.select(*_TASK, "src", "dst", F.col("cost").cast("bigint"))
+    return _spread(seeds, links, "bigint", kernels.relax_region, keep_least).select(*_CELL, "value")
+
+
+def path_sums(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """For each search and node, the sum over all paths that end there of the positive seed value at their start.
+
+    Every link belongs to one ``search``, and the links of a search form no cycle.
+    """
+
+    def total(state: DataFrame) -> DataFrame:
+        return state.groupBy(*_CELL).agg(F.sum("value").alias("value"))
+
+    def add(state: DataFrame, inflows: DataFrame) -> DataFrame:
+        return total(state).unionByName(inflows.withColumn("is_news", F.lit(True)), allowMissingColumns=True)
+
+    return total(_spread(seeds, links.select(*_TASK, "search", "src", "dst"), "double", kernels.sum_region, add))
+
+
+def _spread(
+    seeds: DataFrame,
+    links: DataFrame,
+    value_type: str,
+    cross_region: Callable[[pa.Table, pa.Table], pa.Table],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Hand each new value to the regions that have links out of its node, except the one that it came from."""
+    spark = seeds.sparkSession
+    # Few rows go into a task and many come out, so Spark must not merge the tasks by the size of their input.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = f"layer int, region int, search bigint, node bigint, value {value_type}"
+    entrances = links.select("layer", F.col("src").alias("node"), F.col("region").alias("onward")).distinct()
+    states, handovers = Passes(spark), Passes(spark)
+
+    state = seeds.withColumns({"value": F.col("value").cast(value_type), "region": F.lit(-1), "is_news": F.lit(True)})
+    while True:
+        news = state.where("is_news").join(entrances, ["layer", "node"]).where(F.col("onward") != F.col("region"))
+        news, count = handovers.save(news.select(*_CELL, "value", F.col("onward").alias("region")))
+        if not count:
+            return state
+        sides = [rows.repartition(tasks, *_TASK).groupBy(*_TASK) for rows in (news, _in_tasks_of(links, news))]
+        reached = sides[0].cogroup(sides[1]).applyInArrow(cross_region, schema)
+        state, _ = states.save(merge(state, reached))
+
+
+def _in_tasks_of(links: DataFrame, news: DataFrame) -> DataFrame:
+    return links.join(news.select(*_TASK).distinct(), _TASK, "left_semi")

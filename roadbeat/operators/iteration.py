@@ -24,9 +24,10 @@ class Passes:
         root = scratch_path(spark, "loop")
         self._paths = cycle([posixpath.join(root, "even"), posixpath.join(root, "odd")])
 
-    def save(self, state: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Write ``state``. Returns a scan of it and the aggregate ``measure``, taken while writing."""
-        saved, measured = write_and_measure(state, next(self._paths), {"measure": measure})
+    def save(self, state: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Write ``state``. Returns a scan of it and an aggregate taken while writing, by default its row count."""
+        measures = {"measure": F.count("*") if measure is None else measure}
+        saved, measured = write_and_measure(state, next(self._paths), measures)
         return saved, measured["measure"]
 
 

@@ -21,10 +21,12 @@ _BANDS_PER_E_FOLD = 64
 Rank = Callable[[Column], Column]
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """``keys``, ``value`` and its ``weight``, the number of rows that have it. Nothing may be null or NaN."""
-    column = F.col(value) if isinstance(value, str) else value
-    return rows.groupBy(*keys, column.alias("value")).agg(F.count("*").alias("weight"))
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
+    """``keys``, ``value``, the number of rows with it as ``weight``, and the aggregates in ``also``.
+
+    Keys and values must not be null or NaN.
+    """
+    return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"), *also)
 
 
 def nearest_rank(percent: int) -> Rank:

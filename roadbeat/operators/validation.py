@@ -60,4 +60,5 @@ def drop_copies(readings: DataFrame) -> DataFrame:
 
 def valid_readings(readings: DataFrame, with_road_class: bool = False) -> DataFrame:
     """Distinct valid readings, the input of the traffic reports. ``frc`` is carried along only on request."""
-    return drop_copies(keep_valid(readings if with_road_class else readings.drop("frc")))
+    unused = ["landed_at"] if with_road_class else ["landed_at", "frc"]
+    return drop_copies(keep_valid(readings.drop(*unused)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.network import centrality, components, graph, jams, paths, spreading
+from roadbeat.analytics.speeds import day_shapes
+from roadbeat.network import centrality, components, graph, jams, paths, spreading, zones
 from roadbeat.plans import context
 from roadbeat.sources import tables
 
@@ -24,6 +25,11 @@ def junction_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.page_rank(*_roads(spark, data_dir))
 
 
+def segment_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated share of all fastest paths that runs along each segment."""
+    return centrality.betweenness(*_roads(spark, data_dir))
+
+
 def nearest_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each junction is reached from its nearest service hub in the morning peak."""
     return paths.nearest_hubs(*_peak_network(spark, data_dir))
@@ -54,6 +60,11 @@ def spread_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return spreading.spread_ratios(context.valid(spark, data_dir), tables.SEGMENTS.read(spark, data_dir))
 
 
+def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment with its connected zone of roads that congest alike."""
+    return zones.congestion_zones(*_roads(spark, data_dir), day_shapes(context.valid(spark, data_dir)))
+
+
 def _roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.JUNCTIONS.read(spark, data_dir), tables.SEGMENTS.read(spark, data_dir)
 

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps carry statistics, so filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    # Recording the Python call site of every column slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,11 +23,16 @@ def build_session(name: str = "roadbeat", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_settings(cores: int) -> dict[str, str]:
+def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for one machine, where small files should still be spread over all cores."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        # One session per process needs no class loader of its own, and can keep more of the code it has compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }

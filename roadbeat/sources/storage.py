@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,6 +61,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
+def stage_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and also return the number of rows."""
+    table, measured = write_and_measure(rows, scratch_path(rows.sparkSession, label), {"rows": F.count("*")})
+    return table, measured["rows"]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

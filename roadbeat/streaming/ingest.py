@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadbeat.functions.clock import WINDOW, duration_text
+from roadbeat.functions.clock import duration_text
 from roadbeat.operators.cleaning import CLEAN_PROFILE
 from roadbeat.operators.messages import parse_records
 from roadbeat.operators.responses import failed_responses, response_messages
@@ -18,7 +18,7 @@ from roadbeat.quality.messages import rejected_records
 from roadbeat.sources.message_log import MessageLog, Start
 from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.sinks import Sink
-from roadbeat.streaming.running import NO_PAUSE, Trigger, start
+from roadbeat.streaming.running import LATENESS, NO_PAUSE, Trigger, start
 
 CLEAN_COPY_KEY = ("message_key", "msg_offset", "point")
 
@@ -33,13 +33,13 @@ def cleaned_messages(records: DataFrame, copy_key: Sequence[str] = CLEAN_COPY_KE
     return cleaned.dropDuplicates(list(copy_key)).withColumn("processed_at", F.current_timestamp())
 
 
-def without_redeliveries(records: DataFrame, retention: timedelta = WINDOW) -> DataFrame:
+def without_redeliveries(records: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """One row per log position, with bounded state.
 
-    Copies share their event time, so a position is forgotten once that is ``retention`` behind the newest event.
+    Copies share their event time, so a position is forgotten once that is ``lateness`` behind the newest event.
     Records that come later than that are dropped, whether they are copies or not.
     """
-    return records.withWatermark("event_time", duration_text(retention)).dropDuplicates([*LOG_POSITION, "event_time"])
+    return records.withWatermark("event_time", duration_text(lateness)).dropDuplicates([*LOG_POSITION, "event_time"])
 
 
 def start_publishing(
@@ -84,11 +84,11 @@ def start_deduplication(
     sink: Sink,
     checkpoint: str,
     *,
-    retention: timedelta = WINDOW,
+    lateness: timedelta = LATENESS,
     trigger: Trigger = NO_PAUSE,
 ) -> StreamingQuery:
-    """Append each raw record once."""
-    return start(without_redeliveries(log.stream(spark), retention), sink, checkpoint, trigger)
+    """Append each raw record once, remembering it for ``lateness`` of event time."""
+    return start(without_redeliveries(log.stream(spark), lateness), sink, checkpoint, trigger)
 
 
 def start_quarantine(
