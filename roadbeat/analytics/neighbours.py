@@ -18,6 +18,7 @@ from roadbeat.functions.numbers import snap_to_zero
 from roadbeat.functions.traffic import CONGESTED_BELOW, STANDSTILL_BELOW
 from roadbeat.operators.sequences import MIN, SUM
 from roadbeat.operators.trailing import totals_after
+from roadbeat.sources.storage import stage
 
 
 def as_upstream(segments: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def lag_correlations(
     valid: DataFrame, segments: DataFrame, lag_windows: Sequence[int] = (0, 1, 2), min_matches: int = 12
 ) -> DataFrame:
     """Pearson correlation of a segment's 10-minute speeds with those of each feeder some windows later."""
-    speeds = window_speeds(valid).drop("readings")
+    speeds = stage(window_speeds(valid).drop("readings"), "window-speeds")
     ahead = (
         speeds.join(as_downstream(segments), "point")
         .withColumn("lag", F.explode(F.lit(list(lag_windows))))
@@ -97,7 +98,7 @@ def spillbacks(congested: DataFrame, segments: DataFrame, within: timedelta = WI
         .join(feeders, ["junction", "bucket"])
         .where(feeds())
     )
-    instant = ["point", "event_time"]
+    instant = ["event_time", "point"]
     instants = (
         congested.select(*instant, F.col("event_time").alias("seen_at"))
         .unionByName(suspects.select(*instant), allowMissingColumns=True)

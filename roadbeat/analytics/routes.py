@@ -1,4 +1,4 @@
-"""Travel times of saved commutes."""
+"""Travel times of saved commutes. Looking up the latest reading ignores copies, so only medians need them gone."""
 
 from __future__ import annotations
 
@@ -26,19 +26,21 @@ def times_at_departure(
     routes: DataFrame, legs: DataFrame, segments: DataFrame, valid: DataFrame, max_age: timedelta = MAX_READING_AGE
 ) -> DataFrame:
     """Each route's duration by the latest readings when it departs; null if it has no legs or an unknown one."""
-    known = timeline(valid, max_age, "current_travel_time", "road_closure")
-    driven = routes.select("route_id", "depart_at").join(_with_segment(legs, segments), "route_id", "left")
+    driven = routes.select("route_id", "depart_at").join(_with_segment(legs, segments), "route_id")
+    moments = driven.withColumns({"earliest": F.col("depart_at"), "latest": F.col("depart_at")})
+    known = timeline(valid, moments, max_age, "current_travel_time", "road_closure")
     seconds = F.coalesce("reading.current_travel_time", "base_seconds")
-    return (
+    timed = (
         with_latest_reading(driven, "depart_at", known, max_age)
         .groupBy("route_id")
         .agg(
-            F.count("leg_no").alias("legs"),
+            F.count("*").alias("legs"),
             F.count("reading").alias("live_legs"),
             F.count_if("reading.road_closure").alias("closed_legs"),
             F.when(F.count(seconds) == F.count("*"), F.sum(seconds)).alias("travel_seconds"),
         )
     )
+    return routes.select("route_id").join(timed, "route_id", "left").fillna(0, ["legs", "live_legs", "closed_legs"])
 
 
 def arrival_times(
@@ -51,21 +53,21 @@ def arrival_times(
     fixes at least the next leg, and a start that is a few seconds off mostly finds the same reading, so a handful of
     passes reach the exact answer.
     """
-    known = stage(timeline(valid, max_age, "current_travel_time"), "timeline")
-    along_route = Ordering(["route_id"], ["leg_no"], F.shiftright("leg_no", _LEG_SLICE_BITS))
     leg = ["route_id", "leg_no", "depart_at", "point", "base_seconds"]
+    departed = routes.where(F.col("depart_at").isNotNull()).join(_with_segment(legs, segments), "route_id").select(*leg)
+    known = timeline(valid, _possible_spans(departed, valid), max_age, "current_travel_time")
+    along_route = Ordering(["route_id"], ["leg_no"], F.shiftright("leg_no", _LEG_SLICE_BITS))
 
     def clock_after(seconds: str) -> Column:
         return F.timestamp_micros(F.unix_micros("depart_at") + F.zeroifnull(seconds) * micros(SECOND))
 
     def look_up_again(driven: DataFrame) -> DataFrame:
-        started = with_total_before(driven, along_route, "elapsed", F.col("seconds"))
-        met = with_latest_reading(started.withColumn("reached_at", clock_after("elapsed")), "reached_at", known, max_age)
+        timed = with_total_before(driven, along_route, "elapsed", F.col("seconds"))
+        met = with_latest_reading(timed.withColumn("reached_at", clock_after("elapsed")), "reached_at", known, max_age)
         seconds = F.coalesce("reading.current_travel_time", "base_seconds")
         return met.select(*leg, seconds.alias("seconds"), (~seconds.eqNullSafe(F.col("seconds"))).alias("changed"))
 
-    departed = routes.where(F.col("depart_at").isNotNull()).join(_with_segment(legs, segments), "route_id")
-    driven = until_settled(departed.select(*leg, F.col("base_seconds").alias("seconds")), look_up_again)
+    driven = until_settled(departed.withColumn("seconds", F.col("base_seconds")), look_up_again)
 
     stops = driven.where(F.col("seconds").isNull()).groupBy("route_id").agg(F.min("leg_no").alias("stopped_at"))
     done = F.col("stopped_at").isNull() | (F.col("leg_no") < F.col("stopped_at"))
@@ -112,6 +114,19 @@ def best_hours(
     )
 
 
+def _possible_spans(departed: DataFrame, valid: DataFrame) -> DataFrame:
+    """When each leg can be reached: no later than if all legs took their worst time, nor after its last reading."""
+    extremes = valid.groupBy("point").agg(
+        F.max("current_travel_time").alias("worst_seconds"), F.max("event_time").alias("last_seen")
+    )
+    bounded = departed.join(stage(extremes, "point-extremes"), "point", "left")
+    longest = bounded.groupBy("route_id").agg(F.sum(F.greatest("worst_seconds", "base_seconds")).alias("longest"))
+    latest = F.least(F.unix_seconds("depart_at") + F.col("longest"), F.unix_seconds("last_seen"))
+    return join_summary(bounded.where(F.col("last_seen").isNotNull()), longest, "route_id").select(
+        "point", F.col("depart_at").alias("earliest"), F.timestamp_seconds(latest).alias("latest")
+    )
+
+
 def _with_segment(legs: DataFrame, segments: DataFrame) -> DataFrame:
     """Add each leg's ``point`` and its ``base_seconds`` if positive; both are null for an unlisted segment."""
     base_seconds = F.when(F.col("base_seconds") > 0, F.col("base_seconds")).alias("base_seconds")

@@ -10,6 +10,7 @@ from roadbeat.functions.traffic import CONGESTED_BELOW
 from roadbeat.operators.cleaning import road_class
 from roadbeat.operators.quantiles import medians, value_counts
 from roadbeat.operators.sequences import readings_by_point, runs, with_position
+from roadbeat.operators.validation import drop_copies, keep_valid, valid_readings
 from roadbeat.sources.storage import stage
 
 SLOT = ["point", "is_weekend", "hour"]
@@ -79,10 +80,12 @@ def day_shapes(valid: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(valid: DataFrame, threshold: float = 5.0, min_readings: int = 10) -> DataFrame:
-    """Readings more than ``threshold`` median absolute deviations from the median speed of their point and slot."""
-    slotted = with_slot(valid)
-    speeds = value_counts(slotted, SLOT, "current_speed")
+def anomalies(readings: DataFrame, threshold: float = 5.0, min_readings: int = 10) -> DataFrame:
+    """Readings more than ``threshold`` median absolute deviations from the median speed of their point and slot.
+
+    Takes raw readings, because the pass that flags them need only drop copies among the few that it flags.
+    """
+    speeds = stage(value_counts(with_slot(valid_readings(readings)), SLOT, "current_speed"), "slot-speeds")
     centres = medians(speeds, SLOT, "median_speed").where(F.col("readings") >= min_readings).drop("readings")
     centred = [*SLOT, "median_speed"]
     deviations = (
@@ -93,10 +96,12 @@ def anomalies(valid: DataFrame, threshold: float = 5.0, min_readings: int = 10)
     norms = medians(deviations, centred, "median_deviation").where(F.col("median_deviation") > 0)
     difference = F.col("current_speed") - F.col("median_speed")
     return (
-        slotted.join(stage(norms, "speed-norms"), SLOT)
+        with_slot(keep_valid(readings))
+        .join(stage(norms, "speed-norms"), SLOT)
         .where(F.abs(difference) > threshold * F.col("median_deviation"))
         .withColumn("score", difference / F.col("median_deviation"))
         .select("reading_id", "point", "event_time", "current_speed", "median_speed", "median_deviation", "score")
+        .transform(drop_copies)
     )
 
 

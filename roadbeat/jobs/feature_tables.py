@@ -40,6 +40,8 @@ def compact_features(spark: SparkSession, source_path: str, target_path: str) ->
 
     Spark sizes the files: small days share a task and a large day is spread over many. The source is left alone.
     """
+    if storage.overlap(spark, source_path, target_path):
+        raise ValueError(f"Compacting into {target_path} would disturb its source, {source_path}.")
     source = read_features(spark, source_path)
     arranged = (
         source.withColumn(DAY_COLUMN, utc_date("window_start"))

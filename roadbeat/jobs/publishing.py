@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadbeat.operators.messages import to_messages
 from roadbeat.operators.responses import HTTP_ERROR, INVALID_JSON, failed_responses, response_messages
 from roadbeat.sources.message_log import MessageLog
-from roadbeat.sources.storage import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +31,15 @@ class Failures(NamedTuple):
 
 
 def check_responses(responses: DataFrame, failures_path: str) -> Failures:
-    """Write every failed response, with status and body, to a table split by ``outcome``, and count them."""
-    failed = write_table(failed_responses(responses), failures_path, split_by="outcome")
-    counts = failed.agg(*(F.count_if(F.col("outcome") == cause) for cause in (HTTP_ERROR, INVALID_JSON)))
-    failures = Failures(*counts.first())
+    """Append every failed response, with status and body, to a table split by ``outcome``, and count them."""
+    counts = Observation()
+    failed = failed_responses(responses).observe(
+        counts,
+        F.count_if(F.col("outcome") == HTTP_ERROR).alias("http_errors"),
+        F.count_if(F.col("outcome") == INVALID_JSON).alias("invalid_bodies"),
+    )
+    failed.write.partitionBy("outcome").parquet(failures_path, "append")
+    failures = Failures(**counts.get)
     if failures.total:
         logger.info("%d error statuses and %d invalid bodies are set aside in %s", *failures, failures_path)
     return failures

@@ -30,7 +30,7 @@ def merge_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator
 
 def relax_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Per search, the least seed value plus path cost at every node where the region's links improve on the seeds."""
-    searches, nodes = np.unique(seeds["search"]), np.union1d(links["src"], links["dst"])
+    searches, nodes = _distinct(seeds["search"]), _distinct(seeds["node"], links["src"], links["dst"])
     links = links.sort_by("src")
     src, dst = (nodes.searchsorted(links[end]) for end in ("src", "dst"))
     cost = np.asarray(links["cost"])
@@ -44,12 +44,12 @@ def relax_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
         cell, offer = frontier[place] - src[link] + dst[link], least[frontier[place]] + cost[link]
         frontier = np.unique(cell[offer < least[cell]])
         np.minimum.at(least, cell, offer)
-    return _report(links, searches, nodes, least, least < seeded)
+    return _report(seeds, searches, nodes, least, least < seeded)
 
 
 def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Per search, what flows into each node when every seed value is sent down every path of that search's links."""
-    searches, nodes = np.union1d(seeds["search"], links["search"]), np.union1d(links["src"], links["dst"])
+    searches, nodes = _distinct(seeds["search"], links["search"]), _distinct(seeds["node"], links["src"], links["dst"])
     links = links.sort_by([("search", "ascending"), ("src", "ascending")])
     src, dst = (_cells(searches, nodes, links, end) for end in ("src", "dst"))
     size = len(searches) * len(nodes)
@@ -62,11 +62,11 @@ def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
         np.add.at(inflow, dst[link], seeded[src[link]] + inflow[src[link]])
         np.subtract.at(waiting_for, dst[link], 1)
         ready = np.unique(dst[link][waiting_for[dst[link]] == 0])
-    return _report(links, searches, nodes, inflow, inflow > 0)
+    return _report(seeds, searches, nodes, inflow, inflow > 0)
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
-    nodes = np.union1d(links["src"], links["dst"])
+    nodes = _distinct(links["src"], links["dst"])
     ends = np.array([nodes.searchsorted(links[end]) for end in ("src", "dst")])
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
@@ -77,6 +77,10 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"child": nodes[moved], "parent": nodes[root][moved]})
 
 
+def _distinct(*columns: pa.ChunkedArray) -> np.ndarray:
+    return np.unique(np.concatenate([np.asarray(column.unique()) for column in columns]))
+
+
 def _cells(searches: np.ndarray, nodes: np.ndarray, rows: pa.Table, node_column: str) -> np.ndarray:
     """Each row's place in a flat array that has one cell per search and node."""
     return searches.searchsorted(rows["search"]) * len(nodes) + nodes.searchsorted(rows[node_column])
@@ -90,7 +94,7 @@ def _leaving(sorted_starts: np.ndarray, frontier: np.ndarray) -> tuple[np.ndarra
     return place, np.arange(len(place)) + (first - degree.cumsum() + degree)[place]
 
 
-def _report(links: pa.Table, searches: np.ndarray, nodes: np.ndarray, values: np.ndarray, keep: np.ndarray) -> pa.Table:
+def _report(seeds: pa.Table, searches: np.ndarray, nodes: np.ndarray, values: np.ndarray, keep: np.ndarray) -> pa.Table:
     search, node = np.divmod(np.flatnonzero(keep), len(nodes))
-    group = {name: pa.repeat(links[name][0], len(node)) for name in ("layer", "region")}
+    group = {name: pa.repeat(seeds[name][0], len(node)) for name in ("layer", "region")}
     return pa.table({**group, "search": searches[search], "node": nodes[node], "value": values[keep]})

@@ -27,7 +27,7 @@ def nearest_hubs(junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
     links = with_regions(timed_links.select("src", "dst", "map_order", F.col("seconds").alias("cost")))
     links = links.withColumn("layer", F.lit(0))
     hubs = graph.nodes_of(junctions.where("is_hub"))
-    times = least_values(as_seeds(hubs, F.lit(0)), links)
+    times = stage(least_values(as_seeds(hubs, F.lit(0)), links), "hub-times")
     owners = least_values(as_seeds(hubs, F.col("node")), on_fastest_paths(links, times).withColumn("cost", F.lit(0)))
     return (
         graph.nodes_of(junctions)
@@ -72,7 +72,7 @@ def fastest_routes(routes: DataFrame, junctions: DataFrame, timed_links: DataFra
             "goes_back": at_destination,
         }
     )
-    finished = until_settled(starts, lambda state: _prune(_expand(state, ways)))
+    finished = until_settled(stage(starts, "trips"), lambda state: _prune(_expand(_expand(state, ways), ways)))
     best = finished.select(
         *_TRIP, F.col("best.seconds").alias("fastest_seconds"), F.col("best.segments").alias("fewest_segments")
     )

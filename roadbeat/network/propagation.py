@@ -12,17 +12,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.network import kernels
-from roadbeat.operators.iteration import Passes
-from roadbeat.sources.storage import stage, stage_and_count
+from roadbeat.network.graph import in_both_directions
+from roadbeat.sources.storage import scratch_path, stage, stage_and_count, write_and_measure
 
 REGION_SIZE_SETTING = "spark.roadbeat.linksPerRegion"
-DEFAULT_REGION_SIZE = 20_000
+DEFAULT_REGION_SIZE = 50_000
 
 _CELL = ["layer", "search", "node"]
 _TASK = ["layer", "region"]
@@ -40,9 +41,8 @@ def with_regions(links: DataFrame) -> DataFrame:
 
 def as_seeds(nodes: DataFrame, value: Column, layer: Column | int = 0, search: Column | int = 0) -> DataFrame:
     """One seed per row of ``nodes``; by default all are in one search."""
-    return nodes.select(
-        F.lit(layer).cast("int").alias("layer"), F.lit(search).cast("bigint").alias("search"), "node", value.alias("value")
-    )
+    place = F.lit(layer).cast("int").alias("layer"), F.lit(search).cast("bigint").alias("search")
+    return nodes.select(*place, "node", value.alias("value"))
 
 
 def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
@@ -51,20 +51,17 @@ def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
     Values and costs are whole numbers, and no cost is negative.
     """
 
-    def keep_least(state: DataFrame, offers: DataFrame) -> DataFrame:
+    def improvements(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
         return (
-            state.withColumn("held", F.col("value"))
-            .unionByName(offers, allowMissingColumns=True)
+            arrivals.unionByName(earlier.withColumnRenamed("value", "held"), allowMissingColumns=True)
             .groupBy(*_CELL)
-            .agg(
-                F.min("value").alias("value"),
-                F.min_by("region", "value").alias("region"),
-                (~F.min("value").eqNullSafe(F.min("held"))).alias("is_news"),
-            )
+            .agg(F.min("value").alias("value"), F.min_by("region", "value").alias("region"), F.min("held").alias("held"))
+            .where(F.col("held").isNull() | (F.col("value") < F.col("held")))
         )
 
     links = links.select(*_TASK, "src", "dst", F.col("cost").cast("bigint"))
-    return _spread(seeds, links, "bigint", kernels.relax_region, keep_least).select(*_CELL, "value")
+    offers = _spread(seeds, links, "bigint", kernels.relax_region, improvements)
+    return offers.groupBy(*_CELL).agg(F.min("value").alias("value"))
 
 
 def path_sums(seeds: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,14 +69,9 @@ def path_sums(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     Every link belongs to one ``search``, and the links of a search form no cycle.
     """
-
-    def total(state: DataFrame) -> DataFrame:
-        return state.groupBy(*_CELL).agg(F.sum("value").alias("value"))
-
-    def add(state: DataFrame, inflows: DataFrame) -> DataFrame:
-        return total(state).unionByName(inflows.withColumn("is_news", F.lit(True)), allowMissingColumns=True)
-
-    return total(_spread(seeds, links.select(*_TASK, "search", "src", "dst"), "double", kernels.sum_region, add))
+    links = links.select(*_TASK, "search", "src", "dst")
+    inflows = _spread(seeds, links, "double", kernels.sum_region, lambda arrivals, _earlier: arrivals)
+    return inflows.groupBy(*_CELL).agg(F.sum("value").alias("value"))
 
 
 def _spread(
@@ -87,26 +79,53 @@ def _spread(
     links: DataFrame,
     value_type: str,
     cross_region: Callable[[pa.Table, pa.Table], pa.Table],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    worth_passing_on: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Hand each new value to the regions that have links out of its node, except the one that it came from."""
+    """The seeds and every value that a task reports, each written once.
+
+    Only values at the borders take part in the loop. Given those that have just arrived there and all earlier ones,
+    ``worth_passing_on`` picks the news, which goes to the other regions that have links out of that node.
+    """
     spark = seeds.sparkSession
     # Few rows go into a task and many come out, so Spark must not merge the tasks by the size of their input.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = f"layer int, region int, search bigint, node bigint, value {value_type}"
-    entrances = links.select("layer", F.col("src").alias("node"), F.col("region").alias("onward")).distinct()
-    states, handovers = Passes(spark), Passes(spark)
+    entrances, has_borders = _entrances(links)
+    moves_on = F.col("onward") != F.col("region")
 
-    state = seeds.withColumns({"value": F.col("value").cast(value_type), "region": F.lit(-1), "is_news": F.lit(True)})
+    seeds = seeds.select(*_CELL, F.col("value").cast(value_type))
+    found, at_borders, news = [seeds], [seeds], seeds.join(entrances, "node")
     while True:
-        news = state.where("is_news").join(entrances, ["layer", "node"]).where(F.col("onward") != F.col("region"))
-        news, count = handovers.save(news.select(*_CELL, "value", F.col("onward").alias("region")))
-        if not count:
-            return state
-        sides = [rows.repartition(tasks, *_TASK).groupBy(*_TASK) for rows in (news, _in_tasks_of(links, news))]
-        reached = sides[0].cogroup(sides[1]).applyInArrow(cross_region, schema)
-        state, _ = states.save(merge(state, reached))
+        handed = news.select(*_CELL, "value", F.col("onward").alias("region"))
+        in_use = links.join(handed.select(*_TASK).distinct(), _TASK, "left_semi")
+        left, right = (rows.repartition(tasks, *_TASK).groupBy(*_TASK) for rows in (handed, in_use))
+        reached = stage(left.cogroup(right).applyInArrow(cross_region, schema), "reached")
+        found.append(reached)
+        if not has_borders:
+            return _all_values(found)
+        arrivals = reached.join(entrances.where("is_border"), "node", "left_semi")
+        news = worth_passing_on(arrivals, _all_values(at_borders)).join(entrances, "node")
+        news, measured = write_and_measure(news, scratch_path(spark, "news"), {"moving": F.count_if(moves_on)})
+        if not measured["moving"]:
+            return _all_values(found)
+        at_borders.append(news)
+        news = news.where(moves_on)
+
+
+def _entrances(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node with the regions ``onward`` that have links out of it, and whether any node lies in two regions."""
+    entrances = (
+        in_both_directions(links.select("src", "dst", "region"))
+        .groupBy(F.col("src").alias("node"), "region")
+        .agg(F.max("forward").alias("leaves"))
+        .withColumn("is_border", F.count("*").over(Window.partitionBy("node")) > 1)
+        .where("leaves")
+        .select("node", F.col("region").alias("onward"), "is_border")
+    )
+    path = scratch_path(links.sparkSession, "entrances")
+    stored, measured = write_and_measure(entrances, path, {"borders": F.count_if("is_border")})
+    return stored, measured["borders"] > 0
 
 
-def _in_tasks_of(links: DataFrame, news: DataFrame) -> DataFrame:
-    return links.join(news.select(*_TASK).distinct(), _TASK, "left_semi")
+def _all_values(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (table.select(*_CELL, "value") for table in tables))

@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import WINDOW, micros, micros_between, period_no
+from roadbeat.functions.clock import WINDOW, micros, micros_between, period_no, shifted
+from roadbeat.sources.storage import stage
 
 
 def latest_per_point(readings: DataFrame) -> DataFrame:
@@ -18,14 +19,21 @@ def latest_per_point(readings: DataFrame) -> DataFrame:
     return latest.select("point", "_latest.*").select(*readings.columns)
 
 
-def timeline(readings: DataFrame, max_age: timedelta, *columns: str) -> DataFrame:
-    """Readings arranged for :func:`with_latest_reading`, with ``columns`` as their content.
+def timeline(readings: DataFrame, spans: DataFrame, max_age: timedelta, *columns: str) -> DataFrame:
+    """The readings that :func:`with_latest_reading` needs for lookups within ``spans``, with ``columns`` as content.
 
-    Each reading is filed under its point and 10-minute slice. A slice's last reading is also filed under the later
-    slices that it can still answer for, so a lookup never has to leave its own slice.
+    ``spans`` has the columns ``point``, ``earliest`` and ``latest``. Each reading is filed once under its point and
+    10-minute slice. A slice's last reading is also filed under the later slices that it can still answer for, so a
+    lookup never has to leave its own slice.
     """
-    filed = readings.select(
-        "point", period_no("event_time").alias("slice_no"), F.struct("event_time", "reading_id", *columns).alias("reading")
+    first, last = period_no(shifted("earliest", -max_age)), period_no("latest")
+    wanted = spans.where(first <= last).select("point", F.explode(F.sequence(first, last)).alias("slice_no"))
+    content = ["event_time", "reading_id", *columns]
+    filed = (
+        readings.select("point", period_no("event_time").alias("slice_no"), *content)
+        .join(stage(wanted.dropna().distinct(), "wanted-slices"), ["point", "slice_no"], "left_semi")
+        .distinct()
+        .select("point", "slice_no", F.struct(*content).alias("reading"))
     )
     slices_ahead = F.sequence(F.col("slice_no") + 1, F.col("slice_no") + max(1, math.ceil(max_age / WINDOW)))
     carried = (
@@ -33,7 +41,7 @@ def timeline(readings: DataFrame, max_age: timedelta, *columns: str) -> DataFram
         .agg(F.max("reading").alias("reading"))
         .withColumn("slice_no", F.explode(slices_ahead))
     )
-    return filed.unionByName(carried)
+    return stage(filed.unionByName(carried), "timeline")
 
 
 def with_latest_reading(rows: DataFrame, at: str, known: DataFrame, max_age: timedelta) -> DataFrame:

@@ -43,7 +43,7 @@ class Ordering:
     slice_no: Column
 
     def in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        return Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
 
     def across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
@@ -66,7 +66,7 @@ def with_next(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
 
 def with_total_before(rows: DataFrame, ordering: Ordering, name: str, value: Column, total: Total = SUM) -> DataFrame:
     """Add the ``total`` of ``value`` over all earlier rows of the key, null if there is none. Keys are not null."""
-    part = [*ordering.keys, "_slice"]
+    part = ["_slice", *ordering.keys]
     sliced = rows.withColumn("_slice", ordering.slice_no)
     earlier_slices = _strictly_before(Window.partitionBy(*ordering.keys).orderBy("_slice"))
     carried = (
@@ -85,28 +85,31 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 
 def runs(
-    readings: DataFrame, equal_in: Sequence[str], max_gap: timedelta | None = None, slice_length: timedelta = WINDOW
+    readings: DataFrame,
+    equal_in: Sequence[str],
+    max_gap: timedelta | None = None,
+    min_readings: int = 1,
+    slice_length: timedelta = WINDOW,
 ) -> DataFrame:
     """Maximal stretches of a point's consecutive readings that agree in ``equal_in``, each within ``max_gap``.
 
     Returns ``point``, the ``equal_in`` columns, the first reading's ``reading_id`` and ``event_time``, then
-    ``last_time``, ``readings`` and ``next_time``, when the point's following run starts.
+    ``last_time``, ``readings`` and ``next_time``, the time of the point's first reading after the run.
     """
     ordering = readings_by_point(slice_length)
-    in_slice, across = ordering.in_slice(), ordering.across_slices()
+    window = ordering.in_slice()
     values = F.struct(*equal_in)
+    continues = values == F.lag(values).over(window)
+    if max_gap is not None:
+        continues &= micros_between(F.lag("last_time").over(window), "event_time") <= micros(max_gap)
 
-    def continues(window: WindowSpec) -> Column:
-        same = values == F.lag(values).over(window)
-        if max_gap is None:
-            return same
-        return same & (micros_between(F.lag("last_time").over(window), "event_time") <= micros(max_gap))
-
-    def join_up(pieces: DataFrame, part: list[str], window: WindowSpec, joins_previous: Column) -> DataFrame:
+    def join_up(pieces: DataFrame, may_join: Column) -> DataFrame:
+        following = F.coalesce("next_time", F.lead("event_time").over(window))
         return (
-            pieces.withColumn("_starts", ~joins_previous.eqNullSafe(True))
-            .withColumns({"_run": F.count_if("_starts").over(_up_to_here(window)), "_place": F.row_number().over(window)})
-            .groupBy(*part, "_run", *equal_in)
+            pieces.withColumns({"_starts": ~(may_join & continues).eqNullSafe(True), "next_time": following})
+            .withColumn("_run", F.count_if("_starts").over(_up_to_here(window)))
+            .withColumn("_place", F.row_number().over(window))
+            .groupBy("_slice", "point", "_run", *equal_in)
             .agg(
                 F.min_by("reading_id", "_place").alias("reading_id"),
                 F.min("event_time").alias("event_time"),
@@ -116,16 +119,13 @@ def runs(
             )
         )
 
-    singles = readings.withColumn("_slice", ordering.slice_no).withColumns(
-        {"last_time": F.col("event_time"), "readings": F.lit(1), "next_time": F.lead("event_time").over(in_slice)}
-    )
-    pieces = join_up(singles, ["point", "_slice"], in_slice, continues(in_slice))
-
+    singles = {"last_time": F.col("event_time"), "readings": F.lit(1), "next_time": F.lit(None)}
+    pieces = join_up(readings.withColumns({"_slice": ordering.slice_no, **singles}), may_join=F.lit(True))
+    # The first and last piece of every slice then meet in one null slice per point. The others are runs already.
     opens_slice = F.col("_run") == 1
-    on_edge = opens_slice | F.col("next_time").isNull()
-    edges = pieces.where(on_edge).withColumn("next_time", F.coalesce("next_time", F.lead("event_time").over(across)))
-    stitched = join_up(edges, ["point"], across, opens_slice & continues(across))
-    return pieces.where(~on_edge).drop("_slice").unionByName(stitched).drop("_run")
+    on_edge, is_long = opens_slice | F.col("next_time").isNull(), F.col("readings") >= min_readings
+    regrouped = pieces.where(on_edge | is_long).withColumn("_slice", F.when(~on_edge, F.col("_slice")))
+    return join_up(regrouped, may_join=opens_slice).where(is_long).drop("_slice", "_run")
 
 
 def _with_neighbour(rows: DataFrame, ordering: Ordering, name: str, carried: Column, steps_back: int) -> DataFrame:

@@ -48,7 +48,8 @@ def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> Data
         F.try_divide("_speed_sum", "_rows").alias("avg_speed_last10min"),
         F.try_divide("_delay_sum", "_delays").alias("avg_delay_last10min"),
     )
-    return timed.join(history.hint("merge"), ["point", "event_time"]).select(*cleaned.columns, *TRAILING_COLUMNS)
+    # Spark sorts fastest by the first key, so the one that tells most rows apart goes first.
+    return timed.join(history.hint("merge"), ["event_time", "point"]).select(*cleaned.columns, *TRAILING_COLUMNS)
 
 
 def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[str, Total]) -> DataFrame:
@@ -62,15 +63,12 @@ def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[
     visits = instants.withColumn("_visitor", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
         {"_bucket": floor_div(clock, span) + F.col("_visitor").cast("int"), "_offset": F.pmod(clock, F.lit(span))}
     )
-    bucket = Window.partitionBy("point", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    head = bucket.orderBy("_offset", "_visitor")
-    tail = bucket.orderBy(F.desc("_offset"), F.desc("_visitor"))
+    bucket = Window.partitionBy("_bucket", "point").rowsBetween(Window.unboundedPreceding, -1)
+    head, tail = bucket.orderBy("_offset"), bucket.orderBy(F.desc("_offset"), F.desc("_visitor"))
     visitor = F.col("_visitor")
-    spanned = {
-        name: total.of_parts(
-            total.over_rows(F.when(~visitor, F.col(name))).over(head),
-            total.over_rows(F.when(visitor, F.col(name))).over(tail),
-        )
+    tails = {f"_tail_{name}": total.over_rows(F.when(visitor, F.col(name))).over(tail) for name, total in totals.items()}
+    spans = {
+        name: total.of_parts(total.over_rows(F.col(name)).over(head), F.col(f"_tail_{name}"))
         for name, total in totals.items()
     }
-    return visits.withColumns(spanned).where(~visitor).select(*instants.columns)
+    return visits.withColumns(tails).where(~visitor).withColumns(spans).select(*instants.columns)

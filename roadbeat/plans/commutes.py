@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.analytics import routes
+from roadbeat.operators.validation import keep_valid
 from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.sources import tables
@@ -25,7 +26,7 @@ _LIVE_SQL = f"""(
 
 def times_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commute's duration by the latest readings at the moment of departure."""
-    return routes.times_at_departure(*_commutes(spark, data_dir), context.valid(spark, data_dir))
+    return routes.times_at_departure(*_commutes(spark, data_dir), keep_valid(tables.READINGS.read(spark, data_dir)))
 
 
 TIMES_AT_DEPARTURE_SQL = f"""
@@ -40,7 +41,7 @@ GROUP BY 1
 
 def arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each commute really took, meeting each leg's traffic when it is reached."""
-    return routes.arrival_times(*_commutes(spark, data_dir), context.valid(spark, data_dir))
+    return routes.arrival_times(*_commutes(spark, data_dir), keep_valid(tables.READINGS.read(spark, data_dir)))
 
 
 ARRIVAL_TIMES_SQL = f"""

@@ -35,7 +35,7 @@ GROUP BY 1, 2, 3
 
 def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are far from normal for their point and time of day."""
-    return speeds.anomalies(context.valid(spark, data_dir))
+    return speeds.anomalies(tables.READINGS.read(spark, data_dir))
 
 
 ANOMALIES_SQL = f"""

@@ -13,6 +13,7 @@ from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.messages import with_reading
 from roadbeat.operators.sequences import MAX, Ordering, with_total_before
 from roadbeat.sources.deliveries import delivery_no
+from roadbeat.sources.storage import stage
 
 ALLOWANCE_MINUTES = (0, 5, 10, 30, 60, 360, 1440)
 
@@ -50,6 +51,7 @@ def loss_by_allowance(readings: DataFrame, allowance_minutes: Sequence[int] = AL
         .groupBy("landed_at", shifted(period_start("event_time"), WINDOW).alias("window_end"))
         .agg(F.count("*").alias("readings"), F.max("event_time").alias("newest"))
     )
+    landed_windows = stage(landed_windows, "landed-windows")
     landings = landed_windows.groupBy("landed_at").agg(F.max("newest").alias("newest"))
     in_landing_order = Ordering([], ["landed_at"], period_no("landed_at"))
     high_marks = with_total_before(landings, in_landing_order, "high_mark", F.col("newest"), MAX).drop("newest")

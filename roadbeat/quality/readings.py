@@ -65,10 +65,9 @@ def frozen_runs(
     valid: DataFrame, min_readings: int = 10, min_duration: timedelta = 3 * WINDOW, max_gap: timedelta = WINDOW
 ) -> DataFrame:
     """Long stretches in which a point kept reporting the same speed, travel time and confidence."""
-    lasts_long = micros_between("event_time", "last_time") >= micros(min_duration)
     return (
-        runs(valid, ["current_speed", "current_travel_time", "confidence"], max_gap)
-        .where((F.col("readings") >= min_readings) & lasts_long)
+        runs(valid, ["current_speed", "current_travel_time", "confidence"], max_gap, min_readings)
+        .where(micros_between("event_time", "last_time") >= micros(min_duration))
         .select(
             F.col("reading_id").alias("first_reading_id"),
             "point",

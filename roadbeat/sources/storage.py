@@ -77,6 +77,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    resolved = (_resolve(spark, path) for path in (first, second))
+    outer, inner = sorted(file_system.makeQualified(location).toString() + "/" for file_system, location in resolved)
+    return inner.startswith(outer)
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Store a few settings or counters as one line of JSON."""
     file_system, location = _resolve(spark, path)

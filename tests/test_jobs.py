@@ -103,6 +103,12 @@ def test_compaction_keeps_the_rows_in_one_file_per_day(spark, scattered, path):
         assert len(data_files(path("compacted"))) == 2 < len(data_files(scattered))
 
 
+@pytest.mark.parametrize("target", ["scattered", "scattered/inside", ""])
+def test_compaction_refuses_to_write_over_its_source(spark, path, target):
+    with pytest.raises(ValueError, match="would disturb"):
+        feature_tables.compact_features(spark, path("scattered"), path(target))
+
+
 def test_compaction_notices_lost_rows(spark, scattered, path, monkeypatch):
     monkeypatch.setattr(storage, "write_table", lambda rows, *_, **__: rows.limit(23))
     with pytest.raises(feature_tables.CompactionError):

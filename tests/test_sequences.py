@@ -72,7 +72,7 @@ def test_runs_ignore_the_slicing(spark, polls, slice_length):
             point, minute, id_, speed = run[0]
             next_time = following and naive(following[0][1])
             expected.append((point, speed, id_, naive(minute), naive(run[-1][1]), len(run), next_time))
-    found = sequences.runs(as_readings(spark, polls), ["current_speed"], timedelta(minutes=10), slice_length)
+    found = sequences.runs(as_readings(spark, polls), ["current_speed"], timedelta(minutes=10), 1, slice_length)
     assert_same_rows(found, expected)
 
 
@@ -114,7 +114,8 @@ def test_history_is_half_open_and_recovers_from_an_infinity(spark):
 
 def test_a_lookup_reaches_back_exactly_its_maximum_age(spark):
     age = timedelta(minutes=30)
-    known = asof.timeline(frame(spark, schemas.READINGS, [reading(1, 9), reading(2, 9), reading(3, 100)]), age)
+    spans = frame(spark, "point string, earliest timestamp, latest timestamp", [(POINT, at(8), at(101))])
+    known = asof.timeline(frame(spark, schemas.READINGS, [reading(1, 9), reading(2, 9), reading(3, 100)]), spans, age)
     answers = {9 - MICROSECOND: None, 9: 2, 39: 2, 39 + MICROSECOND: None, 101: 3}
     lookups = frame(spark, "point string, asked_at timestamp", [(POINT, at(minute)) for minute in answers] + [(POINT,)])
     assert_same_rows(
