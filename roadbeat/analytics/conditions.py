@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions import clock
@@ -37,7 +37,9 @@ def transitions(valid: DataFrame, max_gap: timedelta = WINDOW) -> DataFrame:
     counts = (
         with_next(with_condition(valid), readings_by_point(), "event_time", "traffic_condition")
         .where(micros_between("event_time", "next.event_time") <= micros(max_gap))
-        .groupBy(F.col("traffic_condition").alias("from_condition"), F.col("next.traffic_condition").alias("to_condition"))
+        .groupBy(
+            F.col("traffic_condition").alias("from_condition"), F.col("next.traffic_condition").alias("to_condition")
+        )
         .agg(F.count("*").alias("transitions"))
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_condition"))

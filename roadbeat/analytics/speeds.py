@@ -175,7 +175,7 @@ def hourly_baseline(valid: DataFrame) -> DataFrame:
 
 
 def against_baseline(features: DataFrame, baseline: DataFrame, slow_below: float = 0.75) -> DataFrame:
-    """Judge each feature window by the :func:`hourly_baseline` of its point and hour. Works on streams too."""
+    """Compare each feature window with the :func:`hourly_baseline` of its point and hour. Works on streams too."""
     verdict = (
         F.when(F.col("typical_speed").isNull(), NO_BASELINE)
         .when(F.col("avg_speed_10min") < slow_below * F.col("typical_speed"), SLOW)

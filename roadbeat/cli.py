@@ -20,7 +20,6 @@ from roadbeat.session import build_session
 from roadbeat.sources import schemas
 from roadbeat.sources.message_log import DEFAULT_TOPIC, FolderLog, KafkaLog, MessageLog, Start
 from roadbeat.sources.sinks import ConsoleSink, FolderSink, Sink
-from roadbeat.sources.storage import write_table
 from roadbeat.sources.tables import stream_parquet
 from roadbeat.streaming import history, ingest, latest, scoring, windows
 from roadbeat.streaming.ordered import OrderedQuery
@@ -162,7 +161,7 @@ def _districts(spark, args):
 
 @command("deviations", *FROM_LOG, "--readings", "--lateness")
 def _deviations(spark, args):
-    """Judge live speeds against each point's archived norm."""
+    """Compare live speeds with each point's archived norm."""
     valid = valid_readings(_readings(spark, args))
     return windows.start_baseline_deviation(spark, _log(args), valid, _sink(args), args.checkpoint, **_pace(args))
 
@@ -254,7 +253,7 @@ def _run(spark, args):
     """Run a ready-made report or plan over a folder of tables."""
     result = all_plans()[args.plan](spark, args.tables)
     if args.sink:
-        write_table(result, args.sink)
+        result.write.parquet(args.sink)
     else:
         result.show(truncate=False)
 

@@ -25,13 +25,13 @@ def load_validated(readings: DataFrame, valid_path: str, quarantine_path: str) -
     Both get the ``verdict`` and the number of ``copies``. Both are replaced, so a rerun leaves them the same. Each
     write filters before it shuffles, so a row is shuffled for one of them only.
     """
-    judged = (
+    checked = (
         readings.groupBy(*readings.columns)
         .agg(F.count("*").alias("copies"))
         .withColumns({"verdict": verdict(), "event_date": utc_date("event_time")})
     )
     is_valid = F.col("verdict") == VALID
-    valid = judged.where(is_valid).withColumn("point", F.trim("point")).hint("rebalance", "event_date")
+    valid = checked.where(is_valid).withColumn("point", F.trim("point")).hint("rebalance", "event_date")
     return LoadedArchive(
-        write_table(valid, valid_path, split_by="event_date"), write_table(judged.where(~is_valid), quarantine_path)
+        write_table(valid, valid_path, split_by="event_date"), write_table(checked.where(~is_valid), quarantine_path)
     )

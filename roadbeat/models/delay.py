@@ -111,7 +111,8 @@ class DelayModel:
         """The root mean squared error on ``rows`` of the first tree, the first two trees and so on, in one pass."""
         *preparation, ensemble = self.pipeline.stages
         examples = PipelineModel(preparation).transform(self.road_classes.apply(labelled(rows)))
-        return [math.sqrt(mean) for mean in ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")]
+        mean_squares = ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")
+        return [math.sqrt(mean_square) for mean_square in mean_squares]
 
 
 def with_hour(rows: DataFrame, zone: str = "UTC") -> DataFrame:

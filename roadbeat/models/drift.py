@@ -31,7 +31,7 @@ def stability_indices(archive: DataFrame, live: DataFrame) -> DataFrame:
         return (F.col(side) + 1) / (F.sum(side).over(Window.partitionBy("feature_name")) + BINS)
 
     sides = ("archive_rows", "live_rows")
-    every_bin = archive.sparkSession.range(0, BINS, numPartitions=1).select(*(F.col("id").alias(name) for name in SPLITS))
+    every_bin = archive.sparkSession.range(BINS).select(*(F.col("id").alias(name) for name in SPLITS))
     was, now = map(share, sides)
     return (
         every_bin.unionByName(bin_counts(archive, "archive_rows"), allowMissingColumns=True)

@@ -48,7 +48,7 @@ def congestion_examples(valid: DataFrame, segments: DataFrame, split: datetime)
 
 
 def detect_incidents(valid: DataFrame, segments: DataFrame, split: datetime, model_path: str) -> DataFrame:
-    """Learn from the windows before ``split``, save the model, and judge every congested window from then on.
+    """Learn from the windows before ``split``, save the model, and score every congested window from then on.
 
     A regression forest on a label of 0 or 1 estimates the ``incident_probability``, and copes with quiet training
     days that hold no incident at all. ``is_flagged`` is whether that is at least one half.
@@ -58,14 +58,14 @@ def detect_incidents(valid: DataFrame, segments: DataFrame, split: datetime, mod
     known = examples.where(is_past).select("features", F.col("is_incident").cast("double").alias("label")).dropna()
     model = RandomForestRegressor(**FOREST, predictionCol="incident_probability").fit(laid_out(known))
     model.write().overwrite().save(model_path)
-    judged = model.transform(examples.where(~is_past)).drop("features")
-    return judged.withColumn("is_flagged", F.col("incident_probability") >= 0.5)
+    scored = model.transform(examples.where(~is_past)).drop("features")
+    return scored.withColumn("is_flagged", F.col("incident_probability") >= 0.5)
 
 
-def detection_report(judged: DataFrame) -> DataFrame:
+def detection_report(scored: DataFrame) -> DataFrame:
     """Precision and recall of the flags over the windows that have a label."""
     hits = F.count_if(F.col("is_flagged") & F.col("is_incident"))
-    return judged.where(F.col("is_incident").isNotNull()).agg(
+    return scored.where(F.col("is_incident").isNotNull()).agg(
         F.count("*").alias("windows"),
         F.count_if("is_incident").alias("incidents"),
         F.try_divide(hits, F.count_if("is_flagged")).alias("precision"),

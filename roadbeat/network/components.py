@@ -89,9 +89,9 @@ def _cut_or_confirm(arcs: DataFrame) -> DataFrame:
     at_start = join_summary(undecided, sides.withColumnRenamed("node", "src"), "src")
     agreed = at_start.join(sides.withColumnRenamed("node", "dst"), ["dst", "sides"])
     below, above = F.col("sides")[0], F.col("sides")[1]
-    judged = agreed.select("src", "dst", "map_order", F.when(above == below, above).alias("pivot"))
-    confirmed = arcs.where(F.col("pivot").isNotNull()).select(*judged.columns)
-    return confirmed.unionByName(judged).withColumn("changed", F.col("pivot").isNull())
+    kept = agreed.select("src", "dst", "map_order", F.when(above == below, above).alias("pivot"))
+    confirmed = arcs.where(F.col("pivot").isNotNull()).select(*kept.columns)
+    return confirmed.unionByName(kept).withColumn("changed", F.col("pivot").isNull())
 
 
 def _star_pass(arcs: DataFrame) -> DataFrame:

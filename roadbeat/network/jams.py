@@ -54,11 +54,9 @@ def life_cycles(valid: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _congested_cells(valid: DataFrame, segments: DataFrame) -> DataFrame:
     """One numbered ``node`` per segment and window in which it is congested. Staging fixes the numbers."""
-    cells = congested_windows(valid).join(segments, "point")
-    numbered = cells.select(
-        F.monotonically_increasing_id().alias("node"), "window_no", "segment_id", "from_junction", "to_junction", "length_m"
-    )
-    return stage(numbered, "congested-cells")
+    roads = segments.select("point", "segment_id", "from_junction", "to_junction", "length_m")
+    cells = congested_windows(valid).select("point", "window_no").join(roads, "point").drop("point")
+    return stage(cells.withColumn("node", F.monotonically_increasing_id()), "congested-cells")
 
 
 def _touching(cells: DataFrame) -> DataFrame:

@@ -55,7 +55,11 @@ def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
         return (
             arrivals.unionByName(earlier.withColumnRenamed("value", "held"), allowMissingColumns=True)
             .groupBy(*_CELL)
-            .agg(F.min("value").alias("value"), F.min_by("region", "value").alias("region"), F.min("held").alias("held"))
+            .agg(
+                F.min("value").alias("value"),
+                F.min_by("region", "value").alias("region"),
+                F.min("held").alias("held"),
+            )
             .where(F.col("held").isNull() | (F.col("value") < F.col("held")))
         )
 

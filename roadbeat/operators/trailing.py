@@ -66,7 +66,9 @@ def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[
     bucket = Window.partitionBy("_bucket", "point").rowsBetween(Window.unboundedPreceding, -1)
     head, tail = bucket.orderBy("_offset"), bucket.orderBy(F.desc("_offset"), F.desc("_visitor"))
     visitor = F.col("_visitor")
-    tails = {f"_tail_{name}": total.over_rows(F.when(visitor, F.col(name))).over(tail) for name, total in totals.items()}
+    tails = {
+        f"_tail_{name}": total.over_rows(F.when(visitor, F.col(name))).over(tail) for name, total in totals.items()
+    }
     spans = {
         name: total.of_parts(total.over_rows(F.col(name)).over(head), F.col(f"_tail_{name}"))
         for name, total in totals.items()

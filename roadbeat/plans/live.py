@@ -86,7 +86,7 @@ HAVING window_start <= (SELECT max(event_time) FROM kept) - INTERVAL 20 MINUTE
 
 
 def baseline_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each finished live window, judged against its point's archived median speed for that hour."""
+    """Each finished live window, compared with its point's archived median speed for that hour."""
     archive = context.valid(spark, data_dir)
     return context.run_backlog(spark, windows.start_baseline_deviation, context.message_log(data_dir), archive)
 

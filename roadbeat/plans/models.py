@@ -1,4 +1,4 @@
-"""Plans that train, apply and judge the models."""
+"""Plans that train, apply and evaluate the models."""
 
 from __future__ import annotations
 
@@ -162,12 +162,12 @@ def day_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detected_incidents(spark: SparkSession, data_dir: str, split: datetime = HOLDOUT_START) -> DataFrame:
-    """Judge whether each later congested window is an incident, and write the precision and recall of that."""
+    """Estimate whether each later congested window is an incident, and write the precision and recall of that."""
     model_path, report_path = context.work_paths(spark, "model", "quality")
     segments = tables.SEGMENTS.read(spark, data_dir)
-    judged = incidents.detect_incidents(context.valid(spark, data_dir), segments, split, model_path)
-    write_table(incidents.detection_report(judged), report_path)
-    return judged
+    scored = incidents.detect_incidents(context.valid(spark, data_dir), segments, split, model_path)
+    write_table(incidents.detection_report(scored), report_path)
+    return scored
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

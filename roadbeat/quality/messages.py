@@ -6,7 +6,7 @@ import operator
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import MINUTE, SECOND, micros, micros_between, period_no, utc_date
@@ -39,11 +39,12 @@ def payload_fields(records: DataFrame) -> DataFrame:
     Only distinct records whose payload is a strictly valid JSON object count. Of two fields with one name, the last
     does. Records are counted per payload shape, of which there are few, and only the shapes are taken apart.
     """
+
+    def describe(member: Column) -> Column:
+        return F.struct(member["key"].alias("field_name"), json_type(member["value"]).alias("json_type"))
+
     text = F.col("text")
-    members = F.map_entries(F.from_json(text, "map<string,variant>", STRICT))
-    shape = F.transform(
-        members, lambda member: F.struct(member["key"].alias("field_name"), json_type(member["value"]).alias("json_type"))
-    )
+    shape = F.transform(F.map_entries(F.from_json(text, "map<string,variant>", STRICT)), describe)
     shapes = (
         records.withColumn("text", payload_text())
         .where(is_strict_json(text))

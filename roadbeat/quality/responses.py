@@ -21,7 +21,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
         "no_answer": status.isNull(),
         "other_errors": ~status.isin(200, TOO_MANY_REQUESTS),
     }
-    # Bodies are judged before copies are dropped, so that they never enter a shuffle.
+    # Bodies are checked before copies are dropped, so that they never enter a shuffle.
     requests = responses.select(
         "response_id",
         F.trim("point").alias("point"),

@@ -46,7 +46,12 @@ def start_trailing_features(
 
 
 def start_standstill_alerts(
-    readings: DataFrame, path: str, checkpoint: str, *, lateness: timedelta = LATENESS, trigger: Trigger = HISTORY_TRIGGER
+    readings: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    lateness: timedelta = LATENESS,
+    trigger: Trigger = HISTORY_TRIGGER,
 ) -> OrderedQuery:
     """Append each raising and clearing of a point's standstill alert, from a stream of raw readings."""
 

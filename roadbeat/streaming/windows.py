@@ -102,7 +102,11 @@ def polling_sessions(records: DataFrame, max_gap: timedelta = WINDOW, lateness:
         .select(F.trim(utf8_text("msg_key")).alias("message_key"), "event_time")
         .withWatermark("event_time", duration_text(lateness))
         .groupBy("message_key", F.session_window("event_time", duration_text(max_gap)))
-        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"), F.count("*").alias("messages"))
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("messages"),
+        )
         .drop("session_window")
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 from roadbeat.sources import tables
@@ -44,10 +44,9 @@ def write_odd_tables(folder: str, seed: int = 7) -> None:
     random = Random(seed)
     segments = _segments(random)
     polled = [row["point"] for row in segments[:12]]
+    hubs = {0: True, 7: True, 8: None}
     content = {
-        tables.JUNCTIONS: [
-            {"junction_id": number, "is_hub": {0: True, 7: True, 8: None}.get(number, False)} for number in range(JUNCTIONS)
-        ],
+        tables.JUNCTIONS: [{"junction_id": number, "is_hub": hubs.get(number, False)} for number in range(JUNCTIONS)],
         tables.SEGMENTS: segments,
         tables.READINGS: _with_copies(random, _polls(random, polled, days=(0, 1, 4, 5, 7, 9, 10, 12))),
         tables.MESSAGES: _with_copies(random, _records(random, _polls(random, polled, days=(14, 15, 16)))),
@@ -98,7 +97,8 @@ def _polls(random: Random, points: list[str], days: tuple[int, ...]) -> list[dic
                 odd = {name: random.choice(values) for name, values in _ODD_VALUES.items() if random.random() < 0.025}
                 row = reading(random.getrandbits(40), minute, **{**state, **odd})
                 row["point"] = row["point"] and row["point"] + random.choice(["", "", "", " "])
-                row["landed_at"] += timedelta(minutes=random.choices([0, 10, 45, DAY, 6 * DAY, -20], [80, 6, 6, 6, 1, 1])[0])
+                minutes_late = random.choices([0, 10, 45, DAY, 6 * DAY, -20], [80, 6, 6, 6, 1, 1])[0]
+                row["landed_at"] += timedelta(minutes=minutes_late)
                 rows.append({**row, "event_time": None} if random.random() < 0.01 else row)
     return rows
 
@@ -115,12 +115,13 @@ def _records(random: Random, polls: list[dict]) -> list[dict]:
     rows, ends = [], {}
     for row in polls:
         text = random.choice(_BROKEN_JSON) if random.random() < 0.06 else json.dumps(_members(random, row))
+        payload = None if text is None else text.encode()
         log = (random.choices(["road_flow", "other"], [9, 1])[0], random.randrange(2))
         ends[log] = ends.get(log, 0) + random.choices([1, 2, 3_000_000], [100, 4, 0.5])[0]
         rows.append(
             {
                 "msg_key": None if row["point"] is None or random.random() < 0.03 else row["point"].encode(),
-                "msg_value": b'{"point":"\xff"}' if random.random() < 0.005 else None if text is None else text.encode(),
+                "msg_value": b'{"point":"\xff"}' if random.random() < 0.005 else payload,
                 "topic": log[0],
                 "partition_id": log[1],
                 "msg_offset": ends[log],
@@ -149,13 +150,16 @@ def _responses(random: Random, polls: list[dict]) -> list[dict]:
 
 
 def _routes(random: Random) -> list[dict]:
+    def some_morning() -> datetime:
+        return at(random.choice([0, DAY]) + 7 * HOUR + 2.5 * random.randrange(70))
+
     ends = [*range(JUNCTIONS), *[0] * 10, 99]
     return [
         {
             "route_id": number,
             "origin_junction": random.choice(ends),
             "destination_junction": random.choice(ends),
-            "depart_at": None if number % 20 == 3 else at(random.choice([0, DAY]) + 7 * HOUR + 2.5 * random.randrange(70)),
+            "depart_at": None if number % 20 == 3 else some_morning(),
         }
         for number in range(120)
     ] + [{"route_id": 500, "origin_junction": 99, "destination_junction": 99}]

@@ -85,7 +85,8 @@ def segment(segment_id: int, src: int, dst: int, **changes) -> dict:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are tuples, or dicts in which missing columns are null and other keys are ignored."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

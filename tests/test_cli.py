@@ -35,11 +35,11 @@ def test_the_check_fails_if_any_response_did(run, path):
 
 def test_from_responses_to_rolled_up_features(spark, run, path):
     land(path("responses"), schemas.RESPONSES, [response(number, 5 * number) for number in range(9)])
-    run("publish-stream --responses @responses --log @log --topic speeds --quarantine @failed --checkpoint @a --backlog")
+    run("publish-stream --responses @responses --log @log --topic speeds --quarantine @bad --checkpoint @a --backlog")
     run("features --log @log --topic speeds --sink @features --checkpoint @b --lateness 0 --backlog")
     run("compact --features @features --output @compacted")
     run("roll-up --features @compacted --output @rollups")
-    assert [tuple(row) for row in spark.read.parquet(path("rollups/grain=day")).select("window_rows", "readings").collect()] == [(4, 8)]
+    assert spark.read.parquet(path("rollups/grain=day")).select("window_rows", "readings").collect() == [(4, 8)]
 
 
 def test_from_readings_to_predictions(spark, run, path):

@@ -51,8 +51,7 @@ def stump(rows):
 
 
 def test_default_settings():
-    regressor = Boosting()
-    assert (regressor.trees, regressor.max_depth, regressor.step_size, regressor.bins) == (100, 5, 0.1, 32)
+    assert Boosting() == Boosting(trees=100, max_depth=5, step_size=0.1, bins=32)
 
 
 def test_the_ensemble_has_the_asked_shape_and_takes_the_inputs_in_order(model):
@@ -103,7 +102,8 @@ def test_fitting_without_complete_rows_says_so(spark):
 def test_road_classes_are_numbered_by_code_point(spark):
     known = ["", "A", "a", "Ａ", "\U0001f697"]
     index = RoadClassIndex.fit(frame(spark, "frc string", zip(reversed(known * 2))))
-    assert_same_rows(index.apply(frame(spark, "frc string", zip([*known, "B"]))), zip([*known, "B"], map(float, range(6))))
+    classes = [*known, "B"]
+    assert_same_rows(index.apply(frame(spark, "frc string", zip(classes))), zip(classes, map(float, range(6))))
 
 
 def test_the_hour_can_follow_local_clocks(spark):
@@ -132,7 +132,8 @@ def test_live_messages_score_as_a_batch_does(spark, model, odd_dir, folder, path
 def test_the_model_beats_the_mean_on_days_that_it_never_saw(spark, medium_dir):
     scored = models.holdout_predictions(spark, medium_dir, boosting=SMALL)
     is_later = "event_time >= '2025-03-13'"
-    facts = f"SELECT avg({LABEL}) FILTER (NOT {is_later}), count(*) FILTER ({is_later}) FROM ({models.TRAINING_TABLE_SQL})"
+    measures = f"avg({LABEL}) FILTER (NOT {is_later}), count(*) FILTER ({is_later})"
+    facts = f"SELECT {measures} FROM ({models.TRAINING_TABLE_SQL})"
     assert_same_rows(scored.groupBy("baseline").count(), rows_of(run_sql(medium_dir, facts)))
 
     report = error_report(scored, LABEL, ["prediction", "baseline"], by=["frc", "hour"]).collect()

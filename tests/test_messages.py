@@ -6,7 +6,6 @@ import json
 import math
 from random import Random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ def test_parsing_undoes_encoding(spark, values):
 
 
 def test_messages_are_compact_and_leave_out_nulls(spark):
-    rows = [reading(1), {"reading_id": 2}, {"reading_id": 3, "point": "é\t", "current_speed": 1e7, "confidence": math.nan}]
+    rows = [reading(1), {}, {"point": "é\t", "current_speed": 1e7, "confidence": math.nan}]
     assert [row.message_value for row in to_messages(frame(spark, schemas.READINGS, rows)).collect()] == [
         '{"point":"30.1,-44.9","currentSpeed":55.0,"freeFlowSpeed":100.0,"currentTravelTime":120,'
         '"freeFlowTravelTime":60,"confidence":0.9,"roadClosure":false,"frc":"FRC2"}',

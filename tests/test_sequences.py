@@ -27,8 +27,8 @@ def polls() -> list[tuple]:
     """Point, minute, id and speed, in order. Many minutes are tied, and some lie before 1970."""
     random = Random(5)
     minutes = [*range(60), *range(100, 400, 10), -(10**8), -(10**8) - 3]
-    ids = random.sample(range(10_000), 400)
-    return sorted((random.choice("aaab"), random.choice(minutes), id_, random.choice([1.0, 1.0, 1.0, 2.0])) for id_ in ids)
+    ids, speeds = random.sample(range(10_000), 400), [1.0, 1.0, 1.0, 2.0]
+    return sorted((random.choice("aaab"), random.choice(minutes), id_, random.choice(speeds)) for id_ in ids)
 
 
 def as_readings(spark, polls):
@@ -126,7 +126,8 @@ def test_a_lookup_reaches_back_exactly_its_maximum_age(spark):
 
 def test_matching_crosses_the_pole_and_the_date_line_and_prefers_small_ids(spark):
     places = ["89.9995,0", "0,179.9999", "5.0,5", "5,5.00", "20.00179,20", "40.00181,40"]
-    matches = {"89.9995,180": 0, "0,-179.9999": 1, " 5,5": 2, "20,20": 4, "40,40": None, "90.0000000000000000001,0": None}
+    matches = {"89.9995,180": 0, "0,-179.9999": 1, " 5,5": 2, "20,20": 4, "40,40": None}
+    matches["90.0000000000000000001,0"] = None
     segments = [segment(number, 0, 0, point=point) for number, point in enumerate(places)]
     readings = frame(spark, schemas.READINGS, [reading(1, point=point) for point in matches])
     matched = nearest_segments(readings, frame(spark, schemas.SEGMENTS, segments))
