@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions import clock
 from roadbeat.functions.clock import DAY, MINUTE, SECOND, WINDOW, micros, micros_between
+from roadbeat.functions.numbers import floor_div
 from roadbeat.functions.traffic import CONGESTED_BELOW, STANDSTILL_BELOW, threshold_condition
 from roadbeat.operators.cleaning import road_class
 from roadbeat.operators.sequences import readings_by_point, runs, with_next, with_previous
@@ -49,7 +50,7 @@ def transitions(valid: DataFrame, max_gap: timedelta = WINDOW) -> DataFrame:
 def held_seconds(valid: DataFrame, max_hold: timedelta = WINDOW) -> DataFrame:
     """Seconds per point, UTC day and condition. A reading holds until the next one, but for ``max_hold`` at most."""
     start, end, day = F.unix_micros("event_time"), F.col("end"), F.col("day")
-    days_touched = F.sequence(clock.period_no("event_time", DAY), clock.floor_div(end - 1, micros(DAY)))
+    days_touched = F.sequence(clock.period_no("event_time", DAY), floor_div(end - 1, micros(DAY)))
     within_day = F.least(end, (day + 1) * micros(DAY)) - F.greatest(start, day * micros(DAY))
     return (
         with_next(with_condition(valid), readings_by_point(), "event_time")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.analytics.speeds import window_speeds
 from roadbeat.functions.clock import MINUTE, WINDOW, period_no
-from roadbeat.functions.numbers import snap_to_zero
+from roadbeat.functions.numbers import correlation, snap_to_zero
 from roadbeat.functions.traffic import CONGESTED_BELOW, STANDSTILL_BELOW
 from roadbeat.operators.sequences import MIN, SUM
 from roadbeat.operators.trailing import totals_after
@@ -58,15 +58,13 @@ def lag_correlations(
         .withColumnRenamed("avg_speed", "speed_ahead")
     )
     behind = speeds.join(as_upstream(segments), "point").withColumnRenamed("avg_speed", "speed_behind")
-    both_vary = (F.min("speed_ahead") < F.max("speed_ahead")) & (F.min("speed_behind") < F.max("speed_behind"))
-    spread = F.stddev_pop("speed_ahead") * F.stddev_pop("speed_behind")
-    correlation = F.when(both_vary, F.try_divide(F.covar_pop("speed_ahead", "speed_behind"), spread))
+    closeness = snap_to_zero(correlation("speed_ahead", "speed_behind"))
     return (
         behind.drop("point")
         .join(ahead.drop("point"), ["junction", "window_no"])
         .where(feeds())
         .groupBy("upstream_segment", "downstream_segment", (F.col("lag") * (WINDOW // MINUTE)).alias("lag_minutes"))
-        .agg(F.count("*").alias("matched_windows"), snap_to_zero(correlation).alias("correlation"))
+        .agg(F.count("*").alias("matched_windows"), closeness.alias("correlation"))
         .where(F.col("matched_windows") >= min_matches)
     )
 

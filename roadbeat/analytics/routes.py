@@ -14,12 +14,11 @@ from roadbeat.operators.asof import timeline, with_latest_reading
 from roadbeat.operators.iteration import until_settled
 from roadbeat.operators.joins import join_summary
 from roadbeat.operators.quantiles import medians, value_counts
-from roadbeat.operators.sequences import Ordering, with_total_before
+from roadbeat.operators.sequences import legs_by_route, with_total_before
 from roadbeat.sources.storage import stage
 
 MAX_READING_AGE = 3 * WINDOW
 MORNING_HOURS = (6, 7, 8, 9)
-_LEG_SLICE_BITS = 12
 
 
 def times_at_departure(
@@ -56,13 +55,12 @@ def arrival_times(
     leg = ["route_id", "leg_no", "depart_at", "point", "base_seconds"]
     departed = routes.where(F.col("depart_at").isNotNull()).join(_with_segment(legs, segments), "route_id").select(*leg)
     known = timeline(valid, _possible_spans(departed, valid), max_age, "current_travel_time")
-    along_route = Ordering(["route_id"], ["leg_no"], F.shiftright("leg_no", _LEG_SLICE_BITS))
 
     def clock_after(seconds: str) -> Column:
         return F.timestamp_micros(F.unix_micros("depart_at") + F.zeroifnull(seconds) * micros(SECOND))
 
     def look_up_again(driven: DataFrame) -> DataFrame:
-        timed = with_total_before(driven, along_route, "elapsed", F.col("seconds"))
+        timed = with_total_before(driven, legs_by_route(), "elapsed", F.col("seconds"))
         met = with_latest_reading(timed.withColumn("reached_at", clock_after("elapsed")), "reached_at", known, max_age)
         seconds = F.coalesce("reading.current_travel_time", "base_seconds")
         return met.select(*leg, seconds.alias("seconds"), (~seconds.eqNullSafe(F.col("seconds"))).alias("changed"))

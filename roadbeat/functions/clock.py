@@ -10,6 +10,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadbeat.functions.numbers import floor_div
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 WINDOW = timedelta(minutes=10)
@@ -32,11 +34,6 @@ def utc_midnight(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=timezone.utc)
 
 
-def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Exact integer division by a positive number, toward minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def shifted(time: Column | str, span: timedelta) -> Column:
     """The instant ``span`` after ``time``."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))

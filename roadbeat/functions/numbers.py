@@ -19,6 +19,11 @@ def is_finite(value: Column | str) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
+def floor_div(value: Column, divisor: Column | int) -> Column:
+    """Exact integer division by a positive number, toward minus infinity."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
 def add_present(left: Column, right: Column) -> Column:
     """The sum of the operands that are not null, as SQL's ``sum`` would give it."""
     return F.coalesce(left + right, left, right)
@@ -29,6 +34,12 @@ def weighted_mean(value: str, weight: Column) -> Column:
     return F.try_divide(F.sum(F.col(value) * weight), F.sum(F.when(F.col(value).isNotNull(), weight)))
 
 
+def correlation(first: str, second: str) -> Column:
+    """Aggregate: Pearson's correlation, null where a side is constant. Spark's own divides by zero there."""
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)))
+
+
 def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
     """Zero where ``value`` is only the residue of terms that cancel."""
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)

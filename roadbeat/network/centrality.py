@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.network import graph
-from roadbeat.network.paths import on_fastest_paths
-from roadbeat.network.propagation import as_seeds, least_values, path_sums, with_regions
+from roadbeat.network.propagation import as_seeds, least_values, on_fastest_paths, path_sums, with_regions
 from roadbeat.operators.iteration import Passes
 from roadbeat.sources.storage import stage, stage_and_count
 
@@ -73,7 +72,7 @@ def betweenness(junctions: DataFrame, segments: DataFrame, origins: int = origin
     starts = as_seeds(chosen, F.lit(0), layer=F.pmod(F.hash("node"), F.lit(layers)), search=F.col("node"))
 
     layered = links.withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(layers - 1))))
-    used = stage(on_fastest_paths(layered, least_values(starts, layered)).drop("map_order", "cost"), "fastest-links")
+    used = stage(on_fastest_paths(links, least_values(starts, layered)).drop("map_order", "cost"), "fastest-links")
     paths_to = stage(path_sums(starts.withColumn("value", F.lit(1)), used), "path-counts")
     backward = used.withColumns({"src": F.col("dst"), "dst": F.col("src")})
     parts_beyond = path_sums(paths_to.withColumn("value", 1 / F.col("value")), backward)

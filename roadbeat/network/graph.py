@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import floor_div, utc_hour
+from roadbeat.functions.clock import utc_hour
 from roadbeat.functions.geo import z_order
+from roadbeat.functions.numbers import floor_div
 
 MORNING_PEAK_HOURS = (7, 8)
 

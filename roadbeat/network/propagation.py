@@ -68,6 +68,18 @@ def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
     return offers.groupBy(*_CELL).agg(F.min("value").alias("value"))
 
 
+def on_fastest_paths(links: DataFrame, times: DataFrame) -> DataFrame:
+    """Each link with the ``layer`` and ``search`` of every search whose ``times`` put it on a least-cost path."""
+    at_start = times.withColumnsRenamed({"node": "src", "value": "departure"})
+    at_end = times.withColumnsRenamed({"node": "dst", "value": "arrival"})
+    return (
+        links.join(at_start, "src")
+        .join(at_end, ["layer", "search", "dst"])
+        .where(F.col("departure") + F.col("cost") == F.col("arrival"))
+        .drop("departure", "arrival")
+    )
+
+
 def path_sums(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """For each search and node, the sum over all paths that end there of the positive seed value at their start.
 

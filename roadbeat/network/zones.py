@@ -1,70 +1,89 @@
-"""Connected zones of roads that congest alike, for managing traffic by area."""
+"""Connected zones of roads that congest together, for managing traffic by area."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.analytics.speeds import DAY_PARTS
+from roadbeat.functions.clock import WINDOW, period_no
+from roadbeat.functions.numbers import correlation
 from roadbeat.network import graph
 from roadbeat.network.components import connected_components
 from roadbeat.operators.iteration import Passes
 from roadbeat.operators.joins import join_summary
 from roadbeat.sources.storage import stage
 
-# Zones are compared by the distance between their day shapes. This stands in where one has no polled road yet.
-_UNKNOWN_DIFFERENCE = 0.15
-# A kilometre of road between two zones counts as much as a difference of 0.1.
-_DIFFERENCE_PER_METRE = 0.0001
+_PERIOD = 3 * WINDOW
+# With fewer shared periods than this, two zones are taken to be only as alike as any two roads with a rush hour.
+_MIN_SHARED_PERIODS = 6
+_ASSUMED_CORRELATION = 0.3
+# Each kilometre of road between two zones takes 0.1 off their correlation.
+_PENALTY_PER_METRE = 0.0001
 
 
-def congestion_zones(junctions: DataFrame, segments: DataFrame, shapes: DataFrame, min_polled: int = 5) -> DataFrame:
-    """Each segment with its zone, the zone's size and its mean day shape, given the ``shapes`` of polled points.
+def congestion_zones(junctions: DataFrame, segments: DataFrame, valid: DataFrame, min_polled: int = 5) -> DataFrame:
+    """Each segment with its zone, the zone's numbers of segments and of polled ones, and their mean speed ratio.
 
     Every junction starts as a zone, with the segments that leave it. In each pass, every zone with fewer than
-    ``min_polled`` polled segments joins the adjacent zone most like it, as in Boruvka's method. That at least halves
-    the number of such zones, and ends when each is large enough or has no neighbour left. A zone is named by its
-    smallest junction.
+    ``min_polled`` polled segments joins the adjacent zone whose half-hourly speed ratios move most like its own, as
+    in Boruvka's method. That at least halves the number of such zones, and ends when each is large enough or has no
+    neighbour left. A zone is named by its smallest junction.
     """
-    roads = stage(segments.join(shapes, "point", "left").select("segment_id", "from_junction", *DAY_PARTS), "roads")
+    spark = segments.sparkSession
+    roads = segments.select("segment_id", "point", F.col("from_junction").alias("node"))
+    series = stage(_ratio_series(valid).join(roads, "point").drop("point"), "ratio-series")
+    polled = series.groupBy("segment_id").agg(F.avg("ratio").alias("ratio"))
+    roads = stage(roads.drop("point").join(polled, "segment_id", "left"), "roads")
     links = graph.links_of(junctions, segments).select("src", "dst", F.greatest("length_m", F.lit(0)).alias("length_m"))
     ways = stage(graph.in_both_directions(links), "ways")
 
-    def zoned(members: DataFrame) -> DataFrame:
-        placed = roads.join(members.withColumnRenamed("node", "from_junction"), "from_junction", "left")
-        return placed.withColumn("zone_id", F.coalesce("component", "from_junction"))
-
     members = graph.nodes_of(junctions).withColumn("component", F.col("node"))
-    memberships, mergers = Passes(roads.sparkSession), Passes(roads.sparkSession)
+    memberships, mergers = Passes(spark), Passes(spark)
     while True:
-        zones = _describe(zoned(members))
-        chosen, count = mergers.save(_choose(graph.between_components(ways, members), zones, min_polled))
+        sizes = roads.join(members, "node").groupBy("component").agg(F.count("ratio")).toDF("src", "polled")
+        borders = (
+            graph.between_components(ways, members)
+            .groupBy("src", "dst")
+            .agg(F.min("length_m").alias("length_m"))
+            .join(sizes.where(F.col("polled") >= min_polled), "src", "left_anti")
+        )
+        chosen, count = mergers.save(_closest_neighbours(borders, series.join(members, "node")))
         if not count:
-            return join_summary(zoned(members).select("segment_id", "zone_id"), zones, "zone_id").select(
-                "segment_id", *zones.columns
-            )
+            return _with_zone(roads, members)
         merged = connected_components(members.toDF("junction", "node"), chosen)
         members, _ = memberships.save(merged.select(F.col("junction").alias("node"), "component"))
 
 
-def _describe(zoned: DataFrame) -> DataFrame:
-    return zoned.groupBy("zone_id").agg(
-        F.count("*").alias("zone_segments"),
-        F.count(DAY_PARTS[0]).alias("zone_polled_segments"),
-        *(F.avg(part).alias(f"zone_{part}") for part in DAY_PARTS),
+def _ratio_series(valid: DataFrame) -> DataFrame:
+    """Ratios count as 1 at most, so that a spike of the sensor cannot outweigh a jam."""
+    return (
+        valid.where(~F.col("road_closure"))
+        .groupBy("point", period_no("event_time", _PERIOD).alias("period"))
+        .agg(F.avg(F.least("congestion_ratio", F.lit(1.0))).alias("ratio"))
     )
 
 
-def _choose(borders: DataFrame, zones: DataFrame, min_polled: int) -> DataFrame:
-    """A link from each zone that is too small to the neighbour that it should join."""
-    borders = borders.groupBy("src", "dst").agg(F.min("length_m").alias("length_m"))
-    for end in ("src", "dst"):
-        described = zones.select(F.col("zone_id").alias(end), F.struct("*").alias(f"{end}_zone"))
-        borders = join_summary(borders, described, end, "left")
-    squares = (F.pow(F.col(f"src_zone.zone_{part}") - F.col(f"dst_zone.zone_{part}"), 2) for part in DAY_PARTS)
-    cost = F.coalesce(F.sqrt(sum(squares)), F.lit(_UNKNOWN_DIFFERENCE)) + F.col("length_m") * _DIFFERENCE_PER_METRE
-    return (
-        borders.where(F.zeroifnull("src_zone.zone_polled_segments") < min_polled)
-        .groupBy("src")
-        .agg(F.min_by("dst", F.struct(cost, "dst")).alias("dst"))
+def _closest_neighbours(borders: DataFrame, series: DataFrame) -> DataFrame:
+    """Of each zone's borders, the one across which the ratios move most alike."""
+    zones = series.groupBy("component", "period").agg(F.avg("ratio"))
+    is_known = F.count("*") >= _MIN_SHARED_PERIODS
+    alike = (
+        borders.join(zones.toDF("src", "period", "own"), "src")
+        .join(zones.toDF("dst", "period", "other"), ["dst", "period"])
+        .groupBy("src", "dst")
+        .agg(F.when(is_known, correlation("own", "other")).alias("correlation"))
+    )
+    distance = F.col("length_m") * _PENALTY_PER_METRE - F.coalesce("correlation", F.lit(_ASSUMED_CORRELATION))
+    nearest = F.min_by("dst", F.struct(distance, "dst")).alias("dst")
+    return borders.join(alike, ["src", "dst"], "left").groupBy("src").agg(nearest)
+
+
+def _with_zone(roads: DataFrame, members: DataFrame) -> DataFrame:
+    """Segments that leave an unlisted junction form a zone of their own."""
+    zoned = roads.join(members, "node", "left").withColumn("zone_id", F.coalesce("component", "node"))
+    zones = zoned.groupBy("zone_id").agg(
+        F.count("*").alias("zone_segments"),
+        F.count("ratio").alias("zone_polled_segments"),
+        F.avg("ratio").alias("zone_ratio"),
     )
+    return join_summary(zoned, zones, "zone_id").select("segment_id", *zones.columns)

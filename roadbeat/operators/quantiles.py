@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import floor_div
+from roadbeat.functions.numbers import floor_div
 
 # Bands are about 1.6% wide, so that all finite doubles together need fewer than 100,000 of them.
 _BANDS_PER_E_FOLD = 64

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import WINDOW, micros, micros_between, period_no
-from roadbeat.functions.numbers import add_present
+from roadbeat.functions.numbers import add_present, floor_div
 
 
 class Total(NamedTuple):
@@ -54,6 +54,11 @@ def readings_by_point(slice_length: timedelta = WINDOW) -> Ordering:
     return Ordering(["point"], ["event_time", "reading_id"], period_no("event_time", slice_length))
 
 
+def legs_by_route(legs_per_slice: int = 4096) -> Ordering:
+    """Each route's legs by their number."""
+    return Ordering(["route_id"], ["leg_no"], floor_div(F.col("leg_no"), legs_per_slice))
+
+
 def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the row before, null for a key's first row."""
     return _with_neighbour(rows, ordering, "previous", F.struct(*columns), steps_back=1)

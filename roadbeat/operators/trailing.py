@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import WINDOW, floor_div, micros
+from roadbeat.functions.clock import WINDOW, micros
+from roadbeat.functions.numbers import floor_div
 from roadbeat.operators.sequences import SUM, Total
 
 TRAILING_COLUMNS = ("history_rows", "avg_speed_last10min", "avg_delay_last10min")

@@ -1,4 +1,4 @@
-"""Plans that audit the three feeds."""
+"""Plans that audit the three feeds, the road register and the saved routes."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.features import MARKED_MESSAGES_SQL
 from roadbeat.plans.ingest import RESPONSE_READINGS_SQL
-from roadbeat.quality import lateness, messages, readings, responses
+from roadbeat.quality import lateness, messages, readings, responses, roads
 from roadbeat.sources import tables
 from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.storage import write_table
@@ -119,6 +119,21 @@ FROM flow_messages WHERE msg_key IS NOT NULL GROUP BY 1 QUALIFY 100 * estimated_
 """
 
 
+def landing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take to land, per partition and hour."""
+    return lateness.landing_lags(tables.MESSAGES.read(spark, data_dir))
+
+
+LANDING_LAGS_SQL = f"""
+SELECT * EXCLUDE (lags), lags[1] AS min_lag_seconds, lags[(50 * records + 99) // 100] AS p50_lag_seconds,
+       lags[(99 * records + 99) // 100] AS p99_lag_seconds, lags[records] AS max_lag_seconds
+FROM (
+    SELECT topic, partition_id, date_trunc('hour', landed_at) AS hour_start, count(*) AS records,
+           list_sort(list((epoch_us(landed_at) - epoch_us(event_time)) / 1000000)) AS lags
+    FROM (SELECT DISTINCT * FROM {sql.RECORDS}) GROUP BY 1, 2, 3)
+"""
+
+
 def late_records(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = context.LOG_CUTOFFS) -> DataFrame:
     """Write the records that the feature job drops as late, with their payloads, to a side folder, and list them."""
     late = lateness.late_records(tables.MESSAGES.read(spark, data_dir), cutoffs)
@@ -188,6 +203,56 @@ GROUP BY 1, 2
 """
 
 
+def conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instants at which a point's readings contradict each other."""
+    return readings.conflicts(context.valid(spark, data_dir))
+
+
+CONFLICTS_SQL = f"""
+SELECT point, event_time, count(*) AS readings, min(current_speed) AS min_speed, max(current_speed) AS max_speed,
+       min(current_travel_time) AS min_travel_time, max(current_travel_time) AS max_travel_time,
+       count(DISTINCT closed) > 1 AS closure_differs
+FROM {sql.VALID} GROUP BY 1, 2 HAVING count(DISTINCT (current_speed, current_travel_time, closed)) > 1
+"""
+
+
+def register_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each polled segment's registered class and base time agree with what the service reports."""
+    valid = context.valid(spark, data_dir, with_road_class=True)
+    return roads.register_agreement(valid, tables.SEGMENTS.read(spark, data_dir))
+
+
+REGISTER_AGREEMENT_SQL = f"""
+WITH polls AS {sql.VALID},
+classes AS (
+    SELECT DISTINCT ON (point) point, frc AS reported_class FROM polls GROUP BY point, frc ORDER BY count(*) DESC, frc),
+times AS (SELECT point, count(*) AS readings, avg(free_flow_travel_time) AS reported_seconds FROM polls GROUP BY 1)
+SELECT segment_id, readings, road_class, reported_class, base_seconds, reported_seconds,
+       upper(trim(road_class, ' ')) IS DISTINCT FROM reported_class AS class_differs,
+       coalesce(abs(base_seconds - reported_seconds) > 0.1 * reported_seconds, true) AS time_differs
+FROM road_segments JOIN classes USING (point) JOIN times USING (point)
+"""
+
+
+def route_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved route can be driven as it is stored, and what is wrong with it if not."""
+    return roads.route_faults(*context.commutes(spark, data_dir))
+
+
+ROUTE_FAULTS_SQL = """
+WITH driven AS (
+    SELECT route_id, leg_no, from_junction, to_junction,
+           from_junction <> lag(to_junction) OVER (PARTITION BY route_id ORDER BY leg_no) AS jumps
+    FROM route_legs LEFT JOIN road_segments USING (segment_id))
+SELECT route_id, count(leg_no) AS legs, count(leg_no) - count(from_junction) AS unknown_legs,
+       count(*) FILTER (jumps) AS breaks,
+       coalesce(first(from_junction ORDER BY leg_no) = origin_junction, false) AS starts_at_origin,
+       coalesce(last(to_junction ORDER BY leg_no) = destination_junction, false) AS ends_at_destination,
+       unknown_legs = 0 AND breaks = 0 AND starts_at_origin AND ends_at_destination AS is_drivable
+FROM commute_routes LEFT JOIN driven USING (route_id) GROUP BY route_id, origin_junction, destination_junction
+"""
+
+
 def frozen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a point's feed was stuck."""
     return readings.frozen_runs(context.valid(spark, data_dir))

@@ -26,7 +26,8 @@ _LIVE_SQL = f"""(
 
 def times_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commute's duration by the latest readings at the moment of departure."""
-    return routes.times_at_departure(*_commutes(spark, data_dir), keep_valid(tables.READINGS.read(spark, data_dir)))
+    valid = keep_valid(tables.READINGS.read(spark, data_dir))
+    return routes.times_at_departure(*context.commutes(spark, data_dir), valid)
 
 
 TIMES_AT_DEPARTURE_SQL = f"""
@@ -41,7 +42,8 @@ GROUP BY 1
 
 def arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each commute really took, meeting each leg's traffic when it is reached."""
-    return routes.arrival_times(*_commutes(spark, data_dir), keep_valid(tables.READINGS.read(spark, data_dir)))
+    valid = keep_valid(tables.READINGS.read(spark, data_dir))
+    return routes.arrival_times(*context.commutes(spark, data_dir), valid)
 
 
 ARRIVAL_TIMES_SQL = f"""
@@ -61,7 +63,7 @@ FROM trip JOIN (SELECT route_id, count(*) AS legs FROM leg GROUP BY 1) USING (ro
 
 def best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning hour that is usually quickest for each commute, and the slowest."""
-    return routes.best_hours(*_commutes(spark, data_dir), context.valid(spark, data_dir))
+    return routes.best_hours(*context.commutes(spark, data_dir), context.valid(spark, data_dir))
 
 
 BEST_HOURS_SQL = f"""
@@ -76,7 +78,3 @@ SELECT route_id, first(hour ORDER BY total, hour) AS best_hour, min(total) AS be
        first(hour ORDER BY total DESC, hour) AS worst_hour, max(total) AS worst_seconds
 FROM timed JOIN commute_routes USING (route_id) GROUP BY 1 HAVING bool_and(is_known)
 """
-
-
-def _commutes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [table.read(spark, data_dir) for table in (tables.ROUTES, tables.LEGS, tables.SEGMENTS)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Callable
 
@@ -17,6 +18,8 @@ from roadbeat.sources.sinks import FolderSink
 from roadbeat.sources.storage import scratch_path
 from roadbeat.streaming.running import BACKLOG
 
+logger = logging.getLogger(__name__)
+
 # Landing times at which the archive and the log are split into deliveries.
 ARCHIVE_CUTOFFS = (utc_midnight(2025, 3, 8), utc_midnight(2025, 3, 13))
 LOG_CUTOFFS = (utc_midnight(2025, 3, 18), utc_midnight(2025, 3, 19))
@@ -35,6 +38,11 @@ def feature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return FEATURE_PROFILE.clean(tables.READINGS.read(spark, data_dir))
 
 
+def commutes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The saved routes, their legs and the segments."""
+    return [table.read(spark, data_dir) for table in (tables.ROUTES, tables.LEGS, tables.SEGMENTS)]
+
+
 def message_log(data_dir: str) -> FolderLog:
     """The landed message log, with all its topics."""
     return FolderLog(tables.MESSAGES.path(data_dir))
@@ -43,6 +51,7 @@ def message_log(data_dir: str) -> FolderLog:
 def work_paths(spark: SparkSession, *names: str) -> list[str]:
     """Paths with these names in a fresh scratch folder."""
     root = scratch_path(spark, "run")
+    logger.info("Writing %s under %s", ", ".join(names), root)
     return [posixpath.join(root, name) for name in names]
 
 

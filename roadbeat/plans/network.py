@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.analytics.speeds import day_shapes
-from roadbeat.network import centrality, components, graph, jams, paths, spreading, zones
+from roadbeat.network import centrality, components, graph, hubs, jams, routing, spreading, zones
 from roadbeat.plans import context
 from roadbeat.sources import tables
 
@@ -32,17 +31,22 @@ def segment_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each junction is reached from its nearest service hub in the morning peak."""
-    return paths.nearest_hubs(*_peak_network(spark, data_dir))
+    return hubs.nearest_hubs(*_peak_network(spark, data_dir))
 
 
 def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest way between each commute's ends in the morning peak."""
-    return paths.fastest_routes(tables.ROUTES.read(spark, data_dir), *_peak_network(spark, data_dir))
+    return routing.fastest_routes(tables.ROUTES.read(spark, data_dir), *_peak_network(spark, data_dir))
+
+
+def route_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each drivable commute would gain in the morning peak by taking the quickest way instead."""
+    return routing.route_savings(*context.commutes(spark, data_dir), *_peak_network(spark, data_dir))
 
 
 def cut_off_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The junctions that each day's closures cut off from every service hub."""
-    return paths.cut_off_junctions(*_roads(spark, data_dir), tables.READINGS.read(spark, data_dir))
+    return hubs.cut_off_junctions(*_roads(spark, data_dir), tables.READINGS.read(spark, data_dir))
 
 
 def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,8 @@ def spread_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment with its connected zone of roads that congest alike."""
-    return zones.congestion_zones(*_roads(spark, data_dir), day_shapes(context.valid(spark, data_dir)))
+    """Each segment with its connected zone of roads that congest together."""
+    return zones.congestion_zones(*_roads(spark, data_dir), context.valid(spark, data_dir))
 
 
 def _roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

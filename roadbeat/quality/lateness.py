@@ -1,4 +1,4 @@
-"""What the feature job loses by closing its windows."""
+"""How late records land, and what the feature job loses by closing its windows."""
 
 from __future__ import annotations
 
@@ -8,16 +8,49 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import MINUTE, WINDOW, micros, micros_between, period_no, period_start, shifted
+from roadbeat.functions.clock import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    WINDOW,
+    micros,
+    micros_between,
+    period_no,
+    period_start,
+    shifted,
+)
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.messages import with_reading
+from roadbeat.operators.quantiles import nearest_rank, value_counts, values_at_ranks
 from roadbeat.operators.sequences import MAX, Ordering, with_total_before
 from roadbeat.sources.deliveries import delivery_no
+from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.storage import stage
 
 ALLOWANCE_MINUTES = (0, 5, 10, 30, 60, 360, 1440)
 
 
+def landing_lags(records: DataFrame) -> DataFrame:
+    """Exact percentiles of the seconds from event to landing, per partition and UTC hour of landing.
+
+    A rising lag shows a publisher that falls behind. A negative one shows a clock that runs fast.
+    """
+    group = ["topic", "partition_id", "hour_start"]
+    lags = (
+        records.select(*LOG_POSITION, "event_time", "landed_at")
+        .distinct()
+        .withColumn("hour_start", period_start("landed_at", HOUR))
+        .withColumn("lag", micros_between("event_time", "landed_at") / micros(SECOND))
+    )
+    ranks = {
+        "min_lag_seconds": lambda _size: F.lit(1),
+        "p50_lag_seconds": nearest_rank(50),
+        "p99_lag_seconds": nearest_rank(99),
+        "max_lag_seconds": nearest_rank(100),
+    }
+    return values_at_ranks(value_counts(lags, group, "lag"), group, ranks).withColumnRenamed("readings", "records")
+
+
 def late_records(records: DataFrame, cutoffs: Sequence[datetime], lateness: timedelta = WINDOW) -> DataFrame:
     """Whole records that the feature job drops as late when it takes the log in deliveries split at ``cutoffs``.
 

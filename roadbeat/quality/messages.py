@@ -6,7 +6,7 @@ import operator
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import MINUTE, SECOND, micros, micros_between, period_no, utc_date
@@ -118,11 +118,11 @@ def heavy_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     keys = records.where(F.col("msg_key").isNotNull()).select(utf8_text("msg_key").alias("message_key"))
     candidates = keys.freqItems(["message_key"], min_share / 2).first()[0]
-    total = keys.count()
+    candidate = F.when(F.col("message_key").isin(candidates), F.col("message_key"))
+    # All other keys are counted together under null, so this window holds one row more than there are candidates.
     return (
-        keys.where(F.col("message_key").isin(candidates))
-        .groupBy("message_key")
+        keys.groupBy(candidate.alias("message_key"))
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.lit(total).cast("bigint"))
-        .where(F.try_divide("estimated_rows", "total_rows") >= min_share)
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        .where(F.col("message_key").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= min_share))
     )

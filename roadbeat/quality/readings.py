@@ -61,6 +61,22 @@ def field_quality(readings: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(valid: DataFrame) -> DataFrame:
+    """Instants at which the readings of one point disagree in speed, travel time or closure, with their ranges."""
+    ranges = {"speed": "current_speed", "travel_time": "current_travel_time"}
+    extremes = [
+        extreme(column).alias(f"{bound}_{name}")
+        for name, column in ranges.items()
+        for bound, extreme in (("min", F.min), ("max", F.max))
+    ]
+    closure_differs = (F.min("road_closure") != F.max("road_closure")).alias("closure_differs")
+    return (
+        valid.groupBy("point", "event_time")
+        .agg(F.count("*").alias("readings"), *extremes, closure_differs)
+        .where("min_speed < max_speed OR min_travel_time < max_travel_time OR closure_differs")
+    )
+
+
 def frozen_runs(
     valid: DataFrame, min_readings: int = 10, min_duration: timedelta = 3 * WINDOW, max_gap: timedelta = WINDOW
 ) -> DataFrame:

@@ -32,12 +32,14 @@ class LatestTable:
     root: str
 
     def read(self) -> DataFrame:
+        """The table as it is now. The scan stays valid through the next upsert, but not the one after."""
         version = BlueGreenFolder(self.spark, self.root).current()
         if version is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.root} yet.")
         return self.spark.read.parquet(version.path)
 
     def upsert(self, rows: DataFrame) -> None:
+        """Keep, per point, the newest of the stored row and of ``rows``."""
         folder = BlueGreenFolder(self.spark, self.root)
         stored = folder.current()
         if stored:

@@ -91,9 +91,10 @@ class OrderedSink:
         else:
             settled = max(was_settled, seen["newest"] - micros(self.lateness))
             written = max(was_written, settled - micros(self.rule.lookahead))
-        usable = held.where(~F.col("is_late") & (time < _instant(settled))).drop("is_late")
-        results = self.rule.compute(usable).where((time >= _instant(was_written)) & (time < _instant(written)))
-        results.write.parquet(posixpath.join(self.path, step), "overwrite")
+        if written > was_written or last is None:
+            usable = held.where(~F.col("is_late") & (time < _instant(settled))).drop("is_late")
+            results = self.rule.compute(usable).where((time >= _instant(was_written)) & (time < _instant(written)))
+            results.write.parquet(posixpath.join(self.path, step), "overwrite")
         self.state.commit(version, batch_id=batch_id, settled=settled, written=written)
 
     def _still_needed(self, last: Version) -> DataFrame:

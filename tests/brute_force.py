@@ -135,6 +135,20 @@ class Network:
         routes = self.query("SELECT route_id, origin_junction, destination_junction FROM commute_routes")
         return [(route, *times.get(origin, {}).get(target, (None, None))) for route, origin, target in routes]
 
+    def route_savings(self) -> list[tuple]:
+        links = {link.id: link for link in self._peak_links()}
+        fastest = {route: seconds for route, seconds, _ in self.fastest_routes()}
+        rows = []
+        for route, origin, target, segment_ids in self.query(
+            "SELECT route_id, origin_junction, destination_junction, list(segment_id ORDER BY leg_no) "
+            "FROM commute_routes JOIN route_legs USING (route_id) GROUP BY 1, 2, 3"
+        ):
+            legs = [links.get(segment_id) for segment_id in segment_ids]
+            if all(legs) and [origin, *(leg.dst for leg in legs)] == [*(leg.src for leg in legs), target]:
+                own = sum(leg.seconds for leg in legs)
+                rows.append((route, own, fastest[route], own - fastest[route]))
+        return rows
+
     def cut_off_junctions(self) -> list[tuple]:
         closed = self.query(
             f"SELECT event_time::DATE, list(DISTINCT trim(point, ' ')) FROM {sql.READINGS} "

@@ -54,6 +54,11 @@ def write_odd_tables(folder: str, seed: int = 7) -> None:
         tables.ROUTES: _routes(random),
         tables.LEGS: _legs(random),
     }
+    for route in range(1000, 1030):
+        walk = _walk(random, segments)
+        ends = {"origin_junction": walk[0]["from_junction"], "destination_junction": walk[-1]["to_junction"]}
+        content[tables.ROUTES].append({"route_id": route, **ends})
+        content[tables.LEGS] += [{"route_id": route, "leg_no": 3000 * place, **leg} for place, leg in enumerate(walk)]
     for table, rows in content.items():
         random.shuffle(rows)
         for part in range(3):
@@ -174,5 +179,13 @@ def _legs(random: Random) -> list[dict]:
     ]
 
 
+def _walk(random: Random, segments: list[dict]) -> list[dict]:
+    """Segments that really follow each other, unlike the legs of the other routes."""
+    walk = [random.choice(segments)]
+    while len(walk) < 4 and (onward := [row for row in segments if row["from_junction"] == walk[-1]["to_junction"]]):
+        walk.append(random.choice(onward))
+    return walk
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     return rows + random.sample(rows, len(rows) // 20) + rows[5:6] * 200

@@ -8,26 +8,27 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from roadbeat.analytics.speeds import DAY_PARTS
-from roadbeat.network import centrality, components, graph, paths, zones
+from roadbeat.network import centrality, components, graph, hubs, zones
 from roadbeat.network.propagation import REGION_SIZE_SETTING, with_regions
+from roadbeat.operators.validation import valid_readings
 from roadbeat.plans import network
 from roadbeat.sources import schemas, tables
 from tests.brute_force import Network, groups_of
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import frame, segment
+from tests.rows import frame, reading, segment
 
 REGIONAL_PLANS = ["traps", "segment_betweenness", "nearest_hubs", "cut_off_junctions"]
-OTHER_PLANS = ["network_pieces", "junction_ranks", "fastest_routes", "jam_clusters", "jam_life_cycles", "spread_ratios"]
+ROUTE_PLANS = ["fastest_routes", "route_savings"]
+OTHER_PLANS = ["network_pieces", "junction_ranks", "jam_clusters", "jam_life_cycles", "spread_ratios"]
 
 
-def roads(spark, ends, hubs=()):
-    junctions = [{"junction_id": node, "is_hub": node in hubs} for node in {node for pair in ends for node in pair}]
+def roads(spark, ends, hub_ids=()):
+    junctions = [{"junction_id": node, "is_hub": node in hub_ids} for node in {node for pair in ends for node in pair}]
     segments = [segment(number, *pair) for number, pair in enumerate(ends)]
     return frame(spark, schemas.JUNCTIONS, junctions), frame(spark, schemas.SEGMENTS, segments)
 
 
-@pytest.mark.parametrize("name", REGIONAL_PLANS + OTHER_PLANS)
+@pytest.mark.parametrize("name", REGIONAL_PLANS + ROUTE_PLANS + OTHER_PLANS)
 def test_plan_agrees_with_brute_force(spark, data_dir, name):
     expected = getattr(Network(data_dir), name)()
     assert expected
@@ -48,9 +49,9 @@ def test_a_busy_junction_is_split_over_regions(spark, configure):
 
 
 def test_a_long_road_takes_few_passes(spark):
-    junctions, segments = roads(spark, [(node, node + 1) for node in range(3000)], hubs=[0])
+    junctions, segments = roads(spark, [(node, node + 1) for node in range(3000)], hub_ids=[0])
     timed = graph.links_of(junctions, segments).withColumn("seconds", F.col("base_seconds"))
-    assert_same_rows(paths.nearest_hubs(junctions, timed), [(node, 0, 10 * node) for node in range(3001)])
+    assert_same_rows(hubs.nearest_hubs(junctions, timed), [(node, 0, 10 * node) for node in range(3001)])
 
 
 def test_components_are_joined_across_chunks(spark):
@@ -88,8 +89,11 @@ def test_zones_cover_the_network_and_are_connected(spark, data_dir):
 
 def test_zones_part_where_the_rush_hour_changes(spark):
     junctions, segments = roads(spark, [(node, node + 1) for node in range(14)])
-    morning_peak, evening_peak = (0.4, 0.9, 1.0), (0.9, 0.4, 1.0)
-    shapes = [(row.point, *(morning_peak if row.segment_id < 6 else evening_peak)) for row in segments.collect()]
-    schema = ", ".join(["point string", *(f"{part} double" for part in DAY_PARTS)])
-    result = zones.congestion_zones(junctions, segments, frame(spark, schema, shapes))
+    rows = [
+        reading(100 * road.segment_id + hour, 60 * hour, point=road.point, current_speed=30.0 if hour == peak else 90.0)
+        for road in segments.collect()
+        for peak in [2 if road.segment_id < 6 else 6]
+        for hour in range(8)
+    ]
+    result = zones.congestion_zones(junctions, segments, valid_readings(frame(spark, schemas.READINGS, rows)))
     assert_same_rows(result.select("segment_id", "zone_id"), [(number, 0 if number < 6 else 6) for number in range(14)])
