@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.network import kernels
 from roadbeat.network.graph import in_both_directions
+from roadbeat.session import fixed_partitions
 from roadbeat.sources.storage import scratch_path, stage, stage_and_count, write_and_measure
 
 REGION_SIZE_SETTING = "spark.roadbeat.linksPerRegion"
@@ -104,7 +105,7 @@ def _spread(
     """
     spark = seeds.sparkSession
     # Few rows go into a task and many come out, so Spark must not merge the tasks by the size of their input.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(spark)
     schema = f"layer int, region int, search bigint, node bigint, value {value_type}"
     entrances, has_borders = _entrances(links)
     moves_on = F.col("onward") != F.col("region")

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,11 +27,23 @@ def build_session(name: str = "roadbeat", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark will not resize: the session's setting, or else a fit to its cores."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so it never gets fewer than Spark's default.
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or (cores if is_local(spark) else max(200, 2 * cores)))
+
+
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for one machine, where small files should still be spread over all cores."""
     return {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        PARTITIONS_SETTING: str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": memory,

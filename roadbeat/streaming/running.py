@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.functions.clock import duration_text
+from roadbeat.session import PARTITIONS_SETTING, fixed_partitions
 from roadbeat.sources.sinks import Sink
 
 # A trigger is the interval between batches, or BACKLOG: take what is there now, then stop.
@@ -36,7 +37,8 @@ def start(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> Str
     """Append ``rows`` to ``sink``. The caller owns the query and waits for it or stops it."""
     pace = {"availableNow": True} if trigger == BACKLOG else {"processingTime": duration_text(trigger)}
     writer = sink.writer(rows).outputMode("append").option("checkpointLocation", checkpoint).trigger(**pace)
-    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
+    spark = rows.sparkSession
+    with _unless_set(spark, {**_STATE_SETTINGS, PARTITIONS_SETTING: str(fixed_partitions(spark))}):
         return writer.start()
 
 
