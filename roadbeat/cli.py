@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadbeat.errors import DataError
 from roadbeat.jobs import archive, feature_tables, publishing
 from roadbeat.models import delay, evaluation
 from roadbeat.operators.responses import summarize_responses
@@ -25,6 +26,8 @@ from roadbeat.streaming import history, ingest, latest, scoring, windows
 from roadbeat.streaming.ordered import OrderedQuery
 from roadbeat.streaming.running import BACKLOG
 
+logger = logging.getLogger(__name__)
+
 KAFKA_PREFIX = "kafka://"
 
 
@@ -274,7 +277,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roadbeat").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"roadbeat {args.command}")
-    outcome = COMMANDS[args.command][0](spark, args)
+    run, _ = COMMANDS[args.command]
+    try:
+        outcome = run(spark, args)
+    except DataError as error:
+        logger.error("%s", error)
+        return 1
     match outcome:
         case int():
             return outcome

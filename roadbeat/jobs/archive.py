@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import utc_date
-from roadbeat.operators.validation import VALID, verdict
+from roadbeat.operators.validation import VALID, keep_valid, verdict
+from roadbeat.sources import schemas
 from roadbeat.sources.storage import write_table
 
 
@@ -35,3 +36,8 @@ def load_validated(readings: DataFrame, valid_path: str, quarantine_path: str) -
     return LoadedArchive(
         write_table(valid, valid_path, split_by="event_date"), write_table(checked.where(~is_valid), quarantine_path)
     )
+
+
+def read_validated(spark: SparkSession, valid_path: str) -> DataFrame:
+    """A loaded table as input for the reports. It has no copies, so they save the shuffle that would drop them."""
+    return keep_valid(spark.read.schema(f"{schemas.READINGS}, event_date date").parquet(valid_path))

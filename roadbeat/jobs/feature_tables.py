@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.errors import CompactionError
 from roadbeat.functions.clock import utc_date
 from roadbeat.operators import windows
 from roadbeat.operators.cleaning import FEATURE_PROFILE
@@ -15,9 +16,8 @@ from roadbeat.sources import storage
 
 DAY_COLUMN = "feature_date"
 
-
-class CompactionError(RuntimeError):
-    """The compacted table does not hold the rows of its source."""
+_SUMS_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in windows.SUMS.items())
+_MERGED_SCHEMA = f"{windows.FEATURES_SCHEMA}, {_SUMS_SCHEMA}, first_delivery int, last_delivery int, {DAY_COLUMN} date"
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -70,62 +70,58 @@ def daily_summary(compacted: DataFrame) -> DataFrame:
 class MergedFeatureTable:
     """A feature table that takes numbered deliveries of raw readings, in any order, and for which none is too late.
 
-    It stores sums and counts, split by day, and a merge rewrites only the days that its delivery touches. Those days
-    are first written aside in full, so a merge that stops while swapping them in is completed by the next call.
+    Its ``windows`` folder is an ordinary feature table, split by day, that also keeps the sums behind its means. A
+    merge rewrites only the days that its delivery touches. Those days are first written aside in full, so a merge
+    that stops while swapping them in is completed by the next call.
     """
 
     spark: SparkSession
     root: str
 
-    _SCHEMA = f"{windows.TOTALS_SCHEMA}, first_delivery int, last_delivery int, {DAY_COLUMN} date"
-
     def read(self) -> DataFrame:
         """The features, with the first and the last delivery that brought each window a reading."""
-        return windows.features_from_totals(self._scan("totals"), "first_delivery", "last_delivery")
+        return self._scan("windows").drop(*windows.SUMS, DAY_COLUMN)
 
     def merge(self, readings: DataFrame, delivery: int) -> None:
         """Insert new windows and correct old ones. A delivery whose number was merged before changes nothing."""
         self._swap_in_prepared()
         if self._is_merged(delivery):
             return
-        totals = windows.window_totals(FEATURE_PROFILE.clean(readings)).withColumns(
+        rows = windows.window_features(FEATURE_PROFILE.clean(readings), keep_sums=True).withColumns(
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery), DAY_COLUMN: utc_date("window_start")}
         )
-        if storage.exists(self.spark, self._path("totals")):
-            totals = self._with_stored_days(storage.stage(totals, "delivery-totals"))
-        storage.write_table(totals, self._path("prepared"))
+        if storage.exists(self.spark, self._path("windows")):
+            rows = self._with_stored_days(rows)
+        storage.write_table(rows, self._path("prepared"))
         storage.write_note(self.spark, self._path("prepared.json"), {"delivery": delivery})
         self._swap_in_prepared()
 
-    def _with_stored_days(self, totals: DataFrame) -> DataFrame:
-        """Combine ``totals`` with what is stored for their days. The list of days prunes the scan."""
-        days = totals.agg(F.collect_set(DAY_COLUMN)).first()[0]
-        return (
-            totals.unionByName(self._scan("totals").where(F.col(DAY_COLUMN).isin(days)))
-            .groupBy(*windows.WINDOW_KEY, DAY_COLUMN)
-            .agg(
-                *windows.merged_totals(),
-                F.min("first_delivery").alias("first_delivery"),
-                F.max("last_delivery").alias("last_delivery"),
-            )
-        )
+    def _with_stored_days(self, delivered: DataFrame) -> DataFrame:
+        """Combine the delivered windows with what is stored for their days. The list of days prunes the scan."""
+        path = storage.scratch_path(self.spark, "delivered-windows")
+        delivered, touched = storage.write_and_measure(delivered, path, {"days": F.collect_set(DAY_COLUMN)})
+        return windows.merge_windows(
+            delivered.unionByName(self._scan("windows").where(F.col(DAY_COLUMN).isin(touched["days"]))),
+            first_delivery=F.min("first_delivery"),
+            last_delivery=F.max("last_delivery"),
+        ).withColumn(DAY_COLUMN, utc_date("window_start"))
 
     def _swap_in_prepared(self) -> None:
         prepared = storage.read_note(self.spark, self._path("prepared.json"))
         if prepared is None or self._is_merged(prepared["delivery"]):
             return
         writer = self._scan("prepared").hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path("totals"))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path("windows"))
         storage.write_note(self.spark, self._receipt(prepared["delivery"]), prepared)
 
     def _is_merged(self, delivery: int) -> bool:
         return storage.exists(self.spark, self._receipt(delivery))
 
     def _receipt(self, delivery: int) -> str:
-        return self._path(f"merged/{delivery}.json")
+        return self._path(f"receipts/{delivery}.json")
 
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self._path(name))
+        return self.spark.read.schema(_MERGED_SCHEMA).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return posixpath.join(self.root, name)

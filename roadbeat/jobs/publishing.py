@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from roadbeat.errors import InvalidResponseError
 from roadbeat.operators.messages import to_messages
 from roadbeat.operators.responses import HTTP_ERROR, INVALID_JSON, failed_responses, response_messages
 from roadbeat.sources.message_log import MessageLog
@@ -15,10 +16,6 @@ from roadbeat.sources.message_log import MessageLog
 logger = logging.getLogger(__name__)
 
 
-class InvalidResponseError(ValueError):
-    """A response with status 200 had no valid JSON body, and the job was asked to be strict."""
-
-
 class Failures(NamedTuple):
     """How many responses gave no reading, by cause."""
 

@@ -14,9 +14,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.errors import TooFewRowsError
 from roadbeat.functions.clock import local_hour
 from roadbeat.functions.numbers import is_finite
-from roadbeat.models.fitting import SEED, NoTrainingDataError, laid_out
+from roadbeat.models.fitting import SEED, laid_out
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.trailing import with_trailing_features
@@ -77,7 +78,7 @@ class DelayModel:
         complete = labelled(rows)
         road_classes = RoadClassIndex.fit(complete)
         if not road_classes.size:
-            raise NoTrainingDataError("There are no complete rows to learn from.")
+            raise TooFewRowsError("There are no complete rows to learn from.")
         binning = QuantileDiscretizer(
             numBuckets=boosting.bins, inputCols=list(_BINNED), outputCols=list(_BINNED.values())
         ).fit(complete)

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel
+from roadbeat.errors import TooFewRowsError
+from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel, labelled
 from roadbeat.models.fitting import SEED, rmse
 from roadbeat.operators.concurrency import side_by_side
 from roadbeat.sources import storage
@@ -72,7 +73,7 @@ def tune(
         train_rows, mean = past.agg(F.count("*"), F.avg(LABEL)).first()
         test_rows, baseline = test.agg(F.count("*"), rmse(F.lit(mean), LABEL)).first()
         if not test_rows:
-            raise ValueError(f"Fold {fold} has no rows to test on.")
+            raise TooFewRowsError(f"Fold {fold} has no rows to test on.")
         errors = DelayModel.fit(past, Boosting(max(tree_counts), depth)).errors_by_size(test)
         return [Trial(depth, trees, fold, train_rows, test_rows, baseline, errors[trees - 1]) for trees in tree_counts]
 
@@ -97,18 +98,19 @@ def load_settings(spark: SparkSession, settings_path: str) -> Boosting:
 
 
 def permutation_importance(model: DelayModel, rows: DataFrame) -> DataFrame:
-    """Per input, the model's error once that input is shuffled across the stored training ``rows``.
+    """Per input, the model's error once that input is shuffled across the training ``rows``.
 
     The rows are dealt at random into decks of bounded size. Within a shuffled deck each takes its values from the
     next, and the last from the first. That is a permutation of all rows in which any row is as likely a donor as any
     other, at the cost of one shuffle. All variants are then scored in one pass.
     """
-    decks = max(1, math.ceil(rows.count() / _ROWS_PER_SHUFFLED_DECK))
+    # The draws are stored, so that a task that runs again deals the same cards.
+    drawn, count = storage.stage_and_count(labelled(rows).withColumn("draw", F.rand(SEED)), "draws")
+    decks = max(1, math.ceil(count / _ROWS_PER_SHUFFLED_DECK))
     deck = Window.partitionBy("deck").orderBy("draw")
     own = F.struct(*INPUTS)
     dealt = (
-        rows.withColumn("draw", F.rand(SEED))
-        .withColumn("deck", F.floor(F.col("draw") * decks))
+        drawn.withColumn("deck", F.floor(F.col("draw") * decks))
         .transform(model.road_classes.apply)
         .withColumn("donor", F.coalesce(F.lead(own).over(deck), F.first(own).over(deck)))
     )

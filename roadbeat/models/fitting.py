@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadbeat.errors import TooFewRowsError
 from roadbeat.functions.numbers import as_double, is_finite
 from roadbeat.sources.storage import stage_and_count
 
@@ -20,10 +21,6 @@ FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 10, "featureSubs
 _ROWS_PER_TASK = 20_000
 
 
-class NoTrainingDataError(ValueError):
-    """A model was asked to learn from no rows."""
-
-
 def feature_vector(*inputs: Column | str) -> Column:
     """The ``features`` column for MLlib. An input that is null or not finite counts as 0."""
     numbers = F.array(*map(as_double, inputs))
@@ -39,7 +36,7 @@ def laid_out(examples: DataFrame) -> DataFrame:
     """
     saved, count = stage_and_count(examples, "examples")
     if not count:
-        raise NoTrainingDataError("There are no complete rows to learn from.")
+        raise TooFewRowsError("There are no complete rows to learn from.")
     return saved.coalesce(math.ceil(count / _ROWS_PER_TASK))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,51 +15,38 @@ FEATURES_SCHEMA = (
     "point string, window_start timestamp, window_end timestamp, avg_speed_10min double, avg_delay_10min double, "
     "avg_congestion_10min double, max_speed_10min double, min_speed_10min double, traffic_events_10min bigint"
 )
-TOTALS_SCHEMA = (
-    "point string, window_start timestamp, window_end timestamp, readings bigint, speed_sum double, "
-    "ratio_sum double, delays bigint, delay_sum double, max_speed double, min_speed double"
-)
+# What the means of a window are made of. Unlike means, sums merge exactly with later rows.
+SUMS = {"speed_sum": "double", "ratio_sum": "double", "delay_sum": "double", "delays": "bigint"}
 WINDOW_KEY = ("point", "window_start", "window_end")
 ROLLUP_GRAINS = {"hour": HOUR, "day": DAY}
 
 
-def window_totals(cleaned: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """Sums, counts and extremes per point and window. Unlike means, they merge exactly with later rows."""
+def window_features(cleaned: DataFrame, length: timedelta = WINDOW, keep_sums: bool = False) -> DataFrame:
+    """The feature table: one row per point and epoch-aligned window that has a reading. Works on streams too.
+
+    With ``keep_sums`` the rows also hold the :data:`SUMS`, and can be combined by :func:`merge_windows`.
+    """
     totals = cleaned.groupBy("point", F.window("event_time", duration_text(length))).agg(
-        F.count("*").alias("readings"),
         F.sum("current_speed").alias("speed_sum"),
         F.sum("congestion_ratio").alias("ratio_sum"),
-        F.count("delay_seconds").alias("delays"),
         F.sum(F.col("delay_seconds").cast("double")).alias("delay_sum"),
-        F.max("current_speed").alias("max_speed"),
-        F.min("current_speed").alias("min_speed"),
+        F.count("delay_seconds").alias("delays"),
+        F.max("current_speed").alias("max_speed_10min"),
+        F.min("current_speed").alias("min_speed_10min"),
+        F.count("*").alias("traffic_events_10min"),
     )
-    return _with_flat_window(totals)
+    return _with_means(_with_flat_window(totals), also=SUMS if keep_sums else ())
 
 
-def merged_totals() -> list[Column]:
-    """Aggregates that combine several :func:`window_totals` rows of one window."""
-    sums = [F.sum(name).alias(name) for name in ("readings", "speed_sum", "ratio_sum", "delays", "delay_sum")]
-    return [*sums, F.max("max_speed").alias("max_speed"), F.min("min_speed").alias("min_speed")]
-
-
-def features_from_totals(totals: DataFrame, *also: str) -> DataFrame:
-    """The columns of the feature table, followed by the columns named in ``also``."""
-    return totals.select(
-        *WINDOW_KEY,
-        F.try_divide("speed_sum", "readings").alias("avg_speed_10min"),
-        F.try_divide("delay_sum", "delays").alias("avg_delay_10min"),
-        F.try_divide("ratio_sum", "readings").alias("avg_congestion_10min"),
-        F.col("max_speed").alias("max_speed_10min"),
-        F.col("min_speed").alias("min_speed_10min"),
-        F.col("readings").alias("traffic_events_10min"),
-        *also,
+def merge_windows(parts: DataFrame, **aggregates: Column) -> DataFrame:
+    """Combine the rows of each point and window into one, with its sums and any further named ``aggregates``."""
+    totals = parts.groupBy(*WINDOW_KEY).agg(
+        *(F.sum(name).alias(name) for name in (*SUMS, "traffic_events_10min")),
+        F.max("max_speed_10min").alias("max_speed_10min"),
+        F.min("min_speed_10min").alias("min_speed_10min"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-
-
-def window_features(cleaned: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """The feature table: one row per point and epoch-aligned window that has a reading. Works on streams too."""
-    return features_from_totals(window_totals(cleaned, length))
+    return _with_means(totals, also=[*SUMS, *aggregates])
 
 
 def sliding_features(cleaned: DataFrame, length: timedelta = 3 * WINDOW, step: timedelta = WINDOW) -> DataFrame:
@@ -97,6 +85,19 @@ def roll_up(features: DataFrame) -> DataFrame:
     )
 
 
+def _with_means(totals: DataFrame, also: Iterable[str]) -> DataFrame:
+    return totals.select(
+        *WINDOW_KEY,
+        F.try_divide("speed_sum", "traffic_events_10min").alias("avg_speed_10min"),
+        F.try_divide("delay_sum", "delays").alias("avg_delay_10min"),
+        F.try_divide("ratio_sum", "traffic_events_10min").alias("avg_congestion_10min"),
+        "max_speed_10min",
+        "min_speed_10min",
+        "traffic_events_10min",
+        *also,
+    )
+
+
 def _with_flat_window(grouped: DataFrame) -> DataFrame:
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return grouped.select("point", *bounds, *grouped.drop("point", "window").columns)

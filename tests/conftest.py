@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         **local_settings(cores=4),
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The recovery tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # No result may depend on the session's time zone, so the tests use one that is 5:45 off UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -11,7 +11,7 @@ import pytest
 from roadbeat import cli
 from roadbeat.plans.catalog import all_plans
 from roadbeat.sources import schemas
-from tests.rows import land, reading, response
+from tests.rows import land, reading, record, response, segment
 
 
 @pytest.fixture
@@ -33,6 +33,34 @@ def test_the_check_fails_if_any_response_did(run, path):
     assert run("check --responses @responses --quarantine @failed") == 1
 
 
+def test_strict_publishing_ends_with_a_message(run, path, caplog):
+    land(path("responses"), schemas.RESPONSES, [response(1, body="<html>")])
+    assert run("publish --responses @responses --log @log --quarantine @failed --strict") == 1
+    assert "1 responses have no valid body" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        *(f"{job} --log @log --sink @output" for job in ("ingest", "deduplicate", "quarantine", "sliding", "sessions")),
+        "clean --log @log --sink @output --start earliest",
+        "districts --log @log --segments @segments --sink @output",
+        "deviations --log @log --readings @readings --sink @output",
+        "trailing --log @log --output @output",
+        "alerts --readings @readings --output @output",
+        "spillbacks --readings @readings --segments @segments --output @output",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_streaming_commands_write_rows(spark, run, path, line):
+    land(path("log"), schemas.RECORDS, [record(1, 0), record(2, 90), record(3, 90, msg_value=None)])
+    land(path("segments"), schemas.SEGMENTS, [segment(1, 1, 2, point="ahead"), segment(2, 0, 1, point="behind")])
+    polls = [(0, "ahead"), (5, "behind"), (90, "ahead")]
+    land(path("readings"), schemas.READINGS, [reading(at, at, point=point, current_speed=5.0) for at, point in polls])
+    assert run(f"{line} --checkpoint @checkpoint --backlog") == 0
+    assert spark.read.parquet(path("output")).count() > 0
+
+
 def test_from_responses_to_rolled_up_features(spark, run, path):
     land(path("responses"), schemas.RESPONSES, [response(number, 5 * number) for number in range(9)])
     run("publish-stream --responses @responses --log @log --topic speeds --quarantine @bad --checkpoint @a --backlog")

@@ -9,9 +9,10 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from roadbeat.errors import TooFewRowsError
 from roadbeat.models import delay, evaluation
 from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel
-from roadbeat.models.fitting import NoTrainingDataError, error_report, rmse
+from roadbeat.models.fitting import error_report, rmse
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.models.serving import ServingLocation
 from roadbeat.operators.cleaning import FEATURE_PROFILE
@@ -95,7 +96,7 @@ def test_scoring_takes_unseen_values_and_skips_incomplete_rows(spark, model):
 
 
 def test_fitting_without_complete_rows_says_so(spark):
-    with pytest.raises(NoTrainingDataError):
+    with pytest.raises(TooFewRowsError):
         DelayModel.fit(frame(spark, delay.TRAINING_SCHEMA, [{"reading_id": 1}]))
 
 

@@ -1,4 +1,4 @@
-"""Forecasts, clusters and incident detection, judged on days that they did not learn from."""
+"""Forecasts, clusters and incident detection, tested on days that they did not learn from."""
 
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.validation import valid_readings
 from roadbeat.operators.windows import window_features
 from roadbeat.plans import context, models
-from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.context import HOLDOUT_START
 from roadbeat.sources import schemas, tables
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -26,42 +25,18 @@ from tests.rows import at, frame, reading, segment
 
 DAY = 24 * 60
 
-DELAY_EXAMPLES_SQL = f"""
-WITH windows AS (SELECT * FROM {sql.window_features(sql.FEATURE_READINGS)} WHERE avg_delay_10min IS NOT NULL)
-SELECT point, own.window_start, own.avg_delay_10min AS current_delay, later.avg_delay_10min AS actual_delay
-FROM windows own JOIN windows later USING (point)
-WHERE later.window_start = own.window_start + INTERVAL 30 MINUTE AND own.window_start >= '2025-03-13'
-"""
-
-LEVEL_EXAMPLES_SQL = f"""
-WITH windows AS (
-    SELECT *, {sql.THRESHOLD_LABEL} AS level FROM (
-        SELECT point, window_start, sum(current_speed) / sum(free_flow_speed) AS congestion_ratio, false AS road_closure
-        FROM {sql.VALID} GROUP BY 1, 2))
-SELECT point, own.window_start, own.level AS current_level, later.level AS actual_level
-FROM windows own JOIN windows later USING (point)
-WHERE later.window_start = own.window_start + INTERVAL 10 MINUTE AND own.window_start >= '2025-03-13'
-"""
-
-DAY_SHAPES_SQL = f"""
-SELECT point, coalesce(avg(ratio) FILTER (hour IN (6, 7, 8, 9)), avg(ratio)) AS morning_ratio,
-       coalesce(avg(ratio) FILTER (hour IN (16, 17, 18, 19)), avg(ratio)) AS evening_ratio,
-       coalesce(avg(ratio) FILTER (hour NOT IN (6, 7, 8, 9, 16, 17, 18, 19)), avg(ratio)) AS other_ratio
-FROM (SELECT *, congestion_ratio AS ratio FROM {sql.VALID} WHERE NOT is_weekend AND NOT closed) GROUP BY 1
-"""
-
 
 def test_the_delay_forecast_beats_both_baselines(spark, medium_dir, path):
     features = window_features(context.feature_readings(spark, medium_dir))
     forecasts = forecast.forecast_delays(features, HOLDOUT_START, path("model"))
-    assert_matches_sql(forecasts.drop("forecast_delay", "mean_delay"), medium_dir, DELAY_EXAMPLES_SQL)
+    assert_matches_sql(forecasts.drop("forecast_delay", "mean_delay"), medium_dir, models.DELAY_EXAMPLES_SQL)
     errors = error_report(forecasts, "actual_delay", ["forecast_delay", "current_delay", "mean_delay"]).first()
     assert errors.forecast_delay_rmse < min(errors.current_delay_rmse, errors.mean_delay_rmse)
 
 
 def test_the_level_forecast_is_no_worse_than_assuming_no_change(spark, medium_dir, path):
     forecasts = forecast.forecast_levels(context.valid(spark, medium_dir), HOLDOUT_START, path("model"))
-    assert_matches_sql(forecasts.drop("predicted_level"), medium_dir, LEVEL_EXAMPLES_SQL)
+    assert_matches_sql(forecasts.drop("predicted_level"), medium_dir, models.LEVEL_EXAMPLES_SQL)
     guesses = F.col("predicted_level"), F.col("current_level"), F.lit("FREE_FLOW")
     hits = (F.avg((guess == F.col("actual_level")).cast("int")) for guess in guesses)
     model, unchanged, commonest = forecasts.agg(*hits).first()
@@ -98,7 +73,7 @@ def test_inputs_do_not_look_into_the_future(spark, odd_dir, examples):
 
 def test_four_groups_explain_most_of_the_day_shapes(spark, medium_dir):
     clustered = models.day_shape_clusters(spark, medium_dir)
-    assert_matches_sql(clustered.drop("cluster_no"), medium_dir, DAY_SHAPES_SQL)
+    assert_matches_sql(clustered.drop("cluster_no"), medium_dir, models.DAY_SHAPES_SQL)
     points = clustered.toArrow().to_pandas()
     shapes = points[list(DAY_PARTS)]
     within = ((shapes - shapes.groupby(points.cluster_no).transform("mean")) ** 2).to_numpy().sum()
@@ -131,10 +106,10 @@ def test_made_up_crashes_are_told_from_a_made_up_rush_hour(spark, path):
                 rows.append(reading(len(rows), minute, point=road["point"], current_speed=speed))
 
     valid = valid_readings(frame(spark, schemas.READINGS, rows))
-    judged = incidents.detect_incidents(valid, frame(spark, schemas.SEGMENTS, segments), HOLDOUT_START, path("model"))
+    scored = incidents.detect_incidents(valid, frame(spark, schemas.SEGMENTS, segments), HOLDOUT_START, path("model"))
     later_crashes = [crash for crash in crashes if crash[1] >= HOLDOUT_START.replace(tzinfo=None)]
-    assert judged.count() > 5 * len(later_crashes) > 0
-    assert_same_rows(judged.where("is_flagged").select("segment_id", "window_start"), later_crashes)
+    assert scored.count() > 5 * len(later_crashes) > 0
+    assert_same_rows(scored.where("is_flagged").select("segment_id", "window_start"), later_crashes)
 
 
 def test_incident_flags_are_far_better_than_chance(spark, medium_dir):

@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from roadbeat.analytics.conditions import episodes
+from roadbeat.errors import CompactionError, InvalidResponseError
 from roadbeat.jobs import archive, feature_tables, publishing
-from roadbeat.sources import schemas, storage
+from roadbeat.plans.conditions import EPISODES_SQL
+from roadbeat.sources import schemas, storage, tables
 from roadbeat.sources.message_log import FolderLog
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import frame, naive, reading, response
 
 DAY = 24 * 60
@@ -34,7 +37,7 @@ def test_publishing_reports_failures_and_goes_on(spark, responses, path):
 
 
 def test_strict_publishing_sends_nothing_if_a_body_is_invalid(responses, path):
-    with pytest.raises(publishing.InvalidResponseError):
+    with pytest.raises(InvalidResponseError):
         publishing.publish_responses(responses, FolderLog(path("log")), path("failures"), strict=True)
     assert not data_files(path("log"))
 
@@ -49,6 +52,11 @@ def test_loading_twice_gives_the_same_tables(spark, path):
     assert days == ["event_date=2025-03-03", "event_date=2025-03-04"]
 
 
+def test_a_report_on_the_loaded_table_equals_one_on_the_archive(spark, odd_dir, path):
+    archive.load_validated(tables.READINGS.read(spark, odd_dir), path("valid"), path("quarantine"))
+    assert_matches_sql(episodes(archive.read_validated(spark, path("valid"))), odd_dir, EPISODES_SQL)
+
+
 def test_a_backfill_replaces_its_earlier_output(spark, path):
     feature_tables.backfill_features(frame(spark, schemas.READINGS, [reading(1)]), path("features"))
     feature_tables.backfill_features(frame(spark, schemas.READINGS, [reading(2, DAY)]), path("features"))
@@ -69,6 +77,8 @@ def test_merging_touches_only_its_days_and_takes_a_delivery_once(spark, path):
         table.read().select("avg_speed_10min", "traffic_events_10min", "first_delivery", "last_delivery"),
         [(55.0, 1, 1, 1), (20.0, 2, 1, 2)],
     )
+    plainly_read = feature_tables.read_features(spark, path("table/windows"))
+    assert_same_rows(plainly_read.select("avg_speed_10min"), [(55.0,), (20.0,)])
 
 
 @pytest.mark.parametrize("failing_note", ["prepared.json", "2.json"])
@@ -111,5 +121,5 @@ def test_compaction_refuses_to_write_over_its_source(spark, path, target):
 
 def test_compaction_notices_lost_rows(spark, scattered, path, monkeypatch):
     monkeypatch.setattr(storage, "write_table", lambda rows, *_, **__: rows.limit(23))
-    with pytest.raises(feature_tables.CompactionError):
+    with pytest.raises(CompactionError):
         feature_tables.compact_features(spark, scattered, path("compacted"))
