@@ -13,14 +13,14 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadbeat.functions.clock import micros
-from roadbeat.sources.storage import BlueGreenFolder, Version, write_and_measure
+from roadbeat.sources.storage import BlueGreenFolder, Version, write_and_measure, write_table
 from roadbeat.streaming.running import Trigger, start
 
 logger = logging.getLogger(__name__)
@@ -42,6 +42,15 @@ class OrderedRule:
     lookahead: timedelta = timedelta(0)
 
 
+class _Progress(NamedTuple):
+    """How far a sink has come. Rows are complete before ``settled``, and results are out before ``written``."""
+
+    batch_id: int = -1
+    newest: int = _DAWN
+    settled: int = _DAWN
+    written: int = _DAWN
+
+
 @dataclass(frozen=True)
 class OrderedSink:
     """Appends the results of a rule to the Parquet folder ``path``, each exactly once.
@@ -63,48 +72,54 @@ class OrderedSink:
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the held rows and append what has become final. A repeated batch changes nothing."""
         last = self.state.current()
-        if last is None or batch_id > last.details["batch_id"]:
-            self._advance(last, batch, batch_id)
-
-    def flush(self) -> None:
-        """Settle every time seen so far and append all results that were still held back."""
-        if last := self.state.current():
-            self._advance(last, None, last.details["batch_id"])
-
-    def _advance(self, last: Version | None, batch: DataFrame | None, batch_id: int) -> None:
+        before = _Progress(**last.details) if last else _Progress()
+        if batch_id <= before.batch_id:
+            return
         version = self.state.successor(last)
-        step = f"step={version.number}"
-        was_settled, was_written = (last.details[mark] if last else _DAWN for mark in ("settled", "written"))
-        time = F.col("event_time")
 
-        parts = [] if batch is None else [batch.withColumn("is_late", time < _instant(was_settled))]
+        rows = batch.withColumn("is_late", F.col("event_time") < _instant(before.settled))
         if last:
-            parts.append(self._still_needed(last).withColumn("is_late", F.lit(False)))
-        measures = {"newest": F.coalesce(F.unix_micros(F.max(time)), F.lit(_DAWN)), "late": F.count_if("is_late")}
-        held, seen = write_and_measure(reduce(DataFrame.unionByName, parts), version.path, measures)
+            needed = self._needed_from(self._held_in(last), before.written)
+            rows = rows.unionByName(needed.withColumn("is_late", F.lit(False)))
+        newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(before.newest))
+        stored, seen = write_and_measure(rows, version.path, {"newest": newest, "late": F.count_if("is_late")})
         if seen["late"]:
             logger.warning("%d rows came more than %s late; see %s", seen["late"], self.lateness, self.late_path)
-            held.where("is_late").drop("is_late").write.parquet(posixpath.join(self.late_path, step), "overwrite")
-
-        if batch is None:
-            settled = written = max(was_settled, seen["newest"] + 1)
-        else:
-            settled = max(was_settled, seen["newest"] - micros(self.lateness))
-            written = max(was_written, settled - micros(self.rule.lookahead))
-        if written > was_written or last is None:
-            usable = held.where(~F.col("is_late") & (time < _instant(settled))).drop("is_late")
-            results = self.rule.compute(usable).where((time >= _instant(was_written)) & (time < _instant(written)))
-            results.write.parquet(posixpath.join(self.path, step), "overwrite")
-        self.state.commit(version, batch_id=batch_id, settled=settled, written=written)
-
-    def _still_needed(self, last: Version) -> DataFrame:
-        """The held rows whose results are not written yet, and the context for them. The rest is forgotten."""
-        held = self.state.spark.read.parquet(last.path).where(~F.col("is_late")).drop("is_late")
-        written = _instant(last.details["written"])
-        pending = held.where(F.col("event_time") >= written)
+            write_table(stored.where("is_late").drop("is_late"), _step_in(self.late_path, version))
+
+        settled = max(before.settled, seen["newest"] - micros(self.lateness))
+        after = _Progress(batch_id, seen["newest"], settled, max(before.written, settled - micros(self.rule.lookahead)))
+        self._append_and_commit(_on_time(stored), version, before, after)
+
+    def flush(self) -> None:
+        """Settle every time seen so far and append all results that were still held back."""
+        last = self.state.current()
+        if last is None:
+            return
+        before, version, held = _Progress(**last.details), self.state.successor(last), self._held_in(last)
+        after = before._replace(settled=before.newest + 1, written=before.newest + 1)
+        write_table(self._needed_from(held, after.written).withColumn("is_late", F.lit(False)), version.path)
+        self._append_and_commit(held, version, before, after)
+
+    def _append_and_commit(self, held: DataFrame, version: Version, before: _Progress, after: _Progress) -> None:
+        # The first step is written even if it is empty, so that the folder can be read.
+        if after.written > before.written or version.number == 0:
+            time = F.col("event_time")
+            results = self.rule.compute(held.where(time < _instant(after.settled)))
+            is_due = (time >= _instant(before.written)) & (time < _instant(after.written))
+            write_table(results.where(is_due), _step_in(self.path, version))
+        self.state.commit(version, **after._asdict())
+
+    def _held_in(self, version: Version) -> DataFrame:
+        return _on_time(self.state.spark.read.parquet(version.path))
+
+    def _needed_from(self, held: DataFrame, written: int) -> DataFrame:
+        """The rows whose results are not written yet, and the context for them. The rest is forgotten."""
+        pending = held.where(F.col("event_time") >= _instant(written))
         if self.rule.context is None:
             return pending
-        return pending.unionByName(self.rule.context(held.where(F.col("event_time") < written), written))
+        done = held.where(F.col("event_time") < _instant(written))
+        return pending.unionByName(self.rule.context(done, _instant(written)))
 
 
 @dataclass(frozen=True)
@@ -134,5 +149,13 @@ def start_ordered(
     return OrderedQuery(start(rows, sink, checkpoint, trigger), sink)
 
 
+def _on_time(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("is_late")).drop("is_late")
+
+
+def _step_in(folder: str, version: Version) -> str:
+    return posixpath.join(folder, f"step={version.number}")
+
+
 def _instant(unix_micros: int) -> Column:
     return F.timestamp_micros(F.lit(unix_micros))

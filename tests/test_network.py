@@ -15,7 +15,7 @@ from roadbeat.plans import network
 from roadbeat.sources import schemas, tables
 from tests.brute_force import Network, groups_of
 from tests.comparison import assert_same_rows, rows_of
-from tests.rows import frame, reading, segment
+from tests.rows import MONDAY, frame, reading, segment
 
 REGIONAL_PLANS = ["traps", "segment_betweenness", "nearest_hubs", "cut_off_junctions"]
 ROUTE_PLANS = ["fastest_routes", "route_savings"]
@@ -54,6 +54,12 @@ def test_a_long_road_takes_few_passes(spark):
     assert_same_rows(hubs.nearest_hubs(junctions, timed), [(node, 0, 10 * node) for node in range(3001)])
 
 
+def test_closing_the_only_road_cuts_off_its_end(spark):
+    junctions, segments = roads(spark, [(0, 1)], hub_ids=[0])
+    readings = frame(spark, schemas.READINGS, [reading(1, point=segments.first().point, road_closure=True)])
+    assert_same_rows(hubs.cut_off_junctions(junctions, segments, readings), [(MONDAY.date(), 1)])
+
+
 def test_components_are_joined_across_chunks(spark):
     nodes = Random(3).sample(range(-500, 500), 120)
     chains = [nodes[:70], nodes[70:119], nodes[119:]]

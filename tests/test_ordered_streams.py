@@ -53,7 +53,7 @@ def test_trailing_features(spark, odd_dir, path):
     result = run.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
     assert_matches_sql(result, odd_dir, STREAMED_TRAILING_HISTORY_SQL)
     held = spark.read.parquet(run.sink.state.current().path)
-    assert held.agg(F.max("event_time") - F.min("event_time")).first()[0] <= timedelta(minutes=20)
+    assert held.agg(F.max("event_time") - F.min("event_time")).first()[0] <= timedelta(minutes=10)
 
 
 def test_standstill_alerts(spark, odd_dir, path):
