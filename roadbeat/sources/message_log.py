@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadbeat.session import fixed_partitions
 from roadbeat.sources import schemas, storage
 from roadbeat.sources.tables import stream_parquet
 
@@ -44,7 +45,9 @@ class KafkaLog:
 
     def stream(self, spark: SparkSession, start: Start = Start.EARLIEST, checkpoint: str | None = None) -> DataFrame:
         """The topic's records. The connector itself keeps the first position in the job's checkpoint."""
-        return self.to_records(spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        # Messages are keyed by point, so a busy point fills one partition. This has Spark read it in several tasks.
+        reader = spark.readStream.format("kafka").option("minPartitions", fixed_partitions(spark))
+        return self.to_records(reader.options(**self.read_options(start)).load())
 
     def append(self, messages: DataFrame) -> None:
         self.from_messages(messages).write.format("kafka").options(**self.write_options()).save()

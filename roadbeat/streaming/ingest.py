@@ -72,10 +72,11 @@ def start_cleaning(
     checkpoint: str,
     *,
     first_start: Start = Start.LATEST,
+    copy_key: Sequence[str] = CLEAN_COPY_KEY,
     trigger: Trigger = NO_PAUSE,
 ) -> StreamingQuery:
     """Append :func:`cleaned_messages`, by default from the live end of the log."""
-    return start(cleaned_messages(log.stream(spark, first_start, checkpoint)), sink, checkpoint, trigger)
+    return start(cleaned_messages(log.stream(spark, first_start, checkpoint), copy_key), sink, checkpoint, trigger)
 
 
 def start_deduplication(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -31,6 +32,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -38,7 +40,8 @@ def start(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> Str
     pace = {"availableNow": True} if trigger == BACKLOG else {"processingTime": duration_text(trigger)}
     writer = sink.writer(rows).outputMode("append").option("checkpointLocation", checkpoint).trigger(**pace)
     spark = rows.sparkSession
-    with _unless_set(spark, {**_STATE_SETTINGS, PARTITIONS_SETTING: str(fixed_partitions(spark))}):
+    defaults = {**_STATE_SETTINGS, PARTITIONS_SETTING: str(fixed_partitions(spark))}
+    with _ONE_START_AT_A_TIME, _unless_set(spark, defaults):
         return writer.start()
 
 

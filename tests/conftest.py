@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from roadbeat.operators.concurrency import side_by_side
 from roadbeat.session import build_session, local_settings
 from tests.odd_tables import write_odd_tables
 
@@ -67,6 +68,12 @@ def odd_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def on_both_table_sets(spark, odd_dir, medium_dir):
+    """Runs a check of a data folder on the hostile and on the sample tables at once, which takes half the time."""
+    return lambda check: side_by_side(spark, check, [(odd_dir,), (medium_dir,)])
+
+
 @pytest.fixture(params=["odd_dir", "medium_dir"])
 def data_dir(request) -> str:
     """The hostile tables that the tests build, then the sample tables."""

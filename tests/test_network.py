@@ -29,10 +29,13 @@ def roads(spark, ends, hub_ids=()):
 
 
 @pytest.mark.parametrize("name", REGIONAL_PLANS + ROUTE_PLANS + OTHER_PLANS)
-def test_plan_agrees_with_brute_force(spark, data_dir, name):
-    expected = getattr(Network(data_dir), name)()
-    assert expected
-    assert_same_rows(getattr(network, name)(spark, data_dir), expected)
+def test_plan_agrees_with_brute_force(spark, on_both_table_sets, name):
+    def check(data_dir: str) -> None:
+        expected = getattr(Network(data_dir), name)()
+        assert expected
+        assert_same_rows(getattr(network, name)(spark, data_dir), expected)
+
+    on_both_table_sets(check)
 
 
 @pytest.mark.parametrize("name", REGIONAL_PLANS)

@@ -17,14 +17,17 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @pytest.mark.parametrize("name", PLANS_WITH_SQL)
-def test_plan_gives_the_rows_of_its_sql(spark, data_dir, name):
-    plan = PLANS_WITH_SQL[name]
-    result = plan(spark, data_dir)
-    rows = result.toArrow()
-    assert rows.num_rows > 0
-    assert_matches_sql(rows, data_dir, sql_of(plan))
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan]
+def test_plan_gives_the_rows_of_its_sql(spark, on_both_table_sets, name):
+    def check(data_dir: str) -> None:
+        plan = PLANS_WITH_SQL[name]
+        result = plan(spark, data_dir)
+        rows = result.toArrow()
+        assert rows.num_rows > 0
+        assert_matches_sql(rows, data_dir, sql_of(plan))
+        physical_plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan]
+
+    on_both_table_sets(check)
 
 
 @pytest.mark.parametrize(
