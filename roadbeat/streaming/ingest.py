@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ def cleaned_messages(records: DataFrame, copy_key: Sequence[str] = CLEAN_COPY_KE
     On a stream every key is remembered for ever, so copies are caught however far apart they come. Where that is too
     much state, use :func:`without_redeliveries`.
     """
-    cleaned = CLEAN_PROFILE.clean(parse_records(records))
+    cleaned = thin_copies(CLEAN_PROFILE.clean(parse_records(records)), copy_key)
     return cleaned.dropDuplicates(list(copy_key)).withColumn("processed_at", F.current_timestamp())
 
 
@@ -39,7 +41,24 @@ def without_redeliveries(records: DataFrame, lateness: timedelta = LATENESS) ->
     Copies share their event time, so a position is forgotten once that is ``lateness`` behind the newest event.
     Records that come later than that are dropped, whether they are copies or not.
     """
-    return records.withWatermark("event_time", duration_text(lateness)).dropDuplicates([*LOG_POSITION, "event_time"])
+    thinned = thin_copies(records, LOG_POSITION)
+    return thinned.withWatermark("event_time", duration_text(lateness)).dropDuplicates([*LOG_POSITION, "event_time"])
+
+
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch.
+
+    On a stream Spark drops copies only after the shuffle, so a flood of one record would all go to one task.
+    """
+    columns = list(key)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(columns)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = keys.group_by(columns, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 def start_publishing(

@@ -60,6 +60,12 @@ def test_deduplication_remembers_only_recent_records(deliver):
     assert deliver.progress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, path):
+    land(path("log"), schemas.RECORDS, [record(1, msg_key=None)] * 5000 + [record(2, msg_key=None), record(1)])
+    thinned = ingest.thin_copies(FolderLog(path("log")).read(spark), ["msg_key", "msg_offset"])
+    assert_same_rows(thinned.select("msg_key", "msg_offset"), [(None, 1), (None, 2), (POINT.encode(), 1)])
+
+
 def test_sliding_windows_count_a_redelivery_once(deliver):
     deliver(windows.start_sliding_features, [record(1, 25)])
     written = deliver(windows.start_sliding_features, [record(1, 25), record(2, 26), record(3, 70)])
