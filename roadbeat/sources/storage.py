@@ -44,7 +44,8 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of it."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer.partitionBy(split_by) if split_by else writer).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
 def write_and_measure(rows: DataFrame, path: str, measures: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
