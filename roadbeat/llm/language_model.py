@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import bounded, list_array, ranges, row_sums, rows_of, struct_array
 from roadbeat.llm.columns import in_batches, whole_text
-from roadbeat.llm.log_bilinear import Network, Trainer
+from roadbeat.llm.log_bilinear import Network, Scorer, Trainer
 from roadbeat.llm.words import Words, split_words
 from roadbeat.sources.storage import stage
 
@@ -147,7 +147,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary, network = model.vocabulary, model.network
     rows = docs.select("doc_id", whole_text().alias("text")).withColumn("row", F.struct("doc_id", F.xxhash64("text")))
     result = "n_tokens bigint, n_known bigint, log_counts double, log_shares double"
-    sums = in_batches(F.col("text"), lambda: partial(_score_batch, vocabulary, network), result)
+    sums = in_batches(F.col("text"), lambda: partial(_score_batch, vocabulary, Scorer(network)), result)
     common = rows.select("row", sums.alias("sums")).select("row", "sums.*")
 
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
@@ -215,11 +215,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.codes)})
 
 
-def _score_batch(vocabulary: Vocabulary, network: Network, texts: pa.Array) -> pa.Array:
+def _score_batch(vocabulary: Vocabulary, scorer: Scorer, texts: pa.Array) -> pa.Array:
     """A token's probability is its count plus one, times a share: its symbol's probability over the symbol's mass."""
     tokens = _tokens(texts)
     contexts, targets, counts = vocabulary.symbols(tokens)
-    shares = network.log_probabilities(contexts, targets) - np.log(vocabulary.masses)[targets]
+    shares = scorer.log_probabilities(contexts, targets) - np.log(vocabulary.masses)[targets]
     return struct_array(
         n_tokens=np.diff(tokens.offsets),
         n_known=row_sums((counts > 0)[tokens.codes], tokens.offsets),

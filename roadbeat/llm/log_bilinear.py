@@ -10,11 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from roadbeat.llm.arrays import GOLDEN
+
 TOKENS_PER_STEP = 2048
 # So many tokens share one draw of noise symbols, which turns their scores into a matrix product.
 TOKENS_PER_DRAW = 64
 NOISE_SAMPLES = 16
-TOKENS_PER_PRODUCT = 256
+TOKENS_PER_PRODUCT = 128
+TOKENS_PER_LOOKUP = 16_384
+MEMORY_BITS = 22
 
 
 class Network(NamedTuple):
@@ -44,22 +48,24 @@ class Network(NamedTuple):
         parts = np.split(flat.astype(np.float32), np.cumsum([part.size for part in self])[:-1])
         return Network(*(values.reshape(part.shape) for values, part in zip(parts, self)))
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, normalized over all output symbols."""
+    def predictions(self, contexts: np.ndarray) -> np.ndarray:
+        return self.inputs.take(contexts, axis=0).reshape(len(contexts), len(self.mixing)) @ self.mixing
+
+    def log_normalizers(self, predictions: np.ndarray) -> np.ndarray:
+        """The logarithm of the sum of the exponentials of all symbols' scores, for each predicted vector."""
         weights = np.vstack([self.outputs.T, self.biases])
-        predicted = np.ones((TOKENS_PER_PRODUCT, len(weights)), np.float32)
-        ones, logs = np.ones(weights.shape[1], np.float32), np.empty(len(targets), np.float32)
-        longest, top_bias = np.linalg.norm(self.outputs, axis=1).max(), abs(self.biases.max())
-        for start in range(0, len(targets), TOKENS_PER_PRODUCT):
+        predictions = np.pad(predictions, ((0, 0), (0, 1)), constant_values=1)
+        longest = np.linalg.norm(self.outputs, axis=1).max()
+        reach = np.linalg.norm(predictions, axis=1) * longest + abs(self.biases.max())
+        ones, logs = np.ones(weights.shape[1], np.float32), np.zeros(len(predictions), np.float32)
+        for start in range(0, len(predictions), TOKENS_PER_PRODUCT):
             rows = slice(start, start + TOKENS_PER_PRODUCT)
-            count = len(targets[rows])
-            predicted[:count, :-1] = self.inputs.take(contexts[rows], axis=0).reshape(count, -1) @ self.mixing
-            scores = predicted[:count] @ weights
+            scores = predictions[rows] @ weights
             # Scores need shifting only where their exponentials could leave the range of a float.
-            if np.linalg.norm(predicted[:count], axis=1).max() * longest + top_bias > 70:
-                scores -= scores.max(axis=1, keepdims=True)
-            logs[rows] = scores[np.arange(count), targets[rows]]
-            logs[rows] -= np.log(np.exp(scores, out=scores) @ ones)
+            if reach[rows].max() > 70:
+                logs[rows] = scores.max(axis=1)
+                scores -= logs[rows, None]
+            logs[rows] += np.log(np.exp(scores, out=scores) @ ones)
         return logs
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray, unigram: np.ndarray) -> Network:
@@ -87,6 +93,31 @@ class Network(NamedTuple):
         )
 
 
+class Scorer:
+    """Normalized log-probabilities. The normalizer is the costly part, so that of recent contexts is remembered."""
+
+    def __init__(self, network: Network) -> None:
+        self._network = network
+        self._keys, self._normalizers = np.zeros(1 << MEMORY_BITS, np.uint64), np.zeros(1 << MEMORY_BITS, np.float32)
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each target's probability among all output symbols."""
+        parts = (slice(start, start + TOKENS_PER_LOOKUP) for start in range(0, len(targets), TOKENS_PER_LOOKUP))
+        return np.concatenate([self._score(contexts[part], targets[part]) for part in parts])
+
+    def _score(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        network, keys = self._network, np.ones(len(targets), np.uint64)
+        for symbols in contexts.T:
+            keys = keys * np.uint64(len(network.inputs) | 1) + symbols.astype(np.uint64)
+        slots = (keys * GOLDEN >> np.uint64(64 - MEMORY_BITS)).view(np.int64)
+        predictions, normalizers = network.predictions(contexts), self._normalizers[slots]
+        new = np.flatnonzero(self._keys[slots] != keys)
+        normalizers[new] = network.log_normalizers(predictions[new])
+        self._keys[slots[new]], self._normalizers[slots[new]] = keys[new], normalizers[new]
+        scores = np.einsum("td,td->t", predictions, network.outputs.take(targets, axis=0)) + network.biases[targets]
+        return np.minimum(scores - normalizers, 0)
+
+
 class Trainer:
     """AdaGrad on a copy of a network."""
 

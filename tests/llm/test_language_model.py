@@ -12,7 +12,7 @@ import pytest
 
 from roadbeat.llm import plans
 from roadbeat.llm.language_model import END, ModelShape, score_texts, train_language_model
-from roadbeat.llm.log_bilinear import Network
+from roadbeat.llm.log_bilinear import Network, Scorer
 from roadbeat.llm.words import Words
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, records, sample_documents, words_of
@@ -35,8 +35,10 @@ def random_network(spread: float) -> tuple[Network, np.ndarray]:
 @pytest.mark.parametrize("spread", [0.5, 8.0])
 def test_the_network_is_normalized(spread):
     network, _ = random_network(spread)
-    logs = network.log_probabilities(np.tile([3, 1], (400, 1)), np.arange(400) % 4)
-    assert np.allclose(np.exp(logs).reshape(-1, 4).sum(axis=1), 1, atol=1e-5)
+    contexts = np.random.default_rng(1).integers(0, 5, (10_000, 2))
+    scores = (network.predictions(contexts) @ network.outputs.T + network.biases).astype(float)
+    logs = Scorer(network).log_probabilities(contexts.repeat(4, axis=0), np.arange(40_000) % 4).reshape(-1, 4)
+    assert np.allclose(logs, scores - np.logaddexp.reduce(scores, axis=1)[:, None], atol=1e-6 * abs(scores).max())
 
 
 def test_the_gradient_is_that_of_the_contrastive_likelihood():
