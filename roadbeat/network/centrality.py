@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.network import graph
@@ -48,39 +49,52 @@ def page_rank(junctions: DataFrame, segments: DataFrame, iterations: int = 20, d
     return scores
 
 
-def origins_needed(absolute_error: float = 0.03, relative_error: float = 0.2, miss_probability: float = 0.001) -> int:
-    """How many random origins put a link's betweenness within the sum of the two errors, in a network of any size.
+@dataclass(frozen=True)
+class Tolerance:
+    """Except with ``miss_probability``, no link is off by more than ``absolute`` plus ``relative`` of its value."""
 
-    This is Bernstein's inequality at its weakest point, for shares in [0, 1], whose variance is at most their mean.
-    """
-    rate = 8 * absolute_error * relative_error / (2 + 2 * relative_error / 3) ** 2
-    return math.ceil(math.log(2 / miss_probability) / rate)
+    absolute: float = 0.03
+    relative: float = 0.2
+    miss_probability: float = 0.01
+
+    def draws(self, links: int) -> int:
+        """How many draws of an origin that takes for all of ``links`` links at once. It grows with their logarithm.
+
+        This is Bernstein's inequality at its weakest point, for shares in [0, 1], whose variance is at most their mean.
+        """
+        rate = 8 * self.absolute * self.relative / (2 + 2 * self.relative / 3) ** 2
+        return math.ceil(math.log(2 * max(links, 1) / self.miss_probability) / rate)
 
 
-def betweenness(junctions: DataFrame, segments: DataFrame, origins: int = origins_needed()) -> DataFrame:
-    """Each link's mean share of the fastest paths between two junctions, by base time.
+def betweenness(junctions: DataFrame, segments: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """Each link's mean share of the fastest paths between two junctions, by base time, within ``tolerance``.
 
-    It is estimated from all paths out of a fixed random choice of ``origins``, as by Brandes and Pich (2007), and is
-    exact for a network with no more junctions than that. From one origin, a link carries the number of fastest paths
-    to its start, times the sum over all fastest paths onward from its end of one part in their target's path count.
+    It is estimated from all paths out of randomly drawn origins, as by Brandes and Pich (2007). The draws are spread
+    evenly over the junctions and rounded at random, and an origin counts as often as it is drawn. From one origin, a
+    link carries the number of fastest paths to its start, times the sum over all fastest paths onward from its end of
+    one part in their target's path count.
     """
-    usable = graph.links_of(junctions, segments).where(F.col("base_seconds") > 0)
-    links = with_regions(usable.select("segment_id", "src", "dst", "map_order", F.col("base_seconds").alias("cost")))
-    size = junctions.count()
-    chosen, searches = stage_and_count(graph.nodes_of(junctions).orderBy(F.xxhash64("node")).limit(origins), "origins")
+    size, draws = junctions.count(), tolerance.draws(segments.count())
+
+    def times_drawn(origin: str) -> Column:
+        return F.floor(draws / max(size, 1) + F.shiftrightunsigned(F.xxhash64(origin), 11) / 2.0**53)
+
+    chosen, searches = stage_and_count(graph.nodes_of(junctions).where(times_drawn("node") > 0), "origins")
     layers = max(1, math.ceil(searches / _SEARCHES_PER_LAYER))
     starts = as_seeds(chosen, F.lit(0), layer=F.pmod(F.hash("node"), F.lit(layers)), search=F.col("node"))
+    usable = graph.links_of(junctions, segments).withColumnRenamed("base_seconds", "cost").where(F.col("cost") > 0)
+    links = with_regions(usable.select("segment_id", "src", "dst", "map_order", "cost"), layers)
 
     layered = links.withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(layers - 1))))
     used = stage(on_fastest_paths(links, least_values(starts, layered)).drop("map_order", "cost"), "fastest-links")
     paths_to = stage(path_sums(starts.withColumn("value", F.lit(1)), used), "path-counts")
     backward = used.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-    parts_beyond = path_sums(paths_to.withColumn("value", 1 / F.col("value")), backward)
+    parts_beyond = path_sums(paths_to.withColumn("value", times_drawn("search") / F.col("value")), backward)
     carried = (
         used.join(paths_to.withColumnsRenamed({"node": "src", "value": "paths"}), ["layer", "search", "src"])
         .join(parts_beyond.withColumnsRenamed({"node": "dst", "value": "parts"}), ["layer", "search", "dst"])
         .groupBy("segment_id")
-        .agg(F.try_divide(F.sum(F.col("paths") * F.col("parts")), F.lit(searches * (size - 1))).alias("share"))
+        .agg(F.try_divide(F.sum(F.col("paths") * F.col("parts")), F.lit(draws * (size - 1.0))).alias("share"))
     )
     share = F.least(F.zeroifnull("share"), F.lit(1.0))
     return links.join(carried, "segment_id", "left").select("segment_id", share.alias("betweenness"))

@@ -51,7 +51,7 @@ def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataF
 
     days = links.select(F.explode("closed_on").alias("day")).agg(F.collect_set("day")).first()[0]
     layers = F.lit([_FULL_NETWORK, *days])
-    open_links = with_regions(graph.between_components(links, blocks)).select(
+    open_links = with_regions(graph.between_components(links, blocks), 1 + len(days)).select(
         "*", F.explode(F.coalesce(F.array_except(layers, "closed_on"), layers)).alias("layer"), F.lit(0).alias("cost")
     )
     hub_blocks = blocks.join(graph.nodes_of(junctions.where("is_hub")), "node").select("component").distinct()

@@ -1,11 +1,15 @@
-"""The NumPy steps that run inside one task, each on a bounded piece of a graph.
+"""The steps that run inside one task, each on a bounded piece of a graph.
 
 This module is sent to the executors by value, so it imports nothing from the package.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import sys
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,22 +33,22 @@ def merge_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator
 
 
 def relax_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
-    """Per search, the least seed value plus path cost at every node where the region's links improve on the seeds."""
+    """Per search, the least seed value plus path cost at every node that the region's links lead to."""
     searches, nodes = _distinct(seeds["search"]), _distinct(seeds["node"], links["src"], links["dst"])
     links = links.sort_by("src")
     src, dst = (nodes.searchsorted(links[end]) for end in ("src", "dst"))
     cost = np.asarray(links["cost"])
 
     frontier = _cells(searches, nodes, seeds, "node")
-    seeded = np.full(len(searches) * len(nodes), np.iinfo(np.int64).max)
-    np.minimum.at(seeded, frontier, np.asarray(seeds["value"]))
-    least = seeded.copy()
+    unreached = np.iinfo(np.int64).max
+    least = np.full(len(searches) * len(nodes), unreached)
+    np.minimum.at(least, frontier, np.asarray(seeds["value"]))
     while len(frontier):
         place, link = _leaving(src, frontier % len(nodes))
         cell, offer = frontier[place] - src[link] + dst[link], least[frontier[place]] + cost[link]
         frontier = np.unique(cell[offer < least[cell]])
         np.minimum.at(least, cell, offer)
-    return _report(seeds, searches, nodes, least, least < seeded)
+    return _report(seeds, searches, nodes, least, least < unreached)
 
 
 def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
@@ -52,19 +56,62 @@ def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
     searches, nodes = _distinct(seeds["search"], links["search"]), _distinct(seeds["node"], links["src"], links["dst"])
     links = links.sort_by([("search", "ascending"), ("src", "ascending")])
     src, dst = (_cells(searches, nodes, links, end) for end in ("src", "dst"))
-    size = len(searches) * len(nodes)
+    size, weight = len(searches) * len(nodes), np.asarray(links["weight"])
 
     seeded = np.bincount(_cells(searches, nodes, seeds, "node"), np.asarray(seeds["value"]), size)
     inflow, waiting_for = np.zeros(size), np.bincount(dst, minlength=size)
     ready = np.flatnonzero(waiting_for == 0)
     while len(ready):
         _, link = _leaving(src, ready)
-        np.add.at(inflow, dst[link], seeded[src[link]] + inflow[src[link]])
+        np.add.at(inflow, dst[link], weight[link] * (seeded[src[link]] + inflow[src[link]]))
         np.subtract.at(waiting_for, dst[link], 1)
         ready = np.unique(dst[link][waiting_for[dst[link]] == 0])
     return _report(seeds, searches, nodes, inflow, inflow > 0)
 
 
+def search_region(labels: pa.Table, links: pa.Table) -> pa.Table:
+    """Dijkstra's method from the new labels of each search. Returns what it improves at borders and at its goals."""
+    ways = {True: defaultdict(list), False: defaultdict(list)}
+    borders = set()
+    for link in links.to_pylist():
+        shut = [(span["start"], span["end"]) for span in link["shut"] or ()]
+        ways[True][link["src"]].append((link["dst"], link["seconds"], shut))
+        ways[False][link["dst"]].append((link["src"], link["seconds"], shut))
+        borders.update(link[end] for end in ("src", "dst") if link[f"{end}_is_border"])
+    searches = defaultdict(list)
+    for label in labels.to_pylist():
+        searches[label["forward"], label["source"], label["at"]].append(label)
+
+    found = [
+        {**own[0], "node": node, "cost": cost}
+        for (forward, _, at), own in searches.items()
+        for node, cost in _improvements(own, ways[forward], at, borders)
+    ]
+    return pa.Table.from_pylist(found, labels.select(["forward", "source", "at", "region", "node", "cost"]).schema)
+
+
+def _improvements(labels: list[dict], ways: dict, at: int, borders: set[int]) -> Iterator[tuple[int, tuple[int, int]]]:
+    """Costs are pairs of seconds and links. The search stops at its bound, or as soon as it has met all its goals."""
+    goals = {label["node"] for label in labels if label["cost"] is None}
+    least = {label["node"]: tuple(label["cost"].values()) for label in labels if label["cost"]}
+    bound, unmet = tuple(labels[0]["bound"].values()) if labels[0]["bound"] else (math.inf,), labels[0]["goals"]
+    queue = sorted((least[label["node"]], label["node"]) for label in labels if label["is_new"])
+    while queue and unmet and queue[0][0] < bound:
+        cost, node = heapq.heappop(queue)
+        if cost > least[node]:
+            continue
+        if node in goals or node in borders:
+            unmet -= node in goals
+            yield node, cost
+        for following, seconds, shut in ways.get(node, ()):
+            if shut and (begun := bisect(shut, (at, math.inf))) and at <= shut[begun - 1][1]:
+                continue
+            offer = (cost[0] + seconds, cost[1] + 1)
+            if offer < least.get(following, bound):
+                least[following] = offer
+                heapq.heappush(queue, (offer, following))
+
+
 def _stars(links: pa.Table) -> pa.RecordBatch:
     nodes = _distinct(links["src"], links["dst"])
     ends = np.array([nodes.searchsorted(links[end]) for end in ("src", "dst")])

@@ -12,34 +12,60 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.network import kernels
-from roadbeat.network.graph import in_both_directions
+from roadbeat.operators.iteration import Passes
 from roadbeat.session import fixed_partitions
 from roadbeat.sources.storage import scratch_path, stage, stage_and_count, write_and_measure
 
 REGION_SIZE_SETTING = "spark.roadbeat.linksPerRegion"
 DEFAULT_REGION_SIZE = 50_000
+# Every border costs passes, so idle cores are no reason to make regions smaller than this.
+_WORTHWHILE_REGION_SIZE = 1000
 
 _CELL = ["layer", "search", "node"]
 _TASK = ["layer", "region"]
 
 
-def with_regions(links: DataFrame) -> DataFrame:
-    """Store the links with a ``region``, cut along their ``map_order``. A busy junction may span several regions."""
-    size = int(links.sparkSession.conf.get(REGION_SIZE_SETTING, str(DEFAULT_REGION_SIZE)))
+def with_regions(links: DataFrame, layers: int = 1) -> DataFrame:
+    """Store the links with a ``region``, cut along their ``map_order``. A busy junction may span several regions.
+
+    There are enough regions to bound their size, and to give each core a task when ``layers`` layers share them.
+    """
+    spark = links.sparkSession
     stored, count = stage_and_count(links, "links")
-    if count <= size:
-        return stored.withColumn("region", F.lit(0))
-    cut = stored.repartitionByRange(math.ceil(count / size), "map_order", F.xxhash64(*stored.columns))
+    for_memory = math.ceil(count / int(spark.conf.get(REGION_SIZE_SETTING, str(DEFAULT_REGION_SIZE))))
+    for_cores = math.ceil(min(spark.sparkContext.defaultParallelism / layers, count / _WORTHWHILE_REGION_SIZE))
+    cut = stored.repartitionByRange(max(for_memory, for_cores, 1), "map_order", F.xxhash64(*stored.columns))
     return stage(cut.withColumn("region", F.spark_partition_id()), "regions")
 
 
+def places_of(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``node`` with every ``region`` that it lies in and whether it ``is_border``, and the number of such rows."""
+    places = (
+        links.select(F.explode(F.array("src", "dst")).alias("node"), "region")
+        .distinct()
+        .withColumn("is_border", F.count("*").over(Window.partitionBy("node")) > 1)
+    )
+    path = scratch_path(links.sparkSession, "places")
+    stored, measured = write_and_measure(places, path, {"borders": F.count_if("is_border")})
+    return stored, measured["borders"]
+
+
+def in_tasks(
+    rows: DataFrame, links: DataFrame, key: list[str], kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``kernel`` to the rows and links of each ``key``."""
+    # Few rows go into a task and much work comes of them, so Spark must not merge tasks by the size of their input.
+    tasks = fixed_partitions(rows.sparkSession)
+    left, right = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in (rows, links))
+    return left.cogroup(right).applyInArrow(kernel, schema)
+
+
 def as_seeds(nodes: DataFrame, value: Column, layer: Column | int = 0, search: Column | int = 0) -> DataFrame:
     """One seed per row of ``nodes``; by default all are in one search."""
     place = F.lit(layer).cast("int").alias("layer"), F.lit(search).cast("bigint").alias("search")
@@ -52,20 +78,14 @@ def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
     Values and costs are whole numbers, and no cost is negative.
     """
 
-    def improvements(arrivals: DataFrame, earlier: DataFrame) -> DataFrame:
-        return (
-            arrivals.unionByName(earlier.withColumnRenamed("value", "held"), allowMissingColumns=True)
-            .groupBy(*_CELL)
-            .agg(
-                F.min("value").alias("value"),
-                F.min_by("region", "value").alias("region"),
-                F.min("held").alias("held"),
-            )
-            .where(F.col("held").isNull() | (F.col("value") < F.col("held")))
-        )
+    def keep_least(held: DataFrame, arrivals: DataFrame) -> DataFrame:
+        least, known = F.min("value"), F.min(F.when(~F.col("from_outside"), F.col("value")))
+        offers = arrivals.unionByName(held.withColumn("from_outside", F.lit(False)), allowMissingColumns=True)
+        news = F.when(~least.eqNullSafe(known), least)
+        return offers.groupBy(*_CELL, "region").agg(least.alias("value"), news.alias("news"))
 
     links = links.select(*_TASK, "src", "dst", F.col("cost").cast("bigint"))
-    offers = _spread(seeds, links, "bigint", kernels.relax_region, improvements)
+    offers = _spread(seeds, links, "bigint", kernels.relax_region, keep_least)
     return offers.groupBy(*_CELL).agg(F.min("value").alias("value"))
 
 
@@ -81,13 +101,20 @@ def on_fastest_paths(links: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def path_sums(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """For each search and node, the sum over all paths that end there of the positive seed value at their start.
+def path_sums(seeds: DataFrame, links: DataFrame, weight: Column | float = 1.0) -> DataFrame:
+    """For each search and node, the sum over all paths that end there of the seed value at their start.
 
-    Every link belongs to one ``search``, and the links of a search form no cycle.
+    A link multiplies what passes along it by its ``weight``. No value or weight is negative, and a node that gets
+    nothing has no row. Every link belongs to one ``search``, and the links of a search form no cycle.
     """
-    links = links.select(*_TASK, "search", "src", "dst")
-    inflows = _spread(seeds, links, "double", kernels.sum_region, lambda arrivals, _earlier: arrivals)
+
+    def add_up(held: DataFrame, arrivals: DataFrame) -> DataFrame:
+        entering = arrivals.where("from_outside").withColumn("news", F.col("value"))
+        inflows = entering.unionByName(held.drop("news"), allowMissingColumns=True)
+        return inflows.groupBy(*_CELL, "region").agg(F.sum("value").alias("value"), F.sum("news").alias("news"))
+
+    links = links.select(*_TASK, "search", "src", "dst", F.lit(weight).alias("weight"))
+    inflows = _spread(seeds, links, "double", kernels.sum_region, add_up)
     return inflows.groupBy(*_CELL).agg(F.sum("value").alias("value"))
 
 
@@ -96,53 +123,27 @@ def _spread(
     links: DataFrame,
     value_type: str,
     cross_region: Callable[[pa.Table, pa.Table], pa.Table],
-    worth_passing_on: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """The seeds and every value that a task reports, each written once.
+    """The seeds, and the values that the tasks report once those at the borders have settled.
 
-    Only values at the borders take part in the loop. Given those that have just arrived there and all earlier ones,
-    ``worth_passing_on`` picks the news, which goes to the other regions that have links out of that node.
+    The loop keeps one table: what each region has been given at its seeds and borders, and the ``news`` that it has
+    yet to carry across. ``merge`` brings that up to date with the values that have just arrived at the borders.
     """
-    spark = seeds.sparkSession
-    # Few rows go into a task and many come out, so Spark must not merge the tasks by the size of their input.
-    tasks = fixed_partitions(spark)
     schema = f"layer int, region int, search bigint, node bigint, value {value_type}"
-    entrances, has_borders = _entrances(links)
-    moves_on = F.col("onward") != F.col("region")
-
-    seeds = seeds.select(*_CELL, F.col("value").cast(value_type))
-    found, at_borders, news = [seeds], [seeds], seeds.join(entrances, "node")
-    while True:
-        handed = news.select(*_CELL, "value", F.col("onward").alias("region"))
-        in_use = links.join(handed.select(*_TASK).distinct(), _TASK, "left_semi")
-        left, right = (rows.repartition(tasks, *_TASK).groupBy(*_TASK) for rows in (handed, in_use))
-        reached = stage(left.cogroup(right).applyInArrow(cross_region, schema), "reached")
-        found.append(reached)
-        if not has_borders:
-            return _all_values(found)
-        arrivals = reached.join(entrances.where("is_border"), "node", "left_semi")
-        news = worth_passing_on(arrivals, _all_values(at_borders)).join(entrances, "node")
-        news, measured = write_and_measure(news, scratch_path(spark, "news"), {"moving": F.count_if(moves_on)})
-        if not measured["moving"]:
-            return _all_values(found)
-        at_borders.append(news)
-        news = news.where(moves_on)
-
-
-def _entrances(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Each node with the regions ``onward`` that have links out of it, and whether any node lies in two regions."""
-    entrances = (
-        in_both_directions(links.select("src", "dst", "region"))
-        .groupBy(F.col("src").alias("node"), "region")
-        .agg(F.max("forward").alias("leaves"))
-        .withColumn("is_border", F.count("*").over(Window.partitionBy("node")) > 1)
-        .where("leaves")
-        .select("node", F.col("region").alias("onward"), "is_border")
-    )
-    path = scratch_path(links.sparkSession, "entrances")
-    stored, measured = write_and_measure(entrances, path, {"borders": F.count_if("is_border")})
-    return stored, measured["borders"] > 0
 
+    def cross(given: DataFrame) -> DataFrame:
+        in_use = links.join(given.select(*_TASK).distinct(), _TASK, "left_semi")
+        return in_tasks(given.select(*_CELL, "region", "value"), in_use, _TASK, cross_region, schema)
 
-def _all_values(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (table.select(*_CELL, "value") for table in tables))
+    places, unsettled = places_of(links)
+    borders = places.where("is_border").select("node", F.col("region").alias("onward"))
+    seeds = seeds.select(*_CELL, F.col("value").cast(value_type))
+    held, passes = seeds.join(places, "node").withColumn("news", F.col("value")), Passes(seeds.sparkSession)
+    while unsettled:
+        reached = cross(held.where(F.col("news").isNotNull()).withColumn("value", F.col("news")))
+        arrivals = reached.join(borders, "node").withColumns(
+            {"region": F.col("onward"), "from_outside": F.col("onward") != F.col("region")}
+        )
+        held, unsettled = passes.save(merge(held, arrivals), F.count("news"))
+    return seeds.unionByName(cross(held).drop("region"))

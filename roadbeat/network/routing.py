@@ -1,50 +1,52 @@
-"""The quickest way between the ends of each saved route."""
+"""The quickest way between two junctions: for saved routes, and around closed roads."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.numbers import floor_div
-from roadbeat.network import graph
-from roadbeat.operators.iteration import until_settled
+from roadbeat.network import graph, kernels
+from roadbeat.network.propagation import in_tasks, places_of, with_regions
+from roadbeat.operators.iteration import Passes
 from roadbeat.operators.joins import join_summary
 from roadbeat.quality.roads import route_faults
 from roadbeat.sources.storage import stage
 
-_TRIP = ["origin_junction", "destination_junction"]
+_SEARCHES_PER_TASK = 256
 
-# A link costs its seconds times this, plus one. Costs thus compare by time first and then by the number of links.
-_COST_PER_SECOND = 2**31
-_COST_TYPE = "decimal(38,0)"
-
-# The two sides of a search: the column of a node's cost, and the one that says whether it is on the frontier.
-_SIDES = {"from_origin": "goes_on", "to_destination": "goes_back"}
+_TRIP = ["origin_junction", "destination_junction", "at"]
+_SEARCH = ["forward", "source", "at"]
+# Costs compare by time first and then by the number of links.
+_COST = "struct<seconds: bigint, links: int>"
+_SHUT = "array<struct<start: bigint, end: bigint>>"
+_REACHED = f"forward boolean, source bigint, at bigint, region int, node bigint, cost {_COST}"
 
 
 def fastest_routes(routes: DataFrame, junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
-    """The least time between each route's ends, and the fewest links that achieve it; null without a path.
-
-    Every distinct pair of ends is searched from both sides at once. A node is expanded only while it could still
-    lead to a better path, so a search covers the area between its ends and not the network, and a search with no
-    path ends as soon as either side runs dry. A finished search shrinks to the row of its origin.
-    """
-    cost = (F.min("seconds").cast(_COST_TYPE) * _COST_PER_SECOND + 1).alias("cost")
-    quickest = timed_links.groupBy("src", "dst").agg(cost)
-    ways = stage(graph.in_both_directions(quickest).withColumnRenamed("src", "node"), "ways")
-    trips = routes.select(*_TRIP).distinct()
-    for end in _TRIP:
+    """The least time between each route's ends, and the fewest links that achieve it; null without a path."""
+    trips = routes = routes.withColumn("at", F.lit(0).cast("bigint"))
+    for end in _TRIP[:2]:
         trips = trips.join(junctions.select(F.col("junction_id").alias(end)), end, "left_semi")
+    costs = least_costs(trips, timed_links.withColumn("shut", F.lit(None).cast(_SHUT)))
+    return routes.join(costs, _TRIP, "left").select(
+        "route_id", F.col("best.seconds").alias("fastest_seconds"), F.col("best.links").alias("fewest_segments")
+    )
+
 
-    starts = trips.withColumn("node", F.explode(F.array_distinct(F.array(*_TRIP))))
-    for end, (side, frontier) in zip(_TRIP, _SIDES.items()):
-        is_end = F.col("node") == F.col(end)
-        starts = starts.withColumns({side: F.when(is_end, 0).cast(_COST_TYPE), frontier: is_end})
-    finished = until_settled(stage(starts, "trips"), lambda state: _prune(_expand(_expand(state, ways), ways)))
-    return routes.join(finished, _TRIP, "left").select(
-        "route_id",
-        floor_div(F.col("to_destination"), _COST_PER_SECOND).alias("fastest_seconds"),
-        (F.col("to_destination") % _COST_PER_SECOND).cast("int").alias("fewest_segments"),
+def detours(closures: DataFrame, junctions: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each closure of a link, the quickest way around it by base time, avoiding all that is shut when it begins."""
+    links = graph.links_of(junctions, segments)
+    span = F.struct(F.unix_micros("closed_from").alias("start"), F.unix_micros("last_closed_at").alias("end"))
+    ends = links.select("point", "segment_id", F.col("src").alias(_TRIP[0]), F.col("dst").alias(_TRIP[1]))
+    closed = stage(closures.join(ends, "point").withColumn("at", F.unix_micros("closed_from")), "closed-links")
+    shut = closed.groupBy("segment_id").agg(F.sort_array(F.collect_set(span)).alias("shut"))
+    usable = links.withColumnRenamed("base_seconds", "seconds").where(F.col("seconds") > 0)
+    return closed.join(least_costs(closed, usable.join(shut, "segment_id", "left")), _TRIP).select(
+        "first_reading_id",
+        "segment_id",
+        "closed_from",
+        F.col("best.seconds").alias("detour_seconds"),
+        F.col("best.links").alias("detour_segments"),
     )
 
 
@@ -52,7 +54,7 @@ def route_savings(
     routes: DataFrame, legs: DataFrame, segments: DataFrame, junctions: DataFrame, timed_links: DataFrame
 ) -> DataFrame:
     """For each drivable route whose legs all have a time: that time, the least one between its ends, and the gain."""
-    timed_links = stage(timed_links.select("segment_id", "src", "dst", "seconds"), "timed-links")
+    timed_links = stage(timed_links.select("segment_id", "src", "dst", "seconds", "map_order"), "timed-links")
     own_times = (
         legs.join(timed_links, "segment_id", "left")
         .groupBy("route_id")
@@ -66,52 +68,71 @@ def route_savings(
     return timed.join(fastest, "route_id").select("route_id", "own_seconds", "fastest_seconds", saving)
 
 
-def _expand(state: DataFrame, ways: DataFrame) -> DataFrame:
-    """Take one step from both frontiers. The nodes that improve are the new frontiers."""
-    forward = F.col("forward")
-    offers = (
-        state.where("goes_on OR goes_back")
-        .join(ways, "node")
-        .where(F.when(forward, F.col("goes_on")).otherwise(F.col("goes_back")))
-        .select(
-            *_TRIP,
-            F.col("dst").alias("node"),
-            F.when(forward, F.col("from_origin") + F.col("cost")).alias("offered_from_origin"),
-            F.when(~forward, F.col("to_destination") + F.col("cost")).alias("offered_to_destination"),
-        )
-    )
-    updates = []
-    for side, frontier in _SIDES.items():
-        least = F.least(F.min(side), F.min(f"offered_{side}"))
-        updates += [least.alias(side), (~least.eqNullSafe(F.min(side))).alias(frontier)]
-    held = state.select(*_TRIP, "node", *_SIDES)
-    return held.unionByName(offers, allowMissingColumns=True).groupBy(*_TRIP, "node").agg(*updates)
-
-
-def _prune(state: DataFrame) -> DataFrame:
-    """A better path would have to cross both frontiers, so drop from them what is too far out to lie on one."""
-    from_origin, to_destination = map(F.col, _SIDES)
-    bounds = state.groupBy(*_TRIP).agg(
-        F.min(from_origin + to_destination).alias("best"),
-        F.min(F.when(F.col("goes_on"), from_origin)).alias("least_on"),
-        F.min(F.when(F.col("goes_back"), to_destination)).alias("least_back"),
-    )
-    best, least_on, least_back = map(F.col, ("best", "least_on", "least_back"))
-
-    def could_win(at_least: Column) -> Column:
-        return F.coalesce(at_least < best, at_least.isNotNull())
-
-    is_open = could_win(least_on + least_back)
-    return (
-        join_summary(state, bounds, _TRIP)
-        .where(is_open | (F.col("node") == F.col("origin_junction")))
-        .select(
-            *_TRIP,
-            "node",
-            from_origin,
-            F.when(is_open, to_destination).otherwise(best).alias("to_destination"),
-            (F.col("goes_on") & could_win(from_origin + least_back)).alias("goes_on"),
-            (F.col("goes_back") & could_win(least_on + to_destination)).alias("goes_back"),
-            is_open.alias("changed"),
-        )
+def least_costs(trips: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``best`` cost of each distinct trip over the links that are not ``shut`` ``at`` its instant, or null.
+
+    One search goes forward from each origin and one backward from each destination, shared by all trips that have
+    that end. A pass carries them right across a region. A trip is decided as soon as either of its searches has no
+    news that could beat its best cost, so a search covers the area around its ends and not the network, and a trip
+    without a path ends when either side runs dry. A search whose trips are all decided leaves the loop.
+    """
+    trip_passes, label_passes = Passes(trips.sparkSession), Passes(trips.sparkSession)
+    undecided = {"best": F.lit(None).cast(_COST), "is_open": F.lit(True)}
+    trips, n_open = trip_passes.save(trips.select(*_TRIP).distinct().withColumns(undecided))
+
+    links = with_regions(links.select("src", "dst", "seconds", "shut", "map_order"), 1 + n_open // _SEARCHES_PER_TASK)
+    places, _ = places_of(links)
+    for end in ("src", "dst"):
+        links = links.join(places.withColumnsRenamed({"node": end, "is_border": f"{end}_is_border"}), [end, "region"])
+    places = places.drop("is_border")
+
+    free = F.struct(F.lit(0), F.lit(0)).cast(_COST)
+    sources = _goals(trips).select(*_SEARCH, F.col("source").alias("node")).distinct()
+    labels = sources.join(places, "node").withColumns({"cost": free, "is_new": F.lit(True)})
+    while n_open:
+        labels, _ = label_passes.save(_advance(labels, _goals(trips), links, places))
+        trips, n_open = trip_passes.save(_decide(trips, labels), F.count_if("is_open"))
+    return trips.select(*_TRIP, F.when(F.col(_TRIP[0]) == F.col(_TRIP[1]), free).otherwise(F.col("best")).alias("best"))
+
+
+def _goals(trips: DataFrame) -> DataFrame:
+    """Each open trip twice: with its forward and its backward search, and the ``node`` that this is to reach."""
+    ends = trips.where("is_open").withColumns({"src": F.col(_TRIP[0]), "dst": F.col(_TRIP[1])})
+    return graph.in_both_directions(ends).withColumnsRenamed({"src": "source", "dst": "node"})
+
+
+def _advance(labels: DataFrame, goals: DataFrame, links: DataFrame, places: DataFrame) -> DataFrame:
+    """One pass. Labels are the costs that a search has reached at its source, at borders and at its goals."""
+    visit = [*_SEARCH, "region"]
+    bound = F.when(F.count("best") == F.count("*"), F.max("best"))
+    searches = goals.groupBy(*_SEARCH).agg(F.count("*").alias("goals"), bound.alias("bound"))
+    visits = labels.where("is_new").select(*visit).distinct().join(searches, _SEARCH)
+    lanes = visits.groupBy("region").agg(F.ceil(F.count("*") / _SEARCHES_PER_TASK).alias("lanes"))
+    visits = join_summary(visits, lanes, "region").withColumn("lane", F.pmod(F.xxhash64(*_SEARCH), F.col("lanes")))
+
+    wanted = goals.join(places, "node").select(*visit, "node")
+    given = labels.unionByName(wanted, allowMissingColumns=True).join(visits, visit)
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    in_use = join_summary(links, lanes, "region").withColumn("lane", each_lane)
+    reached = in_tasks(given, in_use, ["region", "lane"], kernels.search_region, _REACHED)
+    arrivals = reached.withColumnRenamed("region", "found_in").join(places, "node")
+
+    held = labels.join(searches, _SEARCH, "left_semi").withColumn("found_in", F.col("region"))
+    least, known = F.min("cost"), F.min(F.when(F.col("found_in") == F.col("region"), F.col("cost")))
+    offers = arrivals.unionByName(held.drop("is_new")).groupBy(*visit, "node")
+    return offers.agg(least.alias("cost"), (~least.eqNullSafe(known)).alias("is_new"))
+
+
+def _decide(trips: DataFrame, labels: DataFrame) -> DataFrame:
+    def could_win(news: Column, best: Column) -> Column:
+        return F.coalesce(news < best, news.isNotNull())
+
+    frontiers = labels.where("is_new").groupBy(*_SEARCH).agg(F.min("cost").alias("least_news"))
+    best, both_fronts = F.min("cost"), F.when(F.count("least_news") == F.count("*"), F.max("least_news"))
+    updated = (
+        join_summary(_goals(trips), frontiers, _SEARCH, "left")
+        .join(labels, [*_SEARCH, "node"], "left")
+        .groupBy(*_TRIP)
+        .agg(best.alias("best"), could_win(both_fronts, best).alias("is_open"))
     )
+    return trips.where(~F.col("is_open")).unionByName(updated)

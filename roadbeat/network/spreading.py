@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.analytics.areas import with_polled_ratio
-from roadbeat.operators.iteration import until_settled
+from roadbeat.functions.geo import z_order
+from roadbeat.network.graph import in_both_directions
+from roadbeat.network.propagation import as_seeds, least_values, on_fastest_paths, path_sums, with_regions
 from roadbeat.operators.joins import join_summary
 from roadbeat.sources.storage import stage
 
@@ -18,50 +20,53 @@ def spread_ratios(valid: DataFrame, segments: DataFrame) -> DataFrame:
     Neighbours are summed per junction and never listed in pairs. One that shares both junctions would be counted
     twice that way, so the sum over the pair of junctions is taken off again.
     """
-    is_polled = F.col("ratio").isNotNull()
-    start = with_polled_ratio(segments, valid).select(
-        "segment_id",
-        F.least("from_junction", "to_junction").alias("low"),
-        F.greatest("from_junction", "to_junction").alias("high"),
-        F.when(is_polled, 0).alias("hops"),
-        "ratio",
-        is_polled.alias("changed"),
+    ends = F.least("from_junction", "to_junction").alias("src"), F.greatest("from_junction", "to_junction").alias("dst")
+    roads = with_polled_ratio(segments, valid).select("segment_id", *ends, "ratio", z_order("point").alias("map_order"))
+    roads = with_regions(roads)
+    polled, unpolled = roads.where(F.col("ratio").isNotNull()), roads.where(F.col("ratio").isNull()).drop("ratio")
+
+    twice = polled.groupBy("src", "dst").agg(F.count("*").alias("twice"), F.sum("ratio").alias("twice_sum"))
+    sides = (
+        join_summary(_at_each_end(unpolled), _nearest_per_junction(polled, unpolled), "node", "left")
+        .withColumn("side", F.struct("hops", "node", "nearest", "mean"))
+        .groupBy("segment_id", "src", "dst")
+        .agg(F.min("side").alias("near"), F.max("side").alias("far"))
+    )
+    near, far = F.col("near"), F.col("far")
+    of_both = F.try_divide(
+        near["nearest"] * near["mean"] + far["nearest"] * far["mean"] - F.zeroifnull("twice_sum"),
+        near["nearest"] + far["nearest"] - F.zeroifnull("twice"),
     )
-    return until_settled(stage(start, "polled-ratios"), _spread_one_hop).select("segment_id", "hops", "ratio")
+    mean = F.when((near["hops"] == far["hops"]) & (near["node"] != far["node"]), of_both).otherwise(near["mean"])
+    # The last digit of a floating-point sum must not carry a mean outside the polled ratios.
+    least, greatest = polled.agg(F.min("ratio"), F.max("ratio")).first()
+    ratio = F.when(mean < F.lit(least), least).when(mean > F.lit(greatest), greatest).otherwise(mean)
+    estimated = join_summary(sides, twice, ["src", "dst"], "left").select(
+        "segment_id", (near["hops"] + 1).cast("int").alias("hops"), ratio.alias("ratio")
+    )
+    return polled.select("segment_id", F.lit(0).alias("hops"), "ratio").unionByName(estimated)
 
 
-def _spread_one_hop(state: DataFrame) -> DataFrame:
-    place = ["first", "second"]
-    sign = F.when(F.col("first") == F.col("second"), 1).otherwise(-1)
-    frontier = (
-        state.where("changed")
-        .select("hops", "ratio", _places())
-        .groupBy(*place)
-        .agg(
-            F.max("hops").alias("hops"),
-            F.count("*").alias("neighbours"),
-            F.sum("ratio").alias("ratio_sum"),
-            F.min("ratio").alias("least"),
-            F.max("ratio").alias("greatest"),
-        )
-    )
-    unreached = state.where(F.col("hops").isNull()).select("segment_id", "low", "high", _places())
-    mean = F.try_divide(F.sum(sign * F.col("ratio_sum")), F.sum(sign * F.col("neighbours")))
-    estimated = (
-        join_summary(unreached, frontier, place, "left")
-        .groupBy("segment_id", "low", "high")
-        .agg(
-            (F.max("hops") + 1).alias("hops"),
-            # The last digit of a floating-point sum must not carry a mean outside its values.
-            F.least(F.greatest(mean, F.min("least")), F.max("greatest")).alias("ratio"),
-        )
-        .withColumn("changed", F.col("hops").isNotNull())
+def _nearest_per_junction(polled: DataFrame, unpolled: DataFrame) -> DataFrame:
+    """For each ``node``: the least ``hops`` of its segments, the number of those ``nearest``, and their ``mean`` ratio.
+
+    A segment that leads away from the polled ones has the mean of the junction that it comes from. So the means are
+    weighted sums over such paths, and like the hops they cross a whole region per pass.
+    """
+    sources = _at_each_end(polled).groupBy("node").agg(F.count("*").alias("nearest"), F.avg("ratio").alias("mean"))
+    ways = in_both_directions(unpolled.select("src", "dst", "region")).withColumn("cost", F.lit(1))
+    hops = stage(least_values(as_seeds(sources, F.lit(0)), ways.withColumn("layer", F.lit(0))), "junction-hops")
+    outward = on_fastest_paths(ways, hops)
+    outward = stage(join_summary(outward, outward.groupBy("dst").agg(F.count("*").alias("nearest")), "dst"), "outward")
+    means = path_sums(as_seeds(sources, F.col("mean")), outward, 1 / F.col("nearest"))
+
+    counts = outward.select(F.col("dst").alias("node"), "nearest").distinct().unionByName(sources.drop("mean"))
+    return (
+        counts.join(hops.select("node", F.col("value").alias("hops")), "node")
+        .join(means, "node", "left")
+        .select("node", "hops", "nearest", F.zeroifnull("value").alias("mean"))
     )
-    return state.where(F.col("hops").isNotNull()).withColumn("changed", F.lit(False)).unionByName(estimated)
 
 
-def _places() -> Column:
-    """Generator: each of a segment's junctions and the pair of them, which for a loop are all one."""
-    pairs = (("low", "low"), ("high", "high"), ("low", "high"))
-    places = [F.struct(F.col(first).alias("first"), F.col(second).alias("second")) for first, second in pairs]
-    return F.inline(F.array_distinct(F.array(*places)))
+def _at_each_end(roads: DataFrame) -> DataFrame:
+    return roads.withColumn("node", F.explode(F.array_distinct(F.array("src", "dst"))))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadbeat.analytics.conditions import closures
 from roadbeat.network import centrality, components, graph, hubs, jams, routing, spreading, zones
+from roadbeat.network.centrality import Tolerance
 from roadbeat.plans import context
 from roadbeat.sources import tables
 
@@ -24,9 +26,9 @@ def junction_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.page_rank(*_roads(spark, data_dir))
 
 
-def segment_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated share of all fastest paths that runs along each segment."""
-    return centrality.betweenness(*_roads(spark, data_dir))
+def segment_betweenness(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """The share of all fastest paths that runs along each segment, by default to within 0.03 plus 20% for all."""
+    return centrality.betweenness(*_roads(spark, data_dir), tolerance)
 
 
 def nearest_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,11 @@ def cut_off_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hubs.cut_off_junctions(*_roads(spark, data_dir), tables.READINGS.read(spark, data_dir))
 
 
+def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest way around each road closure, avoiding every other road that is closed at that moment."""
+    return routing.detours(closures(tables.READINGS.read(spark, data_dir)), *_roads(spark, data_dir))
+
+
 def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of touching congested segments in each 10-minute window."""
     return jams.clusters(context.valid(spark, data_dir), tables.SEGMENTS.read(spark, data_dir))

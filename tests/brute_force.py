@@ -11,6 +11,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from roadbeat.plans import shared_sql as sql
+from roadbeat.plans.conditions import CLOSURES_SQL
 from tests.comparison import rows_of, run_sql
 
 WINDOW = timedelta(minutes=10)
@@ -149,6 +150,18 @@ class Network:
                 rows.append((route, own, fastest[route], own - fastest[route]))
         return rows
 
+    def closure_detours(self) -> list[tuple]:
+        closures = self.query(f"SELECT first_reading_id, point, closed_from, last_closed_at FROM ({CLOSURES_SQL})")
+        rows = []
+        for first_reading, point, now, _ in closures:
+            shut = {other for _, other, start, end in closures if start <= now <= end}
+            usable = [link for link in self.links if (link.seconds or 0) > 0 and link.point not in shut]
+            for link in self.links:
+                if link.point == point:
+                    cost = fastest_from(link.src, usable).get(link.dst, (None, None))
+                    rows.append((first_reading, link.id, now, *cost))
+        return rows
+
     def cut_off_junctions(self) -> list[tuple]:
         closed = self.query(
             f"SELECT event_time::DATE, list(DISTINCT trim(point, ' ')) FROM {sql.READINGS} "

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from roadbeat.operators.concurrency import side_by_side
+from roadbeat.operators.iteration import Passes
 from roadbeat.session import build_session, local_settings
 from tests.odd_tables import write_odd_tables
 
@@ -45,6 +46,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of rows that each pass of any loop has written so far."""
+    sizes, save = [], Passes.save
+
+    def save_and_count(self, *arguments):
+        saved, measure = save(self, *arguments)
+        sizes.append(saved.count())
+        return saved, measure
+
+    monkeypatch.setattr(Passes, "save", save_and_count)
+    return sizes
+
+
 @pytest.fixture
 def path(tmp_path):
     """Makes paths in the test's own folder."""

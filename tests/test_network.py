@@ -8,18 +8,25 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from roadbeat.network import centrality, components, graph, hubs, zones
-from roadbeat.network.propagation import REGION_SIZE_SETTING, with_regions
+from roadbeat.network import components, graph, hubs, routing, spreading, zones
+from roadbeat.network.centrality import Tolerance
+from roadbeat.network.propagation import REGION_SIZE_SETTING, as_seeds, least_values, with_regions
 from roadbeat.operators.validation import valid_readings
 from roadbeat.plans import network
-from roadbeat.sources import schemas, tables
+from roadbeat.sources import schemas
 from tests.brute_force import Network, groups_of
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import MONDAY, frame, reading, segment
 
-REGIONAL_PLANS = ["traps", "segment_betweenness", "nearest_hubs", "cut_off_junctions"]
-ROUTE_PLANS = ["fastest_routes", "route_savings"]
-OTHER_PLANS = ["network_pieces", "junction_ranks", "jam_clusters", "jam_life_cycles", "spread_ratios"]
+REGIONAL_PLANS = ["traps", "segment_betweenness", "nearest_hubs", "cut_off_junctions", "spread_ratios"]
+ROUTE_PLANS = ["fastest_routes", "closure_detours"]
+OTHER_PLANS = ["network_pieces", "junction_ranks", "jam_clusters", "jam_life_cycles", "route_savings"]
+
+
+def run_plan(spark, name, data_dir):
+    """Betweenness gets so tight a tolerance that it can be compared with the true values."""
+    options = {"tolerance": Tolerance(1e-6, 1e-6)} if name == "segment_betweenness" else {}
+    return getattr(network, name)(spark, data_dir, **options)
 
 
 def roads(spark, ends, hub_ids=()):
@@ -33,15 +40,15 @@ def test_plan_agrees_with_brute_force(spark, on_both_table_sets, name):
     def check(data_dir: str) -> None:
         expected = getattr(Network(data_dir), name)()
         assert expected
-        assert_same_rows(getattr(network, name)(spark, data_dir), expected)
+        assert_same_rows(run_plan(spark, name, data_dir), expected)
 
     on_both_table_sets(check)
 
 
-@pytest.mark.parametrize("name", REGIONAL_PLANS)
+@pytest.mark.parametrize("name", REGIONAL_PLANS + ROUTE_PLANS)
 def test_results_do_not_depend_on_the_cut_into_regions(spark, configure, odd_dir, name):
     configure({REGION_SIZE_SETTING: 20})
-    assert_same_rows(getattr(network, name)(spark, odd_dir), getattr(Network(odd_dir), name)())
+    assert_same_rows(run_plan(spark, name, odd_dir), getattr(Network(odd_dir), name)())
 
 
 def test_a_busy_junction_is_split_over_regions(spark, configure):
@@ -51,10 +58,55 @@ def test_a_busy_junction_is_split_over_regions(spark, configure):
     assert max(size for _, size in rows_of(with_regions(links).groupBy("region").count())) < 200
 
 
-def test_a_long_road_takes_few_passes(spark):
+@pytest.fixture
+def long_road(spark):
+    """3,000 links that lead due north, which the session's cores cut into three regions."""
     junctions, segments = roads(spark, [(node, node + 1) for node in range(3000)], hub_ids=[0])
-    timed = graph.links_of(junctions, segments).withColumn("seconds", F.col("base_seconds"))
+    segments = segments.withColumn("point", F.format_string("30.%04d,-44", "segment_id"))
+    return junctions, segments, graph.links_of(junctions, segments).withColumn("seconds", F.col("base_seconds"))
+
+
+def test_a_long_road_takes_a_pass_per_region(long_road, passes):
+    junctions, _, timed = long_road
     assert_same_rows(hubs.nearest_hubs(junctions, timed), [(node, 0, 10 * node) for node in range(3001)])
+    assert len(passes) == 2 * 3 and max(passes) <= 5
+
+
+def test_the_plan_of_a_search_does_not_grow_with_its_passes(spark, configure, long_road):
+    junctions, _, timed = long_road
+    scans = []
+    for size in (1000, 500):
+        configure({REGION_SIZE_SETTING: size})
+        links = with_regions(timed).withColumns({"layer": F.lit(0), "cost": F.lit(1)})
+        reached = least_values(as_seeds(graph.nodes_of(junctions.where("is_hub")), F.lit(0)), links)
+        scans.append(reached._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+    assert scans[0] == scans[1]
+
+
+def test_trips_along_a_long_road_take_a_pass_per_region(spark, long_road, passes):
+    junctions, segments, timed = long_road
+    routes = frame(spark, schemas.ROUTES, [(1, 0, 3000), (2, 0, 7), (3, 2000, 10), (4, 5, 5)])
+    expected = [(1, 30_000, 3000), (2, 70, 7), (3, None, None), (4, 0, 0)]
+    assert_same_rows(routing.fastest_routes(routes, junctions, timed), expected)
+    assert len(passes) == 1 + 2 * 3
+
+    legs = frame(spark, schemas.LEGS, [(1, number + 1, number) for number in range(3000)])
+    assert_same_rows(routing.route_savings(routes, legs, segments, junctions, timed), [(1, 30_000, 30_000, 0)])
+    assert len(passes) == 2 * (1 + 2 * 3)
+
+
+def test_short_and_hopeless_trips_stay_in_their_region(spark, long_road, passes):
+    junctions, _, timed = long_road
+    routes = frame(spark, schemas.ROUTES, [(1, 0, 7), (2, 1, 0)])
+    assert_same_rows(routing.fastest_routes(routes, junctions, timed), [(1, 70, 7), (2, None, None)])
+    assert len(passes) == 1 + 2
+
+
+def test_a_ratio_spreads_along_a_long_road_in_a_pass_per_region(spark, long_road, passes):
+    _, segments, _ = long_road
+    valid = valid_readings(frame(spark, schemas.READINGS, [reading(1, point="30.0000,-44")]))
+    assert_same_rows(spreading.spread_ratios(valid, segments), [(number, number, 0.55) for number in range(3000)])
+    assert len(passes) == 2 * 3
 
 
 def test_closing_the_only_road_cuts_off_its_end(spark):
@@ -75,9 +127,10 @@ def test_components_are_joined_across_chunks(spark):
 
 
 def test_sampled_betweenness_stays_within_its_bounds(spark, medium_dir):
-    junctions, segments = (table.read(spark, medium_dir) for table in (tables.JUNCTIONS, tables.SEGMENTS))
-    estimates = dict(rows_of(centrality.betweenness(junctions, segments, origins=120)))
-    for link, exact in Network(medium_dir).segment_betweenness():
+    truth, loose = Network(medium_dir), Tolerance(absolute=0.2, relative=0.3)
+    assert loose.draws(len(truth.segments)) < len(truth.nodes) < loose.draws(10**9)
+    estimates = dict(rows_of(network.segment_betweenness(spark, medium_dir, loose)))
+    for link, exact in truth.segment_betweenness():
         assert abs(estimates[link] - exact) <= 0.03 + 0.2 * exact
         assert exact > 0 or estimates[link] == 0
 
