@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from roadbeat.analytics.speeds import with_slot
 from roadbeat.functions.clock import SECOND, WINDOW, micros
-from roadbeat.operators.asof import timeline, with_latest_reading
-from roadbeat.operators.iteration import until_settled
+from roadbeat.operators.asof import near_moments, timeline, with_latest_reading, within_spans
+from roadbeat.operators.iteration import until_each_settles
 from roadbeat.operators.joins import join_summary
 from roadbeat.operators.quantiles import medians, value_counts
 from roadbeat.operators.sequences import legs_by_route, with_total_before
@@ -26,8 +26,7 @@ def times_at_departure(
 ) -> DataFrame:
     """Each route's duration by the latest readings when it departs; null if it has no legs or an unknown one."""
     driven = routes.select("route_id", "depart_at").join(_with_segment(legs, segments), "route_id")
-    moments = driven.withColumns({"earliest": F.col("depart_at"), "latest": F.col("depart_at")})
-    known = timeline(valid, moments, max_age, "current_travel_time", "road_closure")
+    known = timeline(near_moments(valid, driven, "depart_at", max_age), max_age, "current_travel_time", "road_closure")
     seconds = F.coalesce("reading.current_travel_time", "base_seconds")
     timed = (
         with_latest_reading(driven, "depart_at", known, max_age)
@@ -50,11 +49,11 @@ def arrival_times(
     A trip stops before a leg whose time is unknown. A leg's start depends on all legs before it, but they need not
     be taken one by one: every pass looks up all legs at their presumed starts and adds the starts up anew. Each pass
     fixes at least the next leg, and a start that is a few seconds off mostly finds the same reading, so a handful of
-    passes reach the exact answer.
+    passes reach the exact answer. A route leaves the loop once none of its legs changes.
     """
     leg = ["route_id", "leg_no", "depart_at", "point", "base_seconds"]
     departed = routes.where(F.col("depart_at").isNotNull()).join(_with_segment(legs, segments), "route_id").select(*leg)
-    known = timeline(valid, _possible_spans(departed, valid), max_age, "current_travel_time")
+    known = timeline(within_spans(valid, _possible_spans(departed, valid), max_age), max_age, "current_travel_time")
 
     def clock_after(seconds: str) -> Column:
         return F.timestamp_micros(F.unix_micros("depart_at") + F.zeroifnull(seconds) * micros(SECOND))
@@ -65,7 +64,7 @@ def arrival_times(
         seconds = F.coalesce("reading.current_travel_time", "base_seconds")
         return met.select(*leg, seconds.alias("seconds"), (~seconds.eqNullSafe(F.col("seconds"))).alias("changed"))
 
-    driven = until_settled(departed.withColumn("seconds", F.col("base_seconds")), look_up_again)
+    driven = until_each_settles(departed.withColumn("seconds", F.col("base_seconds")), look_up_again, "route_id")
 
     stops = driven.where(F.col("seconds").isNull()).groupBy("route_id").agg(F.min("leg_no").alias("stopped_at"))
     done = F.col("stopped_at").isNull() | (F.col("leg_no") < F.col("stopped_at"))
@@ -121,7 +120,7 @@ def _possible_spans(departed: DataFrame, valid: DataFrame) -> DataFrame:
     longest = bounded.groupBy("route_id").agg(F.sum(F.greatest("worst_seconds", "base_seconds")).alias("longest"))
     latest = F.least(F.unix_seconds("depart_at") + F.col("longest"), F.unix_seconds("last_seen"))
     return join_summary(bounded.where(F.col("last_seen").isNotNull()), longest, "route_id").select(
-        "point", F.col("depart_at").alias("earliest"), F.timestamp_seconds(latest).alias("latest")
+        "point", F.col("depart_at").alias("earliest"), F.timestamp_seconds(latest + 1).alias("latest")
     )
 
 

@@ -19,19 +19,30 @@ def latest_per_point(readings: DataFrame) -> DataFrame:
     return latest.select("point", "_latest.*").select(*readings.columns)
 
 
-def timeline(readings: DataFrame, spans: DataFrame, max_age: timedelta, *columns: str) -> DataFrame:
-    """The readings that :func:`with_latest_reading` needs for lookups within ``spans``, with ``columns`` as content.
+def near_moments(readings: DataFrame, lookups: DataFrame, at: str, max_age: timedelta) -> DataFrame:
+    """The readings in the few 10-minute slices that can answer for a ``point`` at the moment in column ``at``."""
+    slices = F.sequence(period_no(shifted(at, -max_age)), period_no(at))
+    wanted = stage(lookups.select("point", F.explode(slices).alias("slice_no")).dropna().distinct(), "wanted-slices")
+    sliced = readings.withColumn("slice_no", period_no("event_time"))
+    return sliced.join(wanted, ["point", "slice_no"], "left_semi").drop("slice_no")
 
-    ``spans`` has the columns ``point``, ``earliest`` and ``latest``. Each reading is filed once under its point and
-    10-minute slice. A slice's last reading is also filed under the later slices that it can still answer for, so a
-    lookup never has to leave its own slice.
+
+def within_spans(readings: DataFrame, spans: DataFrame, max_age: timedelta) -> DataFrame:
+    """The readings that can answer for a ``point`` between the ``earliest`` and the ``latest`` of all its spans."""
+    ranges = spans.groupBy("point").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    is_wanted = F.col("event_time").between(shifted("earliest", -max_age), F.col("latest"))
+    return readings.join(stage(ranges, "wanted-ranges"), "point").where(is_wanted).select(*readings.columns)
+
+
+def timeline(readings: DataFrame, max_age: timedelta, *columns: str) -> DataFrame:
+    """The readings as :func:`with_latest_reading` needs them, with ``columns`` as content.
+
+    Each reading is filed once under its point and 10-minute slice. A slice's last reading is also filed under the
+    later slices that it can still answer for, so a lookup never has to leave its own slice.
     """
-    first, last = period_no(shifted("earliest", -max_age)), period_no("latest")
-    wanted = spans.where(first <= last).select("point", F.explode(F.sequence(first, last)).alias("slice_no"))
     content = ["event_time", "reading_id", *columns]
     filed = (
         readings.select("point", period_no("event_time").alias("slice_no"), *content)
-        .join(stage(wanted.dropna().distinct(), "wanted-slices"), ["point", "slice_no"], "left_semi")
         .distinct()
         .select("point", "slice_no", F.struct(*content).alias("reading"))
     )

@@ -38,3 +38,19 @@ def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> D
         state, changes = passes.save(step(state), F.count_if("changed"))
         if not changes:
             return state.drop("changed")
+
+
+def until_each_settles(state: DataFrame, step: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """Like :func:`until_settled`, for rows that affect only others with their ``key``.
+
+    The rows of a key leave the loop, for one growing table, as soon as none of them changes.
+    """
+    spark = state.sparkSession
+    passes, settled_path = Passes(spark), scratch_path(spark, "settled")
+    while True:
+        saved, changes = passes.save(step(state), F.count_if("changed"))
+        rows, moving = saved.drop("changed"), saved.where("changed").select(key)
+        rows.join(moving, key, "left_anti").write.parquet(settled_path, "append")
+        if not changes:
+            return spark.read.schema(rows.schema).parquet(settled_path)
+        state = rows.join(moving, key, "left_semi")

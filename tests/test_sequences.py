@@ -115,7 +115,8 @@ def test_history_is_half_open_and_recovers_from_an_infinity(spark):
 def test_a_lookup_reaches_back_exactly_its_maximum_age(spark):
     age = timedelta(minutes=30)
     spans = frame(spark, "point string, earliest timestamp, latest timestamp", [(POINT, at(8), at(101))])
-    known = asof.timeline(frame(spark, schemas.READINGS, [reading(1, 9), reading(2, 9), reading(3, 100)]), spans, age)
+    readings = frame(spark, schemas.READINGS, [reading(1, 9), reading(2, 9), reading(3, 100)])
+    known = asof.timeline(asof.within_spans(readings, spans, age), age)
     answers = {9 - MICROSECOND: None, 9: 2, 39: 2, 39 + MICROSECOND: None, 101: 3}
     lookups = frame(spark, "point string, asked_at timestamp", [(POINT, at(minute)) for minute in answers] + [(POINT,)])
     assert_same_rows(
