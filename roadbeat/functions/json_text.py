@@ -9,6 +9,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How Spark's name for the type of a variant begins, for every JSON type but numbers.
 _VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+_TYPES_BY_FIRST_CHARACTER = {"s": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
 def is_strict_json(text: Column) -> Column:
@@ -37,6 +38,23 @@ def json_type(variant: Column) -> Column:
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 
+def member_types(text: Column) -> Column:
+    """The ``field_name`` and ``json_type`` of each member of a valid JSON object, in order; null for other values.
+
+    Variants cannot hold an object with a repeated key, so the members are read as text. Every string is first given
+    a leading ``s``, which makes the first character of any value tell its type.
+    """
+    marked = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+    names = F.create_map(*(F.lit(text) for pair in _TYPES_BY_FIRST_CHARACTER.items() for text in pair))
+
+    def describe(member: Column) -> Column:
+        kind = F.try_element_at(names, F.substring(F.coalesce(member["value"], F.lit("null")), 1, 1))
+        name = F.substr(member["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), F.coalesce(kind, F.lit("number")).alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", STRICT)), describe)
+
+
 def utf8_text(raw: str) -> Column:
     """A binary column as text, with U+FFFD in place of bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(raw).cast("string"))

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.json_text import is_strict_json, utf8_text
-from roadbeat.sources.schemas import LOG_POSITION, READING_COLUMNS, READING_FIELDS
+from roadbeat.sources.schemas import LOG_POSITION, READING_COLUMNS, READING_FIELDS, Field
 
 PAYLOAD_SCHEMA = ", ".join(f"{field.json_name} {field.sql_type}" for field in READING_FIELDS)
 
+_DOUBLES_AS_TEXT = ", ".join(f"{field.json_name} string" for field in READING_FIELDS if field.sql_type == "double")
+# Spark's parser takes these strings for infinities too, but the message format does not.
+_OTHER_INFINITIES = ("+INF", "-INF", "+Infinity")
+
 
 def payload_json() -> Column:
     """A row's reading as compact JSON. Null fields are left out; NaN and the infinities are quoted."""
@@ -41,14 +45,29 @@ def with_reading(records: DataFrame) -> DataFrame:
     text = F.col("_text")
     # The parser must be lenient to read a quoted "NaN", and is then fooled by a bare NaN or Infinity and by text
     # after the object. Only the few payloads that could hold such a thing pay for a strict check.
-    doubtful = text.contains("NaN") | text.contains("I") | (F.instr(text, "}") < F.length(text))
+    doubtful = text.contains("NaN") | text.contains("I") | text.contains("\\u") | (F.instr(text, "}") < F.length(text))
     parsed = F.from_json(F.when(~doubtful | is_strict_json(text), text), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
+    spelled = F.from_json(F.when(doubtful, text), _DOUBLES_AS_TEXT)
     # Filters cannot be pushed through a generator. Through a projection each would parse the payload again.
-    fields = F.inline_outer(F.array(parsed)).alias(*READING_COLUMNS)
-    return records.withColumn("_text", payload_text()).select(*records.columns, fields)
+    both = F.inline(F.array(F.struct(parsed, spelled))).alias("_parsed", "_spelled")
+    fields = (_mended(field).alias(field.column) for field in READING_FIELDS)
+    return records.withColumn("_text", payload_text()).select("*", both).select(*records.columns, *fields)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Typed readings with their key, log position and time. Nothing is trimmed, filled or dropped."""
     key = utf8_text("msg_key").alias("message_key")
     return with_reading(records).select(key, *READING_COLUMNS, *LOG_POSITION, "event_time")
+
+
+def _mended(field: Field) -> Column:
+    """A parsed field, put right where Spark's parser departs from the message format."""
+    value = F.col("_parsed")[field.json_name]
+    if field.sql_type == "double":
+        return F.when(F.col("_spelled")[field.json_name].isin(*_OTHER_INFINITIES), None).otherwise(value)
+    if field.sql_type == "string":
+        # The parser prints a number with a fraction or an exponent anew, so that 1.50 would become 1.5.
+        literal = F.regexp_extract("_text", rf'"{field.json_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        is_reprinted = ~value.contains(",") & value.contains(".") & (literal.try_cast("double").cast("string") == value)
+        return F.when(is_reprinted, literal).otherwise(value)
+    return value

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import MINUTE, SECOND, micros, micros_between, period_no, utc_date
-from roadbeat.functions.json_text import STRICT, is_strict_json, json_type, utf8_text
+from roadbeat.functions.json_text import is_strict_json, member_types, utf8_text
 from roadbeat.operators.cleaning import CLEAN_PROFILE, FEATURE_PROFILE, faults, normalize
 from roadbeat.operators.messages import payload_text, with_reading
 from roadbeat.operators.sequences import Ordering, with_previous
@@ -39,16 +39,11 @@ def payload_fields(records: DataFrame) -> DataFrame:
     Only distinct records whose payload is a strictly valid JSON object count. Of two fields with one name, the last
     does. Records are counted per payload shape, of which there are few, and only the shapes are taken apart.
     """
-
-    def describe(member: Column) -> Column:
-        return F.struct(member["key"].alias("field_name"), json_type(member["value"]).alias("json_type"))
-
     text = F.col("text")
-    shape = F.transform(F.map_entries(F.from_json(text, "map<string,variant>", STRICT)), describe)
     shapes = (
         records.withColumn("text", payload_text())
         .where(is_strict_json(text))
-        .select(*LOG_POSITION, "event_time", F.to_json(shape).alias("shape"))
+        .select(*LOG_POSITION, "event_time", F.to_json(member_types(text)).alias("shape"))
         .distinct()
         .groupBy(utc_date("event_time").alias("event_date"), "shape")
         .agg(F.count("*").alias("records"), F.min("event_time").alias("first_seen"))

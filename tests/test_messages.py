@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.json_text import is_strict_json
 from roadbeat.operators.messages import parse_records, to_messages
 from roadbeat.operators.responses import response_messages, summarize_responses
+from roadbeat.quality.messages import payload_fields
 from roadbeat.sources import schemas
 from roadbeat.sources.message_log import FolderLog
 from roadbeat.sources.schemas import READING_COLUMNS, READING_FIELDS
@@ -25,6 +26,10 @@ PAYLOADS = [
     (b'{"point":"a","CurrentSpeed":5,"freeFlowSpeed":"1.5"}', {"point": "a"}),
     (b'{"currentSpeed":"NaN","confidence":"-Infinity"}', {"current_speed": math.nan, "confidence": -math.inf}),
     (b'{"currentTravelTime":2.0,"freeFlowTravelTime":3000000000,"frc":3}', {"frc": "3"}),
+    (b'{"currentSpeed":"+INF","freeFlowSpeed":"-INF","confidence":"+Infinity","frc":"-INF"}', {"frc": "-INF"}),
+    (b'{"currentSpeed":"+\\u0049NF","confidence":"Infinity"}', {"confidence": math.inf}),
+    (b'{"frc":1.50,"point" : 1e3}', {"frc": "1.50", "point": "1e3"}),
+    (b'{"extra":{"frc":2.50},"frc":"1.5"}', {"frc": "1.5"}),
     (b'{"confidence":{"score":1},"roadClosure":true}', {"road_closure": True}),
     (b'{"roadClosure":"true","currentTravelTime":-7}', {"current_travel_time": -7}),
     *((broken, {}) for broken in (None, b"", b"42", b'[{"point":"a"}]', b'{"point":"a","frc":"b', b'{"point":"\xff"}')),
@@ -42,6 +47,14 @@ def test_a_bad_field_is_null_and_a_bad_payload_is_all_null(spark):
     assert_same_rows(parsed, expected)
 
 
+def test_field_types_are_told_even_beside_a_repeated_nested_key(spark):
+    types = {"point": "string", "x": "object", "n": "number", "q": "string", 'a"b': "array", "t": "boolean", "": "null"}
+    long_text = '\\"' * 50_000
+    payload = f'{{"point":"{long_text}","x":{{"a":1,"a":2}},"n":1e999,"q":"12","a\\"b":[],"t":"x","t":false,"":null}}'
+    fields = payload_fields(frame(spark, schemas.RECORDS, [record(1, msg_value=payload.encode())]))
+    assert_same_rows(fields.select("field_name", "json_type"), types.items())
+
+
 def test_a_key_that_is_not_utf8_still_reads_as_text(spark):
     parsed = parse_records(frame(spark, schemas.RECORDS, [record(1, msg_key=b"a\xff"), record(2, msg_key=None)]))
     assert_same_rows(parsed.select("message_key"), [("a�",), (None,)])

@@ -44,7 +44,7 @@ def hot_rows(spark, configure):
 
 def test_filters_do_not_parse_a_payload_again(spark, small_dir):
     cleaned = FEATURE_PROFILE.clean(parse_records(tables.MESSAGES.read(spark, small_dir)))
-    assert final_plan(cleaned).count("StructField(freeFlowSpeed") == 1
+    assert final_plan(cleaned).count("StructField(freeFlowSpeed,DoubleType") == 1
 
 
 def test_window_features_take_one_shuffle_of_partial_sums(spark, small_dir):
