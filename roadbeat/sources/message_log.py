@@ -20,6 +20,10 @@ from roadbeat.sources import schemas, storage
 from roadbeat.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "road_flow"
+# The Kafka header that holds a message's event time, as decimal microseconds since the epoch.
+EVENT_TIME_HEADER = "event_time_us"
+
+_FILE = "_metadata.file_path"
 
 
 class Start(str, Enum):
@@ -38,7 +42,8 @@ class KafkaLog:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, start: Start) -> dict[str, str]:
-        return {**self._connection(), "subscribe": self.topic, "startingOffsets": Start(start).value}
+        position = {"subscribe": self.topic, "startingOffsets": Start(start).value}
+        return {**self._connection(), **position, "includeHeaders": "true"}
 
     def write_options(self) -> dict[str, str]:
         return {**self._connection(), "topic": self.topic}
@@ -57,21 +62,25 @@ class KafkaLog:
 
     @staticmethod
     def to_records(consumed: DataFrame) -> DataFrame:
-        """Kafka keeps one time per record, so ``landed_at`` is when Spark took it."""
+        """The event time is that of the header, or else Kafka's own. ``landed_at`` is when Spark took the record."""
+        header = F.try_element_at(F.filter("headers", lambda header: header["key"] == EVENT_TIME_HEADER), F.lit(-1))
+        sent_time = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
         return consumed.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
             "topic",
             F.col("partition").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("event_time"),
+            F.coalesce(sent_time, "timestamp").alias("event_time"),
             F.current_timestamp().alias("landed_at"),
         )
 
     @staticmethod
     def from_messages(messages: DataFrame) -> DataFrame:
-        """Kafka assigns the offset and stamps the time of publishing, so only key and value are sent."""
-        return messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
+        """Kafka assigns the offset and stamps the time of publishing, so the event time travels in a header."""
+        time = F.unix_micros("event_time").cast("string").cast("binary")
+        headers = F.array(F.struct(F.lit(EVENT_TIME_HEADER).alias("key"), time.alias("value"))).alias("headers")
+        return messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"), headers)
 
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
@@ -93,10 +102,12 @@ class FolderLog:
         return self._of_topic(spark.read.schema(schemas.RECORDS).parquet(self.path))
 
     def stream(self, spark: SparkSession, start: Start = Start.EARLIEST, checkpoint: str | None = None) -> DataFrame:
-        """The folder's records. Starting from the latest skips all that had landed before the job's first start."""
-        records = self._of_topic(stream_parquet(spark, self.path, schemas.RECORDS, self.files_per_batch))
-        skipped = self._skipped_until(spark, Start(start), checkpoint)
-        return records if skipped is None else records.where(F.col("landed_at") > F.timestamp_micros(F.lit(skipped)))
+        """The folder's records. Starting from the latest skips the files that are there at the job's first start."""
+        records = stream_parquet(spark, self.path, schemas.RECORDS, self.files_per_batch)
+        backlog = self._skipped_files(spark, Start(start), checkpoint)
+        if backlog is not None:
+            records = records.select("*", _FILE).join(backlog, "file_path", "left_anti").drop("file_path")
+        return self._of_topic(records)
 
     def append(self, messages: DataFrame) -> None:
         self.from_messages(messages).write.mode("append").parquet(self.path)
@@ -119,17 +130,19 @@ class FolderLog:
     def _of_topic(self, records: DataFrame) -> DataFrame:
         return records if self.topic is None else records.where(F.col("topic") == self.topic)
 
-    def _skipped_until(self, spark: SparkSession, start: Start, checkpoint: str | None) -> int | None:
-        """The last landing time to skip, in microseconds; settled at the first start and kept in the checkpoint."""
-        note_path = checkpoint and posixpath.join(checkpoint, "start_position.json")
-        note = storage.read_note(spark, note_path) if note_path else None
+    def _skipped_files(self, spark: SparkSession, start: Start, checkpoint: str | None) -> DataFrame | None:
+        """The table of files to skip, if any. It is settled at the first start and kept in the checkpoint."""
+        if checkpoint is None and start is Start.EARLIEST:
+            return None
+        folder = checkpoint or storage.scratch_path(spark, "start")
+        note_path, files_path = posixpath.join(folder, "first_start.json"), posixpath.join(folder, "skipped_files")
+        note = storage.read_note(spark, note_path)
         if note is None:
-            note = {"skipped_until": None}
             if start is Start.LATEST:
-                note["skipped_until"] = self.read(spark).agg(F.unix_micros(F.max("landed_at"))).first()[0]
-            if note_path:
-                storage.write_note(spark, note_path, note)
-        return note["skipped_until"]
+                storage.write_table(self.read(spark).select(_FILE).distinct(), files_path)
+            note = {"start": start.value}
+            storage.write_note(spark, note_path, note)
+        return spark.read.parquet(files_path) if Start(note["start"]) is Start.LATEST else None
 
 
 MessageLog = KafkaLog | FolderLog

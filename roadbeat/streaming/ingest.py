@@ -7,12 +7,13 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadbeat.functions.clock import duration_text
 from roadbeat.operators.cleaning import CLEAN_PROFILE
 from roadbeat.operators.messages import parse_records
 from roadbeat.operators.responses import failed_responses, response_messages
@@ -24,6 +25,9 @@ from roadbeat.streaming.running import LATENESS, NO_PAUSE, Trigger, start
 
 CLEAN_COPY_KEY = ("message_key", "msg_offset", "point")
 
+# Timestamps in pandas end in the year 2262.
+_LAST_PANDAS_SECOND = 9_000_000_000
+
 
 def cleaned_messages(records: DataFrame, copy_key: Sequence[str] = CLEAN_COPY_KEY) -> DataFrame:
     """Parsed, filled, filtered and banded messages, one per ``copy_key``, stamped with ``processed_at``.
@@ -35,14 +39,40 @@ def cleaned_messages(records: DataFrame, copy_key: Sequence[str] = CLEAN_COPY_KE
     return cleaned.dropDuplicates(list(copy_key)).withColumn("processed_at", F.current_timestamp())
 
 
-def without_redeliveries(records: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """One row per log position, with bounded state.
+def without_redeliveries(records: DataFrame, retention: timedelta = LATENESS, lanes: int = 32) -> DataFrame:
+    """One row per log position of a stream of raw records, with bounded state. No record is too late.
 
-    Copies share their event time, so a position is forgotten once that is ``lateness`` behind the newest event.
-    Records that come later than that are dropped, whether they are copies or not.
+    A position is remembered until the event time has moved on by ``retention`` since it came. A copy that comes later
+    still is passed on again. Each partition's offsets are dealt into ``lanes`` groups, whose number must stay the same
+    for the life of a checkpoint.
     """
-    thinned = thin_copies(records, LOG_POSITION)
-    return thinned.withWatermark("event_time", duration_text(lateness)).dropDuplicates([*LOG_POSITION, "event_time"])
+    times = ("event_time", "landed_at")
+    retention_ms = retention // timedelta(milliseconds=1)
+
+    def pass_on_new(_lane: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        remembered = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 2)
+        came_at, now = dict(remembered.tolist()), state.getCurrentWatermarkMs()
+        for part in parts:
+            new = part[~part["msg_offset"].duplicated() & ~part["msg_offset"].map(came_at.__contains__)]
+            came_at.update(zip(new["msg_offset"].tolist(), np.maximum(new["event_time"] // 1000, now).tolist()))
+            yield new.drop(columns=["clock", "lane"])
+        entries = np.array(list(came_at.items()), np.int64)
+        state.update((entries[entries[:, 1] >= max(now, entries[:, 1].max()) - retention_ms].tobytes(),))
+
+    # The watermark only tells the time. Without an event-time timeout Spark drops no row for being behind it.
+    clock = F.timestamp_seconds(F.greatest(F.least(F.unix_seconds("event_time"), F.lit(_LAST_PANDAS_SECOND)), F.lit(0)))
+    numbered = (
+        thin_copies(records, LOG_POSITION)
+        .withColumns({"clock": clock, "lane": F.pmod(F.xxhash64("msg_offset"), F.lit(lanes))})
+        .withColumns({name: F.unix_micros(name) for name in times})
+    )
+    schema = numbered.drop("clock", "lane").schema
+    return (
+        numbered.withWatermark("clock", "0 seconds")
+        .groupBy("topic", "partition_id", "lane")
+        .applyInPandasWithState(pass_on_new, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .withColumns({name: F.timestamp_micros(name) for name in times})
+    )
 
 
 def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,7 +108,7 @@ def start_publishing(
 
 
 def start_ingest(
-    spark: SparkSession, log: MessageLog, sink: Sink, checkpoint: str, *, trigger: Trigger = NO_PAUSE
+    spark: SparkSession, log: MessageLog, sink: Sink, checkpoint: str | None, *, trigger: Trigger = NO_PAUSE
 ) -> StreamingQuery:
     """Replay the log from its earliest record as typed readings."""
     return start(parse_records(log.stream(spark)), sink, checkpoint, trigger)
@@ -88,7 +118,7 @@ def start_cleaning(
     spark: SparkSession,
     log: MessageLog,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     first_start: Start = Start.LATEST,
     copy_key: Sequence[str] = CLEAN_COPY_KEY,
@@ -102,7 +132,7 @@ def start_deduplication(
     spark: SparkSession,
     log: MessageLog,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = NO_PAUSE,
@@ -112,7 +142,7 @@ def start_deduplication(
 
 
 def start_quarantine(
-    spark: SparkSession, log: MessageLog, sink: Sink, checkpoint: str, *, trigger: Trigger = NO_PAUSE
+    spark: SparkSession, log: MessageLog, sink: Sink, checkpoint: str | None, *, trigger: Trigger = NO_PAUSE
 ) -> StreamingQuery:
     """Append the records that the cleaning or the feature job would discard, raw and with the reason."""
     return start(rejected_records(log.stream(spark)), sink, checkpoint, trigger)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadbeat.functions.clock import duration_text
 from roadbeat.session import PARTITIONS_SETTING, fixed_partitions
 from roadbeat.sources.sinks import Sink
+from roadbeat.sources.storage import scratch_path
 
 # A trigger is the interval between batches, or BACKLOG: take what is there now, then stop.
 Trigger = timedelta | Literal["backlog"]
@@ -35,8 +36,9 @@ _STATE_SETTINGS = {
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
-def start(rows: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Append ``rows`` to ``sink``. The caller owns the query and waits for it or stops it."""
+def start(rows: DataFrame, sink: Sink, checkpoint: str | None, trigger: Trigger) -> StreamingQuery:
+    """Append ``rows`` to ``sink``. The caller owns the query. Without a checkpoint, every start is a first one."""
+    checkpoint = checkpoint or scratch_path(rows.sparkSession, "checkpoint")
     pace = {"availableNow": True} if trigger == BACKLOG else {"processingTime": duration_text(trigger)}
     writer = sink.writer(rows).outputMode("append").option("checkpointLocation", checkpoint).trigger(**pace)
     spark = rows.sparkSession

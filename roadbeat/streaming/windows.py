@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadbeat.analytics.areas import district_index
 from roadbeat.analytics.register import by_point
 from roadbeat.analytics.speeds import against_baseline, hourly_baseline
-from roadbeat.functions.clock import WINDOW, duration_text
+from roadbeat.functions.clock import WINDOW, duration_text, shifted
 from roadbeat.functions.json_text import utf8_text
 from roadbeat.operators.cleaning import CLEAN_PROFILE, FEATURE_PROFILE
 from roadbeat.operators.messages import parse_records
@@ -21,21 +22,36 @@ from roadbeat.sources.message_log import MessageLog
 from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.sinks import Sink
 from roadbeat.sources.storage import stage
-from roadbeat.streaming.ingest import start_publishing, without_redeliveries
+from roadbeat.streaming.ingest import start_publishing, thin_copies
 from roadbeat.streaming.running import BACKLOG, HALF_MINUTE, LATENESS, Trigger, start
 
+# Whole weeks that carry the year 1 past the epoch.
+WATERMARK_SHIFT = timedelta(weeks=104_400)
+
+
+def watermarked(rows: DataFrame, lateness: timedelta, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``aggregate`` to a stream under a watermark on ``event_time``. Its windows must divide a week.
+
+    Spark's first watermark is the epoch, which would drop the records of a clock that was reset. So times are moved
+    ahead by ``WATERMARK_SHIFT`` for the aggregate, and back in its result. A query's progress shows the moved times.
+    """
+    moved = rows.withColumn("event_time", shifted("event_time", WATERMARK_SHIFT))
+    result = aggregate(moved.withWatermark("event_time", duration_text(lateness)))
+    times = [name for name, kind in result.dtypes if kind == "timestamp"]
+    return result.withColumns({name: shifted(name, -WATERMARK_SHIFT) for name in times})
+
 
 def start_features(
     spark: SparkSession,
     log: MessageLog,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = HALF_MINUTE,
 ) -> StreamingQuery:
     """Append the 10-minute features of each point. Rows for a window that is already written are dropped."""
-    return start(window_features(_watermarked_readings(spark, log, lateness)), sink, checkpoint, trigger)
+    return start(watermarked(_feature_readings(spark, log), lateness, window_features), sink, checkpoint, trigger)
 
 
 def run_responses_to_features(
@@ -52,7 +68,7 @@ def start_sliding_features(
     spark: SparkSession,
     log: MessageLog,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = HALF_MINUTE,
@@ -61,7 +77,11 @@ def start_sliding_features(
     cleaned = CLEAN_PROFILE.clean(parse_records(log.stream(spark)))
     # Spark does not prune columns through streaming deduplication.
     needed = cleaned.select(*LOG_POSITION, "event_time", "point", "current_speed", "congestion_ratio")
-    return start(sliding_features(without_redeliveries(needed, lateness)), sink, checkpoint, trigger)
+
+    def smooth(readings: DataFrame) -> DataFrame:
+        return sliding_features(readings.dropDuplicates([*LOG_POSITION, "event_time"]))
+
+    return start(watermarked(thin_copies(needed, LOG_POSITION), lateness, smooth), sink, checkpoint, trigger)
 
 
 def start_district_index(
@@ -69,14 +89,15 @@ def start_district_index(
     log: MessageLog,
     segments: DataFrame,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = HALF_MINUTE,
 ) -> StreamingQuery:
     """Append a congestion index per district every 10 minutes, by the register as it is at the start."""
     districts = stage(by_point(segments, "district"), "districts")
-    return start(district_index(_watermarked_readings(spark, log, lateness), districts), sink, checkpoint, trigger)
+    index = watermarked(_feature_readings(spark, log), lateness, lambda readings: district_index(readings, districts))
+    return start(index, sink, checkpoint, trigger)
 
 
 def start_baseline_deviation(
@@ -84,38 +105,37 @@ def start_baseline_deviation(
     log: MessageLog,
     archive: DataFrame,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = HALF_MINUTE,
 ) -> StreamingQuery:
     """Append each live window with a verdict against the point's norm, built once from the valid ``archive``."""
     baseline = stage(hourly_baseline(archive), "speed-baseline")
-    live = window_features(_watermarked_readings(spark, log, lateness))
+    live = watermarked(_feature_readings(spark, log), lateness, window_features)
     return start(against_baseline(live, baseline), sink, checkpoint, trigger)
 
 
 def polling_sessions(records: DataFrame, max_gap: timedelta = WINDOW, lateness: timedelta = LATENESS) -> DataFrame:
     """Stretches in which a key's records come at most ``max_gap`` apart. The end of one marks an outage."""
-    return (
-        records.where(F.col("msg_key").isNotNull())
-        .select(F.trim(utf8_text("msg_key")).alias("message_key"), "event_time")
-        .withWatermark("event_time", duration_text(lateness))
-        .groupBy("message_key", F.session_window("event_time", duration_text(max_gap)))
-        .agg(
+
+    def sessions(polls: DataFrame) -> DataFrame:
+        return polls.groupBy("message_key", F.session_window("event_time", duration_text(max_gap))).agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.count("*").alias("messages"),
         )
-        .drop("session_window")
-    )
+
+    keyed = records.where(F.col("msg_key").isNotNull())
+    polls = keyed.select(F.trim(utf8_text("msg_key")).alias("message_key"), "event_time")
+    return watermarked(polls, lateness, sessions).drop("session_window")
 
 
 def start_polling_sessions(
     spark: SparkSession,
     log: MessageLog,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None,
     *,
     lateness: timedelta = LATENESS,
     trigger: Trigger = HALF_MINUTE,
@@ -124,6 +144,6 @@ def start_polling_sessions(
     return start(polling_sessions(log.stream(spark), lateness=lateness), sink, checkpoint, trigger)
 
 
-def _watermarked_readings(spark: SparkSession, log: MessageLog, lateness: timedelta) -> DataFrame:
-    """The watermark follows the filters, so a rejected record with a wild time cannot close windows."""
-    return FEATURE_PROFILE.clean(parse_records(log.stream(spark))).withWatermark("event_time", duration_text(lateness))
+def _feature_readings(spark: SparkSession, log: MessageLog) -> DataFrame:
+    """A watermark must follow these filters, so that a rejected record with a wild time cannot close windows."""
+    return FEATURE_PROFILE.clean(parse_records(log.stream(spark)))

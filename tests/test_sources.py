@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -10,7 +9,7 @@ import pytest
 
 from roadbeat.operators.messages import parse_records, to_messages
 from roadbeat.sources import deliveries, schemas, storage
-from roadbeat.sources.message_log import KafkaLog, Start
+from roadbeat.sources.message_log import EVENT_TIME_HEADER, KafkaLog, Start
 from tests.comparison import assert_same_rows, rows_of
 from tests.rows import POINT, at, frame, naive, reading
 
@@ -52,20 +51,27 @@ def test_a_version_counts_only_once_its_note_is_whole(spark, path):
 def test_kafka_options():
     log = KafkaLog("broker.example:9092", "speeds", {"minPartitions": "64"})
     connection = {"kafka.bootstrap.servers": "broker.example:9092", "minPartitions": "64"}
-    assert log.read_options(Start.LATEST) == {**connection, "subscribe": "speeds", "startingOffsets": "latest"}
+    position = {"subscribe": "speeds", "startingOffsets": "latest"}
+    assert log.read_options(Start.LATEST) == {**connection, **position, "includeHeaders": "true"}
     assert log.read_options(Start.EARLIEST)["startingOffsets"] == "earliest"
     assert log.write_options() == {**connection, "topic": "speeds"}
 
 
-def test_what_is_sent_to_kafka_parses_when_it_comes_back(spark):
-    sent = KafkaLog.from_messages(to_messages(frame(spark, schemas.READINGS, [reading(1)]))).first()
-    connector_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    consumed = frame(spark, connector_schema, [(sent.key.encode(), sent.value.encode(), "speeds", 3, 77, at(5))])
-    records = KafkaLog.to_records(consumed)
+def test_what_is_sent_to_kafka_comes_back_with_its_event_time(spark):
+    sent = KafkaLog.from_messages(to_messages(frame(spark, schemas.READINGS, [reading(1, 2.5)]))).first()
+    connector_schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "headers array<struct<key: string, value: binary>>"
+    )
+    # Other publishers send no such header, or a useless one.
+    headers = [sent.headers, None, [("trace", b"1")], [(EVENT_TIME_HEADER, b"soon")]]
+    message = sent.key.encode(), sent.value.encode(), "speeds", 3
+    consumed = [(*message, offset, at(5), each) for offset, each in enumerate(headers)]
+    records = KafkaLog.to_records(spark.createDataFrame(consumed, connector_schema))
 
     assert records.dtypes == frame(spark, schemas.RECORDS, []).dtypes
     parsed = parse_records(records).select("message_key", "current_speed", "partition_id", "msg_offset", "event_time")
-    assert_same_rows(parsed, [(POINT, 55.0, 3, 77, naive(5))])
+    assert_same_rows(parsed, [(POINT, 55.0, 3, offset, naive(5 if offset else 2.5)) for offset in range(4)])
 
 
 def test_a_row_that_lands_on_a_cutoff_opens_the_next_delivery(spark):
@@ -74,4 +80,3 @@ def test_a_row_that_lands_on_a_cutoff_opens_the_next_delivery(spark):
     numbered = rows.select("reading_id", deliveries.delivery_no(cutoffs), "landed_at")
     parts = [rows_of(part.drop("landed_at")) for part in deliveries.split_deliveries(numbered, cutoffs)]
     assert parts == [[(9, 1)], [(10, 2)], [(25, 3)]]
-    assert deliveries.landing_disorder(rows) == timedelta(minutes=16)

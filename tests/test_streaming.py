@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from roadbeat.sources import schemas
+from roadbeat.plans import context
+from roadbeat.plans.catalog import all_plans, sql_of
+from roadbeat.sources import schemas, tables
+from roadbeat.sources.deliveries import split_deliveries
 from roadbeat.sources.message_log import FolderLog, Start
 from roadbeat.sources.sinks import ConsoleSink, FolderSink
 from roadbeat.sources.tables import stream_parquet
 from roadbeat.streaming import ingest, latest, windows
 from roadbeat.streaming.running import BACKLOG
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import POINT, at, frame, land, naive, reading, record, response, segment
 
 
@@ -25,7 +31,6 @@ def deliver(spark, path):
         ends = FolderSink(path("output")), path("checkpoint")
         query = start_job(spark, FolderLog(path("log"), "road_flow"), *inputs, *ends, trigger=BACKLOG, **options)
         query.awaitTermination()
-        run.progress = query.lastProgress
         return spark.read.parquet(path("output"))
 
     return run
@@ -53,11 +58,91 @@ def test_cleaning_skips_the_backlog_once_and_drops_copies_across_restarts(delive
     assert written.where("processed_at IS NULL").isEmpty()
 
 
-def test_deduplication_remembers_only_recent_records(deliver):
+def test_a_record_that_ties_with_the_skipped_backlog_in_landing_time_survives(deliver):
+    deliver(ingest.start_cleaning, [record(5, 3)], first_start=Start.LATEST)
+    written = deliver(ingest.start_cleaning, [record(4, 3)], first_start=Start.LATEST)
+    assert_same_rows(written.select("msg_offset"), [(4,)])
+
+
+def test_deduplication_drops_copies_and_passes_on_old_records(deliver):
     deliver(ingest.start_deduplication, [record(1, 0), record(2, 5), record(2, 5), record(2, 5, partition_id=1)])
-    written = deliver(ingest.start_deduplication, [record(2, 5), record(3, 60, msg_value=None)])
-    assert_same_rows(written.select("partition_id", "msg_offset"), [(0, 1), (0, 2), (1, 2), (0, 3)])
-    assert deliver.progress.stateOperators[0].numRowsTotal == 1
+    deliver(ingest.start_deduplication, [record(2, 5), record(3, 60, msg_value=None)])
+    old, wild = record(4, -9000), record(5, event_time=datetime(9000, 1, 1, tzinfo=timezone.utc))
+    deliver(ingest.start_deduplication, [old, old])
+    written = deliver(ingest.start_deduplication, [old, wild])
+    assert_same_rows(written.select("partition_id", "msg_offset"), [(0, 1), (0, 2), (1, 2), (0, 3), (0, 4), (0, 5)])
+
+
+def test_deduplication_remembers_only_recent_records(spark, deliver, path):
+    for first, minute in ((0, 0), (1000, 11)):
+        deliver(ingest.start_deduplication, [record(offset, minute) for offset in range(first, first + 1000)])
+    state = spark.read.format("statestore").load(path("checkpoint"))
+    # An offset and its time take 16 bytes.
+    assert state.agg(F.sum(F.length("value.groupState.seen"))).first()[0] == 16 * 1000
+
+
+def test_deduplication_accounts_for_every_record_over_three_deliveries(spark, medium_dir, path):
+    records = tables.MESSAGES.read(spark, medium_dir)
+    for delivery in split_deliveries(records, context.LOG_CUTOFFS):
+        delivery.write.parquet(path("log"), "append")
+        ends = FolderLog(path("log")), FolderSink(path("output")), path("checkpoint")
+        ingest.start_deduplication(spark, *ends, trigger=BACKLOG).awaitTermination()
+    assert_same_rows(spark.read.parquet(path("output")), records.distinct())
+
+
+@pytest.fixture(scope="module")
+def reset_clock_dir(tmp_path_factory) -> str:
+    """Feeds with one record a millisecond before the epoch, one on it, and a later one that closes their windows."""
+    folder, epoch = str(tmp_path_factory.mktemp("reset-clock")), datetime(1970, 1, 1, tzinfo=timezone.utc)
+    times = [epoch - timedelta(milliseconds=1), epoch, at(0)]
+    content = {
+        tables.MESSAGES: [record(number, event_time=time) for number, time in enumerate(times)],
+        tables.RESPONSES: [response(number, fetched_at=time) for number, time in enumerate(times)],
+    }
+    for table in tables.ALL:
+        land(table.path(folder), table.schema, content.get(table, []))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("plan", "counted", "total"),
+    [
+        ("ingest.deduplicated_records", "1", 3),
+        ("features.streamed_windows", "traffic_events_10min", 2),
+        ("features.restarted_windows", "traffic_events_10min", 2),
+        ("features.windows_from_responses", "traffic_events_10min", 2),
+        ("live.sliding_windows", "readings", 6),
+        ("live.polling_sessions", "messages", 2),
+        ("live.district_index", "readings", 2),
+        ("live.baseline_deviations", "1", 2),
+    ],
+)
+def test_records_of_a_reset_clock_count(spark, reset_clock_dir, plan, counted, total):
+    result = all_plans()[plan](spark, reset_clock_dir)
+    assert result.selectExpr(f"sum({counted})").first()[0] == total
+    assert_matches_sql(result, reset_clock_dir, sql_of(all_plans()[plan]))
+
+
+def test_features_are_triggered_every_thirty_seconds(spark, path):
+    land(path("log"), schemas.RECORDS, [])
+    query = windows.start_features(spark, FolderLog(path("log")), FolderSink(path("output")), path("checkpoint"))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 30_000
+    finally:
+        query.stop()
+
+
+def test_the_console_shows_whole_values_and_needs_no_checkpoint(spark, path):
+    point = "a point with a name of well over twenty characters"
+    land(path("log"), schemas.RECORDS, [record(1, point=point)])
+    java, console = spark._jvm.java, getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    printed, usual = java.io.ByteArrayOutputStream(), console.out()
+    console.setOutDirect(java.io.PrintStream(printed, True))
+    try:
+        ingest.start_ingest(spark, FolderLog(path("log")), ConsoleSink(), None, trigger=BACKLOG).awaitTermination()
+    finally:
+        console.setOutDirect(usual)
+    assert point in printed.toString()
 
 
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, path):
