@@ -13,7 +13,7 @@ from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.ingest import RESPONSE_READINGS_SQL
 from roadbeat.sources import tables
-from roadbeat.sources.deliveries import landing_disorder, split_deliveries
+from roadbeat.sources.deliveries import split_deliveries
 from roadbeat.sources.message_log import FolderLog
 from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.sinks import FolderSink
@@ -121,11 +121,10 @@ FROM {sql.with_history(sql.FEATURE_READINGS)}
 
 
 def streamed_trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log to its end through the trailing features, with a lateness that loses none of its rows."""
+    """Stream the log to its end through the trailing features."""
     log = context.message_log(data_dir)
     paths = context.work_paths(spark, "output", "checkpoint")
-    lateness = landing_disorder(log.read(spark))
-    run = history.start_trailing_features(spark, log, *paths, lateness=lateness, trigger=BACKLOG)
+    run = history.start_trailing_features(spark, log, *paths, trigger=BACKLOG)
     return run.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.sources import tables
-from roadbeat.sources.deliveries import landing_disorder, split_deliveries
+from roadbeat.sources.deliveries import split_deliveries
 from roadbeat.streaming import history, latest, windows
 from roadbeat.streaming.running import BACKLOG
 
@@ -104,11 +104,10 @@ LEFT JOIN norms ON norms.point = live.point AND norms.hour = hour(window_start)
 
 
 def standstill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raising and clearing of a standstill alert over the archive, with a lateness that loses no row."""
-    lateness = landing_disorder(tables.READINGS.read(spark, data_dir))
+    """Every raising and clearing of a standstill alert over the archive."""
     paths = context.work_paths(spark, "output", "checkpoint")
     readings = tables.READINGS.stream(spark, data_dir)
-    return history.start_standstill_alerts(readings, *paths, lateness=lateness, trigger=BACKLOG).finish()
+    return history.start_standstill_alerts(readings, *paths, trigger=BACKLOG).finish()
 
 
 STANDSTILL_ALERTS_SQL = f"""
@@ -120,11 +119,10 @@ QUALIFY alert <> lag(alert, 1, 'CLEARED') OVER {sql.BY_POINT}
 
 
 def spillbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every standstill in the archive that spread to a feeding road, with a lateness that loses no row."""
-    lateness = landing_disorder(tables.READINGS.read(spark, data_dir))
+    """Every standstill in the archive that spread to a feeding road."""
     paths = context.work_paths(spark, "output", "checkpoint")
     readings, segments = tables.READINGS.stream(spark, data_dir), tables.SEGMENTS.read(spark, data_dir)
-    return history.start_spillbacks(readings, segments, *paths, lateness=lateness, trigger=BACKLOG).finish()
+    return history.start_spillbacks(readings, segments, *paths, trigger=BACKLOG).finish()
 
 
 SPILLBACKS_SQL = f"""

@@ -48,11 +48,16 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
     return table.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
+def measuring(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that holds the named aggregates once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
+
+
 def write_and_measure(rows: DataFrame, path: str, measures: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`write_table`, and also return aggregates over the rows, taken while they are written."""
-    observation = Observation()
-    table = write_table(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), path)
-    return table, observation.get
+    rows, observation = measuring(rows, measures)
+    return write_table(rows, path), observation.get
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -97,6 +102,19 @@ def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
         stream.close()
 
 
+def replace_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Like :func:`write_note`, but through a rename, so that a reader finds either the old note or the new one."""
+    folder, name = posixpath.split(path)
+    draft = posixpath.join(folder, f"_{name}.draft")
+    write_note(spark, draft, content)
+    file_system, location = _resolve(spark, path)
+    hadoop, location = spark._jvm.org.apache.hadoop.fs, file_system.makeQualified(location)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(file_system.makeQualified(hadoop.Path(draft)), location, overwrite)
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The note at ``path``, or None if there is none or its writer was stopped before the end of the line."""
     file_system, location = _resolve(spark, path)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.analytics.conditions import RAISED, alert_changes, decisive_readings
 from roadbeat.analytics.neighbours import congested_readings, spillbacks
-from roadbeat.functions.clock import MINUTE, WINDOW, shifted
+from roadbeat.functions.clock import MINUTE, WINDOW
 from roadbeat.operators.asof import latest_per_point
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.messages import parse_records
@@ -20,7 +20,7 @@ from roadbeat.sources.message_log import MessageLog
 from roadbeat.streaming.ordered import OrderedQuery, OrderedRule, start_ordered
 from roadbeat.streaming.running import LATENESS, Trigger
 
-# Held rows are rewritten with every batch, so batches should not be much shorter than the lateness.
+# Every batch reads the last 10 minutes again as history, so batches should not be much shorter than that.
 HISTORY_TRIGGER: Trigger = 2 * MINUTE
 
 
@@ -35,13 +35,9 @@ def start_trailing_features(
     trigger: Trigger = HISTORY_TRIGGER,
 ) -> OrderedQuery:
     """Append each cleaned message with its trailing 10-minute features, passed through ``then`` if given."""
-
-    def last_window(rows: DataFrame, until: Column) -> DataFrame:
-        return rows.where(F.col("event_time") >= shifted(until, -WINDOW))
-
     cleaned = FEATURE_PROFILE.clean(parse_records(log.stream(spark)))
     needed = cleaned.drop("message_key", "current_travel_time", "free_flow_travel_time", "confidence", "road_closure")
-    rule = OrderedRule(lambda rows: then(with_trailing_features(rows)), context=last_window)
+    rule = OrderedRule(lambda rows: then(with_trailing_features(rows)), lookback=WINDOW)
     return start_ordered(needed, rule, path, checkpoint, lateness, trigger)
 
 
@@ -55,10 +51,10 @@ def start_standstill_alerts(
 ) -> OrderedQuery:
     """Append each raising and clearing of a point's standstill alert, from a stream of raw readings."""
 
-    def raised_points(rows: DataFrame, _until: Column) -> DataFrame:
+    def raised_points(rows: DataFrame) -> DataFrame:
         return latest_per_point(rows).where(F.col("alert") == RAISED)
 
-    rule = OrderedRule(alert_changes, context=raised_points)
+    rule = OrderedRule(alert_changes, carry=raised_points)
     return start_ordered(decisive_readings(keep_valid(readings)), rule, path, checkpoint, lateness, trigger)
 
 

@@ -1,26 +1,27 @@
 """Streaming results that depend on the order of events: trailing history, alerts, what follows a standstill.
 
 Spark's own tools for these are state per key, which brings all rows of a busy point into one task, and stream
-joins, which pair every two rows that are near in time. Here rows are instead held back in Parquet until nothing
-older can still come, and then go through the ordinary batch operator. The results thus equal those of a batch run
-however the stream is cut, and a busy point is split exactly as it is there.
+joins, which pair every two rows that are near in time. Here each batch is instead written once, to a table split by
+hour of event time. When some time is due, its hours go through the ordinary batch operator, so a busy point is split
+exactly as it is there.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from roadbeat.functions.clock import micros
-from roadbeat.sources.storage import BlueGreenFolder, Version, write_and_measure, write_table
+from roadbeat.functions.clock import HOUR, micros, period_no
+from roadbeat.sources.storage import BlueGreenFolder, Version, exists, measuring, write_table
 from roadbeat.streaming.running import Trigger, start
 
 logger = logging.getLogger(__name__)
@@ -33,93 +34,139 @@ _DAWN = -62_135_596_800_000_000
 class OrderedRule:
     """What to compute from rows in event-time order.
 
-    ``compute`` turns rows into results. A result at ``event_time`` t may depend on rows up to ``t + lookahead``.
-    ``context`` is given the rows before some time, and that time, and keeps those that later results still need.
+    ``compute`` turns rows into results. A result at ``event_time`` t may depend on the rows from ``t - lookback`` to
+    ``t + lookahead``. If it depends on the whole past, ``carry`` reduces that to the few rows that stand for it.
     """
 
     compute: Callable[[DataFrame], DataFrame]
-    context: Callable[[DataFrame, Column], DataFrame] | None = None
+    lookback: timedelta = timedelta(0)
     lookahead: timedelta = timedelta(0)
+    carry: Callable[[DataFrame], DataFrame] | None = None
 
 
 class _Progress(NamedTuple):
-    """How far a sink has come. Rows are complete before ``settled``, and results are out before ``written``."""
+    """How far a sink has come. Rows are taken as complete before ``settled``, and results are out before ``written``.
+
+    ``parts`` are the batch and hour of the stored rows that are still needed. ``late_rows`` have come too late since
+    the step of the last ``revision``.
+    """
 
     batch_id: int = -1
     newest: int = _DAWN
     settled: int = _DAWN
     written: int = _DAWN
+    parts: Sequence[Sequence[int]] = ()
+    late_rows: int = 0
+    revision: int | None = None
 
 
 @dataclass(frozen=True)
 class OrderedSink:
-    """Appends the results of a rule to the Parquet folder ``path``, each exactly once.
+    """Appends the results of a rule to the Parquet folder ``path``, each exactly once, in one folder per ``step``.
 
-    A time is settled once the newest event is more than ``lateness`` ahead of it. A row that comes for a settled
-    time can no longer be used, and goes to ``late_path``. Every batch writes one ``step`` folder and then commits
-    the held rows to ``state``; after a stop in between, the same step is written again.
+    A time is due once the newest event is more than ``lateness`` ahead of it. Results that are out are never changed,
+    so a row that comes later has no effect on them; :meth:`finish` makes up for that. The rows and the progress are
+    kept in ``checkpoint``. After a stop, a step is taken again from where it was.
     """
 
+    spark: SparkSession
+    schema: StructType
     rule: OrderedRule
     path: str
-    late_path: str
-    state: BlueGreenFolder
+    checkpoint: str
     lateness: timedelta
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.take_batch)
 
+    def progress(self) -> _Progress:
+        last = self._state.current()
+        return _Progress(**last.details) if last else _Progress()
+
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch to the held rows and append what has become final. A repeated batch changes nothing."""
-        last = self.state.current()
-        before = _Progress(**last.details) if last else _Progress()
+        """Store a batch and append the results that have become due. A repeated batch changes nothing."""
+        before = self.progress()
         if batch_id <= before.batch_id:
             return
-        version = self.state.successor(last)
-
-        rows = batch.withColumn("is_late", F.col("event_time") < _instant(before.settled))
-        if last:
-            needed = self._needed_from(self._held_in(last), before.written)
-            rows = rows.unionByName(needed.withColumn("is_late", F.lit(False)))
-        newest = F.greatest(F.unix_micros(F.max("event_time")), F.lit(before.newest))
-        stored, seen = write_and_measure(rows, version.path, {"newest": newest, "late": F.count_if("is_late")})
+        is_late, is_needed = _is_before(before.settled), ~_is_before(before.written - micros(self.rule.lookback))
+        measures = {
+            "newest": F.greatest(F.unix_micros(F.max("event_time")), F.lit(before.newest)),
+            "late": F.count_if(is_late),
+            "hours": F.collect_set("hour_no"),
+        }
+        rows = batch.withColumn("hour_no", F.when(is_needed, period_no("event_time", HOUR)))
+        rows, observation = measuring(rows.hint("rebalance", "hour_no"), measures)
+        rows.write.partitionBy("hour_no").parquet(self._stored(f"batch={batch_id}"), "overwrite")
+        seen = observation.get
         if seen["late"]:
-            logger.warning("%d rows came more than %s late; see %s", seen["late"], self.lateness, self.late_path)
-            write_table(stored.where("is_late").drop("is_late"), _step_in(self.late_path, version))
+            logger.warning("%d rows came over %s late; only finishing takes them in", seen["late"], self.lateness)
 
         settled = max(before.settled, seen["newest"] - micros(self.lateness))
-        after = _Progress(batch_id, seen["newest"], settled, max(before.written, settled - micros(self.rule.lookahead)))
-        self._append_and_commit(_on_time(stored), version, before, after)
-
-    def flush(self) -> None:
-        """Settle every time seen so far and append all results that were still held back."""
-        last = self.state.current()
-        if last is None:
-            return
-        before, version, held = _Progress(**last.details), self.state.successor(last), self._held_in(last)
+        written = max(before.written, settled - micros(self.rule.lookahead))
+        parts = [*before.parts, *((batch_id, hour) for hour in seen["hours"])]
+        late_rows = before.late_rows + seen["late"]
+        self._step(before, _Progress(batch_id, seen["newest"], settled, written, parts, late_rows, before.revision))
+
+    def finish(self) -> None:
+        """Append all results that are still held back.
+
+        If rows came too late, the whole result is then computed anew from the stored rows, into ``revised`` in the
+        checkpoint. From then on :meth:`results` reads that in place of the steps before it.
+        """
+        before = self.progress()
         after = before._replace(settled=before.newest + 1, written=before.newest + 1)
-        write_table(self._needed_from(held, after.written).withColumn("is_late", F.lit(False)), version.path)
-        self._append_and_commit(held, version, before, after)
-
-    def _append_and_commit(self, held: DataFrame, version: Version, before: _Progress, after: _Progress) -> None:
-        # The first step is written even if it is empty, so that the folder can be read.
-        if after.written > before.written or version.number == 0:
-            time = F.col("event_time")
-            results = self.rule.compute(held.where(time < _instant(after.settled)))
-            is_due = (time >= _instant(before.written)) & (time < _instant(after.written))
-            write_table(results.where(is_due), _step_in(self.path, version))
-        self.state.commit(version, **after._asdict())
-
-    def _held_in(self, version: Version) -> DataFrame:
-        return _on_time(self.state.spark.read.parquet(version.path))
-
-    def _needed_from(self, held: DataFrame, written: int) -> DataFrame:
-        """The rows whose results are not written yet, and the context for them. The rest is forgotten."""
-        pending = held.where(F.col("event_time") >= _instant(written))
-        if self.rule.context is None:
-            return pending
-        done = held.where(F.col("event_time") < _instant(written))
-        return pending.unionByName(self.rule.context(done, _instant(written)))
+        if after != before:
+            self._step(before, after)
+        if after.late_rows:
+            version = self._state.successor(self._state.current())
+            rows = self._read([self._stored()])
+            write_table(self.rule.compute(rows), self._revised(version.number))
+            logger.warning("The result with the %d late rows is in %s", after.late_rows, self._revised(version.number))
+            self._commit(version, rows, after._replace(late_rows=0, revision=version.number))
+
+    def results(self) -> DataFrame:
+        """All results so far, which do not yet reflect the ``late_rows`` of :meth:`progress`."""
+        steps, revision = self.spark.read.parquet(self.path), self.progress().revision
+        if revision is None:
+            return steps.drop("step")
+        later = steps.where(F.col("step") > revision).drop("step")
+        return self.spark.read.parquet(self._revised(revision)).unionByName(later)
+
+    def _step(self, before: _Progress, after: _Progress) -> None:
+        last = self._state.current()
+        version, first = self._state.successor(last), before.written - micros(self.rule.lookback)
+        due = [(batch, hour) for batch, hour in after.parts if hour * micros(HOUR) < after.settled]
+        rows = self._read([self._stored(f"batch={batch}", f"hour_no={hour}") for batch, hour in due])
+        rows = rows.where(~_is_before(first) & _is_before(after.settled))
+        if self.rule.carry and last:
+            rows = rows.unionByName(self._read([last.path]))
+
+        # The first step is written even if it is empty, so that the folder can be read. One that was written whole
+        # before a stop is left alone, since another stream may have read its files.
+        folder = posixpath.join(self.path, f"step={version.number}")
+        if (after.written > before.written or not last) and not exists(self.spark, posixpath.join(folder, "_SUCCESS")):
+            write_table(self.rule.compute(rows).where(~_is_before(before.written) & _is_before(after.written)), folder)
+        self._commit(version, rows, after)
+
+    def _commit(self, version: Version, rows: DataFrame, progress: _Progress) -> None:
+        if self.rule.carry:
+            write_table(self.rule.carry(rows.where(_is_before(progress.written))), version.path)
+        first_hour = (progress.written - micros(self.rule.lookback)) // micros(HOUR)
+        needed = [(batch, hour) for batch, hour in progress.parts if hour >= first_hour]
+        self._state.commit(version, **progress._replace(parts=needed)._asdict())
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    @property
+    def _state(self) -> BlueGreenFolder:
+        return BlueGreenFolder(self.spark, posixpath.join(self.checkpoint, "progress"))
+
+    def _stored(self, *folders: str) -> str:
+        return posixpath.join(self.checkpoint, "rows", *folders)
+
+    def _revised(self, step: int) -> str:
+        return posixpath.join(self.checkpoint, "revised", str(step))
 
 
 @dataclass(frozen=True)
@@ -130,32 +177,19 @@ class OrderedQuery:
     sink: OrderedSink
 
     def finish(self) -> DataFrame:
-        """For a stream that ends: wait until the query is over, append its last results too, and return all."""
+        """For a stream that ends: wait for that, and return what a batch run would, in whatever order the rows came."""
         self.query.awaitTermination()
-        self.sink.flush()
-        return self.results()
-
-    def results(self) -> DataFrame:
-        """All that has been appended so far."""
-        return self.sink.state.spark.read.parquet(self.sink.path).drop("step")
+        self.sink.finish()
+        return self.sink.results()
 
 
 def start_ordered(
     rows: DataFrame, rule: OrderedRule, path: str, checkpoint: str, lateness: timedelta, trigger: Trigger
 ) -> OrderedQuery:
-    """Apply ``rule`` to a stream. Held rows and ``late`` rows are kept in the checkpoint folder."""
-    state = BlueGreenFolder(rows.sparkSession, posixpath.join(checkpoint, "held"))
-    sink = OrderedSink(rule, path, posixpath.join(checkpoint, "late"), state, lateness)
+    """Apply ``rule`` to a stream of rows that all have an ``event_time``."""
+    sink = OrderedSink(rows.sparkSession, rows.schema, rule, path, checkpoint, lateness)
     return OrderedQuery(start(rows, sink, checkpoint, trigger), sink)
 
 
-def _on_time(stored: DataFrame) -> DataFrame:
-    return stored.where(~F.col("is_late")).drop("is_late")
-
-
-def _step_in(folder: str, version: Version) -> str:
-    return posixpath.join(folder, f"step={version.number}")
-
-
-def _instant(unix_micros: int) -> Column:
-    return F.timestamp_micros(F.lit(unix_micros))
+def _is_before(unix_micros: int) -> Column:
+    return F.col("event_time") < F.timestamp_micros(F.lit(unix_micros))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from roadbeat.operators.trailing import TRAILING_COLUMNS
 from roadbeat.plans.features import STREAMED_TRAILING_HISTORY_SQL
@@ -16,7 +15,6 @@ from roadbeat.plans.live import SPILLBACKS_SQL, STANDSTILL_ALERTS_SQL
 from roadbeat.sources import schemas, tables
 from roadbeat.sources.message_log import FolderLog
 from roadbeat.sources.schemas import LOG_POSITION
-from roadbeat.sources.storage import BlueGreenFolder
 from roadbeat.streaming import history
 from roadbeat.streaming.ordered import OrderedRule, OrderedSink
 from roadbeat.streaming.running import BACKLOG
@@ -38,9 +36,9 @@ def replay(table, odd_dir, inbox, first_day, start_job):
         land(inbox, table.schema, part)
         run = start_job()
         run.query.awaitTermination()
-        sizes.append(run.results().count())
+        sizes.append(run.sink.results().count())
     assert 0 < sizes[0] < sizes[1] < sizes[2] < sizes[3]
-    assert not os.path.exists(run.sink.late_path)
+    assert not run.sink.progress().late_rows
     return run
 
 
@@ -52,8 +50,8 @@ def test_trailing_features(spark, odd_dir, path):
     run = replay(tables.MESSAGES, odd_dir, path("inbox"), 14, start_job)
     result = run.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
     assert_matches_sql(result, odd_dir, STREAMED_TRAILING_HISTORY_SQL)
-    held = spark.read.parquet(run.sink.state.current().path)
-    assert held.agg(F.max("event_time") - F.min("event_time")).first()[0] <= timedelta(minutes=10)
+    assert len({hour for _, hour in run.sink.progress().parts}) <= 2
+    assert spark.read.parquet(path("checkpoint/rows")).count() == result.count()
 
 
 def test_standstill_alerts(spark, odd_dir, path):
@@ -74,6 +72,21 @@ def test_spillbacks(spark, odd_dir, path):
     assert_matches_sql(run.finish(), odd_dir, SPILLBACKS_SQL)
 
 
+def test_a_stream_cut_in_any_order_ends_with_the_batch_result(spark, odd_dir, path):
+    # Each file of the hostile tables holds a random third of the rows, so nearly all after the first file are late.
+    readings = tables.stream_parquet(spark, tables.READINGS.path(odd_dir), schemas.READINGS, files_per_batch=1)
+    log, segments = FolderLog(tables.MESSAGES.path(odd_dir), files_per_batch=1), tables.SEGMENTS.read(spark, odd_dir)
+    alerts = history.start_standstill_alerts(readings, path("alerts"), path("a"), trigger=BACKLOG)
+    spillbacks = history.start_spillbacks(readings, segments, path("spillbacks"), path("b"), trigger=BACKLOG)
+    trailing = history.start_trailing_features(spark, log, path("trailing"), path("c"), trigger=BACKLOG)
+
+    assert_matches_sql(alerts.finish(), odd_dir, STANDSTILL_ALERTS_SQL)
+    assert_matches_sql(spillbacks.finish(), odd_dir, SPILLBACKS_SQL)
+    features = trailing.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
+    assert_matches_sql(features, odd_dir, STREAMED_TRAILING_HISTORY_SQL)
+    assert all(run.sink.progress().revision for run in (alerts, spillbacks, trailing))
+
+
 def test_failed_and_repeated_batches_lose_and_repeat_nothing(spark, path):
     def batch(*minutes):
         return frame(spark, schemas.READINGS, [reading(minute, minute) for minute in minutes])
@@ -81,17 +94,22 @@ def test_failed_and_repeated_batches_lose_and_repeat_nothing(spark, path):
     def fail(rows):
         raise OSError("The store is down.")
 
-    state = BlueGreenFolder(spark, path("held"))
-    sink = OrderedSink(OrderedRule(lambda rows: rows), path("output"), path("late"), state, timedelta(minutes=10))
+    rule = OrderedRule(lambda rows: rows, carry=lambda rows: rows.limit(0))
+    sink = OrderedSink(spark, batch().schema, rule, path("output"), path("checkpoint"), timedelta(minutes=10))
     sink.take_batch(batch(), 0)
     sink.take_batch(batch(0, 25, 30), 1)
     sink.take_batch(batch(0, 25, 30), 1)
-    with pytest.raises(OSError):
-        replace(sink, rule=OrderedRule(fail)).take_batch(batch(19, 20, 50), 2)
+    for broken in (replace(rule, compute=fail), replace(rule, carry=fail)):
+        with pytest.raises(OSError):
+            replace(sink, rule=broken).take_batch(batch(19, 20, 50), 2)
+    files = set(Path(path("output")).rglob("*.parquet"))
     sink.take_batch(batch(19, 20, 50), 2)
-    assert_same_rows(spark.read.parquet(path("output")).select("reading_id"), zip([0, 20, 25, 30]))
-
-    sink.flush()
-    sink.flush()
-    assert_same_rows(spark.read.parquet(path("output")).select("reading_id"), zip([0, 20, 25, 30, 50]))
-    assert_same_rows(spark.read.parquet(path("late")).select("reading_id"), [(19,)])
+    assert set(Path(path("output")).rglob("*.parquet")) == files
+    assert_same_rows(sink.results().select("reading_id"), zip([0, 20, 25, 30]))
+    assert sink.progress().late_rows == 1
+
+    sink.finish()
+    sink.finish()
+    assert_same_rows(sink.results().select("reading_id"), zip([0, 19, 20, 25, 30, 50]))
+    sink.take_batch(batch(55, 200), 3)
+    assert_same_rows(sink.results().select("reading_id"), zip([0, 19, 20, 25, 30, 50, 55]))
