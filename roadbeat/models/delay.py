@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import operator
 import posixpath
+import time
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.errors import TooFewRowsError
@@ -21,7 +23,7 @@ from roadbeat.models.fitting import SEED, laid_out
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.trailing import with_trailing_features
-from roadbeat.sources.storage import write_table
+from roadbeat.sources import storage
 
 # The model's inputs, in the order of its feature vector.
 INPUTS = (
@@ -37,6 +39,8 @@ LABEL = "delay_seconds"
 WEIGHT = "weight"
 
 _BINNED = {name: f"{name}_bin" for name in INPUTS if name not in ("hour", "frc_index")}
+# The file in which a saved MLlib pipeline lists its stages.
+_MANIFEST = "metadata/part-00000"
 
 # The road class is stored as text, since every model numbers it by its own index.
 TRAINING_SCHEMA = (
@@ -62,69 +66,90 @@ class Boosting:
 
 @dataclass(frozen=True)
 class DelayModel:
-    """A road-class index, and an MLlib pipeline that takes :data:`INPUTS` in order."""
+    """A plain MLlib pipeline that numbers ``frc`` and takes :data:`INPUTS` in order, and the zone of its ``hour``."""
 
-    road_classes: RoadClassIndex
     pipeline: PipelineModel
+    zone: str = "UTC"
 
     @classmethod
-    def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> DelayModel:
+    def fit(cls, rows: DataFrame, boosting: Boosting = Boosting(), zone: str = "UTC") -> DelayModel:
         """Learn from all complete rows of a training table.
 
-        Trees split only between quantile bins, and under squared loss the rows that share all their bins act as one
-        row with their mean label and their number as its weight. The table is therefore summed into such cells once,
-        and the hundreds of passes that boosting makes read the cells, whose number levels off as the table grows.
+        Trees split only between bins, and under squared loss the rows that share all their bins act as one row with
+        their mean label and their number as its weight. The table is therefore summed into such cells once, and the
+        hundreds of passes that boosting makes read the cells, whose number levels off as the table grows.
         """
         complete = labelled(rows)
         road_classes = RoadClassIndex.fit(complete)
         if not road_classes.size:
             raise TooFewRowsError("There are no complete rows to learn from.")
-        binning = QuantileDiscretizer(
-            numBuckets=boosting.bins, inputCols=list(_BINNED), outputCols=list(_BINNED.values())
-        ).fit(complete)
+        indexer, binning = road_classes.as_stage(), _binning(complete, boosting.bins)
         assembler = VectorAssembler(inputCols=[_BINNED.get(name, name) for name in INPUTS], outputCol="features")
         # Without their metadata the bins count as ordered numbers and not as categories.
         cell = [F.col(name).alias(name, metadata={"ml_attr": {}}) for name in assembler.getInputCols()]
         cells = (
-            binning.transform(road_classes.apply(complete))
+            binning.transform(indexer.transform(complete))
             .groupBy(*cell)
             .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
         )
         ensemble = boosting.regressor().fit(assembler.transform(laid_out(cells)))
-        return cls(road_classes, PipelineModel([binning, assembler, ensemble]))
+        return cls(PipelineModel([indexer, binning, assembler, ensemble]), zone)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
-        pipeline = PipelineModel.load(posixpath.join(path, "pipeline"))
-        return cls(RoadClassIndex.load(spark, posixpath.join(path, "road_classes")), pipeline)
+        return cls(PipelineModel.load(path), storage.read_note(spark, posixpath.join(path, _MANIFEST))["zone"])
 
-    def save(self, path: str) -> None:
-        """Store the model at ``path``, replacing an older one."""
-        self.road_classes.save(posixpath.join(path, "road_classes"))
-        self.pipeline.write().overwrite().save(posixpath.join(path, "pipeline"))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model so that ``PipelineModel.load(path)`` finds it, in place of an older one.
+
+        The stages are written beside those of the older model, and then the one file that lists them is replaced.
+        So a whole model can be loaded at any moment, even after a stop in between.
+        """
+        stages, manifest_path = self.pipeline.stages, posixpath.join(path, _MANIFEST)
+        older = storage.read_note(spark, manifest_path)
+        for number, stage in enumerate(stages):
+            if not older or stage.uid not in older["paramMap"]["stageUids"]:
+                stage.write().overwrite().save(posixpath.join(path, "stages", f"{number}_{stage.uid}"))
+        manifest = {
+            "class": "org.apache.spark.ml.PipelineModel",
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": spark.version,
+            "uid": self.pipeline.uid,
+            "paramMap": {"stageUids": [stage.uid for stage in stages]},
+            "defaultParamMap": {},
+            "zone": self.zone,
+        }
+        storage.replace_note(spark, manifest_path, manifest)
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the estimated delay, skipping rows that lack an input. Needs no label, and works on streams too."""
         named = {self.pipeline.stages[-1].predictionCol: name}
-        return self.pipeline.transform(self.road_classes.apply(scorable(rows)), named).select(*rows.columns, name)
+        return self.pipeline.transform(scorable(rows), named).select(*rows.columns, name)
+
+    def score_all(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`score`, but a row that lacks an input stays, with a null ``prediction``."""
+        usable = F.col("is_scorable")
+        inputs = (F.when(usable, F.col(name)).otherwise(0).alias(name) for name in INPUTS if name != "frc_index")
+        marked = rows.withColumns({"row": F.struct(*rows.columns), "is_scorable": _is_scorable()})
+        scored = self.pipeline.transform(marked.select("row", usable, "frc", *inputs))
+        return scored.select("row.*", F.when(usable, F.col("prediction")).alias("prediction"))
 
     def errors_by_size(self, rows: DataFrame) -> list[float]:
         """The root mean squared error on ``rows`` of the first tree, the first two trees and so on, in one pass."""
         *preparation, ensemble = self.pipeline.stages
-        examples = PipelineModel(preparation).transform(self.road_classes.apply(labelled(rows)))
+        examples = PipelineModel(preparation).transform(labelled(rows))
         mean_squares = ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")
         return [math.sqrt(mean_square) for mean_square in mean_squares]
 
 
 def with_hour(rows: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Add the ``hour`` of ``event_time`` on the clocks of ``zone``. Train and score with the same zone."""
-    return rows.withColumn("hour", local_hour("event_time", zone))
+    """Add the ``hour`` of ``event_time`` on the clocks of ``zone``. The column's metadata names the zone."""
+    return rows.withColumn("hour", local_hour("event_time", zone)).withMetadata("hour", {"zone": zone})
 
 
 def scorable(rows: DataFrame) -> DataFrame:
     """The rows whose inputs are all present and finite."""
-    finite = (is_finite(name) for name in INPUTS if name != "frc_index")
-    return rows.where(reduce(operator.and_, finite, F.col("frc").isNotNull()))
+    return rows.where(_is_scorable())
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -140,7 +165,7 @@ def training_rows(readings: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def write_training_table(readings: DataFrame, path: str, zone: str = "UTC") -> DataFrame:
     """Write :func:`training_rows` to a folder that training and streamed scoring both read."""
-    return write_table(training_rows(readings, zone), path)
+    return storage.write_table(training_rows(readings, zone), path)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
@@ -148,7 +173,24 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train(spark: SparkSession, training_path: str, model_path: str, boosting: Boosting = Boosting()) -> DelayModel:
-    """Fit a model on the whole stored training table and save it."""
-    model = DelayModel.fit(read_training_table(spark, training_path), boosting)
-    model.save(model_path)
+    """Fit a model on the whole stored training table and save it, with the zone in which the table was written."""
+    zone = spark.read.parquet(training_path).schema["hour"].metadata.get("zone", "UTC")
+    model = DelayModel.fit(read_training_table(spark, training_path), boosting, zone)
+    model.save(spark, model_path)
     return model
+
+
+def _is_scorable() -> Column:
+    return reduce(operator.and_, (is_finite(name) for name in INPUTS if name != "frc_index"), F.col("frc").isNotNull())
+
+
+def _binning(rows: DataFrame, bins: int) -> Bucketizer:
+    """Bins between quantiles that crowd toward both tails, where the long delays are. Ties use up no bins."""
+    levels = (1 - np.cos(np.linspace(0, math.pi, 8 * bins + 1))) / 2
+    splits = []
+    for quantiles in rows.approxQuantile(list(_BINNED), levels.tolist(), 0.0002):
+        values = np.unique(quantiles)
+        places = np.linspace(0, len(values) - 1, bins + 1)[1:-1].round().astype(int)
+        cuts = values[1:] if len(values) <= bins else values[places]
+        splits.append([-math.inf, *(cuts if len(cuts) else values).tolist(), math.inf])
+    return Bucketizer(splitsArray=splits, inputCols=list(_BINNED), outputCols=list(_BINNED.values()))

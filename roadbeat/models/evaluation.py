@@ -108,17 +108,20 @@ def permutation_importance(model: DelayModel, rows: DataFrame) -> DataFrame:
     drawn, count = storage.stage_and_count(labelled(rows).withColumn("draw", F.rand(SEED)), "draws")
     decks = max(1, math.ceil(count / _ROWS_PER_SHUFFLED_DECK))
     deck = Window.partitionBy("deck").orderBy("draw")
-    own = F.struct(*INPUTS)
+    # The model numbers the road classes itself, so it is their text that is shuffled.
+    columns = [name.removesuffix("_index") for name in INPUTS]
+    own = F.struct(*columns)
     dealt = (
         drawn.withColumn("deck", F.floor(F.col("draw") * decks))
-        .transform(model.road_classes.apply)
         .withColumn("donor", F.coalesce(F.lead(own).over(deck), F.first(own).over(deck)))
     )
-    numbered = list(enumerate(INPUTS, start=1))
     # Variant 0 is the row as it is.
     variant = F.col("variant")
     variants = dealt.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(INPUTS))))).withColumns(
-        {name: F.when(variant == number, F.col("donor")[name]).otherwise(F.col(name)) for number, name in numbered}
+        {
+            name: F.when(variant == number, F.col("donor")[name]).otherwise(F.col(name))
+            for number, name in enumerate(columns, start=1)
+        }
     )
     results = [
         F.struct(
@@ -128,7 +131,7 @@ def permutation_importance(model: DelayModel, rows: DataFrame) -> DataFrame:
             rmse(F.when(variant == 0, F.col("prediction")), LABEL).alias("model_rmse"),
             rmse(F.when(variant == number, F.col("prediction")), LABEL).alias("shuffled_rmse"),
         )
-        for number, name in numbered
+        for number, name in enumerate(INPUTS, start=1)
     ]
     return (
         model.pipeline.transform(variants)

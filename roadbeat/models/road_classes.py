@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.errors import DataError
 from roadbeat.operators.sequences import Ordering, with_position
 from roadbeat.sources.storage import stage, stage_and_count, write_table
 
+MAX_STAGE_BYTES = 64 << 20
+_BYTES_PER_CLASS = 64
+
 
 @dataclass(frozen=True)
 class RoadClassIndex:
@@ -42,3 +47,11 @@ class RoadClassIndex:
         """Add ``frc_index``. Works on streams too."""
         index = F.coalesce("frc_index", F.lit(float(self.size))).alias("frc_index")
         return rows.join(self.table, "frc", "left").select(*rows.columns, index)
+
+    def as_stage(self) -> StringIndexerModel:
+        """The index as part of an MLlib pipeline. That keeps it in memory, so its size is checked first."""
+        size = self.table.agg(F.sum(F.octet_length("frc") + _BYTES_PER_CLASS)).first()[0]
+        if size > MAX_STAGE_BYTES:
+            raise DataError(f"{self.size} road classes are too many for a model; clean the frc column first.")
+        classes = self.table.toArrow().sort_by("frc_index")["frc"].to_pylist()
+        return StringIndexerModel.from_labels(classes, "frc", "frc_index", handleInvalid="keep")

@@ -1,38 +1,18 @@
-"""The delay model in service, and its replacement by a better one."""
+"""Replacing the delay model in service by a better one."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from roadbeat.models.delay import LABEL, DelayModel
 from roadbeat.models.fitting import rmse
-from roadbeat.sources.storage import BlueGreenFolder
-
-
-@dataclass(frozen=True)
-class ServingLocation:
-    """A folder from which a whole model can be loaded at any moment, even after a replacement was stopped."""
-
-    spark: SparkSession
-    root: str
-
-    def load(self) -> DelayModel:
-        """The model last deployed, or else one that was saved straight into the folder."""
-        served = BlueGreenFolder(self.spark, self.root).current()
-        return DelayModel.load(self.spark, served.path if served else self.root)
 
-    def deploy(self, model: DelayModel) -> None:
-        folder = BlueGreenFolder(self.spark, self.root)
-        version = folder.successor(folder.current())
-        model.save(version.path)
-        folder.commit(version)
 
-    def promote_if_better(self, challenger: DelayModel, unseen: DataFrame) -> bool:
-        """Deploy ``challenger`` only if its error on the ``unseen`` rows is strictly below the served model's."""
-        scored = challenger.score(self.load().score(unseen, "served"), "challenger")
-        wins = bool(scored.agg(rmse("challenger", LABEL) < rmse("served", LABEL)).first()[0])
-        if wins:
-            self.deploy(challenger)
-        return wins
+def promote_if_better(challenger: DelayModel, model_path: str, unseen: DataFrame) -> bool:
+    """Save ``challenger`` at ``model_path`` only if its error on ``unseen`` is strictly below the served one's."""
+    served = DelayModel.load(unseen.sparkSession, model_path)
+    scored = challenger.score(served.score(unseen, "served"), "challenger")
+    wins = bool(scored.agg(rmse("challenger", LABEL) < rmse("served", LABEL)).first()[0])
+    if wins:
+        challenger.save(unseen.sparkSession, model_path)
+    return wins

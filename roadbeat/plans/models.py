@@ -14,7 +14,7 @@ from roadbeat.models import delay, drift, evaluation, forecast, incidents, patte
 from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel
 from roadbeat.models.fitting import error_report
 from roadbeat.models.road_classes import RoadClassIndex
-from roadbeat.models.serving import ServingLocation
+from roadbeat.models.serving import promote_if_better
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.concurrency import side_by_side
 from roadbeat.operators.messages import parse_records
@@ -23,7 +23,7 @@ from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.context import HOLDOUT_START
 from roadbeat.sources import tables
-from roadbeat.sources.deliveries import landing_disorder
+from roadbeat.sources.sinks import FolderSink
 from roadbeat.sources.storage import write_table
 from roadbeat.streaming import scoring
 from roadbeat.streaming.running import BACKLOG
@@ -92,8 +92,20 @@ def message_predictions(spark: SparkSession, data_dir: str, boosting: Boosting =
     _, model_path = _train(spark, data_dir, boosting)
     log = context.message_log(data_dir)
     paths = context.work_paths(spark, "output", "checkpoint")
-    lateness = landing_disorder(log.read(spark))
-    return scoring.start_message_scoring(spark, model_path, log, *paths, lateness=lateness, trigger=BACKLOG).finish()
+    return scoring.start_message_scoring(spark, model_path, log, *paths, trigger=BACKLOG).finish()
+
+
+def followed_folder_predictions(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Run the feature writer and the scorer side by side, coupled only by a folder, until both have caught up."""
+    _, model_path = _train(spark, data_dir, boosting)
+    folder, output, writing, following = context.work_paths(spark, "features", "output", "writer", "scorer")
+    scorer = scoring.start_folder_scoring(spark, model_path, folder, FolderSink(output), following)
+    try:
+        scoring.start_feature_writer(spark, context.message_log(data_dir), folder, writing, trigger=BACKLOG).finish()
+        scorer.processAllAvailable()
+    finally:
+        scorer.stop()
+    return spark.read.parquet(output)
 
 
 def holdout_predictions(
@@ -130,10 +142,10 @@ def refreshed_predictions(
     fits = [(evaluation.before(rows, until), boosting) for until in (old_until, new_until)]
     old, new = side_by_side(spark, DelayModel.fit, fits)
     unseen = evaluation.since(rows, new_until)
-    location = ServingLocation(spark, *context.work_paths(spark, "served"))
-    location.deploy(old)
-    promoted = location.promote_if_better(new, unseen)
-    scorers = {"old_prediction": old, "new_prediction": new, "served_prediction": location.load()}
+    (model_path,) = context.work_paths(spark, "served")
+    old.save(spark, model_path)
+    promoted = promote_if_better(new, model_path, unseen)
+    scorers = {"old_prediction": old, "new_prediction": new, "served_prediction": DelayModel.load(spark, model_path)}
     for name, model in scorers.items():
         unseen = model.score(unseen, name)
     return unseen.select("reading_id", LABEL, *scorers, F.lit(promoted).alias("promoted"))

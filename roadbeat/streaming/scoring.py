@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadbeat.models.delay import LABEL, TRAINING_SCHEMA, with_hour
-from roadbeat.models.serving import ServingLocation
+from roadbeat.models.delay import LABEL, TRAINING_SCHEMA, DelayModel, with_hour
 from roadbeat.sources.message_log import MessageLog
 from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.sources.sinks import Sink
@@ -18,19 +18,26 @@ from roadbeat.streaming.history import HISTORY_TRIGGER, start_trailing_features
 from roadbeat.streaming.ordered import OrderedQuery
 from roadbeat.streaming.running import LATENESS, NO_PAUSE, Trigger, start
 
+# A message's place in the log and the model's inputs for it.
+LIVE_FEATURES_SCHEMA = (
+    "topic string, partition_id int, msg_offset bigint, point string, event_time timestamp, current_speed double, "
+    "free_flow_speed double, congestion_ratio double, hour int, frc string, avg_speed_last10min double, "
+    "avg_delay_last10min double"
+)
+
 
 def start_feature_scoring(
     spark: SparkSession,
     model_path: str,
     features_path: str,
     sink: Sink,
-    checkpoint: str,
+    checkpoint: str | None = None,
     *,
     trigger: Trigger = NO_PAUSE,
 ) -> StreamingQuery:
     """Score the files of a training table as they appear. The label plays no part."""
     rows = stream_parquet(spark, features_path, TRAINING_SCHEMA).drop(LABEL)
-    scored = ServingLocation(spark, model_path).load().score(rows)
+    scored = DelayModel.load(spark, model_path).score(rows)
     return start(scored.select("reading_id", "point", "event_time", "prediction"), sink, checkpoint, trigger)
 
 
@@ -41,15 +48,47 @@ def start_message_scoring(
     path: str,
     checkpoint: str,
     *,
-    zone: str = "UTC",
     lateness: timedelta = LATENESS,
     trigger: Trigger = HISTORY_TRIGGER,
 ) -> OrderedQuery:
     """Parse and clean live messages, give them their history, and append the estimate beside the observed delay."""
-    model = ServingLocation(spark, model_path).load()
+    model = DelayModel.load(spark, model_path)
 
     def score(rows: DataFrame) -> DataFrame:
-        scored = model.score(with_hour(rows, zone).where(F.col(LABEL).isNotNull()))
+        scored = model.score(with_hour(rows, model.zone).where(F.col(LABEL).isNotNull()))
         return scored.select(*LOG_POSITION, "point", "event_time", LABEL, "prediction")
 
     return start_trailing_features(spark, log, path, checkpoint, then=score, lateness=lateness, trigger=trigger)
+
+
+def start_feature_writer(
+    spark: SparkSession,
+    log: MessageLog,
+    path: str,
+    checkpoint: str,
+    *,
+    lateness: timedelta = LATENESS,
+    trigger: Trigger = HISTORY_TRIGGER,
+) -> OrderedQuery:
+    """Append the model's inputs for each cleaned message to a folder that :func:`start_folder_scoring` can follow."""
+
+    def as_inputs(rows: DataFrame) -> DataFrame:
+        return with_hour(rows).select(*(column.split()[0] for column in LIVE_FEATURES_SCHEMA.split(",")))
+
+    return start_trailing_features(spark, log, path, checkpoint, then=as_inputs, lateness=lateness, trigger=trigger)
+
+
+def start_folder_scoring(
+    spark: SparkSession,
+    model_path: str,
+    features_path: str,
+    sink: Sink,
+    checkpoint: str | None = None,
+    *,
+    trigger: Trigger = NO_PAUSE,
+) -> StreamingQuery:
+    """Score every row that the feature writer appends. Either may start first. A row that lacks an input gets null."""
+    model = DelayModel.load(spark, model_path)
+    # A pattern may match nothing yet, whereas a folder would have to exist.
+    rows = stream_parquet(spark, posixpath.join(features_path, "step=*"), LIVE_FEATURES_SCHEMA)
+    return start(model.score_all(with_hour(rows, model.zone)), sink, checkpoint, trigger)

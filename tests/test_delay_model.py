@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from roadbeat.errors import TooFewRowsError
@@ -14,7 +16,7 @@ from roadbeat.models import delay, evaluation
 from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel
 from roadbeat.models.fitting import error_report, rmse
 from roadbeat.models.road_classes import RoadClassIndex
-from roadbeat.models.serving import ServingLocation
+from roadbeat.models.serving import promote_if_better
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.messages import parse_records
 from roadbeat.operators.trailing import with_trailing_features
@@ -56,7 +58,7 @@ def test_default_settings():
 
 
 def test_the_ensemble_has_the_asked_shape_and_takes_the_inputs_in_order(model):
-    _, assembler, ensemble = model.pipeline.stages
+    *_, assembler, ensemble = model.pipeline.stages
     assert [name.removesuffix("_bin") for name in assembler.getInputCols()] == list(INPUTS)
     assert [tree.depth for tree in ensemble.trees] == [5] * SMALL.trees
     assert ensemble.treeWeights[1:] == [0.1] * (SMALL.trees - 1)
@@ -64,14 +66,30 @@ def test_the_ensemble_has_the_asked_shape_and_takes_the_inputs_in_order(model):
 
 
 def test_weighted_cells_give_the_model_that_the_rows_would(model, rows):
-    binning, assembler, _ = model.pipeline.stages
-    binned = binning.transform(model.road_classes.apply(rows))
+    indexer, binning, assembler, _ = model.pipeline.stages
+    binned = binning.transform(indexer.transform(rows))
     plain = binned.select(*((F.col(name) + 0).alias(name) for name in assembler.getInputCols()), LABEL)
     examples = assembler.transform(plain).withColumn(delay.WEIGHT, F.lit(1))
     from_rows = SMALL.regressor().fit(examples).transform(examples).agg(rmse("prediction", LABEL)).first()[0]
     assert model.score(rows).agg(rmse("prediction", LABEL)).first()[0] == pytest.approx(from_rows, rel=0.01)
 
 
+def test_the_bins_cost_no_accuracy_against_boosting_on_plain_inputs(rows):
+    boosting = Boosting(trees=15)
+    examples = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(RoadClassIndex.fit(rows).apply(rows))
+    stock = GBTRegressor(labelCol=LABEL, maxIter=boosting.trees, maxDepth=5, stepSize=0.1, seed=1).fit(examples)
+    ours, theirs = (
+        scored.agg(rmse("prediction", LABEL)).first()[0]
+        for scored in (DelayModel.fit(rows, boosting).score(rows), stock.transform(examples))
+    )
+    assert ours <= 1.02 * theirs
+
+
+def test_the_saved_model_scores_in_plain_mllib(model, rows, folder):
+    scored = PipelineModel.load(str(folder / "model")).transform(rows)
+    assert_same_rows(scored.select("reading_id", "prediction"), model.score(rows).select("reading_id", "prediction"))
+
+
 def test_the_error_is_under_half_the_spread_of_the_label(model, rows):
     error, spread = model.score(rows).agg(rmse("prediction", LABEL), F.stddev_pop(LABEL)).first()
     assert error <= 0.5 * spread
@@ -79,9 +97,9 @@ def test_the_error_is_under_half_the_spread_of_the_label(model, rows):
 
 
 def test_saving_replaces_an_older_model_and_keeps_the_predictions(spark, model, stump, rows, path):
-    stump.save(path("model"))
+    stump.save(spark, path("model"))
     older = DelayModel.load(spark, path("model"))
-    model.save(path("model"))
+    model.save(spark, path("model"))
     scored = older.score(model.score(DelayModel.load(spark, path("model")).score(rows, "reloaded")), "older")
     differing = scored.agg(*(F.count_if(F.col(name) != F.col("prediction")) for name in ("reloaded", "older"))).first()
     assert differing[0] == 0 < differing[1]
@@ -93,6 +111,8 @@ def test_scoring_takes_unseen_values_and_skips_incomplete_rows(spark, model):
     unlabelled = [{**inputs, **change, "reading_id": number} for number, change in enumerate(changes)]
     scored = model.score(frame(spark, delay.TRAINING_SCHEMA, unlabelled).drop(LABEL)).collect()
     assert sorted(row.reading_id for row in scored if math.isfinite(row.prediction)) == [0, 1] and len(scored) == 2
+    kept = model.score_all(frame(spark, delay.TRAINING_SCHEMA, unlabelled)).select("reading_id", "prediction")
+    assert_same_rows(kept, [*((row.reading_id, row.prediction) for row in scored), (2, None), (3, None)])
 
 
 def test_fitting_without_complete_rows_says_so(spark):
@@ -166,21 +186,30 @@ def test_shuffling_an_input_matters_only_if_the_model_uses_it(model, stump, rows
     assert unused == pytest.approx([1.0] * 6) and used > 1.1
 
 
-def test_only_a_better_model_is_promoted_and_a_stop_leaves_one_served(spark, model, stump, rows, path):
+def test_only_a_better_model_is_promoted_and_a_stop_leaves_one_served(spark, model, stump, rows, path, monkeypatch):
     def served_trees() -> int:
-        return location.load().pipeline.stages[-1].getNumTrees
-
-    location = ServingLocation(spark, path("served"))
-    location.deploy(stump)
-    assert not location.promote_if_better(stump, rows)
-    # Without a pipeline, saving fails halfway.
-    with pytest.raises(AttributeError):
-        location.deploy(replace(model, pipeline=None))
+        return DelayModel.load(spark, path("served")).pipeline.stages[-1].getNumTrees
+
+    stump.save(spark, path("served"))
+    assert not promote_if_better(stump, path("served"), rows)
+    # Without a writer for the trees, saving fails after the other stages.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(GBTRegressionModel, "write", None)
+        model.save(spark, path("served"))
     assert served_trees() == STUMP.trees
-    assert location.promote_if_better(model, rows)
+    assert promote_if_better(model, path("served"), rows)
     assert served_trees() == SMALL.trees
 
 
+def test_training_replaces_a_served_model_and_keeps_the_zone_of_its_table(spark, model, path):
+    model.save(spark, path("served"))
+    readings = frame(spark, schemas.READINGS, [reading(number, number) for number in range(3)])
+    delay.write_training_table(readings, path("training"), "America/New_York")
+    delay.train(spark, path("training"), path("served"), STUMP)
+    served = DelayModel.load(spark, path("served"))
+    assert (served.pipeline.stages[-1].getNumTrees, served.zone) == (STUMP.trees, "America/New_York")
+
+
 def test_a_refresh_serves_the_winner(spark, odd_dir):
     scored = models.refreshed_predictions(spark, odd_dir, boosting=STUMP)
     old, new = scored.agg(rmse("old_prediction", LABEL), rmse("new_prediction", LABEL)).first()
