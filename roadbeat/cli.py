@@ -6,7 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +35,24 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+# The dates that plans take, by the names of their parameters. Each is an ISO date or time, in UTC unless it says so.
+PLAN_DATES = {
+    "split": {"help": "a model learns from the events before this time"},
+    "old_until": {"help": "the served model learns from the events before this time"},
+    "new_until": {"help": "its challenger learns from the events before this time"},
+    "fold_starts": {"nargs": "+", "help": "the times at which the folds of a backtest start"},
+    "cutoffs": {"nargs": "+", "help": "the landing times at which a feed is split into deliveries"},
+}
+DATE_OPTIONS = {
+    f"--{name.replace('_', '-')}": {"type": instant, "metavar": "DATE", **option} for name, option in PLAN_DATES.items()
+}
 OPTIONS = {
+    **DATE_OPTIONS,
     "--log": {"required": True, "help": f"the message log: {KAFKA_PREFIX}HOST:PORT or a Parquet folder"},
     "--topic": {"help": f"its topic (default: {DEFAULT_TOPIC}; a folder is read whole)"},
     "--responses": {"required": True, "help": "Parquet table of landed responses"},
@@ -43,11 +60,12 @@ OPTIONS = {
     "--segments": {"required": True, "help": "Parquet register of road segments"},
     "--features": {"required": True, "help": "folder of 10-minute features"},
     "--training": {"required": True, "help": "folder of the training table"},
+    "--inputs": {"required": True, "help": "folder that live-features writes"},
     "--model": {"required": True, "help": "location of the delay model"},
     "--tables": {"required": True, "help": "folder that holds the input tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--quarantine": {"required": True, "help": "folder for the rows that are set aside"},
-    "--checkpoint": {"required": True, "help": "folder from which the job resumes"},
+    "--checkpoint": {"help": "folder from which the job resumes; a job that only prints needs none"},
     "--sink": {"help": "folder to write to (default: the console)"},
     "--every": {"type": seconds, "metavar": "SECONDS", "help": "interval between batches"},
     "--backlog": {"action": "store_true", "help": "take what is there now, then stop"},
@@ -244,17 +262,28 @@ def _predict(spark, args):
     return scoring.start_feature_scoring(spark, args.model, args.training, _sink(args), args.checkpoint, **_pace(args))
 
 
-@command("score-messages", "--model", "--log", "--topic", *ORDERED, "--zone")
+@command("score-messages", "--model", "--log", "--topic", *ORDERED)
 def _score_messages(spark, args):
     """Estimate the delay of live messages."""
-    paths = args.output, args.checkpoint
-    return scoring.start_message_scoring(spark, args.model, _log(args), *paths, zone=args.zone, **_pace(args))
+    return scoring.start_message_scoring(spark, args.model, _log(args), args.output, args.checkpoint, **_pace(args))
+
+
+@command("live-features", "--log", "--topic", *ORDERED)
+def _live_features(spark, args):
+    """Write the delay model's inputs for live messages to a folder."""
+    return scoring.start_feature_writer(spark, _log(args), args.output, args.checkpoint, **_pace(args))
 
 
-@command("run", "plan", "--tables", "--sink")
+@command("score-folder", "--model", "--inputs", "--sink", *PACE)
+def _score_folder(spark, args):
+    """Follow the folder of live-features and estimate the delay of each row."""
+    return scoring.start_folder_scoring(spark, args.model, args.inputs, _sink(args), args.checkpoint, **_pace(args))
+
+
+@command("run", "plan", "--tables", "--sink", *DATE_OPTIONS)
 def _run(spark, args):
     """Run a ready-made report or plan over a folder of tables."""
-    result = all_plans()[args.plan](spark, args.tables)
+    result = all_plans()[args.plan](spark, args.tables, **_dates(args))
     if args.sink:
         result.write.parquet(args.sink)
     else:
@@ -271,9 +300,20 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def parse(argv: Sequence[str] | None) -> Namespace:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    only_prints = "sink" in args and not args.sink
+    if "checkpoint" in args and not args.checkpoint and not only_prints:
+        parser.error(f"{args.command} needs --checkpoint to write each row once")
+    if "plan" in args and (unknown := _dates(args).keys() - inspect.signature(all_plans()[args.plan]).parameters):
+        parser.error(f"{args.plan} does not take the dates {', '.join(sorted(unknown))}")
+    return args
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command to its end and return the exit status."""
-    args = build_parser().parse_args(argv)
+    args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roadbeat").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"roadbeat {args.command}")
@@ -315,6 +355,10 @@ def _pace(args: Namespace) -> dict[str, object]:
     return {name: value for name, value in given.items() if value is not None}
 
 
+def _dates(args: Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in PLAN_DATES if getattr(args, name)}
+
+
 def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.errors import InvalidResponseError
 from roadbeat.operators.messages import to_messages
 from roadbeat.operators.responses import HTTP_ERROR, INVALID_JSON, failed_responses, response_messages
 from roadbeat.sources.message_log import MessageLog
+from roadbeat.sources.storage import exists, scratch_path, write_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -28,15 +29,18 @@ class Failures(NamedTuple):
 
 
 def check_responses(responses: DataFrame, failures_path: str) -> Failures:
-    """Append every failed response, with status and body, to a table split by ``outcome``, and count them."""
-    counts = Observation()
-    failed = failed_responses(responses).observe(
-        counts,
-        F.count_if(F.col("outcome") == HTTP_ERROR).alias("http_errors"),
-        F.count_if(F.col("outcome") == INVALID_JSON).alias("invalid_bodies"),
-    )
+    """Append every failed response, with status and body, to a table split by ``outcome``, and count them.
+
+    Responses that an earlier run has put there are counted, but not appended again.
+    """
+    spark, outcome = responses.sparkSession, F.col("outcome")
+    causes = {"http_errors": F.count_if(outcome == HTTP_ERROR), "invalid_bodies": F.count_if(outcome == INVALID_JSON)}
+    failed, counts = write_and_measure(failed_responses(responses), scratch_path(spark, "failed-responses"), causes)
+    if exists(spark, failures_path):
+        known = spark.read.schema("response_id bigint").parquet(failures_path)
+        failed = failed.join(known, "response_id", "left_anti")
     failed.write.partitionBy("outcome").parquet(failures_path, "append")
-    failures = Failures(**counts.get)
+    failures = Failures(**counts)
     if failures.total:
         logger.info("%d error statuses and %d invalid bodies are set aside in %s", *failures, failures_path)
     return failures

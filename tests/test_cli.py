@@ -26,11 +26,19 @@ def test_every_command_and_plan_explains_itself():
     assert all(name in cli.build_parser().format_help() for name in cli.COMMANDS)
 
 
-def test_the_check_fails_if_any_response_did(run, path):
+def test_the_check_fails_if_any_response_did_and_keeps_it_once(spark, run, path):
     land(path("responses"), schemas.RESPONSES, [response(1)])
     assert run("check --responses @responses --quarantine @failed") == 0
     land(path("responses"), schemas.RESPONSES, [response(2, status_code=503)])
-    assert run("check --responses @responses --quarantine @failed") == 1
+    assert [run("check --responses @responses --quarantine @failed") for _ in range(2)] == [1, 1]
+    assert spark.read.parquet(path("failed")).count() == 1
+
+
+def test_only_a_job_that_prints_goes_without_a_checkpoint(run, path):
+    land(path("log"), schemas.RECORDS, [record(1)])
+    assert run("clean --log @log --backlog") == 0
+    with pytest.raises(SystemExit):
+        run("clean --log @log --sink @output --backlog")
 
 
 def test_strict_publishing_ends_with_a_message(run, path, caplog):
@@ -78,10 +86,20 @@ def test_from_readings_to_predictions(spark, run, path):
     run("predict --model @model --training @training --sink @predictions --checkpoint @a --backlog")
     run("replay --readings @readings --log @log")
     run("score-messages --model @model --log @log --output @live --checkpoint @b --backlog --finish")
-    for output in ("predictions", "live"):
-        assert [row.prediction for row in spark.read.parquet(path(output)).collect()] == [60.0] * 4
+    run("live-features --log @log --output @inputs --checkpoint @c --backlog --finish")
+    for _ in range(2):
+        run("score-folder --model @model --inputs @inputs --sink @followed --checkpoint @d --backlog")
+    for output in ("predictions", "live", "followed"):
+        assert [row.prediction for row in spark.read.parquet(path(output)).dropna().collect()] == [60.0] * 4
 
 
 def test_a_plan_runs_by_name(run, small_dir, path):
     assert run(f"run audits.field_quality --tables {small_dir} --sink @report") == 0
     assert os.listdir(path("report"))
+
+
+def test_a_plan_takes_its_dates(spark, run, small_dir, path):
+    run(f"run models.indexed_road_classes --tables {small_dir} --sink @report --split 2001-01-01")
+    assert not any(row.is_known for row in spark.read.parquet(path("report")).collect())
+    with pytest.raises(SystemExit):
+        run(f"run audits.field_quality --tables {small_dir} --split 2001-01-01")
