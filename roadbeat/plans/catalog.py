@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.plans import areas, audits, commutes, conditions, features, ingest, live, models, network, speeds
+from roadbeat.plans import (
+    areas,
+    audits,
+    commutes,
+    conditions,
+    features,
+    incidents,
+    ingest,
+    live,
+    models,
+    network,
+    speeds,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, features, live, audits, conditions, speeds, areas, commutes, network, models)
+_MODULES = (ingest, features, live, audits, conditions, incidents, speeds, areas, commutes, network, models)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.analytics import routes
+from roadbeat.analytics import corridors, routes
 from roadbeat.operators.validation import keep_valid
 from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
@@ -78,3 +78,24 @@ SELECT route_id, first(hour ORDER BY total, hour) AS best_hour, min(total) AS be
        first(hour ORDER BY total DESC, hour) AS worst_hour, max(total) AS worst_seconds
 FROM timed JOIN commute_routes USING (route_id) GROUP BY 1 HAVING bool_and(is_known)
 """
+
+
+def shared_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken stretches of three or more segments that three or more commutes have in common."""
+    return corridors.shared_corridors(tables.LEGS.read(spark, data_dir))
+
+
+SHARED_CORRIDORS_SQL = """
+WITH RECURSIVE uses AS (
+    SELECT route_id, leg_no, [segment_id] AS segment_ids FROM route_legs WHERE segment_id IS NOT NULL
+    UNION ALL
+    SELECT uses.route_id, uses.leg_no, list_append(segment_ids, segment_id) FROM uses JOIN route_legs leg
+      ON leg.route_id = uses.route_id AND leg.leg_no = uses.leg_no + len(segment_ids) WHERE segment_id IS NOT NULL),
+common AS (
+    SELECT min(route_id) AS first_route_id, first(leg_no ORDER BY route_id, leg_no) AS first_leg_no,
+           len(segment_ids)::INT AS legs, segment_ids, count(DISTINCT route_id) AS routes
+    FROM uses GROUP BY segment_ids HAVING legs >= 3 AND routes >= 3)
+SELECT * FROM common
+ANTI JOIN (SELECT unnest([segment_ids[2:], segment_ids[:-2]]) AS segment_ids, routes FROM common)
+USING (segment_ids, routes)
+"""

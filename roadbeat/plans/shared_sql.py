@@ -27,6 +27,7 @@ READINGS = _in_utc("flow_readings", "event_time", "landed_at")
 RECORDS = _in_utc("flow_messages", "event_time", "landed_at")
 RESPONSES = _in_utc("flow_responses", "fetched_at")
 ROUTES = _in_utc("commute_routes", "depart_at")
+INCIDENTS = _in_utc("road_incidents", "started_at", "cleared_at")
 
 
 def strict_json(text: str) -> str:

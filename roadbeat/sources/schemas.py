@@ -46,3 +46,4 @@ SEGMENTS = (
 )
 ROUTES = "route_id bigint, origin_junction bigint, destination_junction bigint, depart_at timestamp"
 LEGS = "route_id bigint, leg_no int, segment_id bigint"
+INCIDENTS = "incident_id bigint, segment_id bigint, started_at timestamp, cleared_at timestamp, kind string"

@@ -34,8 +34,9 @@ JUNCTIONS = Table("road_junctions", schemas.JUNCTIONS)
 SEGMENTS = Table("road_segments", schemas.SEGMENTS)
 ROUTES = Table("commute_routes", schemas.ROUTES)
 LEGS = Table("route_legs", schemas.LEGS)
+INCIDENTS = Table("road_incidents", schemas.INCIDENTS)
 
-ALL = (READINGS, MESSAGES, RESPONSES, JUNCTIONS, SEGMENTS, ROUTES, LEGS)
+ALL = (READINGS, MESSAGES, RESPONSES, JUNCTIONS, SEGMENTS, ROUTES, LEGS, INCIDENTS)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

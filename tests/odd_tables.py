@@ -59,10 +59,13 @@ def write_odd_tables(folder: str, seed: int = 7) -> None:
         ends = {"origin_junction": walk[0]["from_junction"], "destination_junction": walk[-1]["to_junction"]}
         content[tables.ROUTES].append({"route_id": route, **ends})
         content[tables.LEGS] += [{"route_id": route, "leg_no": 3000 * place, **leg} for place, leg in enumerate(walk)]
+    # A generator of their own leaves the other tables as they are when these rows change.
+    content[tables.INCIDENTS] = _with_copies(Random(seed), _incidents(Random(seed)))
     for table, rows in content.items():
         random.shuffle(rows)
         for part in range(3):
             land(table.path(folder), table.schema, rows[part::3])
+    land(tables.LEGS.path(folder), tables.LEGS.schema, _circling_legs(Random(seed)))
 
 
 def _segments(random: Random) -> list[dict]:
@@ -179,6 +182,27 @@ def _legs(random: Random) -> list[dict]:
     ]
 
 
+def _circling_legs(random: Random) -> list[dict]:
+    """Unlisted routes over so few segments that they share stretches, and drive some of them twice."""
+    return [
+        {"route_id": route, "leg_no": number, "segment_id": random.choice([*[100, 101] * 6, 999, None])}
+        for route in range(2000, 2040)
+        for number in range(1, 14)
+        if random.random() < 0.95
+    ]
+
+
+def _incidents(random: Random) -> list[dict]:
+    rows = []
+    for number in range(250):
+        start = random.choice([0, 1, 4, 5, 7, 9, 10, 12]) * DAY + 7 * HOUR + 2.5 * random.randrange(70)
+        length = random.choices([None, -5, 0, 2.5, 20, 90, 70 * 365 * DAY], [3, 3, 3, 20, 40, 20, 2])[0]
+        segment_id = random.choice([*range(100, 115), None, 999])
+        times = {"started_at": at(start), "cleared_at": None if length is None else at(start + length)}
+        rows.append({"incident_id": number, "segment_id": segment_id, **times, "kind": random.choice([None, " CRASH"])})
+    return rows
+
+
 def _walk(random: Random, segments: list[dict]) -> list[dict]:
     """Segments that really follow each other, unlike the legs of the other routes."""
     walk = [random.choice(segments)]

@@ -3,31 +3,59 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import timedelta
+from typing import Any
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.plans import areas, ingest, speeds
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.catalog import all_plans, sql_of
+from roadbeat.sources.storage import stage
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 PLANS_WITH_SQL = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture
+def unscalable_operators(spark, monkeypatch) -> set[str]:
+    """Those in the physical plan of any table that the test writes or fetches, or any stream that it waits for."""
+    found = set()
+
+    def watch(owner: type, method: str, explain: Callable[[Any], str]) -> None:
+        def run_and_inspect(self, *arguments, run=getattr(owner, method), **options):
+            result = run(self, *arguments, **options)
+            physical_plan = explain(self)
+            found.update(operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan)
+            return result
+
+        monkeypatch.setattr(owner, method, run_and_inspect)
+
+    watch(type(spark.range(0)), "toArrow", lambda rows: rows._jdf.queryExecution().simpleString())
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df._jdf.queryExecution().simpleString())
+    watch(StreamingQuery, "awaitTermination", lambda query: query._jsq.explainInternal(False))
+    return found
+
+
 @pytest.mark.parametrize("name", PLANS_WITH_SQL)
-def test_plan_gives_the_rows_of_its_sql(spark, on_both_table_sets, name):
+def test_plan_gives_the_rows_of_its_sql(spark, on_both_table_sets, unscalable_operators, name):
     def check(data_dir: str) -> None:
         plan = PLANS_WITH_SQL[name]
-        result = plan(spark, data_dir)
-        rows = result.toArrow()
+        rows = plan(spark, data_dir).toArrow()
         assert rows.num_rows > 0
         assert_matches_sql(rows, data_dir, sql_of(plan))
-        physical_plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan]
 
     on_both_table_sets(check)
+    assert not unscalable_operators
+
+
+def test_a_cross_join_is_noticed_even_if_only_its_stored_result_is_returned(spark, unscalable_operators):
+    stage(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs").toArrow()
+    assert unscalable_operators
 
 
 @pytest.mark.parametrize(
