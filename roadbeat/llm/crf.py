@@ -150,6 +150,8 @@ class LanguageTagger:
         )
         if len(names) < 2:
             return model
+        # Start from the odds that the next word keeps the language, which AdaGrad would take long to reach.
+        np.fill_diagonal(model.transitions, np.log1p(len(everything.codes) / len(passages) * len(names)))
         random = np.random.default_rng(seed)
         steps = -(-len(passages) // PASSAGES_PER_STEP)
         rates, parameters = (LEARNING_RATE, TRANSITION_RATE), (model.weights, model.transitions)
