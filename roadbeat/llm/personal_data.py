@@ -2,7 +2,8 @@
 
 One Aho-Corasick pass finds the anchors of all kinds: at-signs, digits, URL schemes and cue words. From each anchor the
 parser of its kind expands to the borders of the item and validates it. Within a kind, items are leftmost and do not
-overlap, and no part of an item that fails validation is tried again. Items of different kinds may overlap.
+overlap, and no part of an item that fails validation is tried again. Items of different kinds may overlap, and the
+``joined`` kinds pick out a card or phone number that failed only because another number stands right beside it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from roadbeat.llm.columns import in_batches, whole_text
 from roadbeat.llm.spans import masked
 
-# The kinds that their shape alone gives away. The others need a scheme or a cue beside them.
+# The kinds that their shape alone gives away. The others depend on what stands beside them.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -97,7 +98,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]+(?:(?:\.| dot | ?[\[(]dot[\])] ?)[a-z0-9-]+)+", re.I | re.A)
 _THREE_OCTETS = re.compile(r"(?:\.[0-9]+){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+_CARD_LAYOUT = re.compile(r"(?<![0-9])[0-9]{4}(?:[0-9]{10,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})(?![0-9])")
+_GAP_BETWEEN_DIGITS = re.compile(r"[0-9][ -][0-9]")
 _DIALLED = re.compile(r"[ ().0-9-]+[0-9]")
+_TEN_DIGITS_AND_REST_OF_GROUP = re.compile(r"(?:[^0-9]*[0-9]){10}[0-9]*")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*")
 _USER_INFO = re.compile(r"([^\s/@:]+(?::[^\s/@]*)?)@\w")
 _AFTER_CUE = re.compile(r"\b\.?(?: (?:number|num|no|nr|id)\b\.?)?(?: is\b)?[ \t:#=\"']{0,6}", re.I)
@@ -162,6 +166,15 @@ def _card(text: str, start: int, end: int, floor: int) -> Item | None:
     return Item(start, number.end(), 12 <= len(digits) <= 19 and _passes_luhn(digits))
 
 
+def _joined_card(text: str, start: int, end: int, floor: int) -> Item | None:
+    """A card in one of its usual layouts, within a longer run of digit groups."""
+    card = _CARD_LAYOUT.match(text, start)
+    if not card or not _passes_luhn(_digits(card[0])):
+        return None
+    gaps = (_GAP_BETWEEN_DIGITS.match(text, place) for place in (start - 2, card.end() - 1) if place >= 0)
+    return Item(*card.span(), any(gaps))
+
+
 def _passes_luhn(digits: list[int]) -> bool:
     return (sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
 
@@ -171,6 +184,15 @@ def _phone(text: str, start: int, end: int, floor: int) -> Item | None:
     return Item(start, rest.end(), 9 <= len(_digits(text[start : rest.end()])) <= 15) if rest else None
 
 
+def _joined_phone(text: str, start: int, end: int, floor: int) -> Item | None:
+    """The first groups of an international number that runs on for too long, once they have enough digits."""
+    rest = _DIALLED.match(text, end)
+    if not rest or len(_digits(rest[0])) < 15:
+        return None
+    number = _TEN_DIGITS_AND_REST_OF_GROUP.match(text, start, rest.end())
+    return Item(*number.span(), len(_digits(number[0])) <= 15)
+
+
 def _login(text: str, start: int, end: int, floor: int) -> Item | None:
     user_info = _USER_INFO.match(text, end)
     return Item(*user_info.span(1)) if user_info else None
@@ -206,6 +228,8 @@ RULES = (
     Rule("ip", [f".{digit}" for digit in string.digits], _ip),
     Rule("card", list(string.digits), _card),
     Rule("phone", [f"+{digit}" for digit in string.digits], _phone),
+    Rule("joined_card", list(string.digits), _joined_card),
+    Rule("joined_phone", [f"+{digit}" for digit in string.digits], _joined_phone),
     Rule("spelled_email", ["[at]", "(at)"], _spelled_email),
     Rule("ipv6", [f":{digit}" for digit in "0123456789abcdef"], _ipv6),
     Rule("login", ["://"], _login),

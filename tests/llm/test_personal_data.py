@@ -67,6 +67,8 @@ def test_anchor_expansion_finds_what_the_patterns_find(parts):
         ("1.2.3." + "0" * 5000 + " 1.2.3." + "9" * 5000, [("ip", "1.2.3." + "0" * 5000)]),
         ("4111-1111-1111-1111, 4111 1111 1111 1112", [("card", "4111-1111-1111-1111")]),
         ("😀 +1 (555) 010-0199.", [("phone", "+1 (555) 010-0199")]),
+        ("+1 555-010-0199 4111111111111111", [("joined_phone", "+1 555-010-0199"), ("joined_card", "4" + "1" * 15)]),
+        ("10.0.0.123 4111 1111 1111 1111 12", [("ip", "10.0.0.123"), ("joined_card", "4111 1111 1111 1111")]),
         ("ask kim [at] example [dot] org now", [("spelled_email", "kim [at] example [dot] org")]),
         ("from 2001:db8::7334 at 12:30:45, a[1::2]", [("ipv6", "2001:db8::7334")]),
         ("ftp://kim:opensesame@host/ and http://host/", [("login", "kim:opensesame")]),
