@@ -1,8 +1,8 @@
 """Telling crashes and other sudden incidents from the daily rush.
 
-No table records incidents, so the labels come from hindsight: congestion is an incident if the point is far slower
-than at that time on other days. The model never sees that norm. It learns from the last half hour of a segment and
-of its neighbours, and so also works on roads that have no history yet.
+The labels come from hindsight and need no incident log: congestion is an incident if the point is far slower than at
+that time on other days. The model never sees that norm. It learns from the last half hour of a segment and of its
+neighbours, and so also works on roads that have no history yet.
 """
 
 from __future__ import annotations
