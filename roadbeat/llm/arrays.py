@@ -89,5 +89,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def unpacked(packed: pa.Array) -> pa.ListArray:
+    """The 32-bit integers of which each row of a binary array consists."""
+    data, offsets = flat_bytes(packed)
+    return list_array(data.view("<i4"), offsets // 4)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -6,21 +6,26 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from roadbeat.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
-from roadbeat.llm.chunks import ChunkedEncoder
+from roadbeat.llm.arrays import binary_array, flat_bytes, offsets_of, unpacked
+from roadbeat.llm.chunks import ChunkedEncoder, between_pairs
 from roadbeat.llm.columns import Kernel, in_batches, whole_text
 
 CHUNKS_PER_CALL = 512
 
+# In UTF-8, all white space beyond ASCII begins with one of these.
+_FIRST_BYTES_OF_WIDE_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
+
 
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
     """The ids that the library gives the whole text without adding special tokens, then ``end_id``. Null is empty."""
@@ -39,15 +44,12 @@ def _encoder(definition: str, end_id: int | None) -> Kernel:
         spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
         lengths = np.zeros(max(spellings) + 1, np.int64)
         lengths[list(spellings)] = list(map(len, spellings.values()))
-        encode = ChunkedEncoder(_separable(list(added.values())), partial(_encode_together, tokenizer, lengths))
+        cuts = partial(_word_starts, _separable(list(added.values())), _opening(list(added.values())))
+        encode = ChunkedEncoder(cuts, partial(_encode_together, tokenizer, lengths, cuts))
     else:
-        encode = ChunkedEncoder(np.zeros((256, 256), bool), partial(_encode_each, tokenizer))
-
-    def encode_and_end(texts: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(encode(texts))
-        return list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-
-    return encode if end_id is None else encode_and_end
+        encode = ChunkedEncoder(partial(np.zeros_like, dtype=bool), partial(_encode_each, tokenizer))
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
+    return lambda texts: unpacked(pc.binary_join_element_wise(encode(texts), end, b""))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -61,16 +63,13 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token[name] for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
+        and not any(character.isspace() for token in settings["added_tokens"] for character in token["content"])
     )
 
 
 def _separable(added_tokens: list[bytes]) -> np.ndarray:
-    """The byte pairs at which the standard split always starts a word, and which lie within no added token.
-
-    Those are a visible ASCII character before white space, and an ASCII letter before a digit or punctuation.
-    """
+    """The pairs of an ASCII letter and a digit or punctuation mark, unless they occur in an added token."""
     separable = np.zeros((256, 256), bool)
-    separable[0x21:0x7F, list(string.whitespace.encode())] = True
     separable[np.ix_(list(string.ascii_letters.encode()), list((string.digits + string.punctuation).encode()))] = True
     for token in added_tokens:
         for neighbours in pairwise(token):
@@ -78,16 +77,31 @@ def _separable(added_tokens: list[bytes]) -> np.ndarray:
     return separable
 
 
-def _encode_together(tokenizer: Tokenizer, token_lengths: np.ndarray, chunks: list[str]) -> list[bytes]:
-    """Encode many chunks per call, and tell their ids apart by the bytes that they cover."""
-    ids = array("i")
-    for start in range(0, len(chunks), CHUNKS_PER_CALL):
-        words = chunks[start : start + CHUNKS_PER_CALL]
-        ids.extend(tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids)
-    ids = np.array(ids, np.int32)
-    offsets = offsets_of(token_lengths[ids]).searchsorted(flat_bytes(pa.array(chunks, pa.string()))[1])
-    return binary_array(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+def _opening(added_tokens: list[bytes]) -> np.ndarray:
+    """The pairs of ASCII white space and a byte that starts neither white space of any kind nor an added token."""
+    spaces, opening = string.whitespace.encode(), np.zeros((256, 256), bool)
+    opening[list(spaces), 0x21:] = True
+    opening[:, [*_FIRST_BYTES_OF_WIDE_SPACES, *(token[0] for token in added_tokens)]] = False
+    return opening
+
+
+def _word_starts(separable: np.ndarray, opening: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Bytes at which the standard split starts a word, whatever else the text holds."""
+    return between_pairs(separable, data) | np.roll(between_pairs(opening, data), -1)
+
+
+def _encode_together(
+    tokenizer: Tokenizer, token_lengths: np.ndarray, cuts: Callable[[np.ndarray], np.ndarray], chunks: pa.Array
+) -> pa.Array:
+    """Join the chunks wherever they could be cut apart again, and tell their ids apart by the bytes they cover."""
+    data, offsets = flat_bytes(chunks)
+    apart = ~cuts(data)[offsets[:-1]] | (np.diff(offsets) == 1)
+    apart[::CHUNKS_PER_CALL] = True
+    runs = binary_array(data, offsets[np.append(apart, True)]).view(pa.string())
+    ids = flat_bytes(_encode_each(tokenizer, runs))[0].view("<u4")
+    return binary_array(ids, offsets_of(token_lengths[ids]).searchsorted(offsets))
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts.to_pylist())
+    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from roadbeat.llm.arrays import binary_array, flat_bytes, list_array
+from roadbeat.llm.arrays import binary_array, flat_bytes
 
-REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 160
+REMEMBERED_BYTES = 16 << 20
 
 
 class ChunkedEncoder:
-    """Maps a batch of texts to lists of ids, and remembers a bounded number of chunks between batches.
+    """Maps a batch of texts to their ids, packed as 32-bit integers. It remembers the chunks that it saw last.
 
-    ``separable[a, b]`` says whether a text may be cut between the bytes a and b without changing its ids. ``encode``
-    gives the ids of each of some chunks, packed as 32-bit integers.
+    ``cuts`` says for each of some bytes whether a text may be cut before it without changing its ids. ``encode`` gives
+    the packed ids of each of some chunks, which come sorted.
     """
 
-    def __init__(self, separable: np.ndarray, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._separable, self._encode = separable.ravel(), encode
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._cuts, self._encode = cuts, encode
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._separable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        cut = np.append(self._cuts(data), True)
+        # What follows a text's last byte is another text, and says nothing about a cut before that byte.
+        cut[offsets - 1] = False
         cut[offsets] = True
         borders = np.flatnonzero(cut)
         chunks = binary_array(data, borders).view(pa.string()).dictionary_encode()
-        packed, places = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
-        return list_array(packed.view(np.int32), places[borders.searchsorted(offsets)] // 4)
-
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known, chunks = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in known]
-        known.update(zip(new, self._encode(new)))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 4 * sum(map(len, new))
-        return pa.array([known[chunk] for chunk in chunks], pa.binary())
+        packed, places = flat_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
+        return binary_array(packed, places[borders.searchsorted(offsets)])
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._chunks, distinct)
+        is_new, known = np.ones(len(distinct), bool), places.drop_null().to_numpy()
+        is_new[known] = False
+        new = np.flatnonzero(is_new)[pc.sort_indices(distinct.filter(is_new))]
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), self._encode(distinct.take(new))])
+        ids = found.take(np.argsort(np.concatenate([known, new])))
+
+        self._chunks = pa.concat_arrays([distinct, self._chunks.filter(places.is_null())])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
+        room = len(self._chunks) * REMEMBERED_BYTES // max(1, self._chunks.nbytes + self._ids.nbytes)
+        self._chunks, self._ids = self._chunks[:room], self._ids[:room]
+        return ids
+
+
+def between_pairs(separable: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each byte, whether ``separable`` marks the pair of the byte before it and itself."""
+    return separable.ravel()[(np.roll(data, 1).astype(np.uint16) << 8) | data]

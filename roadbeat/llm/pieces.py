@@ -13,39 +13,44 @@ decoding restores every text exactly.
 from __future__ import annotations
 
 import math
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from roadbeat.llm.arrays import binary_array, flat_bytes, offsets_of
-from roadbeat.llm.chunks import ChunkedEncoder
-from roadbeat.llm.columns import Kernel, in_batches, whole_text
+from roadbeat.llm.arrays import binary_array, flat_bytes, offsets_of, struct_array, unpacked
+from roadbeat.llm.chunks import ChunkedEncoder, between_pairs
+from roadbeat.llm.columns import Kernel, in_batches, whole_text, with_fields
 from roadbeat.llm.piece_model import BYTE, NORMAL, PieceModel
 
 REMEMBERED_PAIRS = 1 << 17
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``piece_ids`` and ``n_pieces`` for each row's whole ``text``, in place of any columns of those names.
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
+    """Add ``n_pieces`` and ``piece_ids`` for each row's whole ``text``, in place of any columns of those names.
 
-    Null and empty texts have no pieces. Every row is kept, repeated or not, and no other column is read.
+    With ``verify`` the ids are also decoded, and ``round_trip`` says whether that gave the text back. There are no
+    start or end marks, and null and empty texts have no pieces. Of equally good paths, the one with the longer last
+    piece wins. Every row is kept, repeated or not, and no other column is read.
     """
-    encoded = docs.withColumn("piece_ids", piece_ids("text", model))
-    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
+    def make_kernel() -> Kernel:
+        encode, decode = _encoder(model), _decoder(model)
 
-def piece_ids(text: Column | str, model: PieceModel) -> Column:
-    """The ids of a text, without start or end marks. Of equally good paths, the one with the longer last piece wins."""
-    text = whole_text(text)
-    if model.leading_space:
-        text = F.when(text == "", "").otherwise(F.concat(F.lit(" "), text))
-    return in_batches(text, partial(_encoder, model), "array<int>")
+        def kernel(texts: pa.Array) -> pa.Array:
+            ids = encode(texts.cast(pa.string()))
+            check = {"round_trip": pc.equal(decode(ids), texts)} if verify else {}
+            return struct_array(n_pieces=ids.value_lengths().cast(pa.int64()), piece_ids=ids, **check)
+
+        return kernel
+
+    result = "n_pieces bigint, piece_ids array<int>" + (", round_trip boolean" if verify else "")
+    return with_fields(docs, in_batches(whole_text(), make_kernel, result))
 
 
 def piece_text(ids: Column, model: PieceModel) -> Column:
@@ -57,50 +62,63 @@ class Segmenter:
     """Finds the best path of pieces through a text."""
 
     def __init__(self, model: PieceModel) -> None:
-        entries = list(enumerate(zip(model.surfaces(), model.types)))
-        self.ids = {surface.decode(): number for number, (surface, kind) in entries if kind == NORMAL}
-        self._byte_ids = {surface[0]: number for number, (surface, kind) in entries if kind == BYTE}
-        self._scores = {piece: model.scores[number] for piece, number in self.ids.items()}
+        self.scores, self._packed, self._packed_bytes = {}, {}, {}
+        for number, (surface, kind, score) in enumerate(zip(model.surfaces(), model.types, model.scores)):
+            if kind == NORMAL:
+                self.scores[surface.decode()], self._packed[surface.decode()] = score, number.to_bytes(4, "little")
+            elif kind == BYTE:
+                self._packed_bytes[surface[0]] = number.to_bytes(4, "little")
+        self._characters = {piece for piece in self.scores if len(piece) == 1}
         # SentencePiece scores a character that has no piece 10 below its worst piece.
-        self._fallback_score = min(self._scores.values()) - 10
+        self._fallback_score = min(self.scores.values()) - 10
         self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._merges_to) if model.merges_pairs else lambda *pair: True
         self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
+        for piece, score in self.scores.items():
             self._automaton.add_word(piece, (piece, len(piece), score))
         self._automaton.make_automaton()
 
-    def encode(self, text: str) -> array:
-        last, ids, end = self._last_pieces(text), array("i"), len(text)
-        while end:
-            piece = last[end]
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            end -= len(piece)
-        ids.reverse()
-        return ids
-
-    def _last_pieces(self, text: str) -> list[str]:
-        """For each position, the last piece of the best path that ends there."""
-        best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
-        may_follow = self._may_follow
-        matches = self._automaton.iter(text)
-        if not self.ids.keys() >= set(text):
-            strangers = [(at, (char, 1, self._fallback_score)) for at, char in enumerate(text) if char not in self.ids]
-            matches = sorted([*matches, *strangers], key=lambda match: match[0])
-        for end, (piece, length, score) in matches:
-            end += 1
-            score += best[end - length]
-            if score > best[end] and may_follow(last[end - length], piece):
-                best[end], last[end] = score, piece
-        return last
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text.
+
+        For each position, ``best`` and ``last`` hold the score and the last piece of the best path that ends there.
+        They depend only on the text so far, so they are kept as far as a text begins like the one before it.
+        """
+        best, last, previous, may_follow, packed = [0.0], [""], "", self._may_follow, self._packed
+        for text in texts:
+            shared = 0
+            for ours, theirs in zip(text, previous):
+                if ours != theirs:
+                    break
+                shared += 1
+            rest, previous = len(text) - shared, text
+            best[shared + 1 :], last[shared + 1 :] = [-math.inf] * rest, [""] * rest
+
+            for end, (piece, length, score) in self._matches(text):
+                if end >= shared:
+                    end += 1
+                    score += best[end - length]
+                    if score > best[end] and may_follow(last[end - length], piece):
+                        best[end], last[end] = score, piece
+
+            path, end = [], len(text)
+            while end:
+                piece = last[end]
+                path.append(packed.get(piece) or b"".join(self._packed_bytes[byte] for byte in piece.encode()))
+                end -= len(piece)
+            yield b"".join(path[::-1])
+
+    def _matches(self, text: str) -> Iterable[tuple[int, tuple[str, int, float]]]:
+        """Every piece in the text by its last position, and every character that has no piece."""
+        if self._characters.issuperset(text):
+            return self._automaton.iter(text)
+        strangers = [(at, (char, 1, self._fallback_score)) for at, char in enumerate(text) if char not in self.scores]
+        return sorted([*self._automaton.iter(text), *strangers], key=lambda match: match[0])
 
     def _merges_to(self, left: str, right: str) -> bool:
         """Whether merging the best pair again and again, leftmost first, turns the joint text into these two pieces."""
         parts = list(left + right)
         while len(parts) > 1:
-            gains = [self._scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
+            gains = [self.scores.get(first + second, -math.inf) for first, second in pairwise(parts)]
             place = gains.index(max(gains))
             if gains[place] == -math.inf:
                 break
@@ -113,9 +131,20 @@ def _encoder(model: PieceModel) -> Kernel:
     # A text may be cut between two characters whose touching bytes are neighbours in no piece.
     separable = np.ones((256, 256), bool)
     separable[:, 0x80:0xC0] = False
-    for neighbours in {pair for piece in segmenter.ids for pair in pairwise(piece.encode())}:
+    for neighbours in {pair for piece in segmenter.scores for pair in pairwise(piece.encode())}:
         separable[neighbours] = False
-    return ChunkedEncoder(separable, lambda chunks: [segmenter.encode(chunk).tobytes() for chunk in chunks])
+
+    def segment(chunks: pa.Array) -> pa.Array:
+        return pa.array(list(segmenter.encode(chunks.to_numpy(zero_copy_only=False))), pa.binary())
+
+    by_chunks = ChunkedEncoder(partial(between_pairs, separable), segment)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        if model.leading_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        return unpacked(by_chunks(texts))
+
+    return encode
 
 
 def _decoder(model: PieceModel) -> Kernel:

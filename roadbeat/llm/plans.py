@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from roadbeat.llm import personal_data, secret_scan
 from roadbeat.llm.arrays import flat_values, struct_array
 from roadbeat.llm.byte_pairs import token_ids
-from roadbeat.llm.columns import in_batches, whole_text
+from roadbeat.llm.columns import in_batches
 from roadbeat.llm.language_id import fit_tagger, identify_languages
 from roadbeat.llm.language_model import score_texts, train_language_model
 from roadbeat.llm.mixing import plan_mix, repeating_weights
 from roadbeat.llm.near_duplicates import jaccard_join
 from roadbeat.llm.piece_model import PieceModel
-from roadbeat.llm.pieces import encode_pieces, piece_text
+from roadbeat.llm.pieces import encode_pieces
 from roadbeat.llm.search import exact_top_k, quantized
 from roadbeat.llm.spans import span_summary
 from roadbeat.llm.token_files import read_token_files, write_token_files
@@ -51,9 +51,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 def encoded_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    restored = piece_text(F.col("piece_ids"), model) == whole_text()
-    encoded = encode_pieces(_texts(spark, data_dir), model)
-    return encoded.select("doc_id", "n_pieces", "piece_ids", restored.alias("round_trip"))
+    return encode_pieces(_texts(spark, data_dir), model, verify=True).drop("text")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,8 +39,9 @@ def test_the_sample_corpus_gets_the_ids_of_the_library(spark, medium_dir):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([*"aehinrst  .=-*/\r\né東😀𐍈", "the", "ing", "    ", "aaaa", "===="]), min_size=1))
 def test_the_single_pass_equals_merging_pairs(parts):
-    text = "".join(parts)
-    assert list(SEGMENTER.encode(f" {text}")) == LIBRARY.encode(text)
+    texts = ["".join(parts), "".join(parts[:2] + parts), parts[0]]
+    encoded = SEGMENTER.encode(f" {text}" for text in texts)
+    assert [np.frombuffer(packed, "<i4").tolist() for packed in encoded] == [LIBRARY.encode(text) for text in texts]
 
 
 def test_a_unigram_model_gets_the_best_scoring_path(spark, small_dir, tmp_path):
