@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
@@ -11,6 +12,8 @@ from roadbeat.operators.iteration import Passes
 from roadbeat.session import build_session, local_settings
 from tests.odd_tables import write_odd_tables
 
+SECONDS_BETWEEN_LOSSES = 1.5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,6 +63,24 @@ def passes(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Makes Spark forget all shuffle output again and again, as it does when an executor dies."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.sparkContext._jsc.sc().env().executorId()
+    done = threading.Event()
+
+    def lose() -> None:
+        while not done.wait(SECONDS_BETWEEN_LOSSES):
+            tracker.removeOutputsOnExecutor(executor)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture
 def path(tmp_path):
     """Makes paths in the test's own folder."""

@@ -2,34 +2,10 @@
 
 from __future__ import annotations
 
-import threading
-
-import pytest
-
 from roadbeat.plans import commutes, network
 from tests.brute_force import Network
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-SECONDS_BETWEEN_LOSSES = 1.5
-
-
-@pytest.fixture
-def losing_executors(spark):
-    """Makes Spark forget all shuffle output again and again, as it does when an executor dies."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    executor = spark.sparkContext._jsc.sc().env().executorId()
-    done = threading.Event()
-
-    def lose() -> None:
-        while not done.wait(SECONDS_BETWEEN_LOSSES):
-            tracker.removeOutputsOnExecutor(executor)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
 
 def test_numbered_cells_and_star_passes(spark, odd_dir, losing_executors):
     assert_same_rows(network.jam_life_cycles(spark, odd_dir), Network(odd_dir).jam_life_cycles())
