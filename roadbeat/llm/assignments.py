@@ -63,7 +63,7 @@ def assignments(text: str) -> Iterator[Assignment]:
 
 
 def _statement(text: str, start: int) -> tuple[list[Token], int]:
-    """The tokens up to the first line end that no operator precedes, between edges, and the place after them."""
+    """The tokens up to the first line end that no plus sign precedes, between edges, and the place after them."""
     tokens, end = [_EDGE] * 3, len(text)
     for match in _TOKEN.finditer(text, start):
         kind = match.lastgroup
@@ -96,7 +96,7 @@ def _is_annotation(tokens: list[Token], place: int) -> bool:
 
 def _operands(tokens: list[Token], place: int) -> list[Token]:
     last = place + 1
-    while tokens[last + 1].kind == "plus":
+    while tokens[last].kind in ("word", "string") and tokens[last + 1].kind == "plus":
         last += 2
     operands, after = tokens[place + 1 : last + 1 : 2], tokens[last + 1]
     is_call = operands[-1].kind == "word" and after.text in ("(", "[") and after.start == operands[-1].end

@@ -21,7 +21,8 @@ UNDETERMINED = "und"
 
 # At most 301 characters, ending at white space where there is some.
 _PASSAGE = r"(?s).{1,300}(?:\s|\z)|.{1,300}"
-_VERDICT = "lang_pred string, score double, lang_spans array<struct<lang: string, first_word: int, last_word: int>>"
+_LETTER = r"\p{L}"
+_RESULT = "lang_pred string, score double, lang_spans array<struct<lang: string, first_word: int, last_word: int>>"
 
 
 def fit_tagger(
@@ -33,7 +34,7 @@ def fit_tagger(
     ``passages_per_language`` distinct passages of about 300 characters, drawn by hash from all over about
     ``documents_per_language`` documents. The same rows give the same model, in any order.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
@@ -41,7 +42,7 @@ def fit_tagger(
         labelled.join(F.broadcast(languages), "lang")
         .where(draw * F.col("count") < documents_per_language)
         .select("lang", F.explode(F.regexp_extract_all(whole_text(), F.lit(_PASSAGE), 0)).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}"))
+        .where(F.col("passage").rlike(_LETTER))
         .distinct()
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= passages_per_language)
@@ -58,24 +59,29 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     sorts first. The spans are the runs of words with one language, by word numbers from 0. A text that is null or has
     no letter is ``und`` with score 0, as is every text if the tagger knows no language. Every row is kept.
     """
-    return with_fields(docs, _verdict(tagger))
+    return with_fields(docs, _prediction(tagger))
 
 
 def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float = 0.5) -> DataFrame:
-    """The rows of which one language has at least the share ``min_score``. It fills in a ``lang`` that is null."""
-    name = spare_name(docs, "verdict")
+    """The rows of which one language has at least the share ``min_score``. It fills in a ``lang`` that is null.
+
+    A tagger that knows no language has no ground to reject a text, so then all those with a letter stay.
+    """
+    if not tagger.languages:
+        return docs.where(whole_text().rlike(_LETTER))
+    name = spare_name(docs, "prediction")
     language, score = F.col(name)["lang_pred"], F.col(name)["score"]
-    kept = docs.withColumn(name, _verdict(tagger)).where((language != UNDETERMINED) & (score >= min_score))
+    kept = docs.withColumn(name, _prediction(tagger)).where((language != UNDETERMINED) & (score >= min_score))
     return kept.withColumn("lang", F.coalesce("lang", language)).drop(name)
 
 
-def _verdict(tagger: LanguageTagger) -> Column:
+def _prediction(tagger: LanguageTagger) -> Column:
     # The memory that a batch needs grows with the number of languages.
     max_bytes = BATCH_BYTES * 4 // max(4, len(tagger.languages))
-    return in_batches(whole_text(), lambda: partial(_judge, tagger), _VERDICT, max_bytes)
+    return in_batches(whole_text(), lambda: partial(_identify, tagger), _RESULT, max_bytes)
 
 
-def _judge(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
+def _identify(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
     if not tagger.languages:
         no_spans = _spans(pa.array([], pa.string()), *[np.zeros(0)] * 2, np.zeros(len(texts) + 1, int))
         unknown = pa.repeat(UNDETERMINED, len(texts))

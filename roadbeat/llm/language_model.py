@@ -6,7 +6,7 @@ share is its count plus one, and one more share is kept for unseen tokens. So pr
 vocabulary, however large it is, while the network has a fixed size.
 
 Counts and training cover every training token. Each task trains a copy of the network on its own rows, and the copies
-are averaged after each round. The counts stay in a table; only a bounded number of the largest go to the tasks.
+are averaged after each phase. The counts stay in a table; only a bounded number of the largest go to the tasks.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ from roadbeat.sources.storage import stage
 # No word can be spelled like this.
 END = " "
 LONGEST_COMMON_TOKEN = 64
-# The eighths of the texts, by hash, that each round learns from, and its learning rate. The short first round gives
+# The eighths of the texts, by hash, that each phase learns from, and its learning rate. The short first phase gives
 # the copies a common starting point, from which their average makes sense.
-ROUNDS = (((0,), 0.3), ((1, 2, 3, 4, 5, 6, 7), 0.15))
+PHASES = (((0,), 0.3), ((1, 2, 3, 4, 5, 6, 7), 0.15))
 
 
 @dataclass(frozen=True)
@@ -131,8 +131,8 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     vocabulary = Vocabulary(shape, tokens, common["count"].to_numpy(), masses)
 
     network = Network.initial(vocabulary.start_symbol + 1, vocabulary.unigram, shape.context, shape.dimensions)
-    for eighths, rate in ROUNDS:
-        network = _train_round(texts.where(F.pmod(F.xxhash64("text"), 8).isin(*eighths)), vocabulary, network, rate)
+    for eighths, rate in PHASES:
+        network = _train_phase(texts.where(F.pmod(F.xxhash64("text"), 8).isin(*eighths)), vocabulary, network, rate)
     n_tokens = int(class_counts.sum() + own["count"].to_numpy().sum())
     return LanguageModel(vocabulary, network, counts.where(~is_common), n_tokens, int(class_tokens.sum()) + len(own))
 
@@ -178,7 +178,7 @@ def _rare_sums(rows: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _train_round(texts: DataFrame, vocabulary: Vocabulary, network: Network, rate: float) -> Network:
+def _train_phase(texts: DataFrame, vocabulary: Vocabulary, network: Network, rate: float) -> Network:
     """The mean of the networks that the tasks train from ``network``, weighted by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

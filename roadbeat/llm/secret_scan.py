@@ -50,7 +50,7 @@ _PLACEHOLDER = re.compile(
     r"<.*>|(?:your|example|dummy|insert)[ _-].*|change_?me|placeholder|redacted|required|optional|undefined|disabled",
     re.I | re.S,
 )
-_REFERENCE = re.compile(r"\$?\{\{? ?([\w.]+) ?\}?\}|\$([A-Za-z_]\w*)")
+_INTERPOLATION = re.compile(r"\$?\{\{? ?([\w.]+) ?\}?\}|\$([A-Za-z_]\w*)")
 _VARIABLE = re.compile(r"[A-Za-z]+(?:[._][A-Za-z]+)+|\$[A-Za-z_]\w*")
 _STRONG_BITS = 96
 
@@ -139,12 +139,12 @@ def _evaluate(operands: list[Token], constants: dict[str, _Constant]) -> _Consta
         if operand.kind == "word" or (operand.kind == "bare" and _VARIABLE.fullmatch(operand.text)):
             return _Constant()
         parts, done = [], 0
-        for reference in _REFERENCE.finditer(operand.text):
-            if (name := reference[1] or reference[2]) in constants:
+        for mention in _INTERPOLATION.finditer(operand.text):
+            if (name := mention[1] or mention[2]) in constants:
                 value.add_constant(constants[name])
-                parts.append(operand.text[done : reference.start()])
-                done = reference.end()
-            elif reference[1] or reference[0] == operand.text:
+                parts.append(operand.text[done : mention.start()])
+                done = mention.end()
+            elif mention[1] or mention[0] == operand.text:
                 return _Constant()
         value.add_literal(operand, "".join([*parts, operand.text[done:]]))
     return value

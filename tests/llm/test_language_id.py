@@ -62,7 +62,7 @@ def test_a_switch_of_language_is_found(spark, tagger, passages):
 
 def test_texts_without_a_main_language_go_and_missing_labels_are_filled(spark, tagger, passages):
     texts = [" ".join(passages["fr"]), " ".join(passages["en"]), " ".join(sum(passages.values(), [])), "12 34", None]
-    docs = documents(spark, texts, lang=[None, "en-GB", "en", "en", "en"]).selectExpr("*", "1 AS verdict")
+    docs = documents(spark, texts, lang=[None, "en-GB", "en", "en", "en"]).selectExpr("*", "1 AS prediction")
     kept = keep_identified(docs, tagger)
     assert kept.columns == docs.columns
     assert [(row["doc_id"], row["lang"]) for row in records(kept)] == [(0, "fr"), (1, "en-GB")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -45,6 +46,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir):
     assert all(library.decode(row["piece_ids"]) == row["text"] for row in tokenized.values())
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 3, 4, 5, 6, 7, 8, 10, 11, None]),
+        ("near_duplicates", [0, 1, 2, 3, *range(5, 12)]),
+        ("personal_data", [*range(12), 3, None]),
+        ("source_mix", None),
+        ("sentencepiece", [*range(12), 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_without_labels_or_sources(spark, name, kept_ids):
+    docs = odd_documents(spark, "prediction", "digest", "spans", "plan", "size", "fields")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    kept = Counter(row["doc_id"] for row in records(result) if row["plan"] == row["fields"] == "extra")
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert kept == Counter(kept_ids) if kept_ids else kept.keys() == {*range(3, 12), None}
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(plans.DOCUMENTS.path(str(tmp_path)))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
