@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns that they were given. Nulls, empty texts and repeated rows are treated as the stage's operator describes, and
+columns that they were given. Texts of any length are read whole, further columns of any name are carried along, and
 no documents give no rows.
 """
 
@@ -24,28 +24,35 @@ from roadbeat.sources.storage import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in which no language has half the words. Fill in a missing ``lang``.
 
-    The languages are learned from the documents that have a label, so without any labels nothing is kept.
+    The languages are learned from the documents that have a label; without any, all that have a letter stay. Null
+    and empty texts go, and repeated rows stay or go together.
     """
     return keep_identified(docs, fit_tagger(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of rows that share an id one stays, and rows without an id go. Null and blank texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and bring ``n_chars`` up to date. Every document stays."""
+    """Mask personal data and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents to give each source its share of words. A repeated document keeps its id."""
+    """Drop and repeat documents to give each source its share of words. A repeated document keeps its id.
+
+    Null is a source of its own. Texts without words go, and rows that are repeated already get equally many copies.
+    """
     return mix(docs, word_count(), repeating_weights(docs, plans.MIX_WEIGHTS), plans.MIX_BUDGET, plans.MIX_COPIES)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each document, and their number."""
+    """Add the SentencePiece ids of each row and their number, which is 0 for null and empty texts."""
     return encode_pieces(docs, PieceModel.load(plans.tokenizer_path(plans.PIECE_MODEL)))
 
 
