@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from roadbeat.llm.arrays import binary_array, flat_bytes, offsets_of, unpacked
+from roadbeat.llm.arrays import binary_array, flat_bytes, offsets_of
 from roadbeat.llm.chunks import ChunkedEncoder, between_pairs
 from roadbeat.llm.columns import Kernel, in_batches, whole_text
 
@@ -28,9 +28,12 @@ _FIRST_BYTES_OF_WIDE_SPACES = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
-    """The ids that the library gives the whole text without adding special tokens, then ``end_id``. Null is empty."""
+    """The ids that the library gives the whole text without adding special tokens, then ``end_id``.
+
+    They are packed as little-endian 32-bit integers, which Spark moves far faster than a list. Null is empty.
+    """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    return in_batches(whole_text(text), partial(_encoder, definition, end_id), "array<int>")
+    return in_batches(whole_text(text), partial(_encoder, definition, end_id), "binary")
 
 
 def _encoder(definition: str, end_id: int | None) -> Kernel:
@@ -49,7 +52,7 @@ def _encoder(definition: str, end_id: int | None) -> Kernel:
     else:
         encode = ChunkedEncoder(partial(np.zeros_like, dtype=bool), partial(_encode_each, tokenizer))
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
-    return lambda texts: unpacked(pc.binary_join_element_wise(encode(texts), end, b""))
+    return lambda texts: pc.binary_join_element_wise(encode(texts), end, b"")
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

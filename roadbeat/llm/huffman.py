@@ -22,6 +22,7 @@ from roadbeat.llm.arrays import (
     rows_of,
     run_offsets,
     struct_array,
+    unpacked,
 )
 
 BLOCK_IDS = 256
@@ -67,9 +68,9 @@ class HuffmanCode:
         """For every window of as many bits as the longest code has: the id that it starts with, and that id's bits."""
         return np.repeat(self._ids, self._spans), np.repeat(self._lengths, self._spans)
 
-    def encode(self, lists: pa.Array) -> pa.StructArray:
-        """Lists of ids, all of which have a code, as rows of ``ENCODED``."""
-        ids, offsets = flat_values(lists)
+    def encode(self, packed: pa.Array) -> pa.StructArray:
+        """Lists of ids, packed as 32-bit integers, as rows of ``ENCODED``. Every id must have a code."""
+        ids, offsets = flat_values(unpacked(packed))
         symbols = pc.index_in(ids, pa.array(self._ids)).to_numpy()
         counts, ends = np.diff(offsets), offsets_of(self._lengths[symbols])
         row_bits = ends[offsets]
@@ -91,8 +92,8 @@ class HuffmanCode:
             bits=binary_array(stream.astype(">u4").view(np.uint8), row_bytes),
         )
 
-    def decode(self, encoded: pa.StructArray) -> pa.ListArray:
-        """The lists of ids of rows of ``ENCODED``."""
+    def decode(self, encoded: pa.StructArray) -> pa.Array:
+        """The packed ids of rows of ``ENCODED``."""
         data, row_bytes = flat_bytes(encoded.field("bits"))
         windows = np.ndarray(len(data) + 1, ">u4", np.pad(data, (0, 4)), strides=(1,)).astype(np.uint32)
         offsets = offsets_of(encoded.field("n_tokens").to_numpy())
@@ -107,7 +108,7 @@ class HuffmanCode:
             window = (windows[places >> 3] >> (32 - self._width - (places & 7))) & ((1 << self._width) - 1)
             ids[starts[:count] + step] = table_ids[window]
             places += table_bits[window]
-        return list_array(ids, offsets)
+        return binary_array(ids, offsets)
 
 
 def _blocks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

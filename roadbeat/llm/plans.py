@@ -6,18 +6,12 @@ Tokenizer files are looked for in ``tokenizer_dir``, which defaults to the envir
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.llm import personal_data, secret_scan
-from roadbeat.llm.arrays import flat_values, struct_array
 from roadbeat.llm.byte_pairs import token_ids
-from roadbeat.llm.columns import in_batches
 from roadbeat.llm.language_id import fit_tagger, identify_languages
 from roadbeat.llm.language_model import score_texts, train_language_model
 from roadbeat.llm.mixing import plan_mix, repeating_weights
@@ -26,7 +20,7 @@ from roadbeat.llm.piece_model import PieceModel
 from roadbeat.llm.pieces import encode_pieces
 from roadbeat.llm.search import exact_top_k, quantized
 from roadbeat.llm.spans import span_summary
-from roadbeat.llm.token_files import read_token_files, write_token_files
+from roadbeat.llm.token_files import id_count, read_token_files, write_token_files
 from roadbeat.llm.words import word_count
 from roadbeat.sources.storage import scratch_path, stage
 from roadbeat.sources.tables import Table
@@ -131,9 +125,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ids = token_ids("text", tokenizer_path(BYTE_PAIR_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     path = scratch_path(spark, "token-files")
     write_token_files(_texts(spark, data_dir).select("doc_id", ids.alias("ids")), path)
-    check = in_batches(F.col("ids"), lambda: _lengths_and_checksums, "n_tokens bigint, ids_crc32 bigint")
-    checked = read_token_files(spark, path).select("doc_id", "start", check.alias("check"))
-    return checked.select("doc_id", "start", "check.*")
+    stored = read_token_files(spark, path)
+    return stored.select("doc_id", "start", id_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +153,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
-
-
-def _lengths_and_checksums(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_values(lists)
-    words = ids.astype("<u4")
-    checksums = np.array([zlib.crc32(words[start:end]) for start, end in pairwise(offsets.tolist())], np.int64)
-    return struct_array(n_tokens=np.diff(offsets), ids_crc32=checksums)

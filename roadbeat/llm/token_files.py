@@ -20,38 +20,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.llm.arrays import BATCH_BYTES, bounded, offsets_of
+from roadbeat.llm.arrays import BATCH_BYTES, binary_array, bounded, flat_values, offsets_of, unpacked
 from roadbeat.llm.columns import in_batches
 from roadbeat.llm.huffman import ENCODED, HuffmanCode, code_lengths
 from roadbeat.llm.id_ranges import IdRanges
-from roadbeat.sources.storage import stage
+from roadbeat.sources.storage import scratch_path
 
 CODE_SCHEMA = "token_id int, bits int"
 DOCUMENTS_SCHEMA = f"doc_id bigint, start bigint, {ENCODED}"
 
 
 def write_token_files(docs: DataFrame, path: str, max_bits: int = 20, ids_per_file: int = 16_000_000) -> None:
-    """Write ``doc_id`` and ``ids``, a list of integers, to the new folder ``path``. An existing one is an error.
+    """Write ``doc_id`` and ``ids`` to the new folder ``path``. An existing one is an error.
 
-    No id gets more than ``max_bits`` bits. A null list is written as empty, and nulls within a list are skipped.
-    Every row is written: those without an id first, and those that share an id in the order of their bits.
+    The ids are a list of integers, or already :func:`packed`. None gets more than ``max_bits`` bits. Null is written
+    as no ids. Every row is written: those without an id first, and those that share an id in the order of their bits.
     """
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    rows = stage(docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids"), F.size(ids).alias("size")), "token-ids")
+    spark, staging = docs.sparkSession, scratch_path(docs.sparkSession, "token-ids")
+    ids = F.coalesce("ids", F.lit(b"")) if dict(docs.dtypes)["ids"] == "binary" else packed(F.col("ids"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids")).withColumn("size", id_count("ids"))
+    rows.write.parquet(staging, compression="zstd")
+    rows = spark.read.schema(rows.schema).parquet(staging)
     counts = (
         rows.select("ids")
         .mapInArrow(_count_ids, "token_id int, count bigint")
         .groupBy("token_id")
         .agg(F.sum("count").alias("count"))
-        .limit((1 << max_bits) + 2)
+        .limit((1 << max_bits) + 1)
         .toArrow()
         .sort_by("token_id")
     )
-    if counts["token_id"].null_count:
-        rows = rows.withColumn("ids", F.array_compact("ids")).withColumn("size", F.size("ids"))
-        counts = counts.drop_null()
     lengths = code_lengths(counts["count"].to_numpy(), max_bits)
-    table = docs.sparkSession.createDataFrame(pa.table({"token_id": counts["token_id"], "bits": lengths}), CODE_SCHEMA)
+    table = spark.createDataFrame(pa.table({"token_id": counts["token_id"], "bits": lengths}), CODE_SCHEMA)
     table.coalesce(1).write.parquet(posixpath.join(path, "code"))
 
     code, files = HuffmanCode(counts["token_id"].to_numpy(), lengths), IdRanges.of(rows, F.col("size"), ids_per_file)
@@ -67,17 +67,30 @@ def write_token_files(docs: DataFrame, path: str, max_bits: int = 20, ids_per_fi
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` and the decoded ``ids`` of every document in a folder of token files."""
+    """``doc_id``, ``start`` and the decoded, :func:`packed` ``ids`` of every document in a folder of token files."""
     table = spark.read.schema(CODE_SCHEMA).parquet(posixpath.join(path, "code")).toArrow()
     code = HuffmanCode(table["token_id"].to_numpy(), table["bits"].to_numpy())
-    ids = in_batches(F.struct("n_tokens", "checkpoints", "bits"), lambda: code.decode, "array<int>", BATCH_BYTES // 2)
+    ids = in_batches(F.struct("n_tokens", "checkpoints", "bits"), lambda: code.decode, "binary", BATCH_BYTES // 2)
     documents = spark.read.schema(DOCUMENTS_SCHEMA).parquet(posixpath.join(path, "documents"))
     return documents.select("doc_id", "start", ids.alias("ids"))
 
 
+def packed(ids: Column) -> Column:
+    """A list of ids as little-endian 32-bit integers. A null list is empty, and nulls within one are skipped."""
+
+    def pack(lists: pa.Array) -> pa.Array:
+        return binary_array(*flat_values(lists))
+
+    return in_batches(F.array_compact(ids.cast("array<int>")), lambda: pack, "binary")
+
+
+def id_count(packed_ids: Column | str) -> Column:
+    return F.shiftright(F.length(packed_ids), 2).cast("bigint")
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch(batch["ids"].flatten().value_counts().flatten(), names=["token_id", "count"])
+        yield pa.record_batch(unpacked(batch["ids"]).values.value_counts().flatten(), names=["token_id", "count"])
 
 
 def _with_starts(batches: Iterator[pa.RecordBatch], file_starts: np.ndarray) -> Iterator[pa.RecordBatch]:

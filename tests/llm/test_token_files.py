@@ -24,6 +24,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, records, sample_documents
 SCHEMA = "doc_id bigint, ids array<int>"
 
 
+def pack(ids: list[int]) -> bytes:
+    return np.array(ids, "<i4").tobytes()
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([1, 2, 3, 10, 100, 1000]), min_size=2, max_size=6))
 def test_no_other_code_within_the_limit_is_shorter(counts):
@@ -40,7 +44,7 @@ def test_too_few_bits_are_refused():
 
 def test_codes_are_canonical():
     code = HuffmanCode(np.array([9, 4, 7, 1]), np.array([3, 3, 1, 2]))
-    (row,) = code.encode(pa.array([[7, 1, 4, 9]], pa.list_(pa.int32()))).to_pylist()
+    (row,) = code.encode(pa.array([pack([7, 1, 4, 9])])).to_pylist()
     assert row == {"n_tokens": 4, "checkpoints": [0], "bits": bytes([0b0_10_110_11, 0b1_0000000])}
 
 
@@ -49,11 +53,11 @@ def test_lists_and_single_blocks_are_restored(n_ids, max_bits):
     ids, random = np.arange(n_ids) * 1000 - 7, np.random.default_rng(0)
     code = HuffmanCode(ids, code_lengths(2 ** np.arange(n_ids), max_bits))
     lists = [random.choice(ids, size).tolist() for size in (0, 1, BLOCK_IDS, 0, BLOCK_IDS + 1, 5000)]
-    encoded = code.encode(pa.array(lists, pa.list_(pa.int32())))
-    assert code.decode(encoded).to_pylist() == lists
+    encoded = code.encode(pa.array(map(pack, lists)))
+    assert code.decode(encoded).to_pylist() == list(map(pack, lists))
     last = encoded[-1].as_py()
     block = pa.array([{**last, "n_tokens": BLOCK_IDS, "checkpoints": [last["checkpoints"][3]]}], encoded.type)
-    assert code.decode(block).to_pylist() == [lists[-1][3 * BLOCK_IDS : 4 * BLOCK_IDS]]
+    assert code.decode(block).to_pylist() == [pack(lists[-1][3 * BLOCK_IDS : 4 * BLOCK_IDS])]
 
 
 @pytest.mark.parametrize("name", [plans.BYTE_PAIR_TOKENIZER, "word_bpe_49k.json"])
@@ -63,7 +67,7 @@ def test_ids_equal_those_of_the_library(spark, name):
     texts = ODD_TEXTS + ["".join(random.choice(parts, 30)) for _ in range(1000)]
     library = Tokenizer.from_file(path)
     for row in records(documents(spark, texts).withColumn("ids", token_ids("text", path, end_id=2))):
-        assert row["ids"] == [*library.encode(row["text"] or "", add_special_tokens=False).ids, 2]
+        assert row["ids"] == pack([*library.encode(row["text"] or "", add_special_tokens=False).ids, 2])
 
 
 def test_the_sample_corpus_is_read_back_in_order(spark, small_dir):
@@ -83,7 +87,7 @@ def test_odd_rows_are_written_in_ascending_order_over_several_files(spark, path)
     stored = [(row["doc_id"], row["start"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1 and stored == [(None, 0), (-3, 1), (0, 1), (4, 1), (4, 3), (top - 1, 5), (top, 300_005)]
     read = {row["doc_id"]: row["ids"] for row in records(read_token_files(spark, path("tokens")))}
-    assert read == {**dict(rows), -3: []}
+    assert read == {key: pack(ids or []) for key, ids in dict(rows).items()}
 
 
 def test_no_documents_give_empty_files_which_are_not_overwritten(spark, path):
