@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import BATCH_BYTES, binary_array, bounded, flat_values, offsets_of, unpacked
 from roadbeat.llm.columns import in_batches
-from roadbeat.llm.huffman import ENCODED, HuffmanCode, code_lengths
+from roadbeat.llm.huffman import BLOCK_IDS, ENCODED, HuffmanCode, code_lengths
 from roadbeat.llm.id_ranges import IdRanges
 from roadbeat.sources.storage import scratch_path
 
@@ -41,6 +41,7 @@ def write_token_files(docs: DataFrame, path: str, max_bits: int = 20, ids_per_fi
     rows = docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids")).withColumn("size", id_count("ids"))
     rows.write.parquet(staging, compression="zstd")
     rows = spark.read.schema(rows.schema).parquet(staging)
+    # One id more than the bits can tell apart is enough to refuse the input, so no more are collected.
     counts = (
         rows.select("ids")
         .mapInArrow(_count_ids, "token_id int, count bigint")
@@ -68,11 +69,27 @@ def write_token_files(docs: DataFrame, path: str, max_bits: int = 20, ids_per_fi
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` and the decoded, :func:`packed` ``ids`` of every document in a folder of token files."""
-    table = spark.read.schema(CODE_SCHEMA).parquet(posixpath.join(path, "code")).toArrow()
-    code = HuffmanCode(table["token_id"].to_numpy(), table["bits"].to_numpy())
-    ids = in_batches(F.struct("n_tokens", "checkpoints", "bits"), lambda: code.decode, "binary", BATCH_BYTES // 2)
-    documents = spark.read.schema(DOCUMENTS_SCHEMA).parquet(posixpath.join(path, "documents"))
-    return documents.select("doc_id", "start", ids.alias("ids"))
+    return _documents(spark, path).select("doc_id", "start", _decoded_ids(spark, path).alias("ids"))
+
+
+def read_token_range(spark: SparkSession, path: str, first: int, end: int) -> DataFrame:
+    """Like :func:`read_token_files`, for the ids at the places ``[first, end)``. Only their blocks are decoded."""
+    start = F.col("start")
+    skipped, stop = F.greatest(first - start, F.lit(0)), F.least(end - start, "n_tokens")
+    blocks = F.floor(skipped / BLOCK_IDS).cast("int")
+    return (
+        _documents(spark, path)
+        .where((start < end) & (skipped < stop))
+        .select(
+            "doc_id",
+            "bits",
+            (start + skipped).alias("start"),
+            (stop - skipped).cast("int").alias("wanted"),
+            (stop - blocks * BLOCK_IDS).alias("n_tokens"),
+            F.slice("checkpoints", blocks + 1, F.ceil(stop / BLOCK_IDS).cast("int") - blocks).alias("checkpoints"),
+        )
+        .select("doc_id", "start", F.substr(_decoded_ids(spark, path), -4 * F.col("wanted")).alias("ids"))
+    )
 
 
 def packed(ids: Column) -> Column:
@@ -88,6 +105,16 @@ def id_count(packed_ids: Column | str) -> Column:
     return F.shiftright(F.length(packed_ids), 2).cast("bigint")
 
 
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DOCUMENTS_SCHEMA).parquet(posixpath.join(path, "documents"))
+
+
+def _decoded_ids(spark: SparkSession, path: str) -> Column:
+    table = spark.read.schema(CODE_SCHEMA).parquet(posixpath.join(path, "code")).toArrow()
+    code = HuffmanCode(table["token_id"].to_numpy(), table["bits"].to_numpy())
+    return in_batches(F.struct("n_tokens", "checkpoints", "bits"), lambda: code.decode, "binary", BATCH_BYTES // 2)
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch(unpacked(batch["ids"]).values.value_counts().flatten(), names=["token_id", "count"])

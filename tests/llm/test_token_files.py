@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from roadbeat.llm import plans
 from roadbeat.llm.byte_pairs import token_ids
 from roadbeat.llm.huffman import BLOCK_IDS, HuffmanCode, code_lengths
-from roadbeat.llm.token_files import read_token_files, write_token_files
+from roadbeat.llm.token_files import read_token_files, read_token_range, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, records, sample_documents
 
 SCHEMA = "doc_id bigint, ids array<int>"
@@ -90,6 +90,15 @@ def test_odd_rows_are_written_in_ascending_order_over_several_files(spark, path)
     assert read == {key: pack(ids or []) for key, ids in dict(rows).items()}
 
 
+def test_any_range_of_ids_can_be_read_by_its_checkpoints(spark, path):
+    rows = [(1, list(range(700))), (2, []), (3, list(range(700, 2000)))]
+    write_token_files(spark.createDataFrame(rows, SCHEMA), path("tokens"))
+    for first, end in ((0, 1), (BLOCK_IDS, 2 * BLOCK_IDS), (699, 1300), (1999, 5000), (700, 700)):
+        parts = sorted(read_token_range(spark, path("tokens"), first, end).collect())
+        assert b"".join(part.ids for part in parts) == pack(list(range(first, min(end, 2000))))
+        assert all(part.ids.startswith(pack([part.start])) for part in parts)
+
+
 def test_no_documents_give_empty_files_which_are_not_overwritten(spark, path):
     docs = spark.createDataFrame([], SCHEMA)
     write_token_files(docs, path("tokens"))
