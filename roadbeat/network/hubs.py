@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import DAY, period_no
 from roadbeat.network import graph
 from roadbeat.network.components import connected_components
-from roadbeat.network.propagation import as_seeds, least_values, on_fastest_paths, with_regions
+from roadbeat.network.propagation import as_seeds, least_values, nearest_origins, with_regions
 from roadbeat.operators.joins import join_summary
 from roadbeat.sources.storage import stage
 
@@ -17,20 +17,11 @@ _FULL_NETWORK = 2**31 - 1
 
 
 def nearest_hubs(junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
-    """The hub that reaches each junction soonest, and its time; both null where none does.
-
-    One search from all hubs gives the times. The hubs' ids then follow the fastest paths, and the smallest wins.
-    """
+    """The hub that reaches each junction soonest, ties to the smallest id, and its time; null where none does."""
     links = with_regions(timed_links.select("src", "dst", "map_order", F.col("seconds").alias("cost")))
-    hubs = graph.nodes_of(junctions.where("is_hub"))
-    times = stage(least_values(as_seeds(hubs, F.lit(0)), links.withColumn("layer", F.lit(0))), "hub-times")
-    owners = least_values(as_seeds(hubs, F.col("node")), on_fastest_paths(links, times).withColumn("cost", F.lit(0)))
-    return (
-        graph.nodes_of(junctions)
-        .join(owners.select("node", F.col("value").alias("hub_id")), "node", "left")
-        .join(times.select("node", F.col("value").alias("travel_seconds")), "node", "left")
-        .withColumnRenamed("node", "junction_id")
-    )
+    nearest = nearest_origins(graph.nodes_of(junctions.where("is_hub")), links)
+    served = graph.nodes_of(junctions).join(nearest, "node", "left")
+    return served.select("node", "origin", "cost").toDF("junction_id", "hub_id", "travel_seconds")
 
 
 def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataFrame) -> DataFrame:

@@ -51,6 +51,25 @@ def relax_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
     return _report(seeds, searches, nodes, least, least < unreached)
 
 
+def claim_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
+    """:func:`relax_region` for one search whose values are a ``cost`` and an ``origin``, of which the smaller wins."""
+
+    def with_values(rows: pa.Table, name: str, values: pa.Array | np.ndarray) -> pa.Table:
+        return rows.drop_columns(name).append_column(name, [values])
+
+    costs, origins = seeds["value"].combine_chunks().flatten()
+    reached = relax_region(with_values(seeds, "value", costs), links)
+    links = links.filter(np.isin(links["src"], reached["node"]))
+    at_seed, at_start, at_end = (
+        np.asarray(reached["value"])[np.asarray(reached["node"]).searchsorted(nodes)]
+        for nodes in (seeds["node"], links["src"], links["dst"])
+    )
+    fastest = with_values(links, "cost", 0 * at_end).filter(at_start + np.asarray(links["cost"]) == at_end)
+    claimed = relax_region(with_values(seeds, "value", origins).filter(at_seed == np.asarray(costs)), fastest)
+    values = [table["value"].combine_chunks() for table in (reached, claimed)]
+    return with_values(reached, "value", pa.StructArray.from_arrays(values, ["cost", "origin"]))
+
+
 def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
     """Per search, what flows into each node when every seed value is sent down every path of that search's links."""
     searches, nodes = _distinct(seeds["search"], links["search"]), _distinct(seeds["node"], links["src"], links["dst"])

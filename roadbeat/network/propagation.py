@@ -77,18 +77,19 @@ def least_values(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     Values and costs are whole numbers, and no cost is negative.
     """
-
-    def keep_least(held: DataFrame, arrivals: DataFrame) -> DataFrame:
-        least, known = F.min("value"), F.min(F.when(~F.col("from_outside"), F.col("value")))
-        offers = arrivals.unionByName(held.withColumn("from_outside", F.lit(False)), allowMissingColumns=True)
-        news = F.when(~least.eqNullSafe(known), least)
-        return offers.groupBy(*_CELL, "region").agg(least.alias("value"), news.alias("news"))
-
     links = links.select(*_TASK, "src", "dst", F.col("cost").cast("bigint"))
-    offers = _spread(seeds, links, "bigint", kernels.relax_region, keep_least)
+    offers = _spread(seeds, links, "bigint", kernels.relax_region, _keep_least)
     return offers.groupBy(*_CELL).agg(F.min("value").alias("value"))
 
 
+def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` that the origins reach, with the least ``cost`` from one and the smallest such ``origin``."""
+    seeds = as_seeds(origins, F.struct(F.lit(0), "node"))
+    links = links.select(F.lit(0).alias("layer"), "region", "src", "dst", F.col("cost").cast("bigint"))
+    offers = _spread(seeds, links, "struct<cost: bigint, origin: bigint>", kernels.claim_region, _keep_least)
+    return offers.groupBy("node").agg(F.min("value").alias("value")).select("node", "value.*")
+
+
 def on_fastest_paths(links: DataFrame, times: DataFrame) -> DataFrame:
     """Each link with the ``layer`` and ``search`` of every search whose ``times`` put it on a least-cost path."""
     at_start = times.withColumnsRenamed({"node": "src", "value": "departure"})
@@ -147,3 +148,10 @@ def _spread(
         )
         held, unsettled = passes.save(merge(held, arrivals), F.count("news"))
     return seeds.unionByName(cross(held).drop("region"))
+
+
+def _keep_least(held: DataFrame, arrivals: DataFrame) -> DataFrame:
+    least, known = F.min("value"), F.min(F.when(~F.col("from_outside"), F.col("value")))
+    offers = arrivals.unionByName(held.withColumn("from_outside", F.lit(False)), allowMissingColumns=True)
+    news = F.when(~least.eqNullSafe(known), least)
+    return offers.groupBy(*_CELL, "region").agg(least.alias("value"), news.alias("news"))

@@ -69,7 +69,7 @@ def long_road(spark):
 def test_a_long_road_takes_a_pass_per_region(long_road, passes):
     junctions, _, timed = long_road
     assert_same_rows(hubs.nearest_hubs(junctions, timed), [(node, 0, 10 * node) for node in range(3001)])
-    assert len(passes) == 2 * 3 and max(passes) <= 5
+    assert len(passes) == 3 and max(passes) <= 5
 
 
 def test_the_plan_of_a_search_does_not_grow_with_its_passes(spark, configure, long_road):
