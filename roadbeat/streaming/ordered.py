@@ -1,9 +1,9 @@
 """Streaming results that depend on the order of events: trailing history, alerts, what follows a standstill.
 
 Spark's own tools for these are state per key, which brings all rows of a busy point into one task, and stream
-joins, which pair every two rows that are near in time. Here each batch is instead written once, to a table split by
-hour of event time. When some time is due, its hours go through the ordinary batch operator, so a busy point is split
-exactly as it is there.
+joins, which pair every two rows that are near in time. Here each batch is instead written once, sorted and split by
+day of event time. When some time is due, the parts that hold it go through the ordinary batch operator, so a busy
+point is split exactly as it is there.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadbeat.functions.clock import HOUR, micros, period_no
-from roadbeat.sources.storage import BlueGreenFolder, Version, exists, measuring, write_table
+from roadbeat.functions.clock import DAY, micros, period_no
+from roadbeat.sources.storage import BlueGreenFolder, Version, exists, write_table
 from roadbeat.streaming.running import Trigger, start
 
 logger = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ class OrderedRule:
 class _Progress(NamedTuple):
     """How far a sink has come. Rows are taken as complete before ``settled``, and results are out before ``written``.
 
-    ``parts`` are the batch and hour of the stored rows that are still needed. ``late_rows`` have come too late since
-    the step of the last ``revision``.
+    ``parts`` are the batch, day, and first and last time of the stored rows that are still needed. ``late_rows`` have
+    come too late since the step of the last ``revision``.
     """
 
     batch_id: int = -1
@@ -88,24 +88,25 @@ class OrderedSink:
         before = self.progress()
         if batch_id <= before.batch_id:
             return
-        is_late, is_needed = _is_before(before.settled), ~_is_before(before.written - micros(self.rule.lookback))
-        measures = {
-            "newest": F.greatest(F.unix_micros(F.max("event_time")), F.lit(before.newest)),
-            "late": F.count_if(is_late),
-            "hours": F.collect_set("hour_no"),
-        }
-        rows = batch.withColumn("hour_no", F.when(is_needed, period_no("event_time", HOUR)))
-        rows, observation = measuring(rows.hint("rebalance", "hour_no"), measures)
-        rows.write.partitionBy("hour_no").parquet(self._stored(f"batch={batch_id}"), "overwrite")
-        seen = observation.get
-        if seen["late"]:
-            logger.warning("%d rows came over %s late; only finishing takes them in", seen["late"], self.lateness)
-
-        settled = max(before.settled, seen["newest"] - micros(self.lateness))
+        # Rows that are too old for any coming step get no day.
+        day = F.when(~_is_before(before.written - micros(self.rule.lookback)), period_no("event_time", DAY))
+        rows = batch.withColumn("day", day).hint("rebalance", "day").sortWithinPartitions("day", "event_time")
+        time = F.unix_micros("event_time")
+        days = (
+            write_table(rows, self._stored(f"batch={batch_id}"), split_by="day")
+            .groupBy("day")
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count_if(time < before.settled).alias("late"))
+            .collect()
+        )
+        if late := sum(found.late for found in days):
+            logger.warning("%d rows came over %s late; only finishing takes them in", late, self.lateness)
+
+        newest = max([before.newest, *(found.last for found in days)])
+        settled = max(before.settled, newest - micros(self.lateness))
         written = max(before.written, settled - micros(self.rule.lookahead))
-        parts = [*before.parts, *((batch_id, hour) for hour in seen["hours"])]
-        late_rows = before.late_rows + seen["late"]
-        self._step(before, _Progress(batch_id, seen["newest"], settled, written, parts, late_rows, before.revision))
+        parts = [*before.parts, *((batch_id, *found[:3]) for found in days if found.day is not None)]
+        late += before.late_rows
+        self._step(before, _Progress(batch_id, newest, settled, written, parts, late, before.revision))
 
     def finish(self) -> None:
         """Append all results that are still held back.
@@ -135,8 +136,8 @@ class OrderedSink:
     def _step(self, before: _Progress, after: _Progress) -> None:
         last = self._state.current()
         version, first = self._state.successor(last), before.written - micros(self.rule.lookback)
-        due = [(batch, hour) for batch, hour in after.parts if hour * micros(HOUR) < after.settled]
-        rows = self._read([self._stored(f"batch={batch}", f"hour_no={hour}") for batch, hour in due])
+        due = [(batch, day) for batch, day, earliest, _ in after.parts if earliest < after.settled]
+        rows = self._read([self._stored(f"batch={batch}", f"day={day}") for batch, day in due])
         rows = rows.where(~_is_before(first) & _is_before(after.settled))
         if self.rule.carry and last:
             rows = rows.unionByName(self._read([last.path]))
@@ -151,8 +152,7 @@ class OrderedSink:
     def _commit(self, version: Version, rows: DataFrame, progress: _Progress) -> None:
         if self.rule.carry:
             write_table(self.rule.carry(rows.where(_is_before(progress.written))), version.path)
-        first_hour = (progress.written - micros(self.rule.lookback)) // micros(HOUR)
-        needed = [(batch, hour) for batch, hour in progress.parts if hour >= first_hour]
+        needed = [part for part in progress.parts if part[-1] >= progress.written - micros(self.rule.lookback)]
         self._state.commit(version, **progress._replace(parts=needed)._asdict())
 
     def _read(self, folders: list[str]) -> DataFrame:

@@ -50,7 +50,7 @@ def test_trailing_features(spark, odd_dir, path):
     run = replay(tables.MESSAGES, odd_dir, path("inbox"), 14, start_job)
     result = run.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
     assert_matches_sql(result, odd_dir, STREAMED_TRAILING_HISTORY_SQL)
-    assert len({hour for _, hour in run.sink.progress().parts}) <= 2
+    assert len(run.sink.progress().parts) == 1
     assert spark.read.parquet(path("checkpoint/rows")).count() == result.count()
 
 
