@@ -6,7 +6,8 @@
 3. Each list of documents with one prefix shingle elects its most typical document as its head. The lists of one head
    form a neighbourhood, so near copies meet in a few neighbourhoods instead of hundreds of lists.
 4. Documents so like their best head that they must be linked with each other form a family. Its answers are derived
-   from the head's, and its members are never compared, so a large group of close copies costs linear work.
+   from the head's, and its members are never compared, so a large group of close copies costs linear work. Where
+   links need not be counted, all that a linear pass finds connected is one family, which covers loose groups too.
 5. A neighbourhood is cut into blocks of bounded size. Each pair of blocks with something left to decide is a tile,
    joined in one task by :mod:`roadbeat.llm.set_join`. Only here can work grow with the square of a group, namely with
    the number of its documents that lie near the threshold.
@@ -33,7 +34,7 @@ from roadbeat.llm.shingle_census import Census, take_census
 from roadbeat.llm.words import shingle_sets
 from roadbeat.network.components import connected_components
 from roadbeat.operators.joins import join_summary
-from roadbeat.sources.storage import scratch_path, stage, write_and_measure
+from roadbeat.sources.storage import scratch_path, stage, stage_and_count, write_and_measure
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A set counts as this many shingles more, which bounds the number of small sets in a block.
@@ -68,7 +69,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """:func:`jaccard_join` without ``n_links``, which lets a family take in everything that is linked with its head."""
+    """:func:`jaccard_join` without ``n_links``, which spares the comparisons within a large and loose group."""
     return _join(docs, similarity, count_links=False).drop("n_links")
 
 
@@ -89,15 +90,13 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
         sets = stage(_linkable_sets(texts, documents, census, similarity), "shingle-sets")
         entries = stage(_prefix_entries(sets, census, similarity.percent), "prefixes")
         members = stage(_with_families(_heads(entries), sets, similarity.percent, count_links), "families")
-        in_tiles = (
-            _tiles(members, sets, similarity.block_shingles)
-            .groupBy("head", "low_block", "high_block")
-            .applyInArrow(lambda tile: join_tile(tile, similarity.percent), TILE_RESULT)
-        )
+        if not count_links:
+            members = _merge_families(members, sets, similarity)
+        in_tiles = _join_tiles(_tiles(members, sets, similarity.block_shingles), similarity.percent)
         links = stage(in_tiles.unionByName(_family_links(members)), "links")
         linked = connected_components(
             links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_links")),
-            links.select(F.col("doc_id").alias("src"), F.col("parent").alias("dst")),
+            _arcs(links, "parent"),
         )
     return join_summary(documents, linked.withColumnRenamed("node", "original"), "original", "left").select(
         "doc_id",
@@ -219,7 +218,35 @@ def _with_families(heads: DataFrame, sets: DataFrame, percent: int, count_links:
     else:
         close = (100 + percent) * overlap >= percent * (size + pivot_size)
     family = F.when(close, F.col("pivot")).otherwise(F.col("doc_id")).alias("family")
-    return heads.join(sets, "doc_id").join(pivots, "pivot").select("doc_id", "n_shingles", "copies", "heads", family)
+    compared = heads.join(sets, "doc_id").join(pivots, "pivot")
+    return compared.select("doc_id", "n_shingles", "copies", "heads", "pivot", family)
+
+
+def _merge_families(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each large group into random blocks, join each block with itself, and let what is connected be one family.
+
+    That is linear work, and leaves apart only the sets that have no link with a whole random block of their group.
+    """
+    blocks = _ceiling(F.sum(_load(similarity.block_shingles)), similarity.block_shingles).alias("blocks")
+    groups = members.groupBy("pivot").agg(blocks, (F.min("family") < F.max("family")).alias("is_mixed"))
+    groups, n_groups = stage_and_count(groups.where("is_mixed AND blocks > 1"), "large-groups")
+    if not n_groups:
+        return members
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    tiles = (
+        members.join(groups, "pivot")
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+        .withColumns(dict.fromkeys(["block", "low_block", "high_block"], block))
+        .withColumns({"head": F.col("pivot"), "earlier_heads": F.array().cast("array<bigint>")})
+    )
+    arcs = _arcs(stage(_join_tiles(tiles, similarity.percent), "block-links"), "parent").union(_arcs(members, "family"))
+    merged = connected_components(members.withColumnRenamed("doc_id", "node").drop("family"), arcs)
+    return stage(merged.withColumnsRenamed({"node": "doc_id", "component": "family"}), "merged-families")
+
+
+def _join_tiles(tiles: DataFrame, percent: int) -> DataFrame:
+    by_tile = tiles.groupBy("head", "low_block", "high_block")
+    return by_tile.applyInArrow(lambda tile: join_tile(tile, percent), TILE_RESULT)
 
 
 def _family_links(members: DataFrame) -> DataFrame:
@@ -237,7 +264,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFram
     places = members.withColumn("head", F.explode("heads"))
     layouts = (
         places.groupBy("head", "family")
-        .agg(F.sum(F.least(F.col("n_shingles") + _LOAD_PER_SET, F.lit(block_shingles))).alias("load"))
+        .agg(F.sum(_load(block_shingles)).alias("load"))
         .groupBy("head")
         .agg(
             F.max_by("family", F.struct("load", "family")).alias("largest_family"),
@@ -262,6 +289,14 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFram
     )
 
 
+def _load(block_shingles: int) -> Column:
+    return F.least(F.col("n_shingles") + _LOAD_PER_SET, F.lit(block_shingles))
+
+
+def _arcs(rows: DataFrame, target: str) -> DataFrame:
+    return rows.select(F.col("doc_id").alias("src"), F.col(target).alias("dst"))
+
+
 def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:
     shingles, offsets = shingle_sets(texts, width)
     return list_array(shingles.view(np.int64), offsets)

@@ -93,6 +93,20 @@ def test_a_large_group_of_close_copies_needs_no_tile(spark, monkeypatch):
     assert_same_rows(joined, [(number, 77, 0, 5999) for number in range(6000)])
 
 
+def test_a_large_group_without_a_centre_needs_no_pair_of_blocks(spark, monkeypatch):
+    def counted_tiles(*arguments, tiles=near_duplicates._tiles):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    sizes, chance = [], random.Random(0)
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    # Each text lacks 3 of 20 words, and two are linked only if they lack one in common.
+    texts = [" ".join(chance.sample("abcdefghijklmnopqrst", 17)) for _ in range(4000)]
+    classes = duplicate_classes(documents(spark, texts), Similarity(words=1, block_shingles=30_000))
+    assert_same_rows(classes, [(number, 17, 0) for number in range(4000)])
+    assert sizes == [0]
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     # Three of four shingles are just enough. The rows of id 103 disagree, and that with the copy has the lower digest.
     texts, ids = ["a b c d e f g", "A B C D E F G H", "b c d e f g x", "one", "uno"], [100, 101, 102, 103, 103]
