@@ -17,6 +17,7 @@ from roadbeat.operators.messages import parse_records
 from roadbeat.operators.trailing import with_trailing_features
 from roadbeat.operators.validation import keep_valid
 from roadbeat.sources.message_log import MessageLog
+from roadbeat.sources.schemas import LOG_POSITION
 from roadbeat.streaming.ordered import OrderedQuery, OrderedRule, start_ordered
 from roadbeat.streaming.running import LATENESS, Trigger
 
@@ -34,10 +35,10 @@ def start_trailing_features(
     lateness: timedelta = LATENESS,
     trigger: Trigger = HISTORY_TRIGGER,
 ) -> OrderedQuery:
-    """Append each cleaned message with its trailing 10-minute features, passed through ``then`` if given."""
+    """Append each cleaned message with its trailing 10-minute features. ``then`` must keep its log position."""
     cleaned = FEATURE_PROFILE.clean(parse_records(log.stream(spark)))
     needed = cleaned.drop("message_key", "current_travel_time", "free_flow_travel_time", "confidence", "road_closure")
-    rule = OrderedRule(lambda rows: then(with_trailing_features(rows)), lookback=WINDOW)
+    rule = OrderedRule(lambda rows: then(with_trailing_features(rows)), lookback=WINDOW, row_key=LOG_POSITION)
     return start_ordered(needed, rule, path, checkpoint, lateness, trigger)
 
 

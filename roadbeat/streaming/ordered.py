@@ -36,12 +36,14 @@ class OrderedRule:
 
     ``compute`` turns rows into results. A result at ``event_time`` t may depend on the rows from ``t - lookback`` to
     ``t + lookahead``. If it depends on the whole past, ``carry`` reduces that to the few rows that stand for it.
+    Where every row has one result, ``row_key`` names the columns that tell whose it is.
     """
 
     compute: Callable[[DataFrame], DataFrame]
     lookback: timedelta = timedelta(0)
     lookahead: timedelta = timedelta(0)
     carry: Callable[[DataFrame], DataFrame] | None = None
+    row_key: Sequence[str] = ()
 
 
 class _Progress(NamedTuple):
@@ -112,7 +114,8 @@ class OrderedSink:
         """Append all results that are still held back.
 
         If rows came too late, the whole result is then computed anew from the stored rows, into ``revised`` in the
-        checkpoint. From then on :meth:`results` reads that in place of the steps before it.
+        checkpoint. From then on :meth:`results` reads that in place of the steps before it. Under a rule with a
+        ``row_key``, the results of the late rows are appended as well, so that the folder lacks no row.
         """
         before = self.progress()
         after = before._replace(settled=before.newest + 1, written=before.newest + 1)
@@ -121,7 +124,10 @@ class OrderedSink:
         if after.late_rows:
             version = self._state.successor(self._state.current())
             rows = self._read([self._stored()])
-            write_table(self.rule.compute(rows), self._revised(version.number))
+            revised = write_table(self.rule.compute(rows), self._revised(version.number))
+            if key := list(self.rule.row_key):
+                missing = revised.select(key).exceptAll(self.spark.read.parquet(self.path).select(key))
+                self._append(version, revised.dropDuplicates(key).join(missing, key).select(revised.columns))
             logger.warning("The result with the %d late rows is in %s", after.late_rows, self._revised(version.number))
             self._commit(version, rows, after._replace(late_rows=0, revision=version.number))
 
@@ -142,13 +148,18 @@ class OrderedSink:
         if self.rule.carry and last:
             rows = rows.unionByName(self._read([last.path]))
 
-        # The first step is written even if it is empty, so that the folder can be read. One that was written whole
-        # before a stop is left alone, since another stream may have read its files.
-        folder = posixpath.join(self.path, f"step={version.number}")
-        if (after.written > before.written or not last) and not exists(self.spark, posixpath.join(folder, "_SUCCESS")):
-            write_table(self.rule.compute(rows).where(~_is_before(before.written) & _is_before(after.written)), folder)
+        # The first step is written even if it is empty, so that the folder can be read.
+        if after.written > before.written or not last:
+            is_due = ~_is_before(before.written) & _is_before(after.written)
+            self._append(version, self.rule.compute(rows).where(is_due))
         self._commit(version, rows, after)
 
+    def _append(self, version: Version, results: DataFrame) -> None:
+        """A step that was written whole before a stop is left alone, since another stream may have read its files."""
+        folder = posixpath.join(self.path, f"step={version.number}")
+        if not exists(self.spark, posixpath.join(folder, "_SUCCESS")):
+            write_table(results, folder)
+
     def _commit(self, version: Version, rows: DataFrame, progress: _Progress) -> None:
         if self.rule.carry:
             write_table(self.rule.carry(rows.where(_is_before(progress.written))), version.path)

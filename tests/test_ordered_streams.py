@@ -84,6 +84,7 @@ def test_a_stream_cut_in_any_order_ends_with_the_batch_result(spark, odd_dir, pa
     assert_matches_sql(spillbacks.finish(), odd_dir, SPILLBACKS_SQL)
     features = trailing.finish().select(*LOG_POSITION, "point", "event_time", *TRAILING_COLUMNS)
     assert_matches_sql(features, odd_dir, STREAMED_TRAILING_HISTORY_SQL)
+    assert_same_rows(spark.read.parquet(path("trailing")).select(*LOG_POSITION), features.select(*LOG_POSITION))
     assert all(run.sink.progress().revision for run in (alerts, spillbacks, trailing))
 
 
