@@ -6,6 +6,7 @@ column of the rows. One row per range is collected, which is one per task.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.columns import in_batches
 
+# What a null id counts as.
+NULL_ID = -(2**63)
+
 
 class IdRanges(NamedTuple):
     """The largest id of each range that has rows, in ascending order, and the weight of its rows. Null ids go first."""
@@ -43,13 +47,18 @@ class IdRanges(NamedTuple):
         """The range of a row's ``doc_id``, from 0."""
         return _place_among(self.last_ids)
 
+    def numbers(self, ids: pa.Array) -> pa.Array:
+        """The same inside a task."""
+        return _places(self.last_ids, ids)
+
 
 def _ordinal() -> Column:
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))
 
 
 def _place_among(bounds: np.ndarray) -> Column:
-    def places(ids: pa.Array) -> pa.Array:
-        return pa.array(bounds.searchsorted(ids.to_numpy()), pa.int32())
+    return in_batches(_ordinal(), lambda: partial(_places, bounds), "int")
+
 
-    return in_batches(_ordinal(), lambda: places, "int")
+def _places(bounds: np.ndarray, ids: pa.Array) -> pa.Array:
+    return pa.array(bounds.searchsorted(ids.fill_null(NULL_ID).to_numpy()), pa.int32())

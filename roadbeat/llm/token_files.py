@@ -56,10 +56,9 @@ def write_token_files(docs: DataFrame, path: str, max_bits: int = 20, ids_per_fi
     table.coalesce(1).write.parquet(posixpath.join(path, "code"))
 
     code, files = HuffmanCode(counts["token_id"].to_numpy(), lengths), IdRanges.of(rows, F.col("size"), ids_per_file)
-    encoded = in_batches(F.col("ids"), lambda: code.encode, ENCODED, BATCH_BYTES // 4)
     (
-        rows.select("doc_id", encoded.alias("encoded"))
-        .select(files.number().alias("file"), "doc_id", "encoded.*")
+        rows.select("doc_id", "ids")
+        .mapInArrow(partial(_encode, code=code, files=files), f"file int, doc_id bigint, {ENCODED}")
         .repartitionById(max(1, len(files.weights)), "file")
         .sortWithinPartitions("doc_id", "bits", "n_tokens")
         .mapInArrow(partial(_with_starts, file_starts=offsets_of(files.weights)), DOCUMENTS_SCHEMA)
@@ -120,6 +119,12 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(unpacked(batch["ids"]).values.value_counts().flatten(), names=["token_id", "count"])
 
 
+def _encode(batches: Iterator[pa.RecordBatch], code: HuffmanCode, files: IdRanges) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, BATCH_BYTES // 4):
+        encoded = pa.RecordBatch.from_struct_array(code.encode(batch["ids"]))
+        yield encoded.add_column(0, "file", files.numbers(batch["doc_id"])).add_column(1, "doc_id", batch["doc_id"])
+
+
 def _with_starts(batches: Iterator[pa.RecordBatch], file_starts: np.ndarray) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in bounded(batches):
