@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.functions.numbers import floor_div
 from roadbeat.llm.arrays import list_array
 from roadbeat.llm.columns import in_batches, whole_text
 from roadbeat.llm.set_join import TILE_RESULT, join_tile
@@ -154,7 +155,8 @@ def _linkable_sets(texts: DataFrame, documents: DataFrame, census: Census, simil
 def _prefix_entries(sets: DataFrame, census: Census, percent: int) -> DataFrame:
     """The index: a row for each set, shingle of its prefix that other texts have too, and size ``band`` of a partner.
 
-    Of two linked sets the smaller has their first common shingle in its shorter prefix, where it is ``indexed``.
+    The later the first common shingle of two linked sets comes, the smaller the partner must be: ``reach`` is its
+    largest size. Only an entry that reaches its own size can be that of the smaller set, and has an ``indexed_size``.
     """
     size, shared = F.col("n_shingles"), F.col("shared")
     ordered = (
@@ -168,35 +170,37 @@ def _prefix_entries(sets: DataFrame, census: Census, percent: int) -> DataFrame:
             F.sum(1 - F.col("copies") / F.col("frequency")).alias("commonness"),
         )
     )
-    smallest_partner, own_overlap = _ceiling(percent * size, 100), _ceiling(2 * percent * size, 100 + percent)
+    smallest_partner, reach = _ceiling(percent * size, 100), F.col("reach")
     prefix = F.slice(shared, 1, F.greatest(F.size(shared) - smallest_partner + 1, F.lit(0)).cast("int"))
     return (
         ordered.select(
             "doc_id",
             "n_shingles",
             (1 - F.col("commonness") / size).cast("float").alias("oddness"),
-            (F.size(shared) - own_overlap).alias("last_indexed"),
+            F.size(shared).cast("bigint").alias("n_shared"),
             F.posexplode(prefix).alias("place", "shingle"),
         )
-        .withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(size))))
-        .withColumn("indexed", (F.col("band") == _band(size)) & (F.col("place") <= F.col("last_indexed")))
-        .select("shingle", "band", "doc_id", "oddness", "indexed")
+        .withColumn("reach", floor_div((F.col("n_shared") - F.col("place")) * (100 + percent), percent) - size)
+        .withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(F.least(reach, size)))))
+        .withColumn("indexed_size", F.when((F.col("band") == _band(size)) & (reach >= size), size))
+        .select("shingle", "band", "doc_id", "oddness", "reach", "indexed_size")
     )
 
 
 def _heads(entries: DataFrame) -> DataFrame:
-    """For each set that shares a list with another, the ``heads`` of its lists, and the best as ``pivot``."""
+    """For each set that may meet a partner in some list, the ``heads`` of those lists, and the best as ``pivot``."""
     head = F.col("head")
     lists = (
         entries.groupBy("shingle", "band")
         .agg(
-            F.min(F.struct("oddness", "doc_id")).alias("head"),
-            (F.bool_or("indexed") & (F.count("*") > 1)).alias("live"),
+            F.min(F.when(F.col("indexed_size").isNotNull(), F.struct("oddness", "doc_id"))).alias("head"),
+            F.when(F.count("*") > 1, F.min("indexed_size")).alias("smallest"),
         )
-        .where("live")
+        .dropna()
     )
     return (
-        join_summary(entries.select("shingle", "band", "doc_id"), lists, ["shingle", "band"])
+        join_summary(entries.select("shingle", "band", "doc_id", "reach"), lists, ["shingle", "band"])
+        .where(F.col("reach") >= F.col("smallest"))
         .select("doc_id", head["oddness"].alias("oddness"), head["doc_id"].alias("head"))
         .distinct()
         .groupBy("doc_id")
@@ -307,7 +311,7 @@ def _digest(text: Column | str) -> Column:
 
 
 def _ceiling(numerator: Column, denominator: int) -> Column:
-    return F.call_function("div", numerator + (denominator - 1), F.lit(denominator))
+    return floor_div(numerator + (denominator - 1), denominator)
 
 
 def _band(size: Column) -> Column:
