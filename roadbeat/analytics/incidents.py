@@ -25,7 +25,7 @@ def placed_incidents(log: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def impact(valid: DataFrame, log: DataFrame, segments: DataFrame) -> DataFrame:
-    """How much longer drivers took during each incident than is usual on that road.
+    """How much longer traffic took during each incident than is usual on that road.
 
     A reading's norm is the median travel time of its segment at that hour and type of day, outside all incidents.
     """

@@ -12,7 +12,7 @@ from roadbeat.sources import tables
 
 
 def impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much longer drivers took during each recorded incident than at like times without one."""
+    """How much longer traffic took during each recorded incident than at like times without one."""
     return incidents.impact(*_inputs(spark, data_dir))
 
 
