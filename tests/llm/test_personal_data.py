@@ -44,6 +44,18 @@ def by_patterns(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def missed_by_patterns(text: str) -> list[tuple[str, int, int]]:
+    """Cards and phone numbers in the layouts of the sample corpus, where a neighbouring number hid them."""
+    found = {(kind, start) for kind, start, _ in by_patterns(text)}
+    cards = [("card", match) for match in re.finditer(r"(?<![0-9])[0-9]{16}(?![0-9])", text) if is_card(match[0])]
+    phones = [("phone", match) for match in re.finditer(r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}", text)]
+    return [(f"joined_{kind}", *match.span()) for kind, match in cards + phones if (kind, match.start()) not in found]
+
+
+def listed(spans: list[tuple[str, int, int]]) -> str:
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+
+
 def scan(text: str) -> list[tuple[str, int, int]]:
     return [tuple(span.values()) for span in SCANNER.spans(pa.array([text]))[0].as_py()]
 
@@ -90,8 +102,8 @@ def test_the_report_on_the_sample_corpus(spark, medium_dir):
     assert len(rows) == len(docs) and all(any(row[f"n_{kind}"] for row in rows) for kind in BASE_KINDS)
     for row in rows:
         spans = by_patterns(docs[row["doc_id"]]["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row["base_sha256"] == hashlib.sha256(listed(spans).encode()).hexdigest()
+        assert row["spans"] == listed(spans + missed_by_patterns(docs[row["doc_id"]]["text"]))
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
 
 
