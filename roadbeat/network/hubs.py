@@ -10,7 +10,7 @@ from roadbeat.network import graph
 from roadbeat.network.components import connected_components
 from roadbeat.network.propagation import as_seeds, least_values, nearest_origins, with_regions
 from roadbeat.operators.joins import join_summary
-from roadbeat.sources.storage import stage
+from roadbeat.sources.storage import scratch_path, stage, write_and_measure
 
 # Days are numbered from the epoch, and this number lies beyond every date.
 _FULL_NETWORK = 2**31 - 1
@@ -28,7 +28,8 @@ def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataF
     """Per UTC day, the junctions that a hub reaches in the full network but not without that day's closed links.
 
     One raw reading that says so closes a point's links for the day. Two-way roads that never close are merged into
-    blocks first, so that each day has only the links between blocks to walk.
+    blocks first. The blocks without a hub hang together in pockets, and a pocket is walked only for the days on which
+    a link into or within it is closed.
     """
     closures = (
         readings.where(F.col("road_closure") & F.col("event_time").isNotNull())
@@ -39,21 +40,45 @@ def cut_off_junctions(junctions: DataFrame, segments: DataFrame, readings: DataF
     links = stage(links.select("src", "dst", "map_order", "closed_on"), "links-with-closures")
     never_closed = links.where(F.col("closed_on").isNull())
     blocks = stage(connected_components(graph.nodes_of(junctions), graph.two_way(never_closed)), "open-blocks")
-
-    days = links.select(F.explode("closed_on").alias("day")).agg(F.collect_set("day")).first()[0]
-    layers = F.lit([_FULL_NETWORK, *days])
-    open_links = with_regions(graph.between_components(links, blocks), 1 + len(days)).select(
-        "*", F.explode(F.coalesce(F.array_except(layers, "closed_on"), layers)).alias("layer"), F.lit(0).alias("cost")
-    )
     hub_blocks = blocks.join(graph.nodes_of(junctions.where("is_hub")), "node").select("component").distinct()
-    starts = hub_blocks.select(F.col("component").alias("node"), F.explode(layers).alias("layer"))
-    cut_blocks = (
-        least_values(as_seeds(starts, F.lit(0), layer=F.col("layer")), open_links)
-        .groupBy(F.col("node").alias("component"))
-        .agg(F.array_except(layers, F.collect_set("layer")).alias("cut_on"))
-    )
+    cut_blocks = _cut_blocks(_links_by_pocket(graph.between_components(links, blocks), stage(hub_blocks, "hub-blocks")))
     return (
         join_summary(blocks, cut_blocks, "component")
         .withColumn("day", F.explode("cut_on"))
         .select(F.date_from_unix_date("day").alias("closure_date"), F.col("node").alias("junction_id"))
     )
+
+
+def _links_by_pocket(links: DataFrame, hub_blocks: DataFrame) -> DataFrame:
+    """The links that end in a block without a hub, with that block's ``pocket`` and whether they come ``from_hub``."""
+    inward = (
+        links.join(hub_blocks.toDF("dst"), "dst", "left_anti")
+        .join(hub_blocks.toDF("src").withColumn("from_hub", F.lit(True)), "src", "left")
+        .fillna(False, ["from_hub"])
+    )
+    inward = stage(inward, "inward-links")
+    placed = connected_components(inward.withColumnRenamed("dst", "node"), inward.where(~F.col("from_hub")))
+    return stage(placed.withColumnsRenamed({"node": "dst", "component": "pocket"}), "pocket-links")
+
+
+def _cut_blocks(links: DataFrame) -> DataFrame:
+    """Each reachable block of a pocket with closures, as ``component``, and the days that it is ``cut_on``."""
+    closures = links.select("pocket", F.explode("closed_on").alias("day"))
+    pockets, measured = write_and_measure(
+        closures.groupBy("pocket").agg(F.collect_set("day").alias("days")),
+        scratch_path(links.sparkSession, "pocket-days"),
+        {"most_days": F.max(F.size("days"))},
+    )
+    links = links.join(pockets, "pocket")
+    open_days = F.coalesce(F.array_except("days", "closed_on"), "days")
+    layer = F.explode(F.array_append(open_days, _FULL_NETWORK)).alias("layer")
+    entries = links.where("from_hub").select(F.col("dst").alias("node"), layer).distinct()
+    within = with_regions(links.where(~F.col("from_hub")), 1 + (measured["most_days"] or 0))
+    seeds = stage(as_seeds(entries, F.lit(0), layer=F.col("layer")), "pocket-entries")
+    reached = least_values(seeds, within.select("*", layer, F.lit(0).alias("cost")))
+    return (
+        reached.groupBy(F.col("node").alias("dst"))
+        .agg(F.collect_set("layer").alias("reached_on"))
+        .join(links.select("dst", "days").distinct(), "dst")
+        .select(F.col("dst").alias("component"), F.array_except("days", "reached_on").alias("cut_on"))
+    )

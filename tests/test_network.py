@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -115,6 +116,24 @@ def test_closing_the_only_road_cuts_off_its_end(spark):
     assert_same_rows(hubs.cut_off_junctions(junctions, segments, readings), [(MONDAY.date(), 1)])
 
 
+def test_a_side_road_is_walked_only_for_the_days_of_its_own_closures(spark, monkeypatch):
+    walked = []
+
+    def count_and_walk(seeds, links):
+        walked.append(links.count())
+        return least_values(seeds, links)
+
+    monkeypatch.setattr(hubs, "least_values", count_and_walk)
+    days = range(1, 21)
+    junctions, segments = roads(spark, [pair for day in days for pair in [(0, day), (day, -day)]], hub_ids=[0])
+    entries = {road.to_junction: road.point for road in segments.where("from_junction = 0").collect()}
+    closures = [reading(day, 24 * 60 * day, point=entries[day], road_closure=True) for day in days]
+    expected = [(MONDAY.date() + timedelta(day), node) for day in days for node in (day, -day)]
+    assert_same_rows(hubs.cut_off_junctions(junctions, segments, frame(spark, schemas.READINGS, closures)), expected)
+    assert_same_rows(hubs.cut_off_junctions(junctions, segments, frame(spark, schemas.READINGS, [])), [])
+    assert walked == [2 * len(days), 0]
+
+
 def test_components_are_joined_across_chunks(spark):
     nodes = Random(3).sample(range(-500, 500), 120)
     chains = [nodes[:70], nodes[70:119], nodes[119:]]
