@@ -12,7 +12,7 @@ from roadbeat.functions.clock import DAY, MINUTE, SECOND, WINDOW, micros, micros
 from roadbeat.functions.numbers import floor_div
 from roadbeat.functions.traffic import CONGESTED_BELOW, STANDSTILL_BELOW, threshold_condition
 from roadbeat.operators.cleaning import road_class
-from roadbeat.operators.sequences import readings_by_point, runs, with_next, with_previous
+from roadbeat.operators.sequences import readings_by_point, runs, time_slice, with_next, with_previous
 
 RAISED = "RAISED"
 CLEARED = "CLEARED"
@@ -36,7 +36,7 @@ def condition_shares(valid: DataFrame) -> DataFrame:
 def transitions(valid: DataFrame, max_gap: timedelta = WINDOW) -> DataFrame:
     """How likely each condition is to be followed by each other at a point's next poll within ``max_gap``."""
     counts = (
-        with_next(with_condition(valid), readings_by_point(), "event_time", "traffic_condition")
+        with_next(with_condition(valid), readings_by_point(time_slice(valid)), "event_time", "traffic_condition")
         .where(micros_between("event_time", "next.event_time") <= micros(max_gap))
         .groupBy(
             F.col("traffic_condition").alias("from_condition"), F.col("next.traffic_condition").alias("to_condition")
@@ -53,7 +53,7 @@ def held_seconds(valid: DataFrame, max_hold: timedelta = WINDOW) -> DataFrame:
     days_touched = F.sequence(clock.period_no("event_time", DAY), floor_div(end - 1, micros(DAY)))
     within_day = F.least(end, (day + 1) * micros(DAY)) - F.greatest(start, day * micros(DAY))
     return (
-        with_next(with_condition(valid), readings_by_point(), "event_time")
+        with_next(with_condition(valid), readings_by_point(time_slice(valid)), "event_time")
         .withColumn("end", F.least(F.unix_micros("next.event_time"), start + micros(max_hold)))
         .where(end > start)
         .withColumn("day", F.explode(days_touched))
@@ -136,7 +136,7 @@ def decisive_readings(valid: DataFrame) -> DataFrame:
 def alert_changes(decisive: DataFrame) -> DataFrame:
     """The distinct :func:`decisive_readings` that change their point's state. Every point starts clear."""
     return (
-        with_previous(decisive.distinct(), readings_by_point(), "alert")
+        with_previous(decisive.distinct(), readings_by_point(time_slice(decisive)), "alert")
         .where(F.col("alert") != F.coalesce("previous.alert", F.lit(CLEARED)))
         .drop("previous")
     )

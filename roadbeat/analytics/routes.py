@@ -26,7 +26,7 @@ def times_at_departure(
 ) -> DataFrame:
     """Each route's duration by the latest readings when it departs; null if it has no legs or an unknown one."""
     driven = routes.select("route_id", "depart_at").join(_with_segment(legs, segments), "route_id")
-    known = timeline(near_moments(valid, driven, "depart_at", max_age), max_age, "current_travel_time", "road_closure")
+    known = timeline(near_moments(valid, driven, "depart_at", max_age), "current_travel_time", "road_closure")
     seconds = F.coalesce("reading.current_travel_time", "base_seconds")
     timed = (
         with_latest_reading(driven, "depart_at", known, max_age)
@@ -53,7 +53,7 @@ def arrival_times(
     """
     leg = ["route_id", "leg_no", "depart_at", "point", "base_seconds"]
     departed = routes.where(F.col("depart_at").isNotNull()).join(_with_segment(legs, segments), "route_id").select(*leg)
-    known = timeline(within_spans(valid, _possible_spans(departed, valid), max_age), max_age, "current_travel_time")
+    known = timeline(within_spans(valid, _possible_spans(departed, valid), max_age), "current_travel_time")
 
     def clock_after(seconds: str) -> Column:
         return F.timestamp_micros(F.unix_micros("depart_at") + F.zeroifnull(seconds) * micros(SECOND))

@@ -9,7 +9,7 @@ from roadbeat.functions import clock
 from roadbeat.functions.traffic import CONGESTED_BELOW
 from roadbeat.operators.cleaning import road_class
 from roadbeat.operators.quantiles import medians, value_counts
-from roadbeat.operators.sequences import readings_by_point, runs, with_position
+from roadbeat.operators.sequences import readings_by_point, runs, time_slice, with_position
 from roadbeat.operators.validation import drop_copies, keep_valid, valid_readings
 from roadbeat.sources.storage import stage
 
@@ -157,7 +157,7 @@ def free_flow_versions(valid: DataFrame) -> DataFrame:
     """A numbered version for every change of a point's free-flow speed or time; the current one has no end."""
     yardstick = ["free_flow_speed", "free_flow_travel_time"]
     versions = stage(runs(valid, yardstick), "free-flow-runs")
-    return with_position(versions, readings_by_point(), "version_no").select(
+    return with_position(versions, readings_by_point(time_slice(valid)), "version_no").select(
         "point",
         F.col("version_no").cast("int"),
         *yardstick,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import WINDOW, micros, micros_between, period_no, shifted
+from roadbeat.functions.clock import micros, micros_between, period_no, shifted
+from roadbeat.operators.sequences import time_slice
 from roadbeat.sources.storage import stage
 
 
@@ -34,23 +34,22 @@ def within_spans(readings: DataFrame, spans: DataFrame, max_age: timedelta) -> D
     return readings.join(stage(ranges, "wanted-ranges"), "point").where(is_wanted).select(*readings.columns)
 
 
-def timeline(readings: DataFrame, max_age: timedelta, *columns: str) -> DataFrame:
+def timeline(readings: DataFrame, *columns: str) -> DataFrame:
     """The readings as :func:`with_latest_reading` needs them, with ``columns`` as content.
 
-    Each reading is filed once under its point and 10-minute slice. A slice's last reading is also filed under the
-    later slices that it can still answer for, so a lookup never has to leave its own slice.
+    Each reading is filed once under its point and slice of time. A slice's last reading is filed again, as one that
+    ``is_carried`` into the slices after it.
     """
     content = ["event_time", "reading_id", *columns]
     filed = (
-        readings.select("point", period_no("event_time").alias("slice_no"), *content)
+        readings.select("point", period_no("event_time", time_slice(readings)).alias("slice_no"), *content)
         .distinct()
-        .select("point", "slice_no", F.struct(*content).alias("reading"))
+        .select("point", "slice_no", F.struct(*content).alias("reading"), F.lit(False).alias("is_carried"))
     )
-    slices_ahead = F.sequence(F.col("slice_no") + 1, F.col("slice_no") + max(1, math.ceil(max_age / WINDOW)))
     carried = (
         filed.groupBy("point", "slice_no")
         .agg(F.max("reading").alias("reading"))
-        .withColumn("slice_no", F.explode(slices_ahead))
+        .withColumns({"slice_no": F.col("slice_no") + 1, "is_carried": F.lit(True)})
     )
     return stage(filed.unionByName(carried), "timeline")
 
@@ -62,16 +61,28 @@ def with_latest_reading(rows: DataFrame, at: str, known: DataFrame, max_age: tim
     per slice, so a busy point costs their sum where a range join would cost their product.
     """
     part = ["point", "slice_no"]
-    lookups = rows.select("point", at).dropna().distinct().withColumn("slice_no", period_no(at))
-    merged = known.join(lookups, part, "left_semi").unionByName(lookups, allowMissingColumns=True)
-    so_far = (
-        Window.partitionBy(*part)
-        .orderBy(F.coalesce(at, "reading.event_time"), F.col("reading.reading_id").asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    lookups = rows.select("point", at).dropna().distinct().withColumn("slice_no", period_no(at, time_slice(known)))
+    slices = lookups.select(*part).distinct()
+    readings = known.where(~F.col("is_carried")).join(slices, part, "left_semi").unionByName(_openers(known, slices))
+    so_far = _so_far(part, F.coalesce(at, "reading.event_time"), F.col("reading.reading_id").asc_nulls_last())
     answers = (
-        merged.withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
+        readings.unionByName(lookups, allowMissingColumns=True)
+        .withColumn("reading", F.last("reading", ignorenulls=True).over(so_far))
         .where(micros_between("reading.event_time", at) <= micros(max_age))
         .select("point", at, "reading")
     )
     return rows.join(answers, ["point", at], "left")
+
+
+def _openers(known: DataFrame, slices: DataFrame) -> DataFrame:
+    """For each of the slices, the last reading before it. At most two rows of a slice meet those of other slices."""
+    return (
+        known.where("is_carried")
+        .unionByName(slices.withColumn("is_carried", F.lit(False)), allowMissingColumns=True)
+        .withColumn("reading", F.last("reading", True).over(_so_far(["point"], "slice_no", F.desc("is_carried"))))
+        .where(~F.col("is_carried") & F.col("reading").isNotNull())
+    )
+
+
+def _so_far(keys: list[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

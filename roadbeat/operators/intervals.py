@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import period_no
 from roadbeat.operators.joins import join_summary
-from roadbeat.operators.sequences import Ordering, Total, with_total_before
+from roadbeat.operators.sequences import Ordering, Total, time_slice, with_total_before
 from roadbeat.sources.storage import stage
 
 # One running sum counts both ends: the starts in its upper half and the ends in its lower.
@@ -39,7 +39,7 @@ def cover(events: DataFrame, intervals: DataFrame, start: str, end: str) -> Cove
         .groupBy(*instant)
         .agg(F.zeroifnull(F.sum("marks")).alias("marks"))
     )
-    in_time = Ordering(["point"], ["event_time"], period_no("event_time"))
+    in_time = Ordering(["point"], ["event_time"], period_no("event_time", time_slice(events)))
     so_far = F.zeroifnull("earlier") + F.col("marks")
     begun, ended = F.shiftright(so_far, 32), so_far % _START
     pieces = stage(

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import WINDOW, micros, micros_between, period_no
 from roadbeat.functions.numbers import add_present, floor_div
 
+SLICE_SETTING = "spark.roadbeat.sliceSeconds"
+
 
 class Total(NamedTuple):
     """An aggregate that can be taken in parts: ``over_rows`` within a part, ``of_parts`` across two."""
@@ -49,7 +51,15 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
 
-def readings_by_point(slice_length: timedelta = WINDOW) -> Ordering:
+def time_slice(rows: DataFrame) -> timedelta:
+    """The longest stretch of one point's time that may meet in a task: the session's setting, or else 10 minutes."""
+    length = timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SETTING, str(WINDOW.total_seconds()))))
+    if length <= timedelta(0):
+        raise ValueError(f"{SLICE_SETTING} must be at least a microsecond.")
+    return length
+
+
+def readings_by_point(slice_length: timedelta) -> Ordering:
     """Each point's readings by time, then id."""
     return Ordering(["point"], ["event_time", "reading_id"], period_no("event_time", slice_length))
 
@@ -94,14 +104,14 @@ def runs(
     equal_in: Sequence[str],
     max_gap: timedelta | None = None,
     min_readings: int = 1,
-    slice_length: timedelta = WINDOW,
+    slice_length: timedelta | None = None,
 ) -> DataFrame:
     """Maximal stretches of a point's consecutive readings that agree in ``equal_in``, each within ``max_gap``.
 
     Returns ``point``, the ``equal_in`` columns, the first reading's ``reading_id`` and ``event_time``, then
     ``last_time``, ``readings`` and ``next_time``, the time of the point's first reading after the run.
     """
-    ordering = readings_by_point(slice_length)
+    ordering = readings_by_point(slice_length or time_slice(readings))
     window = ordering.in_slice()
     values = F.struct(*equal_in)
     continues = values == F.lag(values).over(window)

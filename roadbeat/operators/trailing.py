@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import WINDOW, micros
 from roadbeat.functions.numbers import floor_div
-from roadbeat.operators.sequences import SUM, Total
+from roadbeat.operators.sequences import SUM, Total, time_slice
 
 TRAILING_COLUMNS = ("history_rows", "avg_speed_last10min", "avg_delay_last10min")
 
@@ -56,22 +56,42 @@ def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> Data
 def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[str, Total]) -> DataFrame:
     """Totals over ``[clock - span, clock)``.
 
-    With time cut into buckets of one span, that range is the head of a row's own bucket plus the tail of the bucket
-    before. Every row therefore also visits the next bucket, and head and tail are two running totals from opposite
-    ends. A sliding frame would add up its rows anew for each row, and a difference of running sums would carry one
-    infinity or huge value into every later result. This is linear, and a task sees two buckets of one point.
+    With every span cut into the same slices, that range is the head of a row's own slice, the tail of the slice one
+    span earlier, and the whole slices between them. Every row therefore also visits the slice one span later, and head
+    and tail are two running totals from opposite ends. A sliding frame would add up its rows anew for each row, and a
+    difference of running sums would carry one infinity or huge value into every later result. This is linear, and a
+    task sees two slices of one point.
     """
-    visits = instants.withColumn("_visitor", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {"_bucket": floor_div(clock, span) + F.col("_visitor").cast("int"), "_offset": F.pmod(clock, F.lit(span))}
-    )
-    bucket = Window.partitionBy("_bucket", "point").rowsBetween(Window.unboundedPreceding, -1)
-    head, tail = bucket.orderBy("_offset"), bucket.orderBy(F.desc("_offset"), F.desc("_visitor"))
-    visitor = F.col("_visitor")
+    length, offset, visitor = micros(time_slice(instants)), F.pmod(clock, F.lit(span)), F.col("_visitor")
+    slices_per_span = -(-span // length)
+    slice_no = floor_div(clock, span) * slices_per_span + floor_div(offset, length)
+    sliced = instants.withColumns({"_slice": slice_no, "_offset": offset})
+    visits = sliced.withColumn("_visitor", F.explode(F.array(F.lit(False), F.lit(True))))
+    visits = visits.withColumn("_slice", F.col("_slice") + visitor.cast("bigint") * slices_per_span)
+    in_slice = Window.partitionBy("_slice", "point").rowsBetween(Window.unboundedPreceding, -1)
+    head, tail = in_slice.orderBy("_offset"), in_slice.orderBy(F.desc("_offset"), F.desc("_visitor"))
     tails = {
         f"_tail_{name}": total.over_rows(F.when(visitor, F.col(name))).over(tail) for name, total in totals.items()
     }
-    spans = {
+    ends = {
         name: total.of_parts(total.over_rows(F.col(name)).over(head), F.col(f"_tail_{name}"))
         for name, total in totals.items()
     }
-    return visits.withColumns(tails).where(~visitor).withColumns(spans).select(*instants.columns)
+    spans = visits.withColumns(tails).where(~visitor).withColumns(ends)
+    if slices_per_span > 1:
+        spans = _add_whole_slices(spans, sliced, slices_per_span - 1, totals)
+    return spans.select(*instants.columns)
+
+
+def _add_whole_slices(spans: DataFrame, sliced: DataFrame, count: int, totals: Mapping[str, Total]) -> DataFrame:
+    """Add to each total that of the point's ``count`` slices before the row's own."""
+    earlier = Window.partitionBy("point").orderBy("_slice").rangeBetween(-count, -1)
+    whole = {name: total.over_rows(F.col(name)) for name, total in totals.items()}
+    between = (
+        sliced.groupBy("_slice", "point")
+        .agg(*(value.alias(name) for name, value in whole.items()))
+        .select("_slice", "point", *(value.over(earlier).alias(f"_whole_{name}") for name, value in whole.items()))
+    )
+    return spans.join(between, ["_slice", "point"]).withColumns(
+        {name: total.of_parts(F.col(name), F.col(f"_whole_{name}")) for name, total in totals.items()}
+    )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
+from roadbeat.operators.sequences import SLICE_SETTING
 from roadbeat.plans import areas, ingest, speeds
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.catalog import all_plans, sql_of
@@ -53,6 +54,14 @@ def test_plan_gives_the_rows_of_its_sql(spark, on_both_table_sets, unscalable_op
     assert not unscalable_operators
 
 
+@pytest.mark.parametrize(
+    "name", ["features.trailing_history", "commutes.times_at_departure", "conditions.closures", "incidents.impact"]
+)
+def test_shorter_slices_change_no_result(spark, configure, odd_dir, name):
+    configure({SLICE_SETTING: "7"})
+    assert_matches_sql(PLANS_WITH_SQL[name](spark, odd_dir), odd_dir, sql_of(PLANS_WITH_SQL[name]))
+
+
 def test_a_cross_join_is_noticed_even_if_only_its_stored_result_is_returned(spark, unscalable_operators):
     stage(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs").toArrow()
     assert unscalable_operators

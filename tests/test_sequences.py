@@ -9,11 +9,12 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadbeat.analytics.register import by_point, nearest_segments
 from roadbeat.operators import asof, quantiles, sequences
 from roadbeat.operators.cleaning import FEATURE_PROFILE
-from roadbeat.operators.trailing import with_trailing_features
+from roadbeat.operators.trailing import totals_after, totals_before, with_trailing_features
 from roadbeat.sources import schemas
 from tests.comparison import assert_same_rows
 from tests.rows import POINT, at, frame, naive, reading, segment
@@ -76,6 +77,44 @@ def test_runs_ignore_the_slicing(spark, polls, slice_length):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
+def test_totals_over_a_span_ignore_the_slicing(spark, configure, polls, slice_length):
+    def total(point: str, first: int, last: int) -> float | None:
+        return sum(poll[3] for poll in polls if poll[0] == point and first <= poll[1] <= last) or None
+
+    configure({sequences.SLICE_SETTING: str(slice_length.total_seconds())})
+    instants = as_readings(spark, polls).groupBy("point", "event_time").agg(F.sum("current_speed").alias("speeds"))
+    moments = {poll[:2] for poll in polls}
+    for totals, first, last in ((totals_before, -10, -1), (totals_after, 1, 10)):
+        assert_same_rows(
+            totals(instants, timedelta(minutes=10), {"speeds": sequences.SUM}),
+            [(point, naive(minute), total(point, minute + first, minute + last)) for point, minute in moments],
+        )
+
+
+@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
+def test_lookups_ignore_the_slicing_and_file_a_reading_at_most_twice(spark, configure, polls, slice_length):
+    def latest(point: str, minute: int) -> int | None:
+        return next((poll[2] for poll in polls[::-1] if poll[0] == point and 0 <= minute - poll[1] <= 15), None)
+
+    configure({sequences.SLICE_SETTING: str(slice_length.total_seconds())})
+    moments = [(point, minute) for point in "abc" for minute in (*range(-5, 420, 3), -(10**8) + 1)]
+    lookups = frame(spark, "point string, asked_at timestamp", [(point, at(minute)) for point, minute in moments])
+    known = asof.timeline(as_readings(spark, polls))
+    assert known.count() <= 2 * len(polls)
+    found = asof.with_latest_reading(lookups, "asked_at", known, timedelta(minutes=15))
+    assert_same_rows(
+        found.select("point", "asked_at", "reading.reading_id"),
+        [(point, naive(minute), latest(point, minute)) for point, minute in moments],
+    )
+
+
+def test_a_slice_must_have_a_length(spark, configure):
+    configure({sequences.SLICE_SETTING: "0"})
+    with pytest.raises(ValueError, match=sequences.SLICE_SETTING):
+        sequences.time_slice(spark.range(1))
+
+
 def test_medians_and_percentiles_are_exact(spark):
     random = Random(8)
     groups = {
@@ -116,7 +155,7 @@ def test_a_lookup_reaches_back_exactly_its_maximum_age(spark):
     age = timedelta(minutes=30)
     spans = frame(spark, "point string, earliest timestamp, latest timestamp", [(POINT, at(8), at(101))])
     readings = frame(spark, schemas.READINGS, [reading(1, 9), reading(2, 9), reading(3, 100)])
-    known = asof.timeline(asof.within_spans(readings, spans, age), age)
+    known = asof.timeline(asof.within_spans(readings, spans, age))
     answers = {9 - MICROSECOND: None, 9: 2, 39: 2, 39 + MICROSECOND: None, 101: 3}
     lookups = frame(spark, "point string, asked_at timestamp", [(POINT, at(minute)) for minute in answers] + [(POINT,)])
     assert_same_rows(
