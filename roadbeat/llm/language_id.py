@@ -10,12 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import BATCH_BYTES, list_array, row_sums, rows_of, run_offsets, struct_array
 from roadbeat.llm.columns import in_batches, spare_name, whole_text, with_fields
-from roadbeat.llm.crf import Chains, LanguageTagger
+from roadbeat.llm.crf import FEATURE_BITS, Chains, LanguageTagger, Lexicon
+from roadbeat.llm.model_files import read_arrays, write_arrays
 
 UNDETERMINED = "und"
 
@@ -52,6 +53,31 @@ def fit_tagger(
     return LanguageTagger.fit(sample["passage"].combine_chunks(), sample["lang"].to_pylist())
 
 
+def save_tagger(spark: SparkSession, tagger: LanguageTagger, path: str) -> None:
+    """Write the tagger to the new folder ``path``. An existing one is an error."""
+    write_arrays(
+        spark,
+        path,
+        languages=pa.array(tagger.languages, pa.string()),
+        hashes=tagger.lexicon.hashes.view(np.int64),
+        entries=tagger.lexicon.entries.view(np.int64),
+        weights=tagger.weights.ravel(),
+        transitions=tagger.transitions.ravel(),
+    )
+
+
+def load_tagger(spark: SparkSession, path: str) -> LanguageTagger:
+    """The tagger that :func:`save_tagger` wrote."""
+    arrays = read_arrays(spark, path)
+    count = len(arrays["languages"])
+    return LanguageTagger(
+        tuple(arrays["languages"].to_pylist()),
+        Lexicon(*(arrays[name].to_numpy().view(np.uint64) for name in Lexicon._fields)),
+        arrays["weights"].to_numpy().reshape(count, 1 << FEATURE_BITS),
+        arrays["transitions"].to_numpy().reshape(count, count),
+    )
+
+
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans`` from each row's whole ``text``, in place of such columns.
 

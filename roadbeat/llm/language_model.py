@@ -12,9 +12,10 @@ are averaged after each phase. The counts stay in a table; only a bounded number
 from __future__ import annotations
 
 import math
+import posixpath
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -22,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import bounded, list_array, ranges, row_sums, rows_of, struct_array
 from roadbeat.llm.columns import in_batches, whole_text
 from roadbeat.llm.log_bilinear import Network, Scorer, Trainer
+from roadbeat.llm.model_files import read_arrays, write_arrays
 from roadbeat.llm.words import Words, split_words
 from roadbeat.sources.storage import stage
 
@@ -38,6 +40,8 @@ LONGEST_COMMON_TOKEN = 64
 # the copies a common starting point, from which their average makes sense.
 PHASES = (((0,), 0.3), ((1, 2, 3, 4, 5, 6, 7), 0.15))
 
+_TOKEN_COUNTS = "token string, count bigint"
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -79,6 +83,9 @@ class Vocabulary:
     def start_symbol(self) -> int:
         return self.shape.classes + self.shape.input_tokens
 
+    def initial_network(self) -> Network:
+        return Network.initial(self.start_symbol + 1, self.unigram, self.shape.context, self.shape.dimensions)
+
     def symbols(self, tokens: Words) -> Symbols:
         shape = self.shape
         ranks = self.ranks(tokens.distinct)
@@ -111,7 +118,7 @@ class LanguageModel(NamedTuple):
 def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Learn from the whole ``text`` of every row, repeated or not. Null is empty. No rows give a uniform model."""
     texts = docs.select(whole_text().alias("text"))
-    per_batch = texts.mapInArrow(_count_tokens, "token string, count bigint")
+    per_batch = texts.mapInArrow(_count_tokens, _TOKEN_COUNTS)
     counts = stage(per_batch.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
 
     # N tokens have fewer than sqrt(2N) different counts.
@@ -130,13 +137,38 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     tokens = common["token"].combine_chunks().cast(pa.string())
     vocabulary = Vocabulary(shape, tokens, common["count"].to_numpy(), masses)
 
-    network = Network.initial(vocabulary.start_symbol + 1, vocabulary.unigram, shape.context, shape.dimensions)
+    network = vocabulary.initial_network()
     for eighths, rate in PHASES:
         network = _train_phase(texts.where(F.pmod(F.xxhash64("text"), 8).isin(*eighths)), vocabulary, network, rate)
     n_tokens = int(class_counts.sum() + own["count"].to_numpy().sum())
     return LanguageModel(vocabulary, network, counts.where(~is_common), n_tokens, int(class_tokens.sum()) + len(own))
 
 
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Write the model to the new folder ``path``. The network goes last, so a model that loads is whole."""
+    model.rare.write.parquet(posixpath.join(path, "rare"))
+    write_arrays(
+        model.rare.sparkSession,
+        posixpath.join(path, "network"),
+        shape=np.array(astuple(model.vocabulary.shape)),
+        totals=np.array([model.n_tokens, model.n_distinct]),
+        tokens=model.vocabulary.tokens,
+        counts=model.vocabulary.counts,
+        masses=model.vocabulary.masses,
+        parameters=model.network.flat(),
+    )
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save_language_model` wrote. Its rare tokens stay in their table."""
+    arrays = read_arrays(spark, posixpath.join(path, "network"))
+    shape = ModelShape(*arrays["shape"].to_pylist())
+    vocabulary = Vocabulary(shape, arrays["tokens"], arrays["counts"].to_numpy(), arrays["masses"].to_numpy())
+    network = vocabulary.initial_network().with_values(arrays["parameters"].to_numpy())
+    rare = spark.read.schema(_TOKEN_COUNTS).parquet(posixpath.join(path, "rare"))
+    return LanguageModel(vocabulary, network, rare, *arrays["totals"].to_pylist())
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row, its ``doc_id`` and what the model makes of its whole ``text``. No other column is read.
 

@@ -9,7 +9,7 @@ import pytest
 
 from roadbeat.llm import plans
 from roadbeat.llm.crf import forward_backward
-from roadbeat.llm.language_id import fit_tagger, identify_languages, keep_identified
+from roadbeat.llm.language_id import fit_tagger, identify_languages, keep_identified, load_tagger, save_tagger
 from tests.llm.corpus import documents, odd_documents, records, sample_documents
 
 
@@ -85,6 +85,15 @@ def test_training_with_one_language_or_none(spark, labels, expected):
     assert [row["lang_pred"] for row in rows] == [expected, expected, "und"]
 
 
+@pytest.mark.parametrize("labels", [[None, None], ["xx", "yy"]])
+def test_a_saved_tagger_labels_as_before(spark, path, labels):
+    docs = documents(spark, ["some words " * 3, "otras palabras " * 3], lang=labels)
+    fitted = fit_tagger(docs)
+    save_tagger(spark, fitted, path("tagger"))
+    loaded = load_tagger(spark, path("tagger"))
+    assert records(identify_languages(docs, loaded)) == records(identify_languages(docs, fitted))
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, small_dir, tagger):
     again = fit_tagger(plans.DOCUMENTS.read(spark, small_dir).repartition(5))
     assert np.array_equal(again.weights, tagger.weights)

@@ -11,7 +11,14 @@ import pyarrow as pa
 import pytest
 
 from roadbeat.llm import plans
-from roadbeat.llm.language_model import END, ModelShape, score_texts, train_language_model
+from roadbeat.llm.language_model import (
+    END,
+    ModelShape,
+    load_language_model,
+    save_language_model,
+    score_texts,
+    train_language_model,
+)
 from roadbeat.llm.log_bilinear import Network, Scorer
 from roadbeat.llm.words import Words
 from tests.comparison import assert_same_rows
@@ -101,3 +108,10 @@ def test_no_documents_to_learn_from_or_to_score(spark):
     (row,) = score_texts(documents(spark, ["two words"]), model).collect()
     assert row == (0, 3, 0, 0.0, pytest.approx(3 * math.log10(1 / TINY.classes)))
     assert records(score_texts(documents(spark, []), model)) == []
+
+
+@pytest.mark.parametrize("training", [[], ["a b c d e f g h i j k a b a", "a b"]])
+def test_a_saved_model_scores_as_before(spark, path, training):
+    model, docs = train_language_model(documents(spark, training), TINY), documents(spark, ["a k unseen b", None])
+    save_language_model(model, path("model"))
+    assert_same_rows(score_texts(docs, load_language_model(spark, path("model"))), score_texts(docs, model))
