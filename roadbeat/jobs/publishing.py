@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.errors import InvalidResponseError
 from roadbeat.operators.messages import to_messages
-from roadbeat.operators.responses import HTTP_ERROR, INVALID_JSON, failed_responses, response_messages
+from roadbeat.operators.responses import HTTP_ERROR, INVALID_JSON, OK, digest_responses, failed_responses
 from roadbeat.sources.message_log import MessageLog
 from roadbeat.sources.storage import exists, scratch_path, write_and_measure
 
@@ -33,31 +33,38 @@ def check_responses(responses: DataFrame, failures_path: str) -> Failures:
 
     Responses that an earlier run has put there are counted, but not appended again.
     """
-    spark, outcome = responses.sparkSession, F.col("outcome")
-    causes = {"http_errors": F.count_if(outcome == HTTP_ERROR), "invalid_bodies": F.count_if(outcome == INVALID_JSON)}
-    failed, counts = write_and_measure(failed_responses(responses), scratch_path(spark, "failed-responses"), causes)
-    if exists(spark, failures_path):
-        known = spark.read.schema("response_id bigint").parquet(failures_path)
-        failed = failed.join(known, "response_id", "left_anti")
-    failed.write.partitionBy("outcome").parquet(failures_path, "append")
-    failures = Failures(**counts)
-    if failures.total:
-        logger.info("%d error statuses and %d invalid bodies are set aside in %s", *failures, failures_path)
+    _, failures = _set_aside(failed_responses(responses), responses.columns, failures_path)
     return failures
 
 
 def publish_responses(responses: DataFrame, log: MessageLog, failures_path: str, strict: bool = False) -> Failures:
-    """Publish a message for each usable response and set the others aside.
+    """Publish a message for each usable response and set the others aside, in one scan of the bodies.
 
     An error status never stops the job. With ``strict`` an invalid body does, before anything is published.
     """
-    failures = check_responses(responses, failures_path)
+    digested, failures = _set_aside(digest_responses(responses), responses.columns, failures_path)
     if strict and failures.invalid_bodies:
         raise InvalidResponseError(f"{failures.invalid_bodies} responses have no valid body; see {failures_path}.")
-    log.append(response_messages(responses))
+    log.append(to_messages(digested.where(F.col("outcome") == OK), id_column="response_id", time_column="fetched_at"))
     return failures
 
 
 def replay_readings(readings: DataFrame, log: MessageLog) -> None:
     """Publish archived readings as they are, to run them through the streaming jobs again."""
     log.append(to_messages(readings))
+
+
+def _set_aside(checked: DataFrame, kept_columns: list[str], failures_path: str) -> tuple[DataFrame, Failures]:
+    """Store responses that have their ``outcome``, and append the failed ones that are new to ``failures_path``."""
+    spark, outcome = checked.sparkSession, F.col("outcome")
+    causes = {"http_errors": F.count_if(outcome == HTTP_ERROR), "invalid_bodies": F.count_if(outcome == INVALID_JSON)}
+    stored, counts = write_and_measure(checked, scratch_path(spark, "checked-responses"), causes)
+    failed = stored.where(outcome != OK).select(*kept_columns, "outcome")
+    if exists(spark, failures_path):
+        known = spark.read.schema("response_id bigint").parquet(failures_path)
+        failed = failed.join(known, "response_id", "left_anti")
+    failed.write.partitionBy("outcome").parquet(failures_path, "append")
+    failures = Failures(**counts)
+    if failures.total:
+        logger.info("%d error statuses and %d invalid bodies are set aside in %s", *failures, failures_path)
+    return stored, failures

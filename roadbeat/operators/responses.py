@@ -55,8 +55,13 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("outcome", outcome()).where(F.col("outcome") != OK)
 
 
+def digest_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its ``outcome`` and the fields of its body. Only a failed one keeps the body itself."""
+    checked = with_body_fields(responses.withColumn("outcome", outcome()))
+    return checked.withColumn("body", F.when(F.col("outcome") != OK, F.col("body")))
+
+
 def summarize_responses(responses: DataFrame) -> DataFrame:
     """Each response's outcome and, if that is ``ok``, its two speeds and two travel times."""
-    checked = with_body_fields(responses).withColumn("outcome", outcome())
     measures = (F.when(F.col("outcome") == OK, F.col(name)).alias(name) for name in SUMMARY_COLUMNS)
-    return checked.select("response_id", "point", "status_code", "outcome", *measures)
+    return digest_responses(responses).select("response_id", "point", "status_code", "outcome", *measures)
