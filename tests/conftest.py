@@ -10,6 +10,7 @@ import pytest
 from roadbeat.operators.concurrency import side_by_side
 from roadbeat.operators.iteration import Passes
 from roadbeat.session import build_session, local_settings
+from roadbeat.sources import storage
 from tests.odd_tables import write_odd_tables
 
 SECONDS_BETWEEN_LOSSES = 1.5
@@ -63,6 +64,20 @@ def passes(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def staged(monkeypatch) -> list[int]:
+    """The number of rows in each scratch table written so far."""
+    sizes, write = [], storage.write_table
+
+    def write_and_count(*arguments):
+        table = write(*arguments)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(storage, "write_table", write_and_count)
+    return sizes
+
+
 @pytest.fixture
 def losing_executors(spark):
     """Makes Spark forget all shuffle output again and again, as it does when an executor dies."""
