@@ -20,7 +20,7 @@ from roadbeat.sources.storage import stage
 
 def placed_incidents(log: DataFrame, segments: DataFrame) -> DataFrame:
     """The distinct entries that end after they start and lie on a listed segment, with its ``point``."""
-    entries = log.where(F.col("started_at") < F.col("cleared_at")).drop("kind").distinct()
+    entries = log.where(F.col("started_at") < F.col("cleared_at")).drop("kind").repartition("segment_id").distinct()
     return entries.join(segments.select("segment_id", "point"), "segment_id")
 
 
@@ -28,11 +28,12 @@ def impact(valid: DataFrame, log: DataFrame, segments: DataFrame) -> DataFrame:
     """How much longer traffic took during each incident than is usual on that road.
 
     A reading's norm is the median travel time of its segment at that hour and type of day, outside all incidents.
+    Copies among the readings count once.
     """
     slot = ["point", "is_weekend", "hour"]
     incidents = stage(placed_incidents(log, segments), "incidents")
-    readings = valid.select("point", "event_time", "current_travel_time", "congestion_ratio")
-    covered = cover(stage(readings, "incident-readings"), incidents, "started_at", "cleared_at")
+    readings = valid.select("reading_id", "point", "event_time", "current_travel_time", "congestion_ratio")
+    covered = cover(readings, incidents, "started_at", "cleared_at", once=True)
     readings = with_slot(covered.events)
     usual = value_counts(readings.where(~F.col("is_covered")), slot, "current_travel_time")
     readings = join_summary(readings, medians(usual, slot, "norm").drop("readings"), slot, "left")

@@ -1,8 +1,9 @@
 """Events within time intervals of their point, without pairing the two.
 
 On a busy point thousands of intervals may overlap and some last for years, so a range join would cost the product of
-intervals and events. Instead, the ends of the intervals cut each point's time into numbered pieces. Totals are taken
-per piece and per aligned run of 2, 4, 8, ... pieces, and any interval is made up of at most two runs of each length.
+intervals and events. Instead, the ends of the intervals cut each point's time into numbered pieces, and totals are
+taken per piece. Where a point has few intervals, its pieces are simply searched. On a crowded point, totals are also
+taken per aligned run of 2, 4, 8, ... pieces, and any interval is made up of at most two runs of each length.
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import period_no
-from roadbeat.operators.joins import join_summary
+from roadbeat.operators.joins import join_summary, stage_hot_keys
 from roadbeat.operators.sequences import Ordering, Total, time_slice, with_total_before
+from roadbeat.operators.validation import drop_copies
 from roadbeat.sources.storage import stage
 
+_FEW_INTERVALS = 256
+_EVENTS_PER_LANE = 100_000
+
 # One running sum counts both ends: the starts in its upper half and the ends in its lower.
 _START = 2**32
 
@@ -29,8 +34,75 @@ class Coverage(NamedTuple):
     intervals: DataFrame
 
 
-def cover(events: DataFrame, intervals: DataFrame, start: str, end: str) -> Coverage:
-    """Place the events, by ``event_time``, among the non-empty intervals ``[start, end)`` of the same ``point``."""
+def cover(events: DataFrame, intervals: DataFrame, start: str, end: str, once: bool = False) -> Coverage:
+    """Place the events, by ``event_time``, among the non-empty intervals ``[start, end)`` of the same ``point``.
+
+    With ``once`` the events are readings, and their copies are dropped in the shuffle that places them.
+    """
+    crowded = intervals.groupBy("point").count().where(F.col("count") > _FEW_INTERVALS).select("point")
+    crowded, n_crowded = stage_hot_keys(crowded, "crowded-points")
+    if not n_crowded:
+        return _cover_by_search(events, intervals, start, end, once)
+    others = (rows.join(crowded, "point", "left_anti") for rows in (events, intervals))
+    few = _cover_by_search(*others, start, end, once)
+    events, intervals = (rows.join(crowded, "point", "left_semi") for rows in (events, intervals))
+    many = _cover_by_sorting(stage(_once(events) if once else events, "crowded-events"), intervals, start, end)
+    return Coverage(few.events.unionByName(many.events), few.intervals.unionByName(many.intervals))
+
+
+def totals_within(coverage: Coverage, totals: Mapping[str, tuple[Column, Total]]) -> DataFrame:
+    """The intervals, each with the named totals of a value over its events; null where it has none."""
+    merged = [total.over_rows(F.col(name)).alias(name) for name, (_, total) in totals.items()]
+    by_piece = (
+        coverage.events.where("is_covered")
+        .groupBy("point", "piece")
+        .agg(*(total.over_rows(value).alias(name) for name, (value, total) in totals.items()))
+    )
+    # Equal intervals are told apart by a number that never leaves its task.
+    few = coverage.intervals.where(~F.col("is_crowded")).repartition("point")
+    few = few.withColumn("_row", F.monotonically_increasing_id())
+    holds = (F.col("point") == F.col("_point")) & F.col("piece").between(F.col("first_piece"), F.col("end_piece") - 1)
+    found = few.join(by_piece.withColumnRenamed("point", "_point"), holds, "left").groupBy(*few.columns).agg(*merged)
+    found, many = found.drop("_row"), coverage.intervals.where("is_crowded")
+    if longest := many.agg(F.max(F.col("end_piece") - F.col("first_piece"))).first()[0]:
+        own_pieces = by_piece.join(many.select("point").distinct(), "point", "left_semi")
+        found = found.unionByName(_totals_by_runs(own_pieces, many, longest, merged))
+    return found.drop("first_piece", "end_piece", "is_crowded")
+
+
+def _once(readings: DataFrame, *placed_by: str) -> DataFrame:
+    return drop_copies(readings, *placed_by).drop("reading_id")
+
+
+def _cover_by_search(events: DataFrame, intervals: DataFrame, start: str, end: str, once: bool) -> Coverage:
+    """Pieces are numbered by the microsecond at which they begin. A busy point's events are dealt into lanes."""
+    time, lanes = F.unix_micros("event_time"), F.coalesce("_lanes", F.lit(1))
+    sizes = events.groupBy("point").agg(F.ceil(F.count("*") / _EVENTS_PER_LANE).alias("_lanes"))
+    busy, _ = stage_hot_keys(sizes.where(F.col("_lanes") > 1), "lanes")
+    dealt = events.join(busy, "point", "left").select(*events.columns, F.pmod(F.xxhash64(time), lanes).alias("lane"))
+    dealt = dealt.repartition("point", "lane")
+    dealt = _once(dealt, "lane") if once else dealt
+
+    intervals = intervals.withColumns({"first_piece": F.unix_micros(start), "end_piece": F.unix_micros(end)})
+    in_time = Window.partitionBy("point").orderBy("piece")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = (
+        intervals.repartition("point")
+        .select("point", F.posexplode(F.array("first_piece", "end_piece")).alias("_side", "piece"))
+        .withColumns({"_open": F.sum(1 - 2 * F.col("_side")).over(so_far), "_until": F.lead("piece").over(in_time)})
+        .where((F.col("_open") > 0) & (F.col("piece") < F.col("_until")))
+        .join(busy, "point", "left")
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .select(F.col("point").alias("_point"), "_lane", "piece", "_until")
+    )
+    meets = (F.col("point") == F.col("_point")) & (F.col("lane") == F.col("_lane"))
+    placed = dealt.join(pieces, meets & (F.col("piece") <= time) & (time < F.col("_until")), "left")
+    placed = placed.select(*dealt.drop("lane").columns, "piece", F.col("piece").isNotNull().alias("is_covered"))
+    return Coverage(stage(placed, "placed-events"), intervals.withColumn("is_crowded", F.lit(False)))
+
+
+def _cover_by_sorting(events: DataFrame, intervals: DataFrame, start: str, end: str) -> Coverage:
+    """Pieces are numbered by the ends before them, counted along one sequence of ends and events."""
     instant = ["event_time", "point"]
     ends = intervals.select("point", F.stack(F.lit(2), start, F.lit(_START), end, F.lit(1).cast("bigint")))
     marks = (
@@ -51,30 +123,22 @@ def cover(events: DataFrame, intervals: DataFrame, start: str, end: str) -> Cove
     for time, name in ((start, "first_piece"), (end, "end_piece")):
         placed = pieces.select("point", F.col("event_time").alias(time), F.col("piece").alias(name))
         intervals = intervals.join(placed, [time, "point"])
-    return Coverage(events.join(pieces, instant), stage(intervals, "intervals"))
+    return Coverage(events.join(pieces, instant), stage(intervals, "intervals").withColumn("is_crowded", F.lit(True)))
 
 
-def totals_within(coverage: Coverage, totals: Mapping[str, tuple[Column, Total]]) -> DataFrame:
-    """The intervals, each with the named totals of a value over its events; null where it has none."""
+def _totals_by_runs(by_piece: DataFrame, intervals: DataFrame, longest: int, merged: list[Column]) -> DataFrame:
     span, run = ["point", "first_piece", "end_piece"], ["point", "level", "run"]
-    longest = coverage.intervals.agg(F.max(F.col("end_piece") - F.col("first_piece"))).first()[0] or 1
     level = F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1)))
-    merged = [total.over_rows(F.col(name)).alias(name) for name, (_, total) in totals.items()]
 
     def run_of(piece: Column) -> Column:
         return F.call_function("shiftright", piece, F.col("level"))
 
     by_run = (
-        coverage.events.where("is_covered")
-        .groupBy("point", "piece")
-        .agg(*(total.over_rows(value).alias(name) for name, (value, total) in totals.items()))
-        .withColumn("level", level)
-        .groupBy("point", "level", run_of(F.col("piece")).alias("run"))
-        .agg(*merged)
+        by_piece.withColumn("level", level).groupBy("point", "level", run_of(F.col("piece")).alias("run")).agg(*merged)
     )
     # Of the runs of one length that lie within an interval, only the outer two can lack their other half.
     first, last = run_of(F.col("first_piece") - 1) + 1, run_of(F.col("end_piece")) - 1
     unpaired = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
-    parts = coverage.intervals.select(*span).distinct().withColumn("level", level).where(first <= last)
+    parts = intervals.select(*span).distinct().withColumn("level", level).where(first <= last)
     by_span = join_summary(parts.withColumn("run", F.explode(unpaired)), by_run, run).groupBy(*span).agg(*merged)
-    return join_summary(coverage.intervals, by_span, span, "left").drop("first_piece", "end_piece")
+    return join_summary(intervals, by_span, span, "left")

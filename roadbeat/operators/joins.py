@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from roadbeat.sources.storage import stage_and_count
+
+_FEW_KEYS = 10_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate on the same key, in a way that lets Spark split a hot key.
@@ -12,3 +16,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     aggregate is partitioned by its key already and would be joined where it lies, so it is spread out first.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def stage_hot_keys(keys: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Store and count keys that hold many rows. Few are broadcast, since a shuffle would bring their rows together."""
+    stored, count = stage_and_count(keys, label)
+    return stored.hint("broadcast") if count <= _FEW_KEYS else stored, count

@@ -47,14 +47,15 @@ def keep_valid(readings: DataFrame) -> DataFrame:
     )
 
 
-def drop_copies(readings: DataFrame) -> DataFrame:
+def drop_copies(readings: DataFrame, *placed_by: str) -> DataFrame:
     """One row per ``reading_id``.
 
     Copies are equal in all columns, so naming more than the id changes no result. With the text columns in the key
     Spark can hash instead of sorting, and filters on point, time or closure still reach the scan. Copies collapse
-    before the shuffle, and measures that nothing reads are pruned.
+    before the shuffle, and measures that nothing reads are pruned. Rows that are partitioned by columns in which
+    copies agree need no further shuffle if those are named as ``placed_by``.
     """
-    key = ("reading_id", "point", "frc", "event_time", "road_closure")
+    key = ("reading_id", "point", "frc", "event_time", "road_closure", *placed_by)
     return readings.dropDuplicates([name for name in key if name in readings.columns])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.analytics import incidents
-from roadbeat.plans import context
+from roadbeat.operators.validation import keep_valid
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.live import STANDSTILL_ALERTS_SQL
 from roadbeat.sources import tables
@@ -55,4 +55,6 @@ FROM road_segments LEFT JOIN entries USING (segment_id) GROUP BY 1
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return context.valid(spark, data_dir), tables.INCIDENTS.read(spark, data_dir), tables.SEGMENTS.read(spark, data_dir)
+    """The readings keep their copies, which both reports drop in a shuffle that they need anyway."""
+    valid = keep_valid(tables.READINGS.read(spark, data_dir))
+    return valid, tables.INCIDENTS.read(spark, data_dir), tables.SEGMENTS.read(spark, data_dir)
