@@ -8,8 +8,7 @@ from __future__ import annotations
 import heapq
 import math
 import sys
-from bisect import bisect
-from collections import defaultdict
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +17,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SEARCH = ("forward", "source", "at")
+# One number holds the cost of a path: its seconds in the upper part, and its links in the lower.
+_SECOND = 2**32
+
 
 def merge_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
     """For each chunk of links, an arc from every ``child`` to the smallest ``parent`` that the chunk joins it to."""
@@ -89,43 +92,70 @@ def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
 
 
 def search_region(labels: pa.Table, links: pa.Table) -> pa.Table:
-    """Dijkstra's method from the new labels of each search. Returns what it improves at borders and at its goals."""
-    ways = {True: defaultdict(list), False: defaultdict(list)}
-    borders = set()
-    for link in links.to_pylist():
-        shut = [(span["start"], span["end"]) for span in link["shut"] or ()]
-        ways[True][link["src"]].append((link["dst"], link["seconds"], shut))
-        ways[False][link["dst"]].append((link["src"], link["seconds"], shut))
-        borders.update(link[end] for end in ("src", "dst") if link[f"{end}_is_border"])
-    searches = defaultdict(list)
-    for label in labels.to_pylist():
-        searches[label["forward"], label["source"], label["at"]].append(label)
-
-    found = [
-        {**own[0], "node": node, "cost": cost}
-        for (forward, _, at), own in searches.items()
-        for node, cost in _improvements(own, ways[forward], at, borders)
-    ]
-    return pa.Table.from_pylist(found, labels.select(["forward", "source", "at", "region", "node", "cost"]).schema)
-
-
-def _improvements(labels: list[dict], ways: dict, at: int, borders: set[int]) -> Iterator[tuple[int, tuple[int, int]]]:
-    """Costs are pairs of seconds and links. The search stops at its bound, or as soon as it has met all its goals."""
-    goals = {label["node"] for label in labels if label["cost"] is None}
-    least = {label["node"]: tuple(label["cost"].values()) for label in labels if label["cost"]}
-    bound, unmet = tuple(labels[0]["bound"].values()) if labels[0]["bound"] else (math.inf,), labels[0]["goals"]
-    queue = sorted((least[label["node"]], label["node"]) for label in labels if label["is_new"])
+    """Dijkstra's method from the new labels of each search. Returns what it improves at borders and at its goals.
+
+    A search whose front has grown by more than its ``width`` pauses, and returns that front as ``is_pending``.
+    """
+    ways = {True: _Ways(links, "src", "dst"), False: _Ways(links, "dst", "src")}
+    borders = set(_distinct(*(links[end].filter(links[f"{end}_is_border"]) for end in ("src", "dst"))).tolist())
+    labels = labels.sort_by([(name, "ascending") for name in _SEARCH])
+    changes = np.any([np.diff(np.asarray(labels[name])) != 0 for name in _SEARCH], axis=0)
+    firsts = np.flatnonzero(np.append(True, changes)[: labels.num_rows])
+    flat = labels.flatten()
+    columns = [np.asarray(flat[name].fill_null(-1)) for name in ("node", "cost.seconds", "cost.links")]
+    columns.append(np.asarray(flat["is_new"].fill_null(False)))
+
+    found = [np.empty((0, 5), np.int64)]
+    for search, first, end in zip(labels.take(firsts).to_pylist(), firsts.tolist(), [*firsts[1:], labels.num_rows]):
+        own = list(zip(*(column[first:end].tolist() for column in columns)))
+        improved = _improvements(search, own, ways[search["forward"]], borders)
+        rows = [(first, node, *divmod(cost, _SECOND), is_pending) for node, cost, is_pending in improved]
+        found.append(np.array(rows, np.int64).reshape(-1, 5))
+    label, node, seconds, steps, is_pending = np.concatenate(found).T
+    cost = pa.StructArray.from_arrays([pa.array(seconds), pa.array(steps, pa.int32())], ["seconds", "links"])
+    visit = {name: labels[name].take(label) for name in (*_SEARCH, "region")}
+    return pa.table({**visit, "node": node, "cost": cost, "is_pending": is_pending == 1})
+
+
+class _Ways(dict):
+    """Per node, the far end, cost and shut spans of its links. They are unpacked only when a search gets there."""
+
+    def __init__(self, links: pa.Table, near: str, far: str) -> None:
+        links = links.sort_by(near)
+        self._near, self._far, self._seconds = (np.asarray(links[name]).tolist() for name in (near, far, "seconds"))
+        closing = np.flatnonzero(links["shut"].is_valid())
+        self._shut = {
+            link: [(span["start"], span["end"]) for span in spans]
+            for link, spans in zip(closing.tolist(), links["shut"].take(closing).to_pylist())
+        }
+
+    def __missing__(self, node: int) -> list[tuple]:
+        own = range(bisect_left(self._near, node), bisect(self._near, node))
+        self[node] = [(self._far[link], self._seconds[link] * _SECOND + 1, self._shut.get(link)) for link in own]
+        return self[node]
+
+
+def _improvements(search: dict, labels: list[tuple], ways: _Ways, borders: set[int]) -> Iterator[tuple[int, int, bool]]:
+    """Nodes, their costs and whether they are pending. The search stops at its bound, or once it has met all goals."""
+    goals = {node for node, seconds, _, _ in labels if seconds < 0}
+    least = {node: seconds * _SECOND + steps for node, seconds, steps, _ in labels if seconds >= 0}
+    bound = search["bound"]["seconds"] * _SECOND + search["bound"]["links"] if search["bound"] else math.inf
+    queue = sorted((least[node], node) for node, _, _, is_new in labels if is_new)
+    at, unmet, widest = search["at"], search["goals"], len(queue) + search["width"]
     while queue and unmet and queue[0][0] < bound:
+        if len(queue) > widest:
+            yield from ((node, cost, True) for cost, node in queue if cost == least[node] and cost < bound)
+            return
         cost, node = heapq.heappop(queue)
         if cost > least[node]:
             continue
         if node in goals or node in borders:
             unmet -= node in goals
-            yield node, cost
-        for following, seconds, shut in ways.get(node, ()):
+            yield node, cost, False
+        for following, step, shut in ways[node]:
             if shut and (begun := bisect(shut, (at, math.inf))) and at <= shut[begun - 1][1]:
                 continue
-            offer = (cost[0] + seconds, cost[1] + 1)
+            offer = cost + step
             if offer < least.get(following, bound):
                 least[following] = offer
                 heapq.heappush(queue, (offer, following))

@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.network import graph, kernels
-from roadbeat.network.propagation import in_tasks, places_of, with_regions
+from roadbeat.network.propagation import in_packed_tasks, packed_regions, places_of, with_regions
 from roadbeat.operators.iteration import Passes
 from roadbeat.operators.joins import join_summary
 from roadbeat.quality.roads import route_faults
 from roadbeat.sources.storage import stage
 
 _SEARCHES_PER_TASK = 256
+_MOST_SEARCHES_PER_TASK = 4096
+_FIRST_WIDTH = 64.0
 
 _TRIP = ["origin_junction", "destination_junction", "at"]
 _SEARCH = ["forward", "source", "at"]
 # Costs compare by time first and then by the number of links.
 _COST = "struct<seconds: bigint, links: int>"
 _SHUT = "array<struct<start: bigint, end: bigint>>"
-_REACHED = f"forward boolean, source bigint, at bigint, region int, node bigint, cost {_COST}"
+_REACHED = f"forward boolean, source bigint, at bigint, region int, node bigint, cost {_COST}, is_pending boolean"
 
 
 def fastest_routes(routes: DataFrame, junctions: DataFrame, timed_links: DataFrame) -> DataFrame:
@@ -75,6 +77,9 @@ def least_costs(trips: DataFrame, links: DataFrame) -> DataFrame:
     that end. A pass carries them right across a region. A trip is decided as soon as either of its searches has no
     news that could beat its best cost, so a search covers the area around its ends and not the network, and a trip
     without a path ends when either side runs dry. A search whose trips are all decided leaves the loop.
+
+    Until a search has met its goals nothing bounds it, and it would flood its region for a goal just across the
+    border. So it pauses when its front has grown wide, and every pass allows twice the width of the one before.
     """
     trip_passes, label_passes = Passes(trips.sparkSession), Passes(trips.sparkSession)
     undecided = {"best": F.lit(None).cast(_COST), "is_open": F.lit(True)}
@@ -82,16 +87,19 @@ def least_costs(trips: DataFrame, links: DataFrame) -> DataFrame:
 
     links = with_regions(links.select("src", "dst", "seconds", "shut", "map_order"), 1 + n_open // _SEARCHES_PER_TASK)
     places, _ = places_of(links)
-    for end in ("src", "dst"):
-        links = links.join(places.withColumnsRenamed({"node": end, "is_border": f"{end}_is_border"}), [end, "region"])
+    links, _ = packed_regions(links.drop("map_order"), places)
     places = places.drop("is_border")
 
     free = F.struct(F.lit(0), F.lit(0)).cast(_COST)
     sources = _goals(trips).select(*_SEARCH, F.col("source").alias("node")).distinct()
     labels = sources.join(places, "node").withColumns({"cost": free, "is_new": F.lit(True)})
+    width, cores = _FIRST_WIDTH, trips.sparkSession.sparkContext.defaultParallelism
     while n_open:
-        labels, _ = label_passes.save(_advance(labels, _goals(trips), links, places))
+        # Every task gets a copy of its region, so tasks grow once there are enough of them for the cores.
+        per_task = min(max(n_open // cores, _SEARCHES_PER_TASK), _MOST_SEARCHES_PER_TASK)
+        labels, _ = label_passes.save(_advance(labels, _goals(trips), links, places, width, per_task))
         trips, n_open = trip_passes.save(_decide(trips, labels), F.count_if("is_open"))
+        width *= 2
     return trips.select(*_TRIP, F.when(F.col(_TRIP[0]) == F.col(_TRIP[1]), free).otherwise(F.col("best")).alias("best"))
 
 
@@ -101,26 +109,30 @@ def _goals(trips: DataFrame) -> DataFrame:
     return graph.in_both_directions(ends).withColumnsRenamed({"src": "source", "dst": "node"})
 
 
-def _advance(labels: DataFrame, goals: DataFrame, links: DataFrame, places: DataFrame) -> DataFrame:
-    """One pass. Labels are the costs that a search has reached at its source, at borders and at its goals."""
+def _advance(
+    labels: DataFrame, goals: DataFrame, links: DataFrame, places: DataFrame, width: float, per_task: int
+) -> DataFrame:
+    """One pass. Labels are a search's costs at its source, at borders, at its goals and where it has paused."""
     visit = [*_SEARCH, "region"]
     bound = F.when(F.count("best") == F.count("*"), F.max("best"))
     searches = goals.groupBy(*_SEARCH).agg(F.count("*").alias("goals"), bound.alias("bound"))
     visits = labels.where("is_new").select(*visit).distinct().join(searches, _SEARCH)
-    lanes = visits.groupBy("region").agg(F.ceil(F.count("*") / _SEARCHES_PER_TASK).alias("lanes"))
+    lanes = visits.groupBy("region").agg(F.ceil(F.count("*") / per_task).alias("lanes"))
     visits = join_summary(visits, lanes, "region").withColumn("lane", F.pmod(F.xxhash64(*_SEARCH), F.col("lanes")))
 
     wanted = goals.join(places, "node").select(*visit, "node")
     given = labels.unionByName(wanted, allowMissingColumns=True).join(visits, visit)
+    given = given.withColumn("width", F.lit(width))
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     in_use = join_summary(links, lanes, "region").withColumn("lane", each_lane)
-    reached = in_tasks(given, in_use, ["region", "lane"], kernels.search_region, _REACHED)
+    reached = in_packed_tasks(given, in_use, ["region", "lane"], kernels.search_region, _REACHED)
     arrivals = reached.withColumnRenamed("region", "found_in").join(places, "node")
 
     held = labels.join(searches, _SEARCH, "left_semi").withColumn("found_in", F.col("region"))
     least, known = F.min("cost"), F.min(F.when(F.col("found_in") == F.col("region"), F.col("cost")))
-    offers = arrivals.unionByName(held.drop("is_new")).groupBy(*visit, "node")
-    return offers.agg(least.alias("cost"), (~least.eqNullSafe(known)).alias("is_new"))
+    pending = F.min(F.when(F.col("is_pending") & (F.col("found_in") == F.col("region")), F.col("cost")))
+    offers = arrivals.unionByName(held.drop("is_new"), allowMissingColumns=True).groupBy(*visit, "node")
+    return offers.agg(least.alias("cost"), (~least.eqNullSafe(known) | least.eqNullSafe(pending)).alias("is_new"))
 
 
 def _decide(trips: DataFrame, labels: DataFrame) -> DataFrame:
