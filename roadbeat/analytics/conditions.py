@@ -12,7 +12,15 @@ from roadbeat.functions.clock import DAY, MINUTE, SECOND, WINDOW, micros, micros
 from roadbeat.functions.numbers import floor_div
 from roadbeat.functions.traffic import CONGESTED_BELOW, STANDSTILL_BELOW, threshold_condition
 from roadbeat.operators.cleaning import road_class
-from roadbeat.operators.sequences import readings_by_point, runs, time_slice, with_next, with_previous
+from roadbeat.operators.sequences import (
+    Ordering,
+    readings_by_point,
+    runs,
+    time_slice,
+    with_fitted_slice,
+    with_next,
+    with_previous,
+)
 
 RAISED = "RAISED"
 CLEARED = "CLEARED"
@@ -135,8 +143,10 @@ def decisive_readings(valid: DataFrame) -> DataFrame:
 
 def alert_changes(decisive: DataFrame) -> DataFrame:
     """The distinct :func:`decisive_readings` that change their point's state. Every point starts clear."""
+    # One shuffle serves both to drop the copies and to order the slices.
+    sliced = with_fitted_slice(decisive, "slice_no").repartition("slice_no", "point").distinct()
     return (
-        with_previous(decisive.distinct(), readings_by_point(time_slice(decisive)), "alert")
+        with_previous(sliced, Ordering(["point"], ["event_time", "reading_id"], F.col("slice_no")), "alert")
         .where(F.col("alert") != F.coalesce("previous.alert", F.lit(CLEARED)))
-        .drop("previous")
+        .drop("previous", "slice_no")
     )

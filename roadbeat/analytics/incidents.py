@@ -56,12 +56,13 @@ def alert_scorecard(valid: DataFrame, log: DataFrame, segments: DataFrame, lead:
     """Per district: how many incidents the standstill alerts caught and how soon, and how many alerts were false.
 
     Only incidents during which their road was polled count. An alert matches from ``lead`` before one's start.
+    Copies among the readings count once.
     """
-    readings = stage(valid.select("reading_id", "point", "event_time", "congestion_ratio"), "ratios")
-    polled = cover(readings, stage(placed_incidents(log, segments), "incidents"), "started_at", "cleared_at")
+    polls = valid.select("point", "event_time")
+    polled = cover(polls, stage(placed_incidents(log, segments), "incidents"), "started_at", "cleared_at")
     incidents = totals_within(polled, {"readings": (F.lit(1), SUM)}).where(F.col("readings") > 0)
     incidents = stage(incidents.withColumn("watched_from", shifted("started_at", -lead)), "polled-incidents")
-    alerts = stage(alert_changes(decisive_readings(readings)).where(F.col("alert") == RAISED), "alerts")
+    alerts = stage(alert_changes(decisive_readings(valid)).where(F.col("alert") == RAISED), "alerts")
     matched = cover(alerts, incidents, "watched_from", "cleared_at")
 
     roads = segments.select("segment_id", "point", F.coalesce("district", F.lit(UNKNOWN)).alias("district"))
