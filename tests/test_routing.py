@@ -29,3 +29,10 @@ def test_a_paused_search_goes_on_to_the_exact_saving(spark, tree, passes):
     legs = frame(spark, schemas.LEGS, [(1, number, road) for number, road in enumerate(driven, start=1)])
     assert_same_rows(routing.route_savings(routes, legs, segments, junctions, timed), [(1, 110, 90, 20)])
     assert passes[1] < 700
+
+
+def test_a_hopeless_trip_does_not_flood_its_region(spark, tree, passes):
+    junctions, _, timed = tree
+    routes = frame(spark, schemas.ROUTES, [(1, 1, 0)])
+    assert_same_rows(routing.fastest_routes(routes, junctions, timed), [(1, None, None)])
+    assert max(passes) < 300
