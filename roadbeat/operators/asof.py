@@ -11,6 +11,8 @@ from roadbeat.functions.clock import micros, micros_between, period_no, shifted
 from roadbeat.operators.sequences import time_slice
 from roadbeat.sources.storage import stage
 
+_RANGES_PER_POINT = 128
+
 
 def latest_per_point(readings: DataFrame) -> DataFrame:
     """Each point's reading with the greatest time, ties to the greatest id. Most rows lose before the shuffle."""
@@ -28,10 +30,21 @@ def near_moments(readings: DataFrame, lookups: DataFrame, at: str, max_age: time
 
 
 def within_spans(readings: DataFrame, spans: DataFrame, max_age: timedelta) -> DataFrame:
-    """The readings that can answer for a ``point`` between the ``earliest`` and the ``latest`` of all its spans."""
-    ranges = spans.groupBy("point").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
-    is_wanted = F.col("event_time").between(shifted("earliest", -max_age), F.col("latest"))
-    return readings.join(stage(ranges, "wanted-ranges"), "point").where(is_wanted).select(*readings.columns)
+    """The readings that can answer for a ``point`` between the ``earliest`` and the ``latest`` of one of its spans.
+
+    Neighbouring spans are merged until a point has few enough to try them all, so some other readings may stay too.
+    """
+    hull = F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+    ranges = (
+        spans.groupBy("point", period_no("earliest").alias("period"))
+        .agg(*hull)
+        .withColumn("range_no", F.ntile(_RANGES_PER_POINT).over(Window.partitionBy("point").orderBy("period")))
+        .groupBy("point", "range_no")
+        .agg(*hull)
+        .select(F.col("point").alias("_point"), shifted("earliest", -max_age).alias("_from"), "latest")
+    )
+    is_wanted = (F.col("point") == F.col("_point")) & F.col("event_time").between(F.col("_from"), F.col("latest"))
+    return readings.join(stage(ranges, "wanted-ranges"), is_wanted, "left_semi")
 
 
 def timeline(readings: DataFrame, *columns: str) -> DataFrame:

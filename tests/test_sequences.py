@@ -164,6 +164,14 @@ def test_a_lookup_reaches_back_exactly_its_maximum_age(spark):
     )
 
 
+def test_readings_between_distant_spans_are_left_out(spark):
+    moments = [(POINT, at(first), at(first + 10)) for first in (100, 105, 900)]
+    spans = frame(spark, "point string, earliest timestamp, latest timestamp", moments)
+    readings = frame(spark, schemas.READINGS, [reading(minute, minute) for minute in range(1000)])
+    kept = asof.within_spans(readings, spans, timedelta(minutes=30))
+    assert_same_rows(kept.select("reading_id"), zip([*range(70, 116), *range(870, 911)]))
+
+
 def test_matching_crosses_the_pole_and_the_date_line_and_prefers_small_ids(spark):
     places = ["89.9995,0", "0,179.9999", "5.0,5", "5,5.00", "20.00179,20", "40.00181,40"]
     matches = {"89.9995,180": 0, "0,-179.9999": 1, " 5,5": 2, "20,20": 4, "40,40": None}
