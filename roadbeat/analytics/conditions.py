@@ -21,6 +21,7 @@ from roadbeat.operators.sequences import (
     with_next,
     with_previous,
 )
+from roadbeat.sources.storage import stage
 
 RAISED = "RAISED"
 CLEARED = "CLEARED"
@@ -110,11 +111,10 @@ def closures(readings: DataFrame, max_gap: timedelta = 3 * WINDOW) -> DataFrame:
 
     Takes raw readings: a closed road often reports zeros, which validation would reject.
     """
-    reports = (
-        readings.select("reading_id", F.trim("point").alias("point"), "event_time", "road_closure")
-        .where(F.col("event_time").isNotNull() & F.col("road_closure").isNotNull() & (F.col("point") != ""))
-        .distinct()
+    reports = readings.select("reading_id", F.trim("point").alias("point"), "event_time", "road_closure").where(
+        F.col("event_time").isNotNull() & F.col("road_closure").isNotNull() & (F.col("point") != "")
     )
+    reports = _soon_after_closed(stage(reports, "closure-reports"), max_gap).distinct()
     # A closed reading this near would have extended the run, so the next one must be open.
     reopens = micros_between("last_time", "next_time") <= micros(max_gap)
     return (
@@ -150,3 +150,12 @@ def alert_changes(decisive: DataFrame) -> DataFrame:
         .where(F.col("alert") != F.coalesce("previous.alert", F.lit(CLEARED)))
         .drop("previous", "slice_no")
     )
+
+
+def _soon_after_closed(reports: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The reports in periods up to ``max_gap`` after a closed one. No other can extend a closure or reopen its road."""
+    length = max(max_gap, MINUTE)
+    own, last = (clock.period_no(time, length) for time in ("event_time", clock.shifted("event_time", length)))
+    wanted = reports.where("road_closure").select(F.explode(F.array(own, last)).alias("period"), "point").distinct()
+    near = reports.withColumn("period", own).join(stage(wanted, "closed-periods"), ["period", "point"], "left_semi")
+    return near.select(*reports.columns)
