@@ -8,12 +8,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import WINDOW, micros
+from roadbeat.functions.clock import HOUR, WINDOW, micros
 from roadbeat.functions.numbers import floor_div
-from roadbeat.operators.sequences import SUM, Total, time_slice
+from roadbeat.operators.sequences import SUM, Total, busy_points, time_slice
 
 TRAILING_COLUMNS = ("history_rows", "avg_speed_last10min", "avg_delay_last10min")
 
+_PERIODS_PER_BLOCK = 24
+
 
 def totals_before(instants: DataFrame, span: timedelta, totals: Mapping[str, Total]) -> DataFrame:
     """Replace each column in ``totals`` with its total over the point's rows in ``[t - span, t)``.
@@ -31,10 +33,36 @@ def totals_after(instants: DataFrame, span: timedelta, totals: Mapping[str, Tota
 def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     """Give each timed reading the count, mean speed and mean delay of its point's readings in ``[t - span, t)``.
 
-    The reading's own instant is left out, since its delay is what the model has to estimate. Only one row per
-    instant enters the window step; the readings themselves meet in a plain join, which Spark splits if it is skewed.
+    The reading's own instant is left out, since its delay is what the model has to estimate. A sliding frame takes
+    one shuffle, but adds up its rows anew for each reading, so busy points get running totals instead.
     """
-    timed = cleaned.where(F.col("event_time").isNotNull())
+    timed, period = cleaned.where(F.col("event_time").isNotNull() & F.col("point").isNotNull()), max(span, HOUR)
+    busy, n_busy = busy_points(timed, period)
+    if not n_busy:
+        return _history_by_frames(timed, span, _PERIODS_PER_BLOCK * period)
+    few, many = (timed.join(busy, "point", how).select(*cleaned.columns) for how in ("left_anti", "left_semi"))
+    return _history_by_frames(few, span, _PERIODS_PER_BLOCK * period).unionByName(_history_by_totals(many, span))
+
+
+def _history_by_frames(timed: DataFrame, span: timedelta, block: timedelta) -> DataFrame:
+    """A task sees a ``block`` of a point's time. The readings in its last ``span`` also visit the next block."""
+    clock = F.unix_micros("event_time")
+    own, last = (floor_div(time, micros(block)) for time in (clock, clock + micros(span)))
+    # Spark sorts fastest by the first key, and the hash tells all blocks apart.
+    earlier = Window.partitionBy("_hash", "_block", "point").orderBy("_clock").rangeBetween(-micros(span), -1)
+    measures = F.count("*"), F.avg("current_speed"), F.avg("delay_seconds")
+    return (
+        timed.withColumn("_block", F.explode(F.sequence(own, last)))
+        .repartition("_block", "point")
+        .withColumns({"_hash": F.xxhash64("_block", "point"), "_clock": clock})
+        .withColumns({name: value.over(earlier) for name, value in zip(TRAILING_COLUMNS, measures)})
+        .where(F.col("_block") == own)
+        .select(*timed.columns, *TRAILING_COLUMNS)
+    )
+
+
+def _history_by_totals(timed: DataFrame, span: timedelta) -> DataFrame:
+    """One row per instant enters the window step. The readings meet in a plain join, which Spark splits if skewed."""
     measures = {
         "_rows": F.count("*"),
         "_speed_sum": F.sum("current_speed"),
@@ -50,7 +78,7 @@ def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> Data
         F.try_divide("_delay_sum", "_delays").alias("avg_delay_last10min"),
     )
     # Spark sorts fastest by the first key, so the one that tells most rows apart goes first.
-    return timed.join(history.hint("merge"), ["event_time", "point"]).select(*cleaned.columns, *TRAILING_COLUMNS)
+    return timed.join(history.hint("merge"), ["event_time", "point"]).select(*timed.columns, *TRAILING_COLUMNS)
 
 
 def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[str, Total]) -> DataFrame:
