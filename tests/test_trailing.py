@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from roadbeat.models import delay
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.trailing import TRAILING_COLUMNS, with_trailing_features
 from roadbeat.sources import schemas
@@ -31,3 +32,9 @@ def test_busy_and_quiet_points_keep_their_history_across_midnight(spark, span):
 def test_quiet_points_get_their_history_in_one_shuffle(spark):
     cleaned = FEATURE_PROFILE.clean(frame(spark, schemas.READINGS, [reading(minute, minute) for minute in range(30)]))
     assert final_plan(with_trailing_features(cleaned)).count("Exchange hashpartitioning") == 1
+
+
+def test_training_rows_of_quiet_points_take_one_shuffle(spark):
+    rows = delay.training_rows(frame(spark, schemas.READINGS, [reading(minute, minute) for minute in range(30)]))
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1
+    assert_same_rows(rows.select("reading_id", "avg_delay_last10min"), [(minute, 60.0) for minute in range(1, 30)])
