@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import HOUR, WINDOW, micros
 from roadbeat.functions.numbers import floor_div
-from roadbeat.operators.sequences import SUM, Total, busy_points, time_slice
+from roadbeat.operators.joins import stage_hot_keys
+from roadbeat.operators.partitions import sized_by
+from roadbeat.operators.sequences import SUM, Total, point_loads, time_slice
+from roadbeat.sources.storage import scratch_path, write_and_measure
 
 TRAILING_COLUMNS = ("history_rows", "avg_speed_last10min", "avg_delay_last10min")
 
 _PERIODS_PER_BLOCK = 24
 
 
-def totals_before(instants: DataFrame, span: timedelta, totals: Mapping[str, Total]) -> DataFrame:
+def totals_before(instants: DataFrame, span: timedelta, totals: Mapping[str, Total], count: int = 0) -> DataFrame:
     """Replace each column in ``totals`` with its total over the point's rows in ``[t - span, t)``.
 
-    ``instants`` has one row per ``point`` and ``event_time``. A total over no rows is null.
+    ``instants`` has one row per ``point`` and ``event_time``. A total over no rows is null. Their rough ``count``,
+    where it is known, sizes the tasks.
     """
-    return _span_totals(instants, F.unix_micros("event_time"), micros(span), totals)
+    return _span_totals(instants, F.unix_micros("event_time"), micros(span), totals, count)
 
 
 def totals_after(instants: DataFrame, span: timedelta, totals: Mapping[str, Total]) -> DataFrame:
@@ -37,14 +41,17 @@ def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> Data
     one shuffle, but adds up its rows anew for each reading, so busy points get running totals instead.
     """
     timed, period = cleaned.where(F.col("event_time").isNotNull() & F.col("point").isNotNull()), max(span, HOUR)
-    busy, n_busy = busy_points(timed, period)
+    measures = {"all": F.sum("rows"), "busy": F.sum(F.when(F.col("is_busy"), F.col("rows")))}
+    loads, sizes = write_and_measure(point_loads(timed, period), scratch_path(timed.sparkSession, "loads"), measures)
+    n_all, n_busy, block = sizes["all"] or 0, sizes["busy"], _PERIODS_PER_BLOCK * period
     if not n_busy:
-        return _history_by_frames(timed, span, _PERIODS_PER_BLOCK * period)
+        return _history_by_frames(timed, n_all, span, block)
+    busy, _ = stage_hot_keys(loads.where("is_busy").select("point"), "busy-points")
     few, many = (timed.join(busy, "point", how).select(*cleaned.columns) for how in ("left_anti", "left_semi"))
-    return _history_by_frames(few, span, _PERIODS_PER_BLOCK * period).unionByName(_history_by_totals(many, span))
+    return _history_by_frames(few, n_all - n_busy, span, block).unionByName(_history_by_totals(many, n_busy, span))
 
 
-def _history_by_frames(timed: DataFrame, span: timedelta, block: timedelta) -> DataFrame:
+def _history_by_frames(timed: DataFrame, count: int, span: timedelta, block: timedelta) -> DataFrame:
     """A task sees a ``block`` of a point's time. The readings in its last ``span`` also visit the next block."""
     clock = F.unix_micros("event_time")
     own, last = (floor_div(time, micros(block)) for time in (clock, clock + micros(span)))
@@ -52,8 +59,7 @@ def _history_by_frames(timed: DataFrame, span: timedelta, block: timedelta) -> D
     earlier = Window.partitionBy("_hash", "_block", "point").orderBy("_clock").rangeBetween(-micros(span), -1)
     measures = F.count("*"), F.avg("current_speed"), F.avg("delay_seconds")
     return (
-        timed.withColumn("_block", F.explode(F.sequence(own, last)))
-        .repartition("_block", "point")
+        sized_by(timed.withColumn("_block", F.explode(F.sequence(own, last))), count, "_block", "point")
         .withColumns({"_hash": F.xxhash64("_block", "point"), "_clock": clock})
         .withColumns({name: value.over(earlier) for name, value in zip(TRAILING_COLUMNS, measures)})
         .where(F.col("_block") == own)
@@ -61,7 +67,7 @@ def _history_by_frames(timed: DataFrame, span: timedelta, block: timedelta) -> D
     )
 
 
-def _history_by_totals(timed: DataFrame, span: timedelta) -> DataFrame:
+def _history_by_totals(timed: DataFrame, count: int, span: timedelta) -> DataFrame:
     """One row per instant enters the window step. The readings meet in a plain join, which Spark splits if skewed."""
     measures = {
         "_rows": F.count("*"),
@@ -70,7 +76,7 @@ def _history_by_totals(timed: DataFrame, span: timedelta) -> DataFrame:
         "_delay_sum": F.sum(F.col("delay_seconds").cast("double")),
     }
     instants = timed.groupBy("point", "event_time").agg(*(value.alias(name) for name, value in measures.items()))
-    history = totals_before(instants, span, dict.fromkeys(measures, SUM)).select(
+    history = totals_before(instants, span, dict.fromkeys(measures, SUM), count).select(
         "point",
         "event_time",
         F.coalesce("_rows", F.lit(0)).alias("history_rows"),
@@ -81,7 +87,9 @@ def _history_by_totals(timed: DataFrame, span: timedelta) -> DataFrame:
     return timed.join(history.hint("merge"), ["event_time", "point"]).select(*timed.columns, *TRAILING_COLUMNS)
 
 
-def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[str, Total]) -> DataFrame:
+def _span_totals(
+    instants: DataFrame, clock: Column, span: int, totals: Mapping[str, Total], count: int = 0
+) -> DataFrame:
     """Totals over ``[clock - span, clock)``.
 
     With every span cut into the same slices, that range is the head of a row's own slice, the tail of the slice one
@@ -96,6 +104,8 @@ def _span_totals(instants: DataFrame, clock: Column, span: int, totals: Mapping[
     sliced = instants.withColumns({"_slice": slice_no, "_offset": offset})
     visits = sliced.withColumn("_visitor", F.explode(F.array(F.lit(False), F.lit(True))))
     visits = visits.withColumn("_slice", F.col("_slice") + visitor.cast("bigint") * slices_per_span)
+    if count:
+        visits = sized_by(visits, 2 * count, "_slice", "point")
     in_slice = Window.partitionBy("_slice", "point").rowsBetween(Window.unboundedPreceding, -1)
     head, tail = in_slice.orderBy("_offset"), in_slice.orderBy(F.desc("_offset"), F.desc("_visitor"))
     tails = {

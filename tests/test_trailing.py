@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from statistics import fmean
 
@@ -9,6 +10,7 @@ import pytest
 
 from roadbeat.models import delay
 from roadbeat.operators.cleaning import FEATURE_PROFILE
+from roadbeat.operators.partitions import TASK_ROWS_SETTING
 from roadbeat.operators.trailing import TRAILING_COLUMNS, with_trailing_features
 from roadbeat.sources import schemas
 from tests.comparison import assert_same_rows
@@ -38,3 +40,12 @@ def test_training_rows_of_quiet_points_take_one_shuffle(spark):
     rows = delay.training_rows(frame(spark, schemas.READINGS, [reading(minute, minute) for minute in range(30)]))
     assert final_plan(rows).count("Exchange hashpartitioning") == 1
     assert_same_rows(rows.select("reading_id", "avg_delay_last10min"), [(minute, 60.0) for minute in range(1, 30)])
+
+
+@pytest.mark.parametrize(("minutes_apart", "key"), [(1, "_block"), (1 / 60, "_slice")], ids=["quiet", "busy"])
+def test_the_tasks_that_sort_training_rows_follow_their_number(spark, configure, minutes_apart, key):
+    configure({TASK_ROWS_SETTING: 100})
+    readings = frame(spark, schemas.READINGS, [reading(number, number * minutes_apart) for number in range(1200)])
+    rows = delay.training_rows(readings)
+    assert int(re.search(rf"Exchange hashpartitioning\({key}#.*?, (\d+)\)", final_plan(rows))[1]) >= 12
+    assert_same_rows(rows.select("reading_id", "avg_delay_last10min"), [(number, 60.0) for number in range(1, 1200)])
