@@ -7,9 +7,10 @@ import operator
 import posixpath
 import time
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from roadbeat.errors import TooFewRowsError
 from roadbeat.functions.clock import local_hour
-from roadbeat.functions.numbers import is_finite
+from roadbeat.functions.numbers import as_double, is_finite
 from roadbeat.models.fitting import SEED, laid_out
+from roadbeat.models.leaves import LeafTable
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.trailing import with_trailing_features
@@ -121,18 +123,24 @@ class DelayModel:
         }
         storage.replace_note(spark, manifest_path, manifest)
 
+    @cached_property
+    def leaves(self) -> LeafTable:
+        """The pipeline's bins and trees in a form that scores whole batches. MLlib walks each tree for each row."""
+        _, binning, _, ensemble = self.pipeline.stages
+        splits = dict(zip(binning.getInputCols(), binning.getSplitsArray()))
+        return LeafTable(ensemble, [splits.get(name) for name in INPUTS])
+
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add ``frc_index``, by the model's own numbering."""
+        return self.pipeline.stages[0].transform(rows)
+
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the estimated delay, skipping rows that lack an input. Needs no label, and works on streams too."""
-        named = {self.pipeline.stages[-1].predictionCol: name}
-        return self.pipeline.transform(scorable(rows), named).select(*rows.columns, name)
+        return self.indexed(scorable(rows)).select(*rows.columns, self._estimate().alias(name))
 
     def score_all(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`score`, but a row that lacks an input stays, with a null ``prediction``."""
-        usable = F.col("is_scorable")
-        inputs = (F.when(usable, F.col(name)).otherwise(0).alias(name) for name in INPUTS if name != "frc_index")
-        marked = rows.withColumns({"row": F.struct(*rows.columns), "is_scorable": _is_scorable()})
-        scored = self.pipeline.transform(marked.select("row", usable, "frc", *inputs))
-        return scored.select("row.*", F.when(usable, F.col("prediction")).alias("prediction"))
+        return self.indexed(rows).select(*rows.columns, F.when(_is_scorable(), self._estimate()).alias("prediction"))
 
     def errors_by_size(self, rows: DataFrame) -> list[float]:
         """The root mean squared error on ``rows`` of the first tree, the first two trees and so on, in one pass."""
@@ -141,6 +149,15 @@ class DelayModel:
         mean_squares = ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")
         return [math.sqrt(mean_square) for mean_square in mean_squares]
 
+    def _estimate(self) -> Column:
+        leaves = self.leaves
+
+        @F.arrow_udf("double")
+        def estimate(*inputs: pa.Array) -> pa.Array:
+            return pa.array(leaves.predict(leaves.ranges(inputs)))
+
+        return estimate(*map(as_double, INPUTS))
+
 
 def with_hour(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the ``hour`` of ``event_time`` on the clocks of ``zone``. The column's metadata names the zone."""
