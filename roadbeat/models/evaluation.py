@@ -10,13 +10,16 @@ from itertools import product, zip_longest
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.errors import TooFewRowsError
 from roadbeat.models.delay import INPUTS, LABEL, Boosting, DelayModel, labelled
 from roadbeat.models.fitting import SEED, rmse
 from roadbeat.operators.concurrency import side_by_side
+from roadbeat.operators.partitions import sized_by
 from roadbeat.sources import storage
 
 _ROWS_PER_SHUFFLED_DECK = 50_000
@@ -102,39 +105,39 @@ def permutation_importance(model: DelayModel, rows: DataFrame) -> DataFrame:
 
     The rows are dealt at random into decks of bounded size. Within a shuffled deck each takes its values from the
     next, and the last from the first. That is a permutation of all rows in which any row is as likely a donor as any
-    other, at the cost of one shuffle. All variants are then scored in one pass.
+    other, at the cost of one shuffle. A task scores all variants of a deck and returns only their errors.
     """
+    leaves = model.leaves
+
+    def score_deck(deck: pa.Table) -> pa.Table:
+        deck = deck.sort_by("draw")
+        own, labels = leaves.ranges(deck.select(INPUTS).columns), np.asarray(deck[LABEL])
+        # Variant 0 is the row as it is.
+        variants = [own, *([*own[:at], np.roll(own[at], -1), *own[at + 1 :]] for at in range(len(own)))]
+        squares = [np.square(leaves.predict(variant) - labels).sum() for variant in variants]
+        return pa.table({"rows": [deck.num_rows], "squares": [squares]})
+
+    def error(variant: int) -> Column:
+        return F.sqrt(F.sum(F.col("squares")[variant]) / F.sum("rows"))
+
     # The draws are stored, so that a task that runs again deals the same cards.
-    drawn, count = storage.stage_and_count(labelled(rows).withColumn("draw", F.rand(SEED)), "draws")
+    cards = model.indexed(labelled(rows)).select(*INPUTS, LABEL, F.rand(SEED).alias("draw"))
+    drawn, count = storage.stage_and_count(cards, "draws")
     decks = max(1, math.ceil(count / _ROWS_PER_SHUFFLED_DECK))
-    deck = Window.partitionBy("deck").orderBy("draw")
-    # The model numbers the road classes itself, so it is their text that is shuffled.
-    columns = [name.removesuffix("_index") for name in INPUTS]
-    own = F.struct(*columns)
-    dealt = (
-        drawn.withColumn("deck", F.floor(F.col("draw") * decks))
-        .withColumn("donor", F.coalesce(F.lead(own).over(deck), F.first(own).over(deck)))
-    )
-    # Variant 0 is the row as it is.
-    variant = F.col("variant")
-    variants = dealt.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(INPUTS))))).withColumns(
-        {
-            name: F.when(variant == number, F.col("donor")[name]).otherwise(F.col(name))
-            for number, name in enumerate(columns, start=1)
-        }
-    )
+    dealt = sized_by(drawn.withColumn("deck", F.floor(F.col("draw") * decks)), count, "deck")
     results = [
         F.struct(
             F.lit(number).alias("feature_no"),
             F.lit(name).alias("feature_name"),
-            F.count_if(variant == 0).alias("training_rows"),
-            rmse(F.when(variant == 0, F.col("prediction")), LABEL).alias("model_rmse"),
-            rmse(F.when(variant == number, F.col("prediction")), LABEL).alias("shuffled_rmse"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("training_rows"),
+            error(0).alias("model_rmse"),
+            error(number).alias("shuffled_rmse"),
         )
         for number, name in enumerate(INPUTS, start=1)
     ]
     return (
-        model.pipeline.transform(variants)
+        dealt.groupBy("deck")
+        .applyInArrow(score_deck, "rows bigint, squares array<double>")
         .agg(F.array(*results).alias("results"))
         .select(F.inline("results"))
         .withColumn("importance", F.try_divide("shuffled_rmse", "model_rmse"))

@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from roadbeat.models.delay import TRAINING_SCHEMA, Boosting, DelayModel
+from roadbeat.models import evaluation
+from roadbeat.models.delay import INPUTS, LABEL, TRAINING_SCHEMA, Boosting, DelayModel
+from roadbeat.models.fitting import SEED, rmse
 from roadbeat.sources.storage import stage
 from tests.comparison import assert_same_rows
 from tests.rows import POINT, at, frame
@@ -36,3 +40,14 @@ def test_batches_are_scored_as_the_pipeline_scores_rows(model, rows):
     assert "ArrowEvalPython" in final_plan(scored)
     assert model.pipeline.stages[-1].trees[0].numNodes > 2 * 32
     assert_same_rows(scored, model.pipeline.transform(rows).select(scored.columns))
+
+
+def test_importance_scores_every_permuted_row_without_copying_it(model, rows):
+    report = evaluation.permutation_importance(model, rows)
+    assert "explode" not in final_plan(report)
+    drawn, deck, errors = rows.withColumn("draw", F.rand(SEED)), Window.orderBy("draw"), []
+    for name in ("point", *(name.removesuffix("_index") for name in INPUTS)):
+        permuted = drawn.withColumn(name, F.coalesce(F.lead(name).over(deck), F.first(name).over(deck)))
+        errors.append(model.pipeline.transform(permuted).agg(rmse("prediction", LABEL)).first()[0])
+    expected = [(name, 1500, errors[0], error, error / errors[0]) for name, error in zip(INPUTS, errors[1:])]
+    assert_same_rows(report.drop("feature_no"), expected)
