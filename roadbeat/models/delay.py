@@ -6,7 +6,8 @@ import math
 import operator
 import posixpath
 import time
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 import numpy as np
@@ -24,6 +25,7 @@ from roadbeat.models.fitting import SEED, laid_out
 from roadbeat.models.leaves import LeafTable
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
+from roadbeat.operators.concurrency import side_by_side
 from roadbeat.operators.trailing import with_trailing_features
 from roadbeat.sources import storage
 
@@ -81,6 +83,13 @@ class DelayModel:
         their mean label and their number as its weight. The table is therefore summed into such cells once, and the
         hundreds of passes that boosting makes read the cells, whose number levels off as the table grows.
         """
+        return cls.fit_depths(rows, [boosting.max_depth], boosting, zone)[0]
+
+    @classmethod
+    def fit_depths(
+        cls, rows: DataFrame, depths: Sequence[int], boosting: Boosting = Boosting(), zone: str = "UTC"
+    ) -> list[DelayModel]:
+        """:meth:`fit` once for each of ``depths``. The cells do not depend on the depth, so all fits share them."""
         complete = labelled(rows)
         road_classes = RoadClassIndex.fit(complete)
         if not road_classes.size:
@@ -94,8 +103,10 @@ class DelayModel:
             .groupBy(*cell)
             .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
         )
-        ensemble = boosting.regressor().fit(assembler.transform(laid_out(cells)))
-        return cls(PipelineModel([indexer, binning, assembler, ensemble]), zone)
+        examples = assembler.transform(laid_out(cells))
+        fits = [(replace(boosting, max_depth=depth).regressor(), examples) for depth in depths]
+        ensembles = side_by_side(rows.sparkSession, GBTRegressor.fit, fits)
+        return [cls(PipelineModel([indexer, binning, assembler, ensemble]), zone) for ensemble in ensembles]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
@@ -144,10 +155,24 @@ class DelayModel:
 
     def errors_by_size(self, rows: DataFrame) -> list[float]:
         """The root mean squared error on ``rows`` of the first tree, the first two trees and so on, in one pass."""
-        *preparation, ensemble = self.pipeline.stages
-        examples = PipelineModel(preparation).transform(labelled(rows))
-        mean_squares = ensemble.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "squared")
-        return [math.sqrt(mean_square) for mean_square in mean_squares]
+        leaves = self.leaves
+
+        def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *inputs, labels = batch.columns
+                squares = leaves.squared_errors(leaves.ranges(inputs), np.asarray(labels))
+                yield pa.record_batch({"rows": [batch.num_rows], "squares": [squares]})
+
+        errors = dict(
+            self.indexed(labelled(rows))
+            .select(*INPUTS, LABEL)
+            .mapInArrow(sum_errors, "rows bigint, squares array<double>")
+            .select("rows", F.posexplode("squares").alias("tree", "squares"))
+            .groupBy("tree")
+            .agg(F.sqrt(F.sum("squares") / F.sum("rows")))
+            .collect()
+        )
+        return [errors.get(tree, math.nan) for tree in range(self.pipeline.stages[-1].getNumTrees)]
 
     def _estimate(self) -> Column:
         leaves = self.leaves

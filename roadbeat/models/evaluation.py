@@ -71,17 +71,21 @@ def tune(
     """
     folds = list(enumerate(zip_longest(fold_starts, fold_starts[1:]), start=1))
 
-    def backtest(depth: int, fold: int, start: datetime, end: datetime | None) -> list[Trial]:
+    def backtest(fold: int, start: datetime, end: datetime | None) -> list[Trial]:
         past, test = before(rows, start), since(rows if end is None else before(rows, end), start)
         train_rows, mean = past.agg(F.count("*"), F.avg(LABEL)).first()
         test_rows, baseline = test.agg(F.count("*"), rmse(F.lit(mean), LABEL)).first()
         if not test_rows:
             raise TooFewRowsError(f"Fold {fold} has no rows to test on.")
-        errors = DelayModel.fit(past, Boosting(max(tree_counts), depth)).errors_by_size(test)
-        return [Trial(depth, trees, fold, train_rows, test_rows, baseline, errors[trees - 1]) for trees in tree_counts]
+        models = DelayModel.fit_depths(past, depths, Boosting(max(tree_counts)))
+        errors = {depth: model.errors_by_size(test) for depth, model in zip(depths, models)}
+        return [
+            Trial(depth, trees, fold, train_rows, test_rows, baseline, errors[depth][trees - 1])
+            for depth, trees in product(depths, tree_counts)
+        ]
 
     spark = rows.sparkSession
-    fits = [(depth, fold, *span) for depth, (fold, span) in product(depths, folds)]
+    fits = [(fold, *span) for fold, span in folds]
     trials = [trial for fit in side_by_side(spark, backtest, fits) for trial in fit]
     _, trees, depth = min(
         (fmean(trial.rmse for trial in trials if (trial.trees, trial.max_depth) == candidate), *candidate)

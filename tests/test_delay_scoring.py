@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadbeat.models import evaluation
+from roadbeat.models import delay, evaluation
 from roadbeat.models.delay import INPUTS, LABEL, TRAINING_SCHEMA, Boosting, DelayModel
 from roadbeat.models.fitting import SEED, rmse
 from roadbeat.sources.storage import stage
@@ -51,3 +51,22 @@ def test_importance_scores_every_permuted_row_without_copying_it(model, rows):
         errors.append(model.pipeline.transform(permuted).agg(rmse("prediction", LABEL)).first()[0])
     expected = [(name, 1500, errors[0], error, error / errors[0]) for name, error in zip(INPUTS, errors[1:])]
     assert_same_rows(report.drop("feature_no"), expected)
+
+
+def test_the_error_of_each_size_is_that_of_mllib(model, rows):
+    examples = model.pipeline.transform(rows).withColumn(delay.WEIGHT, F.lit(1))
+    mean_squares = model.pipeline.stages[-1].evaluateEachIteration(examples, "squared")
+    assert [error**2 for error in model.errors_by_size(rows)] == pytest.approx(list(mean_squares), rel=1e-9)
+
+
+def test_tuning_sums_a_fold_into_cells_once_for_all_depths(rows, path, monkeypatch):
+    def note_and_lay_out(cells, lay_out=delay.laid_out):
+        summed.append(cells)
+        return lay_out(cells)
+
+    summed, split = [], at(1000)
+    monkeypatch.setattr(delay, "laid_out", note_and_lay_out)
+    trials = evaluation.tune(rows, [split], path("best.json"), depths=(1, 2), tree_counts=(1,))
+    assert len(summed) == 1
+    alone = DelayModel.fit(evaluation.before(rows, split), Boosting(1, 2)).errors_by_size(evaluation.since(rows, split))
+    assert_same_rows(trials.where("max_depth = 2").select("rmse"), zip(alone))
