@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEARCH = ("forward", "source", "at")
 # One number holds the cost of a path: its seconds in the upper part, and its links in the lower.
 _SECOND = 2**32
+# A search with no wider a front than this is following a road, not flooding an area.
+_NARROW_FRONT = 8
 
 
 def merge_chunks(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,9 @@ def sum_region(seeds: pa.Table, links: pa.Table) -> pa.Table:
 def search_region(labels: pa.Table, links: pa.Table) -> pa.Table:
     """Dijkstra's method from the new labels of each search. Returns what it improves at borders and at its goals.
 
-    A search whose front has grown by more than its ``width`` pauses, and returns that front as ``is_pending``.
+    A search whose front has grown by more than its ``width`` pauses, and returns that front as ``is_pending``. So
+    does one that has settled ``steps`` nodes since it came to a border or was resumed, unless its front is narrow. A
+    shared search first gets to settle ``width`` nodes for each further goal, as it spares their own searches the work.
     """
     ways = {True: _Ways(links, "src", "dst"), False: _Ways(links, "dst", "src")}
     borders = set(_distinct(*(links[end].filter(links[f"{end}_is_border"]) for end in ("src", "dst"))).tolist())
@@ -142,13 +146,16 @@ def _improvements(search: dict, labels: list[tuple], ways: _Ways, borders: set[i
     bound = search["bound"]["seconds"] * _SECOND + search["bound"]["links"] if search["bound"] else math.inf
     queue = sorted((least[node], node) for node, _, _, is_new in labels if is_new)
     at, unmet, widest = search["at"], search["goals"], len(queue) + search["width"]
+    steps, credit = math.inf if len(least) == 1 else search["steps"], (unmet - 1) * search["width"]
     while queue and unmet and queue[0][0] < bound:
-        if len(queue) > widest:
+        if credit <= 0 and len(queue) > (widest if steps > 0 else _NARROW_FRONT):
             yield from ((node, cost, True) for cost, node in queue if cost == least[node] and cost < bound)
             return
         cost, node = heapq.heappop(queue)
         if cost > least[node]:
             continue
+        credit -= 1
+        steps = min(steps - 1, search["steps"]) if node in borders else steps - 1
         if node in goals or node in borders:
             unmet -= node in goals
             yield node, cost, False

@@ -15,6 +15,8 @@ from roadbeat.sources.storage import stage
 _SEARCHES_PER_TASK = 256
 _MOST_SEARCHES_PER_TASK = 4096
 _FIRST_WIDTH = 64.0
+# A core settles this many nodes in less time than Spark needs to run an empty pass.
+_STEPS_PER_CORE = 100_000
 
 _TRIP = ["origin_junction", "destination_junction", "at"]
 _SEARCH = ["forward", "source", "at"]
@@ -80,6 +82,8 @@ def least_costs(trips: DataFrame, links: DataFrame) -> DataFrame:
 
     Until a search has met its goals nothing bounds it, and it would flood its region for a goal just across the
     border. So it pauses when its front has grown wide, and every pass allows twice the width of the one before.
+    The area behind a front grows with the square of its width, though, and a trip along a border takes a pass for
+    each crossing. While many trips are open, a search that has paused or met a border therefore only doubles its area.
     """
     trip_passes, label_passes = Passes(trips.sparkSession), Passes(trips.sparkSession)
     undecided = {"best": F.lit(None).cast(_COST), "is_open": F.lit(True)}
@@ -97,7 +101,8 @@ def least_costs(trips: DataFrame, links: DataFrame) -> DataFrame:
     while n_open:
         # Every task gets a copy of its region, so tasks grow once there are enough of them for the cores.
         per_task = min(max(n_open // cores, _SEARCHES_PER_TASK), _MOST_SEARCHES_PER_TASK)
-        labels, _ = label_passes.save(_advance(labels, _goals(trips), links, places, width, per_task))
+        limits = {"width": F.lit(width), "steps": F.lit(max(width, cores * _STEPS_PER_CORE / n_open))}
+        labels, _ = label_passes.save(_advance(labels, _goals(trips), links, places, limits, per_task))
         trips, n_open = trip_passes.save(_decide(trips, labels), F.count_if("is_open"))
         width *= 2
     return trips.select(*_TRIP, F.when(F.col(_TRIP[0]) == F.col(_TRIP[1]), free).otherwise(F.col("best")).alias("best"))
@@ -110,7 +115,7 @@ def _goals(trips: DataFrame) -> DataFrame:
 
 
 def _advance(
-    labels: DataFrame, goals: DataFrame, links: DataFrame, places: DataFrame, width: float, per_task: int
+    labels: DataFrame, goals: DataFrame, links: DataFrame, places: DataFrame, limits: dict[str, Column], per_task: int
 ) -> DataFrame:
     """One pass. Labels are a search's costs at its source, at borders, at its goals and where it has paused."""
     visit = [*_SEARCH, "region"]
@@ -122,7 +127,7 @@ def _advance(
 
     wanted = goals.join(places, "node").select(*visit, "node")
     given = labels.unionByName(wanted, allowMissingColumns=True).join(visits, visit)
-    given = given.withColumn("width", F.lit(width))
+    given = given.withColumns(limits)
     each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     in_use = join_summary(links, lanes, "region").withColumn("lane", each_lane)
     reached = in_packed_tasks(given, in_use, ["region", "lane"], kernels.search_region, _REACHED)

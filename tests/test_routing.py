@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadbeat.network import graph, routing
+from roadbeat.network import graph, kernels, routing
 from roadbeat.network.propagation import REGION_SIZE_SETTING
 from roadbeat.sources import schemas
 from tests.comparison import assert_same_rows
@@ -36,3 +39,40 @@ def test_a_hopeless_trip_does_not_flood_its_region(spark, tree, passes):
     routes = frame(spark, schemas.ROUTES, [(1, 1, 0)])
     assert_same_rows(routing.fastest_routes(routes, junctions, timed), [(1, None, None)])
     assert max(passes) < 300
+
+
+def grid_ends(side: int) -> list[tuple[int, int]]:
+    """Two-way streets between the neighbours of a square grid, whose junctions are numbered 100 * row + column."""
+    nodes = {100 * row + column for row, column in product(range(side), repeat=2)}
+    return [(node, node + step) for node in sorted(nodes) for step in (1, -1, 100, -100) if node + step in nodes]
+
+
+def paused_front(goals: int) -> list[int]:
+    """How many links out a search pauses that starts beside a border, beyond which all its goals lie."""
+    link = {"seconds": 10, "shut": None}
+    borders = {(src, dst): {"src_is_border": src == 1, "dst_is_border": dst == 1} for src, dst in grid_ends(30)}
+    links = pa.Table.from_pylist([{"src": src, "dst": dst, **link, **marks} for (src, dst), marks in borders.items()])
+    search = {"forward": True, "source": 0, "at": 0, "region": 0, "goals": goals, "bound": None}
+    source = {"node": 0, "cost": {"seconds": 0, "links": 0}, "is_new": True}
+    labels = pa.Table.from_pylist([{**search, **source, "width": 64, "steps": 64}])
+    return [row["cost"]["links"] for row in kernels.search_region(labels, links).to_pylist() if row["is_pending"]]
+
+
+def test_a_search_whose_goal_is_across_the_border_pauses_near_it():
+    assert 0 < max(paused_front(goals=1), default=0) <= 12
+
+
+def test_a_search_that_many_trips_share_crosses_its_region_at_once():
+    assert not paused_front(goals=20)
+
+
+def test_searches_that_pause_near_a_border_find_the_exact_times(spark, configure, monkeypatch):
+    monkeypatch.setattr(routing, "_STEPS_PER_CORE", 0)
+    ends = grid_ends(16)
+    configure({REGION_SIZE_SETTING: len(ends) // 2})
+    junctions = frame(spark, schemas.JUNCTIONS, zip({src for src, _ in ends}))
+    segments = frame(spark, schemas.SEGMENTS, [segment(number, *pair) for number, pair in enumerate(ends)])
+    timed = graph.links_of(junctions, segments).withColumn("seconds", F.col("base_seconds"))
+    routes = frame(spark, schemas.ROUTES, [(1, 0, 1515), (2, 700, 815), (3, 1500, 15), (4, 707, 807)])
+    expected = [(1, 300, 30), (2, 160, 16), (3, 300, 30), (4, 10, 1)]
+    assert_same_rows(routing.fastest_routes(routes, junctions, timed), expected)
