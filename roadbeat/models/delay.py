@@ -26,6 +26,7 @@ from roadbeat.models.leaves import LeafTable
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.concurrency import side_by_side
+from roadbeat.operators.sketches import approximate_quantiles
 from roadbeat.operators.trailing import with_trailing_features
 from roadbeat.sources import storage
 
@@ -91,10 +92,11 @@ class DelayModel:
     ) -> list[DelayModel]:
         """:meth:`fit` once for each of ``depths``. The cells do not depend on the depth, so all fits share them."""
         complete = labelled(rows)
-        road_classes = RoadClassIndex.fit(complete)
-        if not road_classes.size:
+        path = storage.scratch_path(rows.sparkSession, "class-sizes")
+        classes, size = storage.write_and_measure(complete.groupBy("frc").count(), path, {"rows": F.sum("count")})
+        if not size["rows"]:
             raise TooFewRowsError("There are no complete rows to learn from.")
-        indexer, binning = road_classes.as_stage(), _binning(complete, boosting.bins)
+        indexer, binning = RoadClassIndex.fit(classes).as_stage(), _binning(complete, size["rows"], boosting.bins)
         assembler = VectorAssembler(inputCols=[_BINNED.get(name, name) for name in INPUTS], outputCol="features")
         # Without their metadata the bins count as ordered numbers and not as categories.
         cell = [F.col(name).alias(name, metadata={"ml_attr": {}}) for name in assembler.getInputCols()]
@@ -226,11 +228,11 @@ def _is_scorable() -> Column:
     return reduce(operator.and_, (is_finite(name) for name in INPUTS if name != "frc_index"), F.col("frc").isNotNull())
 
 
-def _binning(rows: DataFrame, bins: int) -> Bucketizer:
+def _binning(rows: DataFrame, count: int, bins: int) -> Bucketizer:
     """Bins between quantiles that crowd toward both tails, where the long delays are. Ties use up no bins."""
     levels = (1 - np.cos(np.linspace(0, math.pi, 8 * bins + 1))) / 2
     splits = []
-    for quantiles in rows.approxQuantile(list(_BINNED), levels.tolist(), 0.0002):
+    for quantiles in approximate_quantiles(rows, count, list(_BINNED), levels.tolist(), 0.0002):
         values = np.unique(quantiles)
         places = np.linspace(0, len(values) - 1, bins + 1)[1:-1].round().astype(int)
         cuts = values[1:] if len(values) <= bins else values[places]
