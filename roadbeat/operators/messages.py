@@ -42,16 +42,17 @@ def with_reading(records: DataFrame) -> DataFrame:
     A missing or mistyped field is null while its siblings survive. A payload that is not a JSON object gives eight
     nulls.
     """
-    text = F.col("_text")
+    text, doubtful = F.col("_text"), F.col("_doubtful")
     # The parser must be lenient to read a quoted "NaN", and is then fooled by a bare NaN or Infinity and by text
     # after the object. Only the few payloads that could hold such a thing pay for a strict check.
-    doubtful = text.contains("NaN") | text.contains("I") | text.contains("\\u") | (F.instr(text, "}") < F.length(text))
     parsed = F.from_json(F.when(~doubtful | is_strict_json(text), text), PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"})
     spelled = F.from_json(F.when(doubtful, text), _DOUBLES_AS_TEXT)
     # Filters cannot be pushed through a generator. Through a projection each would parse the payload again.
     both = F.inline(F.array(F.struct(parsed, spelled))).alias("_parsed", "_spelled")
     fields = (_mended(field).alias(field.column) for field in READING_FIELDS)
-    return records.withColumn("_text", payload_text()).select("*", both).select(*records.columns, *fields)
+    # A generator shares no work between its expressions, so what both need is worked out before it.
+    screened = records.withColumn("_text", payload_text()).withColumn("_doubtful", _is_doubtful(text))
+    return screened.select("*", both).select(*records.columns, *fields)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -60,6 +61,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     return with_reading(records).select(key, *READING_COLUMNS, *LOG_POSITION, "event_time")
 
 
+def _is_doubtful(text: Column) -> Column:
+    """Whether ``text`` may spell a NaN or an infinity, or does not end with its first closing brace."""
+    # Cutting bytes is far quicker than counting characters.
+    before_end = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    ends_oddly = ~text.endswith("}") | before_end.contains("}")
+    return text.contains("NaN") | text.contains("I") | text.contains("\\u") | ends_oddly
+
+
 def _mended(field: Field) -> Column:
     """A parsed field, put right where Spark's parser departs from the message format."""
     value = F.col("_parsed")[field.json_name]
