@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from roadbeat.errors import TooFewRowsError
 from roadbeat.functions.clock import local_hour
 from roadbeat.functions.numbers import as_double, is_finite
-from roadbeat.models.fitting import SEED, laid_out
+from roadbeat.models.fitting import SEED, evenly_dealt, laid_out
 from roadbeat.models.leaves import LeafTable
 from roadbeat.models.road_classes import RoadClassIndex
 from roadbeat.operators.cleaning import FEATURE_PROFILE
@@ -44,6 +44,8 @@ LABEL = "delay_seconds"
 WEIGHT = "weight"
 
 _BINNED = {name: f"{name}_bin" for name in INPUTS if name not in ("hour", "frc_index")}
+# The inputs that say most about a delay, which trees therefore tend to split on first.
+_FIRST_SPLITS = (_BINNED["congestion_ratio"], _BINNED["avg_delay_last10min"])
 # The file in which a saved MLlib pipeline lists its stages.
 _MANIFEST = "metadata/part-00000"
 
@@ -105,7 +107,8 @@ class DelayModel:
             .groupBy(*cell)
             .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
         )
-        examples = assembler.transform(laid_out(cells))
+        key = sorted(assembler.getInputCols(), key=lambda name: name not in _FIRST_SPLITS)
+        examples = assembler.transform(evenly_dealt(laid_out(cells), key))
         fits = [(replace(boosting, max_depth=depth).regressor(), examples) for depth in depths]
         ensembles = side_by_side(rows.sparkSession, GBTRegressor.fit, fits)
         return [cls(PipelineModel([indexer, binning, assembler, ensemble]), zone) for ensemble in ensembles]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.errors import TooFewRowsError
 from roadbeat.functions.numbers import as_double, is_finite
+from roadbeat.operators.partitions import task_count
 from roadbeat.sources.storage import stage_and_count
 
 SEED = 20
@@ -19,6 +20,8 @@ SEED = 20
 FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.5", "seed": SEED}
 
 _ROWS_PER_TASK = 20_000
+# With fewer rows than this for each core, a pass over them costs mostly its scheduling.
+_ROWS_PER_BUSY_CORE = 50_000
 
 
 def feature_vector(*inputs: Column | str) -> Column:
@@ -40,6 +43,18 @@ def laid_out(examples: DataFrame) -> DataFrame:
     return saved.coalesce(math.ceil(count / _ROWS_PER_TASK))
 
 
+def evenly_dealt(saved: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Many :func:`laid_out` rows in an equal share for each core, sorted by their unique ``key``. Few stay as they are.
+
+    A scan packs small files by their bytes, which leaves cores idle in every pass. Once sorted, one row after the
+    other takes the same way through a tree, and a share that is computed again has the same order.
+    """
+    count = saved.count()
+    if count <= _ROWS_PER_BUSY_CORE * saved.sparkSession.sparkContext.defaultParallelism:
+        return saved
+    return saved.repartition(task_count(saved, count), *key).sortWithinPartitions(*key)
+
+
 def rmse(estimate: Column | str, actual: str) -> Column:
     """Aggregate: the root mean squared error."""
     return F.sqrt(F.avg(F.pow(_error(estimate, actual), 2)))
