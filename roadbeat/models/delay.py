@@ -28,6 +28,7 @@ from roadbeat.operators.cleaning import FEATURE_PROFILE
 from roadbeat.operators.concurrency import side_by_side
 from roadbeat.operators.sketches import approximate_quantiles
 from roadbeat.operators.trailing import with_trailing_features
+from roadbeat.session import PLAIN_TIMESTAMPS, SHORT_ROWS, unless_set
 from roadbeat.sources import storage
 
 # The model's inputs, in the order of its feature vector.
@@ -206,13 +207,15 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def training_rows(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """From raw readings, the complete rows of :data:`TRAINING_SCHEMA`. Incomplete ones still count as history."""
-    rows = with_hour(with_trailing_features(FEATURE_PROFILE.clean(readings)), zone)
-    return labelled(rows.select(*(column.split()[0] for column in TRAINING_SCHEMA.split(","))))
+    cleaned, names = FEATURE_PROFILE.clean(readings), [column.split()[0] for column in TRAINING_SCHEMA.split(",")]
+    rows = with_trailing_features(cleaned.select(*(name for name in names if name in cleaned.columns)))
+    return labelled(with_hour(rows, zone).select(*names))
 
 
 def write_training_table(readings: DataFrame, path: str, zone: str = "UTC") -> DataFrame:
     """Write :func:`training_rows` to a folder that training and streamed scoring both read."""
-    return storage.write_table(training_rows(readings, zone), path)
+    with unless_set(readings.sparkSession, SHORT_ROWS | PLAIN_TIMESTAMPS):
+        return storage.write_table(training_rows(readings, zone), path)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:

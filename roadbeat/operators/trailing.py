@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from roadbeat.functions.clock import HOUR, WINDOW, micros
 from roadbeat.functions.numbers import floor_div
+from roadbeat.operators.frames import with_earlier_means
 from roadbeat.operators.joins import stage_hot_keys
-from roadbeat.operators.partitions import sized_by
-from roadbeat.operators.sequences import SUM, Total, point_loads, time_slice
+from roadbeat.operators.partitions import sized_by, task_count, task_rows
+from roadbeat.operators.sequences import SUM, Total, peak_load, point_loads, time_slice
 from roadbeat.sources.storage import scratch_path, write_and_measure
 
 TRAILING_COLUMNS = ("history_rows", "avg_speed_last10min", "avg_delay_last10min")
 
+_MEASURES = ("current_speed", "delay_seconds")
 _PERIODS_PER_BLOCK = 24
+# Blocks reach their tasks by hash, which evens out the load only if a task's share holds many of the largest.
+_BLOCKS_PER_SHARE = 8
+_LEAST_SHARE = 1000
+_MOST_WINDOW_PEAK = 2000
 
 
 def totals_before(instants: DataFrame, span: timedelta, totals: Mapping[str, Total], count: int = 0) -> DataFrame:
@@ -37,36 +45,58 @@ def totals_after(instants: DataFrame, span: timedelta, totals: Mapping[str, Tota
 def with_trailing_features(cleaned: DataFrame, span: timedelta = WINDOW) -> DataFrame:
     """Give each timed reading the count, mean speed and mean delay of its point's readings in ``[t - span, t)``.
 
-    The reading's own instant is left out, since its delay is what the model has to estimate. A sliding frame takes
-    one shuffle, but adds up its rows anew for each reading, so busy points get running totals instead.
+    The reading's own instant is left out, since its delay is what the model has to estimate. Readings take one
+    shuffle, with all their columns, into blocks of a point's time that are short enough for the busiest point. Only a
+    point with more than a task's share of the rows in one period gets running totals instead.
     """
     timed, period = cleaned.where(F.col("event_time").isNotNull() & F.col("point").isNotNull()), max(span, HOUR)
-    measures = {"all": F.sum("rows"), "busy": F.sum(F.when(F.col("is_busy"), F.col("rows")))}
-    loads, sizes = write_and_measure(point_loads(timed, period), scratch_path(timed.sparkSession, "loads"), measures)
-    n_all, n_busy, block = sizes["all"] or 0, sizes["busy"], _PERIODS_PER_BLOCK * period
-    if not n_busy:
-        return _history_by_frames(timed, n_all, span, block)
-    busy, _ = stage_hot_keys(loads.where("is_busy").select("point"), "busy-points")
+    n_all, peak = peak_load(timed, period)
+    share = max(n_all // task_count(timed, n_all), _LEAST_SHARE)
+    if peak <= min(share, _MOST_WINDOW_PEAK) and n_all <= task_rows(timed):
+        return _history_by_window(timed, n_all, span, _PERIODS_PER_BLOCK * period)
+    if peak <= share:
+        periods = min(max(share // (_BLOCKS_PER_SHARE * peak), 1), _PERIODS_PER_BLOCK)
+        return _history_by_frames(timed, n_all, span, periods * period)
+    path = scratch_path(timed.sparkSession, "loads")
+    loads = point_loads(timed, period).where(F.col("peak") > share)
+    loads, sizes = write_and_measure(loads, path, {"rows": F.sum("rows")})
+    if not (n_busy := sizes["rows"]):
+        return _history_by_frames(timed, n_all, span, period)
+    busy, _ = stage_hot_keys(loads.select("point"), "busy-points")
     few, many = (timed.join(busy, "point", how).select(*cleaned.columns) for how in ("left_anti", "left_semi"))
-    return _history_by_frames(few, n_all - n_busy, span, block).unionByName(_history_by_totals(many, n_busy, span))
+    return _history_by_frames(few, n_all - n_busy, span, period).unionByName(_history_by_totals(many, n_busy, span))
 
 
-def _history_by_frames(timed: DataFrame, count: int, span: timedelta, block: timedelta) -> DataFrame:
+def _in_blocks(timed: DataFrame, count: int, span: timedelta, block: timedelta) -> DataFrame:
     """A task sees a ``block`` of a point's time. The readings in its last ``span`` also visit the next block."""
     clock = F.unix_micros("event_time")
     own, last = (floor_div(time, micros(block)) for time in (clock, clock + micros(span)))
+    return sized_by(timed.withColumn("_block", F.explode(F.sequence(own, last))), count, "_block", "point")
+
+
+def _history_by_window(timed: DataFrame, count: int, span: timedelta, block: timedelta) -> DataFrame:
+    """For few and quiet readings, a sliding window. It needs no Python worker, but adds up its rows anew for each."""
+    clock = F.unix_micros("event_time")
     # Spark sorts fastest by the first key, and the hash tells all blocks apart.
     earlier = Window.partitionBy("_hash", "_block", "point").orderBy("_clock").rangeBetween(-micros(span), -1)
-    measures = F.count("*"), F.avg("current_speed"), F.avg("delay_seconds")
+    measures = F.count("*"), *map(F.avg, _MEASURES)
     return (
-        sized_by(timed.withColumn("_block", F.explode(F.sequence(own, last))), count, "_block", "point")
+        _in_blocks(timed, count, span, block)
         .withColumns({"_hash": F.xxhash64("_block", "point"), "_clock": clock})
         .withColumns({name: value.over(earlier) for name, value in zip(TRAILING_COLUMNS, measures)})
-        .where(F.col("_block") == own)
+        .where(F.col("_block") == floor_div(clock, micros(block)))
         .select(*timed.columns, *TRAILING_COLUMNS)
     )
 
 
+def _history_by_frames(timed: DataFrame, count: int, span: timedelta, block: timedelta) -> DataFrame:
+    """Each task sums the frames of all its readings at once, at a cost that hardly depends on their length."""
+    added = map(StructField, TRAILING_COLUMNS, (LongType(), DoubleType(), DoubleType()), (False, True, True))
+    lengths = {"span": micros(span), "block": micros(block)}
+    add_history = partial(with_earlier_means, **lengths, measures=_MEASURES, names=TRAILING_COLUMNS)
+    return _in_blocks(timed, count, span, block).mapInArrow(add_history, StructType([*timed.schema, *added]))
+
+
 def _history_by_totals(timed: DataFrame, count: int, span: timedelta) -> DataFrame:
     """One row per instant enters the window step. The readings meet in a plain join, which Spark splits if skewed."""
     measures = {

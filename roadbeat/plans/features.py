@@ -110,7 +110,8 @@ FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM ({BACKFILLED_WINDOWS_SQL})
 
 def trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived reading with the mean speed and delay of its point over the 10 minutes before it."""
-    rows = with_trailing_features(context.feature_readings(spark, data_dir))
+    cleaned = context.feature_readings(spark, data_dir)
+    rows = with_trailing_features(cleaned.select("reading_id", "point", "event_time", "current_speed", "delay_seconds"))
     return rows.select("reading_id", "point", "event_time", *TRAILING_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,15 @@ def start_trailing_features(
     checkpoint: str,
     *,
     then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    without: Sequence[str] = (),
     lateness: timedelta = LATENESS,
     trigger: Trigger = HISTORY_TRIGGER,
 ) -> OrderedQuery:
-    """Append each cleaned message with its trailing 10-minute features. ``then`` must keep its log position."""
-    cleaned = FEATURE_PROFILE.clean(parse_records(log.stream(spark)))
+    """Append each cleaned message with its trailing 10-minute features. ``then`` must keep its log position.
+
+    The columns named in ``without`` are neither held nor passed to ``then``.
+    """
+    cleaned = FEATURE_PROFILE.clean(parse_records(log.stream(spark))).drop(*without)
     needed = cleaned.drop("message_key", "current_travel_time", "free_flow_travel_time", "confidence", "road_closure")
     rule = OrderedRule(lambda rows: then(with_trailing_features(rows)), lookback=WINDOW, row_key=LOG_POSITION)
     return start_ordered(needed, rule, path, checkpoint, lateness, trigger)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadbeat.functions.clock import DAY, micros, period_no
+from roadbeat.session import PLAIN_TIMESTAMPS, SHORT_ROWS, unless_set
 from roadbeat.sources.storage import BlueGreenFolder, Version, exists, write_table
 from roadbeat.streaming.running import Trigger, start
 
@@ -93,10 +94,11 @@ class OrderedSink:
         # Rows that are too old for any coming step get no day.
         day = F.when(~_is_before(before.written - micros(self.rule.lookback)), period_no("event_time", DAY))
         rows = batch.withColumn("day", day).hint("rebalance", "day").sortWithinPartitions("day", "event_time")
+        with unless_set(batch.sparkSession, PLAIN_TIMESTAMPS):
+            stored = write_table(rows, self._stored(f"batch={batch_id}"), split_by="day")
         time = F.unix_micros("event_time")
         days = (
-            write_table(rows, self._stored(f"batch={batch_id}"), split_by="day")
-            .groupBy("day")
+            stored.groupBy("day")
             .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count_if(time < before.settled).alias("late"))
             .collect()
         )
@@ -124,7 +126,8 @@ class OrderedSink:
         if after.late_rows:
             version = self._state.successor(self._state.current())
             rows = self._read([self._stored()])
-            revised = write_table(self.rule.compute(rows), self._revised(version.number))
+            with unless_set(self.spark, SHORT_ROWS):
+                revised = write_table(self.rule.compute(rows), self._revised(version.number))
             if key := list(self.rule.row_key):
                 missing = revised.select(key).exceptAll(self.spark.read.parquet(self.path).select(key))
                 self._append(version, revised.dropDuplicates(key).join(missing, key).select(revised.columns))
@@ -158,7 +161,8 @@ class OrderedSink:
         """A step that was written whole before a stop is left alone, since another stream may have read its files."""
         folder = posixpath.join(self.path, f"step={version.number}")
         if not exists(self.spark, posixpath.join(folder, "_SUCCESS")):
-            write_table(results, folder)
+            with unless_set(self.spark, SHORT_ROWS):
+                write_table(results, folder)
 
     def _commit(self, version: Version, rows: DataFrame, progress: _Progress) -> None:
         if self.rule.carry:

@@ -24,6 +24,7 @@ LIVE_FEATURES_SCHEMA = (
     "free_flow_speed double, congestion_ratio double, hour int, frc string, avg_speed_last10min double, "
     "avg_delay_last10min double"
 )
+_NO_INPUTS = ("traffic_condition",)
 
 
 def start_feature_scoring(
@@ -58,7 +59,9 @@ def start_message_scoring(
         scored = model.score(with_hour(rows, model.zone).where(F.col(LABEL).isNotNull()))
         return scored.select(*LOG_POSITION, "point", "event_time", LABEL, "prediction")
 
-    return start_trailing_features(spark, log, path, checkpoint, then=score, lateness=lateness, trigger=trigger)
+    return start_trailing_features(
+        spark, log, path, checkpoint, then=score, without=_NO_INPUTS, lateness=lateness, trigger=trigger
+    )
 
 
 def start_feature_writer(
@@ -75,7 +78,9 @@ def start_feature_writer(
     def as_inputs(rows: DataFrame) -> DataFrame:
         return with_hour(rows).select(*(column.split()[0] for column in LIVE_FEATURES_SCHEMA.split(",")))
 
-    return start_trailing_features(spark, log, path, checkpoint, then=as_inputs, lateness=lateness, trigger=trigger)
+    return start_trailing_features(
+        spark, log, path, checkpoint, then=as_inputs, without=_NO_INPUTS, lateness=lateness, trigger=trigger
+    )
 
 
 def start_folder_scoring(
