@@ -94,7 +94,7 @@ class DelayModel:
         cls, rows: DataFrame, depths: Sequence[int], boosting: Boosting = Boosting(), zone: str = "UTC"
     ) -> list[DelayModel]:
         """:meth:`fit` once for each of ``depths``. The cells do not depend on the depth, so all fits share them."""
-        complete = labelled(rows)
+        complete = labelled(_without_idle_columns(rows))
         path = storage.scratch_path(rows.sparkSession, "class-sizes")
         classes, size = storage.write_and_measure(complete.groupBy("frc").count(), path, {"rows": F.sum("count")})
         if not size["rows"]:
@@ -234,6 +234,16 @@ def _is_scorable() -> Column:
     return reduce(operator.and_, (is_finite(name) for name in INPUTS if name != "frc_index"), F.col("frc").isNotNull())
 
 
+def _without_idle_columns(rows: DataFrame) -> DataFrame:
+    """Drop the columns that a fit does not learn from, unless :func:`labelled` would find a gap in them.
+
+    Parquet's statistics usually tell that without a scan, and each pass of the fit is spared its widest columns.
+    """
+    idle = {name: kind for name, kind in rows.dtypes if name not in (*INPUTS, "frc", LABEL)}
+    gaps = [F.isnull(name) for name in idle] + [F.isnan(name) for name in idle if idle[name] in ("float", "double")]
+    return rows if gaps and rows.where(reduce(operator.or_, gaps)).count() else rows.drop(*idle)
+
+
 def _binning(rows: DataFrame, count: int, bins: int) -> Bucketizer:
     """Bins between quantiles that crowd toward both tails, where the long delays are. Ties use up no bins."""
     levels = (1 - np.cos(np.linspace(0, math.pi, 8 * bins + 1))) / 2

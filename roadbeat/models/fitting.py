@@ -64,13 +64,18 @@ def error_report(scored: DataFrame, actual: str, estimates: Sequence[str], by: S
     """Root mean squared and mean absolute error of each estimate, in one pass.
 
     One row covers all of ``scored`` and has nulls in the ``by`` columns. The others cover one value of one of them.
+    Grouping sets copy their input once for each set, so they get sums and not the rows.
     """
-    errors = [F.count("*").alias("rows")]
+    totals, errors = [F.count("*").alias("_rows")], [F.sum("_rows").alias("rows")]
     for name in estimates:
-        errors += [rmse(name, actual).alias(f"{name}_rmse"), F.avg(F.abs(_error(name, actual))).alias(f"{name}_mae")]
+        error, (count, squares, sizes) = _error(name, actual), (f"_{name}_{part}" for part in ("n", "squares", "sizes"))
+        totals += [F.count(error).alias(count), F.sum(error * error).alias(squares), F.sum(F.abs(error)).alias(sizes)]
+        mean_square, mean_size = (F.try_divide(F.sum(total), F.sum(count)) for total in (squares, sizes))
+        errors += [F.sqrt(mean_square).alias(f"{name}_rmse"), mean_size.alias(f"{name}_mae")]
+    sums = scored.groupBy(*by).agg(*totals)
     if not by:
-        return scored.agg(*errors)
-    return scored.groupingSets([[], *([name] for name in by)], *by).agg(*errors)
+        return sums.agg(*errors)
+    return sums.groupingSets([[], *([name] for name in by)], *by).agg(*errors)
 
 
 def _error(estimate: Column | str, actual: str) -> Column:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadbeat.functions.numbers import as_double
+from roadbeat.session import SHORT_ROWS, unless_set
 
 _ROWS_PER_RUN = 1_000_000
 
@@ -27,7 +28,8 @@ def approximate_quantiles(
         runs = numbers.rdd.getNumPartitions() + count // _ROWS_PER_RUN
         if (spacing := int(error * count / (4 * runs))) > 1:
             numbers, error = _thinned(numbers, spacing), error / 2
-    return numbers.approxQuantile(list(columns), list(levels), error)
+    with unless_set(rows.sparkSession, SHORT_ROWS):
+        return numbers.approxQuantile(list(columns), list(levels), error)
 
 
 def _thinned(numbers: DataFrame, spacing: int) -> DataFrame:

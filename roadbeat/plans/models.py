@@ -22,6 +22,7 @@ from roadbeat.operators.windows import window_features
 from roadbeat.plans import context
 from roadbeat.plans import shared_sql as sql
 from roadbeat.plans.context import HOLDOUT_START
+from roadbeat.session import SHORT_ROWS, unless_set
 from roadbeat.sources import tables
 from roadbeat.sources.sinks import FolderSink
 from roadbeat.sources.storage import write_table
@@ -114,7 +115,8 @@ def holdout_predictions(
     """Score the days that the model never saw, and write its errors overall, by road class and by hour."""
     scored_path, report_path = context.work_paths(spark, "scored", "errors")
     scored = evaluation.score_holdout(_training_rows(spark, data_dir), split, boosting)
-    scored = write_table(scored.select("reading_id", "frc", "hour", LABEL, "baseline", "prediction"), scored_path)
+    with unless_set(spark, SHORT_ROWS):
+        scored = write_table(scored.select("reading_id", "frc", "hour", LABEL, "baseline", "prediction"), scored_path)
     write_table(error_report(scored, LABEL, ["prediction", "baseline"], by=["frc", "hour"]), report_path)
     return scored
 
